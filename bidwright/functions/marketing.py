@@ -29,6 +29,7 @@ SATURDAY = 5
 
 RATIO_FEATURES = (*(f"{name}_calc" for name in RATIOS), "value_per_click")
 CALENDAR_FEATURES = ("dow", "is_weekend", "month", *(f"sf_{name}" for name in SEASON_MONTHS))
+DERIVED_FEATURES = (*RATIO_FEATURES, *CALENDAR_FEATURES)
 
 
 def marketing_ratios() -> dict[str, Column]:

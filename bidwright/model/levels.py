@@ -57,12 +57,15 @@ class LevelCodes:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the code of each categorical value; null where the value has none."""
+        encoded = rows
         for code, (name, n_bytes) in zip(self.code_columns(), self.n_bytes.items()):
             coded = self.table.where((F.col("column_name") == name) & F.col("code").isNotNull())
             levels = coded.select(F.col("level").alias("_level"), F.col("code").alias(code))
-            keyed = rows.withColumn("_level", column(name).cast("string"))
-            rows = Lookup(levels, ["_level"], n_bytes).join(keyed)
-        return rows.drop("_level")
+            value = column(name).cast("string")
+            encoded = Lookup(levels, ["_level"], n_bytes).join(
+                encoded.withColumn("_level", value), key_source=rows.select(value.alias("_level"))
+            )
+        return encoded.drop("_level")
 
     def save(self, path: str) -> None:
         """Store the levels at `path`, replacing earlier ones."""

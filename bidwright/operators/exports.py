@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bidwright.functions import fields
 from bidwright.functions.columns import distinct_names
-from bidwright.functions.marketing import CALENDAR_FEATURES, RATIO_FEATURES
 from bidwright.functions.numeric import total
 from bidwright.model.roles import role_of
 from bidwright.operators.cleaning import is_complete
@@ -247,23 +246,24 @@ def adapt_platform_records(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def promote_extras(records: DataFrame) -> DataFrame:
-    """Turn the `extras` map into ordinary columns, so that they survive cleaning and feed the model.
+def promote_extras(records: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """Turn the `extras` map into ordinary columns, which survive cleaning and feed the model.
 
     An unknown column counts if some complete record fills it, and is numeric if all such values
-    are. Columns that cleaning derives itself are left to it. Each new column keeps its exact
-    header name in its metadata, in case it had to be renamed to be told from another.
+    are. Each keeps its exact header name in its metadata, in case it had to be renamed to be told
+    from another. An export's own `row_id` need not be unique, so it becomes `source_row_id`.
     """
-    derived = (*RATIO_FEATURES, *CALENDAR_FEATURES)
     kinds = (
         records.where(is_complete())
         .select(F.explode("extras").alias("name", "text"))
-        .where(~F.col("name").isin(*derived))
+        .where(~F.col("name").isin(*ignore))
         .groupBy("name")
         .agg(F.bool_and(fields.as_finite_number(F.col("text")).isNotNull()))
     )
     is_numeric = dict(collect_at_most(kinds, MAX_EXTRA_COLUMNS, "unknown columns in the exports"))
-    names = distinct_names(sorted(is_numeric), (*records.columns, *derived, *BOOKKEEPING_COLUMNS))
+    names = distinct_names(sorted(is_numeric), (*records.columns, *ignore, *BOOKKEEPING_COLUMNS))
+    if "row_id" in names:
+        names["row_id"], is_numeric["row_id"] = "source_row_id", False
 
     def promoted(header: str) -> Column:
         text = F.try_element_at("extras", F.lit(header))
@@ -285,10 +285,8 @@ def with_row_ids(records: DataFrame) -> DataFrame:
     )
     ends = running_total(spans, [], ["file_name"], F.col("last") - F.col("first") + 1, "end")
     offsets = ends.select("file_name", (F.col("end") - F.col("last")).alias("_offset"))
-    numbered = Lookup.of(offsets, ["file_name"]).join(records)
-    return numbered.select((F.col("_offset") + F.col("line_no")).alias("row_id"), "*").drop(
-        "_offset"
-    )
+    row_id = (F.col("_offset") + F.col("line_no")).alias("row_id")
+    return Lookup.of(offsets, ["file_name"]).join(records).select(row_id, "*").drop("_offset")
 
 
 def _positions(wanted: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from bidwright.functions.columns import column
 from bidwright.functions.numeric import total
 from bidwright.session import broadcast_limit, shuffle_partitions
-from bidwright.sources.scratch import materialize, materialize_measured
+from bidwright.sources.scratch import materialize_measured
 
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
@@ -42,11 +42,14 @@ class Lookup:
         stored, measured = materialize_measured(table, n_bytes=total(row_bytes(table)))
         return cls(stored, keys, measured["n_bytes"])
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", key_source: DataFrame | None = None
+    ) -> DataFrame:
         """Join `rows`, as the left side, to this table. A null key matches a null key.
 
         A table within the session's broadcast threshold is broadcast and the rows stay where they
         are. A larger one is joined by shuffling, with the rows of busy keys salted over many tasks.
+        Finding those keys takes a scan, for which `key_source` can offer a cheaper form of `rows`.
         """
         renamed = {key: f"_key_{position}" for position, key in enumerate(self.keys)}
         table = self.table.withColumnsRenamed(renamed)
@@ -54,7 +57,7 @@ class Lookup:
         if self.n_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(table), same_key, how).drop(*renamed.values())
 
-        busy = _busy_keys(rows, self.keys)
+        busy = _busy_keys(rows if key_source is None else key_source, self.keys)
         # Hashing the row's content gives a retried task the same salts as the first attempt.
         content = [column(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)]
         salted = _with_salt(rows, self.keys, busy, F.pmod(F.hash(*content), F.col("_pieces")))
@@ -66,13 +69,18 @@ class Lookup:
 
 
 def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many pieces each busy key needs. Its size is bounded by the number of tasks."""
+    """How many pieces each busy key needs.
+
+    All rows together make `n_pieces` pieces, so fewer keys than that can need more than one.
+    """
     n_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts, measured = materialize_measured(
-        rows.groupBy(_key_hash(keys).alias("_busy_key")).count(), n_rows=total("count")
+    # The rollup adds the grand total, which sorts first.
+    counts = rows.select(_key_hash(keys).alias("_busy_key")).rollup("_busy_key").count()
+    busiest, measured = materialize_measured(
+        counts.orderBy(F.desc("count")).limit(n_pieces + 1), n_rows=F.max("count")
     )
-    pieces = F.ceil(F.col("count") * n_pieces / max(measured["n_rows"], 1)).cast("int")
-    return materialize(counts.select("_busy_key", pieces.alias("_pieces")).where("_pieces > 1"))
+    pieces = F.ceil(F.col("count") / (measured["n_rows"] or 1) * n_pieces).cast("int")
+    return busiest.select("_busy_key", pieces.alias("_pieces"))
 
 
 def _with_salt(rows: DataFrame, keys: Sequence[str], busy: DataFrame, salt: Column) -> DataFrame:

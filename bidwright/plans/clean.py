@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError
+from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.operators import exports
 from bidwright.operators.audit import cleaning_counts
 from bidwright.operators.cleaning import CLEANING_INPUTS, clean, usable_rows
@@ -53,7 +54,8 @@ def snapshots_from_exports(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """The exports as one raw table with their unknown columns, after quarantining bad lines."""
     typed = materialize(exports.typed_lines(lines))
     write_table(exports.rejected_lines(typed), quarantine_path)
-    return exports.with_row_ids(exports.promote_extras(exports.accepted_records(typed)))
+    records = exports.promote_extras(exports.accepted_records(typed), ignore=DERIVED_FEATURES)
+    return exports.with_row_ids(records)
 
 
 def store_cleaned(raw: DataFrame, output_path: str) -> CleaningReport:

@@ -20,6 +20,7 @@ from bidwright.operators.whatif import (
     project,
     resolve_scenario,
 )
+from bidwright.plans.load import read_stage_input
 from bidwright.schema import SEGMENT_COLUMNS, require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources.scratch import materialize, scratch_scope
@@ -57,8 +58,8 @@ def compare_stage(
 ) -> Row:
     """Project the recommendations, store all `REPORTS` as CSV and return the KPI summary."""
     scenario = resolve_scenario(scenario)
-    cleaned = read_table(spark, cleaned_path, "the cleaned table")
-    recommendations = read_table(spark, recommendations_path, "the recommendations")
+    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
+    recommendations = read_stage_input(spark, recommendations_path, "the recommendations")
     require_columns(cleaned, [*_GRAIN, *OUTCOME_COLUMNS], "the cleaned table")
     needed = ["row_id", *_GRAIN, *PROJECTION_INPUTS]
     require_columns(recommendations, needed, "the recommendations")

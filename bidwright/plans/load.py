@@ -1,11 +1,14 @@
 """Loading CSV exports into typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.operators import exports
+from bidwright.schema import SNAPSHOT_COLUMNS
 from bidwright.session import run_concurrently
-from bidwright.sources.scratch import scratch_scope
-from bidwright.sources.tables import write_table
+from bidwright.sources import files
+from bidwright.sources.export_files import read_export_lines
+from bidwright.sources.scratch import materialize, scratch_scope
+from bidwright.sources.tables import read_table, write_table
 
 RECORDS, QUARANTINE = "records", "quarantine"
 
@@ -28,3 +31,22 @@ def adapt_exports(lines: DataFrame, aliases: DataFrame, output_path: str) -> Non
     """Store the records of ad platforms' own exports in the standard snapshot layout."""
     with scratch_scope(lines.sparkSession):
         write_table(exports.adapt_platform_records(lines, aliases), output_path)
+
+
+def read_stage_input(spark: SparkSession, path: str, description: str) -> DataFrame:
+    """A table stored by an earlier stage, or a single headed CSV file made by another tool.
+
+    Such a file gets its line numbers as `row_id`. It is expected to be clean already, so a
+    malformed line is an error here rather than a case for quarantine.
+    """
+    if not files.is_file(spark, path):
+        return read_table(spark, path, description)
+    lines = read_export_lines(spark, path)
+    typed = materialize(exports.typed_lines(lines))
+    malformed = exports.rejected_lines(typed).orderBy("line_no").first()
+    if malformed:
+        raise ValueError(f"Line {malformed.line_no} of {description} at {path} is malformed")
+    header = exports.file_headers(lines).first()
+    absent = set(SNAPSHOT_COLUMNS).difference(header and header.names or ())
+    records = exports.promote_extras(exports.accepted_records(typed))
+    return records.drop("file_name", *absent).withColumnRenamed("line_no", "row_id")

@@ -13,12 +13,13 @@ from bidwright.model.roles import FeatureRoles
 from bidwright.operators import bids
 from bidwright.operators.estimates import ESTIMATE_INPUTS, with_latest_estimate
 from bidwright.operators.splitting import in_split, split_by_row
+from bidwright.plans.load import read_stage_input
 from bidwright.plans.split import read_splits
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
 from bidwright.sources.scratch import materialize, scratch_scope
-from bidwright.sources.tables import read_table, write_csv, write_table
+from bidwright.sources.tables import write_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def train_stage(
     The model, its validation metrics and its feature importances go to `model_folder`.
     """
     splits = read_splits(spark, splits_folder)
-    cleaned = read_table(spark, cleaned_path, "the cleaned table")
+    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
     require_columns(cleaned, bids.RECOMMENDATION_INPUTS, "the cleaned table")
     for input_path in (splits_folder, cleaned_path):
         files.require_apart(spark, input_path, output_path)
@@ -86,7 +87,7 @@ def estimates_stage(
     spark: SparkSession, cleaned_path: str, estimates_path: str, output_path: str
 ) -> RecommendationReport:
     """Store recommendations for the test period from a Parquet table of outside predictions."""
-    cleaned = read_table(spark, cleaned_path, "the cleaned table")
+    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
     require_columns(cleaned, bids.RECOMMENDATION_INPUTS, "the cleaned table")
     files.require_input(spark, estimates_path, "the predictions")
     estimates = spark.read.parquet(estimates_path)
@@ -127,4 +128,5 @@ def score_stage(spark: SparkSession, model_folder: str, rows_path: str, output_p
     files.require_apart(spark, model_folder, output_path)
     model = ValueModel.load(spark, model_folder)
     with scratch_scope(spark):
-        write_table(model.predict(read_table(spark, rows_path, "the rows to score")), output_path)
+        rows = read_stage_input(spark, rows_path, "the rows to score")
+        write_table(model.predict(rows), output_path)

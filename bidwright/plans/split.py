@@ -15,6 +15,7 @@ from bidwright.errors import MissingInputError
 from bidwright.functions.marketing import RATIO_FEATURES
 from bidwright.model.roles import ALWAYS_CATEGORICAL
 from bidwright.operators.splitting import split_by_row
+from bidwright.plans.load import read_stage_input
 from bidwright.schema import LABEL_COLUMNS, NUMERIC_COLUMNS, SPLITS, require_columns
 from bidwright.sources import files
 from bidwright.sources.scratch import materialize, scratch_scope
@@ -49,7 +50,7 @@ def split_stage(
     If the Parquet write fails, all sets are stored as CSV, which `read_splits` loads just the
     same. `on_stored` is told the path of each table as soon as it is stored.
     """
-    cleaned = read_table(spark, cleaned_path, "the cleaned table")
+    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
     require_columns(cleaned, REQUIRED_COLUMNS, "the cleaned table")
     files.write_json(spark, f"{output_folder}/{_SIZES}", None)
 

@@ -7,3 +7,33 @@ and `bidwright.streaming` directly.
 Beside each module, `<module>_sql.py` states its exact queries a second time in DuckDB SQL. The
 tests hold the Spark results to those statements.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "stages",
+    "loading",
+    "quality",
+    "preparation",
+    "modelling",
+    "bidding",
+    "projections",
+    "history",
+    "revisions",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query under its function's name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.functions.marketing import CALENDAR_FEATURES, RATIO_FEATURES
+from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.model import evaluation, selection
 from bidwright.model.boosting import TrainingSet, ValueModel
 from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
@@ -98,7 +98,7 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     model.save(f"{folder}/model")
     accuracy = evaluation.measure(model, model.predict(in_split(rows, "valid")))
 
-    standard = {*SNAPSHOT_COLUMNS, *RATIO_FEATURES, *CALENDAR_FEATURES}
+    standard = {*SNAPSHOT_COLUMNS, *DERIVED_FEATURES}
     features = (
         {
             "column_name": name,

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.functions.marketing import CALENDAR_FEATURES, RATIO_FEATURES
+from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.operators.whatif import OPTIMISTIC
 from bidwright.plans.clean import clean_stage, snapshots_from_exports, store_cleaned
 from bidwright.plans.compare import KPI_SUMMARY, compare_stage, report_path
@@ -36,7 +36,7 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         store_cleaned(snapshots_from_exports(lines, paths.quarantine), paths.cleaned)
     return read_table(spark, paths.cleaned).select(
-        "file_name", "line_no", *SNAPSHOT_COLUMNS, *RATIO_FEATURES, *CALENDAR_FEATURES
+        "file_name", "line_no", *SNAPSHOT_COLUMNS, *DERIVED_FEATURES
     )
 
 

@@ -24,7 +24,15 @@ ESSENTIAL_COLUMNS = (*SEGMENT_COLUMNS, *COUNT_COLUMNS)
 
 LABEL_COLUMNS = ("value_per_click", "roas_calc")
 # Columns that say which row this is or where it came from. They are never model features.
-BOOKKEEPING_COLUMNS = ("row_id", "file_name", "line_no", "update_id", "reported_at", "split")
+BOOKKEEPING_COLUMNS = (
+    "row_id",
+    "source_row_id",
+    "file_name",
+    "line_no",
+    "update_id",
+    "reported_at",
+    "split",
+)
 
 SPLITS = ("train", "valid", "test")
 

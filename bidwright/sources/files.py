@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def require_input(spark: SparkSession, path: str, description: str) -> None:
     """Fail with a message that names the input if there is nothing at `path`."""
     if not exists(spark, path):
