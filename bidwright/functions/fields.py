@@ -57,7 +57,7 @@ def as_integer(field: Column) -> Column:
 
 def as_finite_number(field: Column) -> Column:
     """A finite decimal (sign, exponent and outer spaces allowed), otherwise null."""
-    return F.when(field.rlike(_DECIMAL), finite_or_null(field.try_cast("double")))
+    return finite_or_null(F.when(field.rlike(_DECIMAL), field.try_cast("double")))
 
 
 def as_number(field: Column) -> Column:

@@ -22,7 +22,8 @@ def zero_if_missing(value: Operand) -> Column:
 
 def finite_or_null(value: Operand) -> Column:
     """The value, unless it is infinite or NaN."""
-    return F.when(F.abs(column(value)) < math.inf, column(value))
+    value = column(value)
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 def ratio_or_zero(numerator: Operand, divisor: Operand) -> Column:

@@ -8,18 +8,20 @@ to a dense row of bins.
 
 import math
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError, NoTrainingRowsError
+from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, zero_if_missing
-from bidwright.model.levels import LevelCodes, category_values
+from bidwright.model.levels import CODES, LevelCodes, category_values
 from bidwright.model.roles import FeatureRoles
 from bidwright.schema import require_columns
-from bidwright.session import run_concurrently, shuffle_partitions
+from bidwright.session import run_concurrently
 from bidwright.sources import files
 from bidwright.sources.scratch import materialize
 
@@ -31,8 +33,9 @@ _PREDICTION = "_prediction"
 MIN_LEVEL_ROWS = 20
 # A level's mean is pulled towards the overall mean as if it had this many average rows more.
 _LEVEL_SMOOTHING = 20
-# Every tree level is a Spark job. With fewer rows than this, a task costs more than it computes.
-_MIN_ROWS_PER_TASK = 30_000
+# Every tree level is a Spark job over cached rows. A task with fewer rows costs more than it
+# computes; one with more makes an unwieldy block in the cache.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -81,20 +84,27 @@ class Encoder:
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector. Missing numbers are 0; an unseen level is an average one."""
         require_columns(rows, self.roles.by_name(), "the rows to score")
-        codes = self.levels.code_columns()
-        inputs = {
-            **{code: F.coalesce(code, F.lit(self.label_mean)) for code in codes},
-            **{f"_number_{i}": zero_if_missing(name) for i, name in enumerate(self.roles.numeric)},
-        }
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol=_FEATURES)
-        return assembler.transform(self.levels.encode(rows).withColumns(inputs)).drop(*inputs)
+        vector = array_to_vector(F.array(*self._inputs))
+        return self.levels.encode(rows).withColumn(_FEATURES, vector).drop(CODES)
 
-    def examples(self, rows: DataFrame) -> DataFrame:
-        """The feature vector and label of every labelled row."""
-        labelled = rows.withColumn(_LABEL, nan_to_null(self.label)).where(
-            F.col(_LABEL).isNotNull()
-        )
-        return self.with_features(labelled).select(_FEATURES, _LABEL)
+    def examples(self, rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
+        """The feature vector and label of every labelled row, stored for repeated reading.
+
+        MLlib pairs rows with their residuals by position. Rows read from files come back in the
+        same order after an executor is lost, which rows fetched from a shuffle need not.
+        """
+        labelled = rows.where(nan_to_null(self.label).isNotNull())
+        names = [f"x{number}" for number in range(len(self._inputs))]
+        flat = self.levels.encode(labelled).select(column(self.label), *self._inputs)
+        flat = flat.toDF(_LABEL, *names)
+        stored = materialize(flat.repartition(n_tasks) if n_tasks else flat)
+        return stored.select(array_to_vector(F.array(*names)).alias(_FEATURES), _LABEL)
+
+    @cached_property
+    def _inputs(self) -> list[Column]:
+        codes = [F.col(CODES)[number] for number in range(len(self.roles.categorical))]
+        ordered = [F.coalesce(code, F.lit(self.label_mean)) for code in codes]
+        return [*ordered, *map(zero_if_missing, self.roles.numeric)]
 
 
 @dataclass(frozen=True)
@@ -159,11 +169,9 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Encode the labelled rows of `train`. Without `roles`, all its features are used."""
         encoder = Encoder.fit(train, label, roles or FeatureRoles.of(train, exclude=[label]))
-        spark = train.sparkSession
-        stored = materialize(encoder.examples(train))
-        available = max(shuffle_partitions(spark), stored.rdd.getNumPartitions())
-        n_tasks = min(available, math.ceil(encoder.n_train / _MIN_ROWS_PER_TASK))
-        return cls(encoder, stored.repartition(n_tasks))
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        task_rows = min(max(encoder.n_train / cores, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        return cls(encoder, encoder.examples(train, math.ceil(encoder.n_train / task_rows)))
 
     def fit(self, settings: BoostingSettings = DEFAULT_SETTINGS) -> ValueModel:
         """Fit squared-loss boosted trees."""

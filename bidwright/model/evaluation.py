@@ -11,7 +11,6 @@ from bidwright.model.boosting import TrainingSet, ValueModel
 from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 from bidwright.sources import files
-from bidwright.sources.scratch import materialize
 
 _METRIC_PLACES = 4
 
@@ -38,10 +37,8 @@ def measure(model: ValueModel, scored: DataFrame, prediction: str | None = None)
 
 def write_metrics(spark: SparkSession, path: str, mae: float | None, r2: float | None) -> None:
     """Write validation MAE and R² as a JSON document."""
-    metrics = {"mae": mae, "r2": r2}
-    files.write_json(
-        spark, path, {name: value and round(value, _METRIC_PLACES) for name, value in metrics.items()}
-    )
+    mae, r2 = (None if value is None else round(value, _METRIC_PLACES) for value in (mae, r2))
+    files.write_json(spark, path, {"mae": mae, "r2": r2})
 
 
 def feature_importance(spark: SparkSession, model: ValueModel) -> DataFrame:
@@ -64,7 +61,7 @@ def error_by_round(model: ValueModel, training: TrainingSet, valid: DataFrame) -
     Each set is read once: the trees' contributions are added up row by row.
     """
     spark = valid.sparkSession
-    held_out = materialize(model.encoder.examples(valid))
+    held_out = model.encoder.examples(valid)
     label = model.trees.getLabelCol()
     baseline_mae = held_out.agg(mean_absolute_error(label, model.encoder.label_mean)).first()[0]
 

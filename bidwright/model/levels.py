@@ -5,10 +5,12 @@ rows. MLlib's `StringIndexer` would collect them all into one process instead. V
 exactly and null is a level like any other.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.functions.columns import column, one_row_each
@@ -20,6 +22,9 @@ from bidwright.sources import files
 from bidwright.sources.scratch import materialize_measured
 from bidwright.sources.tables import read_table, write_table
 
+CODES = "_codes"
+_INLINE_BYTES = 4096
+
 
 def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """One row per row and category: `column_no`, `column_name`, `level` and the `keep` columns."""
@@ -51,21 +56,39 @@ class LevelCodes:
         stored, measured = materialize_measured(table, **sizes)
         return cls(stored, {name: measured[size] for name, size in zip(columns, sizes)})
 
-    def code_columns(self) -> list[str]:
-        """The names of the columns that `encode` adds."""
-        return [f"_code_{number}" for number in range(len(self.n_bytes))]
-
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the code of each categorical value; null where the value has none."""
-        encoded = rows
-        for code, (name, n_bytes) in zip(self.code_columns(), self.n_bytes.items()):
-            coded = self.table.where((F.col("column_name") == name) & F.col("code").isNotNull())
-            levels = coded.select(F.col("level").alias("_level"), F.col("code").alias(code))
+        """Add `_codes`: the code of each categorical value in turn, null where it has none."""
+        encoded, codes = rows, []
+        for number, (name, n_bytes) in enumerate(self.n_bytes.items()):
+            if name in self._inline_codes:
+                codes.append(self._inline_codes[name])
+                continue
+            value, code = column(name).cast("string").alias("_level"), f"_code_{number}"
+            levels = self._coded(name).select("level", "code").toDF("_level", code)
+            lookup = Lookup(levels, ["_level"], n_bytes)
+            encoded = lookup.join(encoded.select("*", value), key_source=rows.select(value))
+            encoded = encoded.drop("_level")
+            codes.append(F.col(code))
+        return encoded.select(*map(column, rows.columns), F.array(*codes).alias(CODES))
+
+    def _coded(self, *names: str) -> DataFrame:
+        return self.table.where(F.col("column_name").isin(*names) & F.col("code").isNotNull())
+
+    @cached_property
+    def _inline_codes(self) -> dict[str, Column]:
+        """Columns with a few dozen levels are encoded by a constant map, which spares a join."""
+        short = {name: {} for name, n_bytes in self.n_bytes.items() if n_bytes <= _INLINE_BYTES}
+        for row in self._coded(*short).collect():
+            short[row.column_name][row.level] = row.code
+        code_type = dict(self.table.dtypes)["code"]
+
+        def code_of(name: str, codes: dict) -> Column:
+            of_null = F.lit(codes.pop(None, None))
+            constant = F.from_json(F.lit(json.dumps(codes)), f"map<string, {code_type}>")
             value = column(name).cast("string")
-            encoded = Lookup(levels, ["_level"], n_bytes).join(
-                encoded.withColumn("_level", value), key_source=rows.select(value.alias("_level"))
-            )
-        return encoded.drop("_level")
+            return F.when(value.isNull(), of_null).otherwise(F.try_element_at(constant, value))
+
+        return {name: code_of(name, codes) for name, codes in short.items()}
 
     def save(self, path: str) -> None:
         """Store the levels at `path`, replacing earlier ones."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bidwright.functions.numeric import zero_if_missing
-from bidwright.model.levels import LevelCodes, category_values
+from bidwright.model.levels import CODES, LevelCodes, category_values
 from bidwright.operators.ranking import number_rows
 from bidwright.sources.tables import write_table
 
@@ -25,12 +25,11 @@ def learn_slots(train: DataFrame, columns: Sequence[str]) -> LevelCodes:
 
 def with_hot_slots(rows: DataFrame, slots: LevelCodes) -> DataFrame:
     """Add `hot_slots`, the slots of the row's known values, and `n_slots`, the number of levels."""
-    codes = slots.code_columns()
     return (
         slots.encode(rows)
-        .withColumn("hot_slots", F.array_compact(F.array(*codes)))
+        .withColumn("hot_slots", F.array_compact(CODES))
         .withColumn("n_slots", F.lit(slots.table.count()))
-        .drop(*codes)
+        .drop(CODES)
     )
 
 

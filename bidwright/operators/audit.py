@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from bidwright.functions.columns import column, one_row_each
 from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
@@ -26,7 +26,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 
 def column_audit(table: DataFrame) -> DataFrame:
-    """One row per column, from a single scan: type, missing values and summary statistics."""
+    """One row per column, each read once: type, missing values and summary statistics."""
 
     def audit(field: StructField):
         value, numeric = _value_of(field), isinstance(field.dataType, NumericType)
@@ -50,7 +50,11 @@ def column_audit(table: DataFrame) -> DataFrame:
             "max_text": of_text(F.max),
         }
 
-    return table.select(one_row_each(map(audit, table.schema)))
+    # Text extremes need a slower kind of aggregation, which would drag the other columns along.
+    texts = [field for field in table.schema if isinstance(field.dataType, StringType)]
+    others = [field for field in table.schema if field not in texts]
+    parts = [table.select(one_row_each(map(audit, part))) for part in (others, texts) if part]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approximate_column_audit(table: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidwright.functions.columns import column, one_row_each
 from bidwright.functions.numeric import clamp, nan_to_null, total
 from bidwright.operators.lookup import Lookup
-from bidwright.operators.quantiles import exact_quantiles
+from bidwright.operators.quantiles import exact_quantiles, grouped_quantiles
 
 CLIPPED_COLUMNS = ("impressions", "clicks", "cost", "revenue")
 CLIP_PERCENTILES = (0.01, 0.99)
@@ -31,10 +31,7 @@ def fit_bounds(
 ) -> ClipBounds:
     """Exact bounds of those `columns` that the table has."""
     present = [name for name in columns if name in rows.columns]
-    if not present:
-        return {}
-    found = dict(exact_quantiles(rows, present, percentiles).collect())
-    return {name: found.get(name) for name in present}
+    return exact_quantiles(rows, present, percentiles) if present else {}
 
 
 def fit_approximate_bounds(
@@ -78,16 +75,7 @@ def winsorize_within(
 ) -> DataFrame:
     """Clip every group of rows against its own exact percentiles. Null keys form one group."""
     limits = {name: f"_{name}_bounds" for name in columns}
-    bounds = (
-        exact_quantiles(rows, columns, percentiles, by)
-        .groupBy(*by)
-        .agg(
-            *[
-                F.max(F.when(F.col("measure") == name, F.col("quantiles"))).alias(pair)
-                for name, pair in limits.items()
-            ]
-        )
-    )
+    bounds = grouped_quantiles(rows, by, columns, percentiles).withColumnsRenamed(limits)
     clipped = {
         name: clamp(nan_to_null(column(name).cast("double")), F.col(pair)[0], F.col(pair)[1])
         for name, pair in limits.items()

@@ -42,6 +42,16 @@ class Lookup:
         stored, measured = materialize_measured(table, n_bytes=total(row_bytes(table)))
         return cls(stored, keys, measured["n_bytes"])
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is within the session's threshold.
+
+        Joining to this directly is enough when no key is frequent on the other side.
+        """
+        return F.broadcast(self.table) if self._is_small() else self.table.hint("merge")
+
+    def _is_small(self) -> bool:
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
     def join(
         self, rows: DataFrame, how: str = "left", key_source: DataFrame | None = None
     ) -> DataFrame:
@@ -52,10 +62,10 @@ class Lookup:
         Finding those keys takes a scan, for which `key_source` can offer a cheaper form of `rows`.
         """
         renamed = {key: f"_key_{position}" for position, key in enumerate(self.keys)}
-        table = self.table.withColumnsRenamed(renamed)
+        table = self.hinted().withColumnsRenamed(renamed)
         same_key = [column(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
-        if self.n_bytes <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(table), same_key, how).drop(*renamed.values())
+        if self._is_small():
+            return rows.join(table, same_key, how).drop(*renamed.values())
 
         busy = _busy_keys(rows if key_source is None else key_source, self.keys)
         # Hashing the row's content gives a retried task the same salts as the first attempt.

@@ -1,21 +1,28 @@
-"""Exact quantiles in two scans, without sorting the table or gathering a column in one task.
+"""Exact, linearly interpolated quantiles that never sort a table or gather a column in one task.
 
-Spark's `percentile` merges every distinct value of a group into one buffer. Here the first scan
-counts values into logarithmic cells, which shows the few cells that hold the wanted ranks; the
-second scan ranks only the values in those cells.
+Spark's `percentile` merges every distinct value of a group into one buffer. Here a first scan
+counts values into logarithmic cells, which shows the few cells that hold the wanted ranks, and
+only the values in those cells are looked at again. Null and NaN are ignored.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, total
 from bidwright.operators.lookup import Lookup, row_bytes
 from bidwright.operators.ranking import running_total
+from bidwright.operators.selection import (
+    Bracket,
+    cell_summary,
+    cells_at_ranks,
+    select_values,
+    with_cell_starts,
+)
 from bidwright.sources.scratch import materialize_measured
 
 # Doubles span about 2,100 powers of two, so a column never has more than about 135,000 cells.
@@ -24,73 +31,93 @@ _EXPONENT_RANGE = 1075
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    by: Sequence[str] = (),
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float] | None]:
+    """Each column's quantiles, in the order of `probabilities`; None if it has no values."""
+    cells = _values(rows, columns).groupBy("measure", "cell").agg(*cell_summary("value"))
+    found = cells_at_ranks(cells, ["measure"], "cell", F.array(*_neighbour_ranks(probabilities)))
+    brackets = [Bracket.of(cell.measure, cell) for cell in found]
+    values = select_values(rows, _measures(columns), brackets)
+
+    quantiles = {name: [] for name in columns}
+    for cell, below, above in zip(found[::2], values[::2], values[1::2]):
+        position = (cell.n_values - 1) * probabilities[cell.target // 2]
+        quantiles[columns[cell.measure]].append(_interpolate(below, above, position))
+    return {name: estimates or None for name, estimates in quantiles.items()}
+
+
+def grouped_quantiles(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Linearly interpolated quantiles of several columns, optionally per group.
+    """One row per group that has values, in which each column holds the array of its quantiles.
 
-    Returns the `by` columns, `measure` (the column's name) and `quantiles`, an array in the order
-    of `probabilities`. Null and NaN are ignored, and a measure without values has no row.
+    There may be any number of groups, so the cells of interest stay in a table and are joined
+    back to the values.
     """
-    group = [*by, "measure"]
-    measures = F.array(*[nan_to_null(column(name).cast("double")) for name in columns])
-    values = (
-        rows.select(*by, F.posexplode(measures).alias("measure", "_value"))
-        .where(F.col("_value").isNotNull())
-        .withColumn("_cell", _cell(F.col("_value")))
+    series = [*by, "measure"]
+    values = _values(rows, columns, by)
+    start, size = F.col("start"), F.col("size")
+    holds_rank = [rank.between(start, start + size - 1) for rank in _neighbour_ranks(probabilities)]
+    counted = values.groupBy(*series, "cell").agg(F.count("*").alias("size"))
+    cells = with_cell_starts(counted, series, "cell").where(reduce(or_, holds_rank))
+    cells, measured = materialize_measured(
+        cells, n_bytes=total(row_bytes(cells)), largest=F.coalesce(F.max(size), F.lit(0))
     )
 
-    # Ranks count from 0. A quantile lies between the two ranks on either side of its position.
-    positions = [(F.col("_n_values") - 1) * probability for probability in probabilities]
-    ranks = [side(position) for position in positions for side in (F.floor, F.ceil)]
-    cells, largest_cell = _cells_holding(values, group, ranks)
-
+    in_cell = [*series, "cell"]
     candidates = (
-        cells.join(values, "inner")
-        .groupBy(*group, "_cell", "_cell_start", "_n_values", "_value")
+        Lookup(cells, in_cell, measured["n_bytes"])
+        .join(values, "inner")
+        .groupBy(*in_cell, "start", "n_values", "value")
         .count()
     )
-    ranked = running_total(
-        candidates, [*group, "_cell"], ["_value"], F.col("count"), "_so_far", largest_cell
-    )
-    end = F.col("_cell_start") + F.col("_so_far")
+    copies = F.col("count")
+    ranked = running_total(candidates, in_cell, ["value"], copies, "so_far", measured["largest"])
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(rank.between(end - F.col("count"), end - 1), F.col("_value")))
+        end = start + F.col("so_far")
+        return F.max(F.when(rank.between(end - copies, end - 1), F.col("value")))
+
+    quantiles = [
+        _interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), position)
+        for position in _positions(probabilities)
+    ]
+    side_by_side = [
+        F.max(F.when(F.col("measure") == number, F.col("quantiles"))).alias(name)
+        for number, name in enumerate(columns)
+    ]
+    return (
+        ranked.groupBy(*series, "n_values")
+        .agg(F.array(*quantiles).alias("quantiles"))
+        .groupBy(*by)
+        .agg(*side_by_side)
+    )
 
-    def quantile(position: Column) -> Column:
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
 
-    found = ranked.groupBy(*group, "_n_values").agg(
-        F.array(*map(quantile, positions)).alias("quantiles")
-    )
-    return found.select(*by, F.lit(list(columns))[F.col("measure")].alias("measure"), "quantiles")
+def _measures(columns: Sequence[str]) -> list[Column]:
+    return [nan_to_null(column(name).cast("double")) for name in columns]
 
 
-def _cell(value: Column) -> Column:
-    """A cell number that never falls as the value grows. Zero has a cell to itself."""
+def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per value: its `measure` (the column's number) and a `cell` that rises with it."""
+    value = F.col("value")
     magnitude = F.least(F.log2(F.abs(value)), F.lit(_EXPONENT_RANGE)) + _EXPONENT_RANGE
-    return (F.signum(value) * magnitude * _CELLS_PER_DOUBLING).cast("int")
-
-
-def _cells_holding(
-    values: DataFrame, group: Sequence[str], ranks: Sequence[Column]
-) -> tuple[Lookup, int]:
-    """The cells in which the ranks fall, each with its first rank, and the fullest one's size."""
-    in_order = Window.partitionBy(*group).orderBy("_cell")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start, size = F.col("_cell_start"), F.col("_cell_size")
-    cells = (
-        values.groupBy(*group, "_cell")
-        .agg(F.count(F.lit(1)).alias("_cell_size"))
-        .withColumn("_cell_start", F.sum(size).over(in_order) - size)
-        .withColumn("_n_values", F.sum(size).over(whole))
-        .where(reduce(or_, [rank.between(start, start + size - 1) for rank in ranks]))
-    )
-    cells, measured = materialize_measured(
-        cells, n_bytes=total(row_bytes(cells)), largest=F.max(size)
+    return (
+        rows.select(*by, F.posexplode(F.array(*_measures(columns))).alias("measure", "value"))
+        .where(value.isNotNull())
+        .withColumn("cell", (F.signum(value) * magnitude * _CELLS_PER_DOUBLING).cast("int"))
     )
-    return Lookup(cells, [*group, "_cell"], measured["n_bytes"]), measured["largest"] or 0
+
+
+def _positions(probabilities: Sequence[float]) -> list[Column]:
+    return [(F.col("n_values") - 1) * probability for probability in probabilities]
+
+
+def _neighbour_ranks(probabilities: Sequence[float]) -> list[Column]:
+    """For each quantile in turn, the ranks just below and just above its position."""
+    return [side(position) for position in _positions(probabilities) for side in (F.floor, F.ceil)]
+
+
+def _interpolate(below, above, position):
+    """Takes three numbers or three columns."""
+    return below + (above - below) * (position % 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidwright.session import max_group_rows
+from bidwright.session import max_group_rows, shuffle_partitions
 from bidwright.sources.scratch import materialize, materialize_measured
 
 Ordering = Sequence[Column | str]
@@ -92,6 +92,8 @@ def running_total(
     ranges = materialize(_in_ranges(rows, [*by, *order]))
     return (
         _with_carry(ranges, by, weight)
+        # One task per range. Hashing the range numbers would put several into the same task.
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .withColumn(name, F.col("_carry") + so_far("_range", *by))
         .drop("_range", "_carry")
     )

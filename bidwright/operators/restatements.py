@@ -35,7 +35,8 @@ def as_first_loaded(snapshots: DataFrame) -> DataFrame:
 
 def stored_counterparts(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored rows that the updates speak of. A small batch spares the table a shuffle."""
-    return Lookup.of(updates.select("row_id").distinct(), ["row_id"]).join(stored, "left_semi")
+    updated_ids = Lookup.of(updates.select("row_id").distinct(), ["row_id"])
+    return stored.join(updated_ids.hinted(), "row_id", "left_semi")
 
 
 def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:

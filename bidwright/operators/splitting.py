@@ -4,83 +4,48 @@ The table is neither sorted nor shuffled. Row counts per day show where each per
 row's split is then a comparison with two constants.
 """
 
-import datetime
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.operators.frames import constant_rows
-from bidwright.operators.ranking import number_rows
+from bidwright.operators.selection import Bracket, cell_summary, cells_at_ranks, select_values
 from bidwright.schema import SPLITS
 
 # The share of all rows that lies before the validation period and before the test period.
 SPLIT_SHARES = (0.70, 0.85)
 
 
-@dataclass(frozen=True)
-class _PeriodStart:
-    """The first row of a period, given as the `place`-th of the `n_rows` rows of its date."""
-
-    date: datetime.date | None
-    place: int
-    n_rows: int
-
-    def on_date(self) -> Column:
-        return F.col("date").eqNullSafe(F.lit(self.date))
-
-    def after_date(self) -> Column:
-        """Undated rows come after all dates."""
-        if self.date is None:
-            return F.lit(False)
-        return F.col("date").isNull() | (F.col("date") > F.lit(self.date))
-
-
 def rows_before(n_rows: Column, share: float) -> Column:
     """How many of `n_rows` rows make up `share`. The product is a double: 70% of 90 is 62."""
     return F.floor(n_rows * float(share))
 
 
-def split_by_row(
-    rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES, tie_break: str = "row_id"
-) -> Column:
+def split_by_row(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> Column:
     """The split of each row when periods get exact shares of the rows.
 
-    Rows are ordered by date, undated ones last, then by the unique `tie_break` column. A date may
-    therefore straddle two periods.
+    Rows are ordered by date, undated ones last, then by `row_id`. A date may therefore straddle
+    two periods.
     """
-    starts = _period_starts(rows, shares)
-    if not starts:
+    days = _first_days(rows.groupBy("date").agg(*cell_summary("row_id")), shares)
+    if not days:
         return F.lit(SPLITS[-1])
-
-    boundary_days = rows.where(starts[0].on_date() | starts[1].on_date())
-    numbered = number_rows(
-        boundary_days.select("date", tie_break),
-        by=["date"],
-        order=[tie_break],
-        name="_place",
-        largest_group=max(start.n_rows for start in starts),
+    row_id = F.col("row_id")
+    first_ids = select_values(
+        rows.where(_on(days[0]) | _on(days[1])),
+        [F.when(_on(day), row_id) for day in days],
+        [Bracket.of(number, day) for number, day in enumerate(days)],
     )
-    first_keys = numbered.agg(
-        *[
-            F.max(F.when(start.on_date() & (F.col("_place") == start.place), F.col(tie_break)))
-            for start in starts
-        ]
-    ).first()
     return _split_name(
-        *[
-            start.after_date() | (start.on_date() & (F.col(tie_break) >= F.lit(key)))
-            for start, key in zip(starts, first_keys)
-        ]
+        *[_after(day) | (_on(day) & (row_id >= first)) for day, first in zip(days, first_ids)]
     )
 
 
 def split_by_date(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> Column:
     """The split of each row when dates stay whole: one that would straddle goes to the later."""
-    starts = _period_starts(rows, shares)
-    if not starts:
+    days = _first_days(rows.groupBy("date").agg(F.count("*").alias("size")), shares)
+    if not days:
         return F.lit(SPLITS[-1])
-    return _split_name(*[start.on_date() | start.after_date() for start in starts])
+    return _split_name(*[_on(day) | _after(day) for day in days])
 
 
 def with_split(rows: DataFrame) -> DataFrame:
@@ -103,23 +68,20 @@ def _split_name(from_valid: Column, from_test: Column) -> Column:
     return F.when(from_test, test).when(from_valid, valid).otherwise(train)
 
 
-def _period_starts(rows: DataFrame, shares: tuple[float, float]) -> list[_PeriodStart]:
-    """Where the validation and the test period start; nothing for an empty table."""
+def _first_days(days: DataFrame, shares: tuple[float, float]) -> list[Row]:
+    """The days on which the validation and the test period start; none for an empty table."""
     if not 0 <= shares[0] <= shares[1] < 1:
         raise ValueError(f"Split shares must ascend from 0 to below 1, not {shares}")
-    # The windows see one row per calendar day, however large the table is.
-    in_order = Window.orderBy(F.asc_nulls_last("date"))
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = (
-        rows.groupBy("date")
-        .count()
-        .withColumn("earlier", F.sum("count").over(in_order) - F.col("count"))
-        .withColumn("overall", F.sum("count").over(whole))
-    )
-    places = [rows_before(F.col("overall"), share) - F.col("earlier") + 1 for share in shares]
-    found = (
-        days.select(F.posexplode(F.array(*places)).alias("period", "place"), "date", "count")
-        .where(F.col("place").between(1, F.col("count")))
-        .collect()
-    )
-    return [_PeriodStart(date, place, n_rows) for _, place, date, n_rows in sorted(found)]
+    ranks = F.array(*[rows_before(F.col("n_values"), share) for share in shares])
+    return cells_at_ranks(days, [], F.asc_nulls_last("date"), ranks)
+
+
+def _on(day: Row) -> Column:
+    return F.col("date").eqNullSafe(F.lit(day.date))
+
+
+def _after(day: Row) -> Column:
+    """Undated rows come after all dates."""
+    if day.date is None:
+        return F.lit(False)
+    return F.col("date").isNull() | (F.col("date") > F.lit(day.date))
