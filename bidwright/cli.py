@@ -1,9 +1,9 @@
-"""The command line: one subcommand per job."""
+"""The command line: one subcommand per job. A job's docstring is its help text."""
 
-import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,20 +11,30 @@ from bidwright import queries
 from bidwright.errors import MissingInputError
 from bidwright.model.boosting import DEFAULT_SETTINGS, BoostingSettings
 from bidwright.model.roles import OUTCOME_FEATURES
-from bidwright.operators import exports
+from bidwright.operators import audit, exports
+from bidwright.operators.cleaning import CLEANING_INPUTS
 from bidwright.operators.whatif import OPTIMISTIC, SCENARIOS
-from bidwright.plans.clean import clean_stage
+from bidwright.plans import upkeep
+from bidwright.plans.clean import clean_stage, read_bounds
 from bidwright.plans.compare import compare_stage
-from bidwright.plans.load import load_exports
+from bidwright.plans.load import adapt_exports, load_exports, read_raw
 from bidwright.plans.recommend import estimates_stage, score_stage, train_stage
 from bidwright.plans.run import run_stages
 from bidwright.plans.split import split_stage
+from bidwright.schema import BOOKKEEPING_COLUMNS, require_columns
 from bidwright.session import create_session
 from bidwright.sources import files
+from bidwright.sources.datasets import read_declared
 from bidwright.sources.export_files import read_export_lines
 from bidwright.sources.tables import write_table
+from bidwright.streaming.bidding import EstimateBidder, ModelBidder
+from bidwright.streaming.feeds import read_export_feed, read_feed
+from bidwright.streaming.intake import ExportIntake, QualityMonitor, UpdateCleaner
+from bidwright.streaming.totals import DailyTotals, PlanLift
 
 _ROWS_SHOWN = 50
+# The argument that names each landing folder, and the table that arrives in it.
+_FEEDS = {"updates": "snapshot_updates", "estimates": "vpc_estimates", "plans": "bid_plans"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -40,46 +50,71 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
+def _preview(spark: SparkSession, options: Namespace) -> None:
     """Show the size, columns and first records of CSV exports, and what their headers lack."""
     lines = read_export_lines(spark, options.exports)
     _show(exports.preview(lines).orderBy("file_name", "record_no"))
     _show(exports.check_headers(lines).orderBy("file_name"))
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Show each raw column's type, gaps and statistics, and what cleaning would do to the rows."""
+    raw = read_raw(spark, options.raw)
+    _show(audit.column_audit(raw.drop(*BOOKKEEPING_COLUMNS)))
+    require_columns(raw, CLEANING_INPUTS, "the raw snapshots")
+    _show(audit.cleaning_counts(raw))
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV exports into a typed table, quarantining malformed lines."""
     files.require_apart(spark, options.exports, options.output)
     load_exports(read_export_lines(spark, options.exports), options.output)
 
 
-def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+def _adapt(spark: SparkSession, options: Namespace) -> None:
+    """Convert exports in an ad platform's own names and units, given a Parquet table of aliases."""
+    for input_path in (options.exports, options.aliases):
+        files.require_apart(spark, input_path, options.output)
+    aliases = read_declared(spark, options.aliases, "header_aliases")
+    adapt_exports(read_export_lines(spark, options.exports), aliases, options.output)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge restated and late snapshots into a stored raw table, which `clean` can read."""
+    updates = read_declared(spark, options.updates, "snapshot_updates")
+    table = upkeep.snapshot_table(spark, options.table)
+    if options.start_from:
+        upkeep.store_snapshots(table, read_declared(spark, options.start_from, "ad_snapshots"))
+    upkeep.merge_updates(table, updates)
+
+
+def _clean(spark: SparkSession, options: Namespace) -> None:
     """Stage one: clean raw snapshots (CSV or Parquet) and add features."""
-    clean_stage(spark, options.raw, options.output)
+    clean_stage(spark, options.raw, options.output, file_format=options.format)
 
 
-def _split(spark: SparkSession, options: argparse.Namespace) -> None:
+def _split(spark: SparkSession, options: Namespace) -> None:
     """Stage two: split the cleaned table 70/15/15 in time order."""
     split_stage(spark, options.cleaned, options.output)
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+def _train(spark: SparkSession, options: Namespace) -> None:
     """Stage three: train the model and recommend bids for the test period."""
     paths = (options.splits, options.cleaned, options.model, options.output)
     train_stage(spark, *paths, **_training_choices(options))
 
 
-def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
+def _recommend(spark: SparkSession, options: Namespace) -> None:
     """Stage three with outside predictions instead of a model."""
     estimates_stage(spark, options.cleaned, options.estimates, options.output)
 
 
-def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+def _compare(spark: SparkSession, options: Namespace) -> None:
     """Stage four: project the recommended bids and store the impact reports."""
     compare_stage(spark, options.cleaned, options.recommendations, options.output, options.scenario)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Run all four stages into one folder."""
     run_stages(
         spark,
@@ -87,17 +122,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.scenario,
         estimates_path=options.estimates,
+        cleaned_format=options.format,
         resume=options.resume,
         **_training_choices(options),
     )
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+def _score(spark: SparkSession, options: Namespace) -> None:
     """Score a cleaned table with a saved model."""
     score_stage(spark, options.model, options.cleaned, options.output)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     if options.output:
         files.require_apart(spark, options.data_dir, options.output)
@@ -108,54 +144,140 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result)
 
 
+def _stream_exports(spark: SparkSession, options: Namespace) -> None:
+    """Load each arriving CSV export once and keep a ledger of the files."""
+    lines = read_export_feed(spark, options.exports, options.files_per_batch)
+    ExportIntake(spark, options.output).start(lines, options.interval).awaitTermination()
+
+
+def _stream_clean(spark: SparkSession, options: Namespace) -> None:
+    """Clean arriving snapshots with the clipping bounds that a run stored."""
+    job = UpdateCleaner(spark, options.output, read_bounds(spark, options.bounds))
+    _follow_feeds(job.start, spark, options)
+
+
+def _stream_quality(spark: SparkSession, options: Namespace) -> None:
+    """Count repeats, impossible clicks, incomplete rows and late reports per day."""
+    _follow_feeds(QualityMonitor(spark, options.output).start, spark, options)
+
+
+def _stream_totals(spark: SparkSession, options: Namespace) -> None:
+    """Keep daily totals per market in step with restatements."""
+    _follow_feeds(DailyTotals(spark, options.output).start, spark, options)
+
+
+def _stream_bids(spark: SparkSession, options: Namespace) -> None:
+    """Keep one current bid per snapshot from arriving outside predictions."""
+    _follow_feeds(EstimateBidder(spark, options.output).start, spark, options)
+
+
+def _stream_score(spark: SparkSession, options: Namespace) -> None:
+    """Bid on arriving snapshots with a saved model."""
+    job = ModelBidder(spark, options.output, options.model, options.bounds)
+    _follow_feeds(job.start, spark, options)
+
+
+def _stream_plans(spark: SparkSession, options: Namespace) -> None:
+    """Keep the projected lift of arriving bid plans per market and channel."""
+    job = PlanLift(spark, options.output, SCENARIOS[options.scenario])
+    _follow_feeds(job.start, spark, options)
+
+
+def _follow_feeds(start_job: Callable, spark: SparkSession, options: Namespace) -> None:
+    feeds = [
+        read_feed(spark, getattr(options, argument), table, options.files_per_batch)
+        for argument, table in _FEEDS.items()
+        if argument in options
+    ]
+    start_job(*feeds, options.interval).awaitTermination()
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=80)
 
 
-def _training_choices(options: argparse.Namespace) -> dict:
+def _training_choices(options: Namespace) -> dict:
     return {
         "settings": BoostingSettings(n_rounds=options.rounds),
         "exclude_features": OUTCOME_FEATURES if options.without_outcomes else (),
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("bidwright", description="Bid optimisation on Apache Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("bidwright", description="Bid optimisation on Apache Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_input_commands(commands)
+    _add_stage_commands(commands)
+    _add_stream_commands(commands)
+
+    query = _command(commands, "query", _query)
+    names = sorted(queries.by_name())
+    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="store the result as Parquet instead of showing it")
+    return parser
+
+
+def _add_input_commands(commands) -> None:
+    _command(commands, "preview", _preview, "exports")
+    _command(commands, "audit", _audit, "raw")
+    _command(commands, "load", _load, "exports", "output")
+    _command(commands, "adapt", _adapt, "exports", "aliases", "output")
+    merge = _command(commands, "merge", _merge, "updates", "table")
+    merge.add_argument("--start-from", help="Parquet snapshots to start the table from")
+
+
+def _add_stage_commands(commands) -> None:
+    clean = _command(commands, "clean", _clean, "raw", "output")
+    _command(commands, "split", _split, "cleaned", "output")
+    train = _command(commands, "train", _train, "splits", "cleaned", "model", "output")
+    _command(commands, "recommend", _recommend, "cleaned", "estimates", "output")
+    compare = _command(commands, "compare", _compare, "cleaned", "recommendations", "output")
+    run = _command(commands, "run", _run, "raw", "output")
+    _command(commands, "score", _score, "model", "cleaned", "output")
 
-    def command(name: str, job, *paths: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
-        for path in paths:
-            subparser.add_argument(path)
-        return subparser
-
-    command("preview", _preview, "exports")
-    command("load", _load, "exports", "output")
-    command("clean", _clean, "raw", "output")
-    command("split", _split, "cleaned", "output")
-    train = command("train", _train, "splits", "cleaned", "model", "output")
-    command("recommend", _recommend, "cleaned", "estimates", "output")
-    compare = command("compare", _compare, "cleaned", "recommendations", "output")
-    run = command("run", _run, "raw", "output")
-    command("score", _score, "model", "cleaned", "output")
-    query = command("query", _query)
-
-    for subparser in (train, run):
-        subparser.add_argument(
+    for command in (clean, run):
+        command.add_argument(
+            "--format", choices=["csv", "parquet"], default="csv", help="of the cleaned table"
+        )
+    for command in (train, run):
+        command.add_argument(
             "--rounds", type=int, default=DEFAULT_SETTINGS.n_rounds, help="boosting rounds"
         )
-        subparser.add_argument(
+        command.add_argument(
             "--without-outcomes",
             action="store_true",
             help="learn only from what is known before the day",
         )
-    for subparser in (compare, run):
-        subparser.add_argument("--scenario", choices=list(SCENARIOS), default=OPTIMISTIC.name)
+    for command in (compare, run):
+        _add_scenario(command)
     run.add_argument("--estimates", help="Parquet table of predictions to use instead of a model")
     run.add_argument("--resume", action="store_true", help="skip stages that already finished")
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="store the result as Parquet instead of showing it")
-    return parser
+
+
+def _add_stream_commands(commands) -> None:
+    stream = commands.add_parser("stream", help="Keep tables current as files land in a folder.")
+    jobs = stream.add_subparsers(required=True, metavar="JOB")
+    _command(jobs, "exports", _stream_exports, "exports", "output")
+    _command(jobs, "clean", _stream_clean, "updates", "bounds", "output")
+    _command(jobs, "quality", _stream_quality, "updates", "output")
+    _command(jobs, "totals", _stream_totals, "updates", "output")
+    _command(jobs, "bids", _stream_bids, "updates", "estimates", "output")
+    _command(jobs, "score", _stream_score, "updates", "model", "bounds", "output")
+    _add_scenario(_command(jobs, "plans", _stream_plans, "plans", "output"))
+    for job in jobs.choices.values():
+        job.add_argument("--interval", help='keep running and look this often, such as "5 minutes"')
+        job.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
+
+
+def _add_scenario(command: ArgumentParser) -> None:
+    command.add_argument("--scenario", choices=list(SCENARIOS), default=OPTIMISTIC.name)
+
+
+def _command(commands, name: str, job: Callable, *paths: str) -> ArgumentParser:
+    command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    command.set_defaults(job=job)
+    for path in paths:
+        command.add_argument(path)
+    return command

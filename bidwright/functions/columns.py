@@ -1,5 +1,7 @@
-"""Referring to and naming columns whose names come from data."""
+"""Columns and constants whose names or values come from data."""
 
+import datetime
+import json
 from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
@@ -16,6 +18,16 @@ def column(value: Operand) -> Column:
     return F.lit(value)
 
 
+def date_literal(day: datetime.date | None) -> Column:
+    """A date as a constant. `lit` goes through Java's old calendar, which fails on early years."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def map_literal(entries: Mapping[str, object], value_type: str) -> Column:
+    """A short map with text keys as one constant, however many entries it has, or none."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+
+
 def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     """Expand a row into one row per record. A record maps column names to columns or literals."""
     structs = [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidwright.functions.numeric import finite_or_null
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -50,9 +50,14 @@ def as_date(field: Column) -> Column:
     return F.when(field.rlike(_ISO_DATE), field.try_cast("date"))
 
 
-def as_integer(field: Column) -> Column:
-    """An optionally signed whole number that fits 64 bits, otherwise null."""
-    return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
+def is_integer(field: Column) -> Column:
+    """Whether the field is an optionally signed whole number that fits 64 bits."""
+    return field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull()
+
+
+def is_finite_number(field: Column) -> Column:
+    """Whether `as_finite_number` can read the field."""
+    return field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < math.inf)
 
 
 def as_finite_number(field: Column) -> Column:

@@ -42,14 +42,18 @@ def value_per_click() -> Column:
     return F.try_divide(F.col("revenue") + 1.0, F.col("clicks") + 1.0)
 
 
+def rounded_value_per_click() -> Column:
+    """`value_per_click` as it is stored, learnt and bid on."""
+    return round_half_even(value_per_click(), VALUE_PER_CLICK_PLACES)
+
+
 def ratio_features() -> dict[str, Column]:
     """The rounded per-row ratios, keyed by the names in `RATIO_FEATURES`."""
     features = {
         f"{name}_calc": round_half_even(ratio_or_zero(top, bottom), places)
         for name, (top, bottom, places) in RATIOS.items()
     }
-    features["value_per_click"] = round_half_even(value_per_click(), VALUE_PER_CLICK_PLACES)
-    return features
+    return {**features, "value_per_click": rounded_value_per_click()}
 
 
 def lift_percent() -> Column:

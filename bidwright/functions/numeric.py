@@ -1,4 +1,4 @@
-"""Arithmetic that is defined for every input and gives the same answer with ANSI mode on or off."""
+"""Arithmetic that is defined for every input, and the same with ANSI mode on or off."""
 
 import math
 
@@ -15,9 +15,14 @@ def nan_to_null(value: Operand) -> Column:
     return F.nanvl(column(value), F.lit(None))
 
 
+def as_double(value: Operand) -> Column:
+    """The value as a double, or null where it is NaN or not a number at all."""
+    return nan_to_null(column(value).try_cast("double"))
+
+
 def zero_if_missing(value: Operand) -> Column:
-    """The value as a double, or 0 where it is null, NaN or not a number at all."""
-    return F.coalesce(nan_to_null(column(value).try_cast("double")), F.lit(0.0))
+    """`as_double`, with 0 in place of null."""
+    return F.coalesce(as_double(value), F.lit(0.0))
 
 
 def finite_or_null(value: Operand) -> Column:

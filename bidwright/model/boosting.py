@@ -8,11 +8,10 @@ to a dense row of bins.
 
 import math
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError, NoTrainingRowsError
@@ -23,7 +22,7 @@ from bidwright.model.roles import FeatureRoles
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
-from bidwright.sources.scratch import materialize
+from bidwright.sources.scratch import checkpoint
 
 _FEATURES = "_features"
 _LABEL = "_label"
@@ -84,7 +83,11 @@ class Encoder:
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector. Missing numbers are 0; an unseen level is an average one."""
         require_columns(rows, self.roles.by_name(), "the rows to score")
-        vector = array_to_vector(F.array(*self._inputs))
+        # `transform` also keeps this wide projection out of whole-stage code generation, where it
+        # would become one method too long for the JVM to compile.
+        codes = F.transform(CODES, lambda code: F.coalesce(code, F.lit(self.label_mean)))
+        numbers = F.array(*map(zero_if_missing, self.roles.numeric))
+        vector = array_to_vector(F.concat(codes, numbers))
         return self.levels.encode(rows).withColumn(_FEATURES, vector).drop(CODES)
 
     def examples(self, rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
@@ -94,17 +97,8 @@ class Encoder:
         same order after an executor is lost, which rows fetched from a shuffle need not.
         """
         labelled = rows.where(nan_to_null(self.label).isNotNull())
-        names = [f"x{number}" for number in range(len(self._inputs))]
-        flat = self.levels.encode(labelled).select(column(self.label), *self._inputs)
-        flat = flat.toDF(_LABEL, *names)
-        stored = materialize(flat.repartition(n_tasks) if n_tasks else flat)
-        return stored.select(array_to_vector(F.array(*names)).alias(_FEATURES), _LABEL)
-
-    @cached_property
-    def _inputs(self) -> list[Column]:
-        codes = [F.col(CODES)[number] for number in range(len(self.roles.categorical))]
-        ordered = [F.coalesce(code, F.lit(self.label_mean)) for code in codes]
-        return [*ordered, *map(zero_if_missing, self.roles.numeric)]
+        pairs = self.with_features(labelled).select(_FEATURES, column(self.label).alias(_LABEL))
+        return checkpoint(pairs.repartition(n_tasks) if n_tasks else pairs)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ rows. MLlib's `StringIndexer` would collect them all into one process instead. V
 exactly and null is a level like any other.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.functions.columns import column, one_row_each
+from bidwright.functions.columns import column, map_literal, one_row_each
 from bidwright.functions.numeric import total
 from bidwright.operators.frames import constant_rows
 from bidwright.operators.lookup import Lookup, row_bytes
@@ -84,9 +83,9 @@ class LevelCodes:
 
         def code_of(name: str, codes: dict) -> Column:
             of_null = F.lit(codes.pop(None, None))
-            constant = F.from_json(F.lit(json.dumps(codes)), f"map<string, {code_type}>")
             value = column(name).cast("string")
-            return F.when(value.isNull(), of_null).otherwise(F.try_element_at(constant, value))
+            of_text = F.try_element_at(map_literal(codes, code_type), value)
+            return F.when(value.isNull(), of_null).otherwise(of_text)
 
         return {name: code_of(name, codes) for name, codes in short.items()}
 

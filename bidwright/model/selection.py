@@ -1,25 +1,26 @@
 """Fitting several models: to choose settings, and to replay regular retraining."""
 
-import datetime
 import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.errors import NoTrainingRowsError
 from bidwright.functions.accuracy import mean_absolute_error, r_squared
+from bidwright.functions.columns import date_literal
 from bidwright.model.boosting import DEFAULT_SETTINGS, BoostingSettings, TrainingSet, ValueModel
 from bidwright.model.evaluation import Accuracy, measure
 from bidwright.operators.frames import constant_rows
-from bidwright.operators.splitting import in_split
 from bidwright.session import run_concurrently
 
 
 def tune(
-    split_rows: DataFrame,
+    train: DataFrame,
+    valid: DataFrame,
+    test: DataFrame,
     settings: BoostingSettings = DEFAULT_SETTINGS,
     depths: Sequence[int] = (4, 6),
     learning_rates: Sequence[float] = (0.08, 0.16),
@@ -29,18 +30,18 @@ def tune(
     Returns the chosen model and one row per candidate. Only the chosen model sees the test period,
     so its test error is not flattered by the choice.
     """
-    spark = split_rows.sparkSession
-    training = TrainingSet.of(in_split(split_rows, "train"))
+    spark = train.sparkSession
+    training = TrainingSet.of(train)
 
     def trial(depth: int, rate: float) -> tuple[ValueModel, Accuracy]:
         model = training.fit(replace(settings, max_depth=depth, learning_rate=rate))
-        return model, measure(model, model.predict(in_split(split_rows, "valid")))
+        return model, measure(model, model.predict(valid))
 
     trials = run_concurrently(
         spark, [partial(trial, d, rate) for d in sorted(depths) for rate in sorted(learning_rates)]
     )
     chosen, _ = min(trials, key=lambda found: math.inf if found[1].mae is None else found[1].mae)
-    test_mae = measure(chosen, chosen.predict(in_split(split_rows, "test"))).mae
+    test_mae = measure(chosen, chosen.predict(test)).mae
     report = (
         {
             "max_depth": model.settings.max_depth,
@@ -65,7 +66,7 @@ def backtest_monthly(
     """
     month_start = F.trunc("date", "month").alias("month_start")
     months = cleaned.where(F.col("date").isNotNull()).select(month_start).distinct()
-    latest = [row.month_start for row in months.orderBy(F.desc("month_start")).take(n_months)]
+    latest = [date_literal(day) for (day,) in months.orderBy(F.desc("month_start")).take(n_months)]
 
     def report(scored: DataFrame, n_train: int) -> DataFrame:
         return scored.select(
@@ -78,12 +79,12 @@ def backtest_monthly(
 
     nothing = report(cleaned.withColumn("value_per_click_pred", F.lit(0.0)), 0).limit(0)
 
-    def predict(first_day: datetime.date) -> DataFrame:
+    def predict(first_day: Column) -> DataFrame:
         try:
-            training = TrainingSet.of(cleaned.where(F.col("date") < F.lit(first_day)))
+            training = TrainingSet.of(cleaned.where(F.col("date") < first_day))
         except NoTrainingRowsError:
             return nothing
-        month = cleaned.where(F.col("date").between(first_day, F.last_day(F.lit(first_day))))
+        month = cleaned.where(F.col("date").between(first_day, F.last_day(first_day)))
         return report(training.fit(settings).predict(month), training.encoder.n_train)
 
     predicted = run_concurrently(cleaned.sparkSession, [partial(predict, day) for day in latest])

@@ -34,7 +34,7 @@ _SPREAD_ACCURACY = 1000
 
 
 class CrossTable(NamedTuple):
-    """One table in two shapes: a column per channel with the best market first, and cell by cell."""
+    """One table in two shapes: a column per channel, best market first, and cell by cell."""
 
     wide: DataFrame
     cells: DataFrame

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bidwright.functions.numeric import hold_between
 from bidwright.operators.cleaning import all_present
+from bidwright.operators.groups import divide_by_size
 from bidwright.operators.ranking import number_rows
 from bidwright.schema import BID_COLUMNS, PLACEMENT_COLUMNS
 from bidwright.sources.scratch import materialize
@@ -39,21 +40,22 @@ def compound_bids(recommendations: DataFrame, block_steps: int = BLOCK_STEPS) ->
             F.col("bid_old").alias("start"),
         )
     )
-    longest = steps.groupBy(*PLACEMENT_COLUMNS).count().agg(F.max("count")).first()[0] or 0
-    return _follow(steps, longest, block_steps).select(
+    return _follow(steps, block_steps).select(
         "at.row_id", "step", F.col("ratio").alias("ratio_capped"), "bid_before", "bid_after"
     )
 
 
-def _follow(steps: DataFrame, longest: int, block_steps: int) -> DataFrame:
+def _follow(steps: DataFrame, block_steps: int) -> DataFrame:
     """Number each placement's steps in `at` order and add the bid before and after each."""
     in_order = F.sort_array(F.collect_list(F.struct("at", "ratio", "low", "high", "start")))
     own_start = F.col("steps")[0]["start"]
-    if longest <= block_steps:
-        paths = steps.groupBy(*PLACEMENT_COLUMNS).agg(in_order.alias("steps"))
-        return _replay(paths, own_start, F.lit(0))
+    paths = divide_by_size(steps, PLACEMENT_COLUMNS, block_steps)
+    whole_paths = paths.small.groupBy(*PLACEMENT_COLUMNS).agg(in_order.alias("steps"))
+    followed = _replay(whole_paths, own_start, F.lit(0))
+    if paths.large is None:
+        return followed
 
-    numbered = number_rows(steps, PLACEMENT_COLUMNS, ["at"], "step", longest)
+    numbered = number_rows(paths.large, PLACEMENT_COLUMNS, ["at"], "step", paths.largest)
     block_no = F.floor((F.col("step") - 1) / block_steps).alias("block_no")
     blocks = materialize(
         numbered.groupBy(*PLACEMENT_COLUMNS, block_no).agg(in_order.alias("steps"))
@@ -61,11 +63,11 @@ def _follow(steps: DataFrame, longest: int, block_steps: int) -> DataFrame:
     leaps = blocks.withColumn("leap", _as_one_step(F.col("steps"))).select(
         *PLACEMENT_COLUMNS, F.col("block_no").alias("at"), "leap.*", own_start.alias("start")
     )
-    entries = _follow(leaps, -(-longest // block_steps), block_steps).select(
+    entries = _follow(materialize(leaps), block_steps).select(
         *PLACEMENT_COLUMNS, F.col("at").alias("block_no"), F.col("bid_before").alias("entry")
     )
     entered = blocks.join(entries, [*PLACEMENT_COLUMNS, "block_no"])
-    return _replay(entered, F.col("entry"), F.col("block_no") * block_steps)
+    return followed.unionByName(_replay(entered, F.col("entry"), F.col("block_no") * block_steps))
 
 
 def _take_step(bid: Column, step: Column) -> Column:

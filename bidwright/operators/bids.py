@@ -24,8 +24,8 @@ _LIMIT_TOLERANCE = 1e-6
 class BidPolicy:
     """How far one recommendation may move a bid, as factors on the bid in force."""
 
-    min_ratio: float = 0.8
-    max_ratio: float = 1.2
+    min_ratio: Operand = 0.8
+    max_ratio: Operand = 1.2
 
     def limit(self, ratio: Operand) -> Column:
         """Hold a bid multiplier to the allowed step."""
@@ -40,6 +40,11 @@ def within_caps(bid: Operand) -> Column:
     return clamp(bid, "bid_cap_min", "bid_cap_max")
 
 
+def relative_change() -> Column:
+    """How far the new bid lies above the old, as a fraction of the old."""
+    return floored_ratio(F.col("bid_new") - F.col("bid_old"), "bid_old")
+
+
 def largest_raise_first() -> list[Column]:
     """The order in which recommendations are listed."""
     return [F.desc_nulls_last("change_pct"), F.asc("row_id")]
@@ -65,7 +70,7 @@ def apply_policy(rows: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFra
     return (
         rows.withColumn("ratio_capped", policy.limit(_predicted_ratio()))
         .withColumn("bid_new", within_caps(F.col("bid_old") * F.col("ratio_capped")))
-        .withColumn("change_pct", floored_ratio(F.col("bid_new") - F.col("bid_old"), "bid_old"))
+        .withColumn("change_pct", relative_change())
     )
 
 

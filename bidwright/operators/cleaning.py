@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.functions.marketing import calendar_features, ratio_features
+from bidwright.functions.marketing import calendar_features, ratio_features, rounded_value_per_click
 from bidwright.functions.numeric import nan_to_null
 from bidwright.operators.clipping import ClipBounds, clip, fit_bounds
 from bidwright.schema import ESSENTIAL_COLUMNS, MEASURE_COLUMNS, SEGMENT_COLUMNS
@@ -42,6 +42,11 @@ def usable_rows(raw: DataFrame) -> DataFrame:
     return complete.withColumn("clicks", F.least("clicks", "impressions"))
 
 
+def with_value_per_click(rows: DataFrame) -> DataFrame:
+    """Add the one derived column that bidding needs."""
+    return rows.withColumn("value_per_click", rounded_value_per_click())
+
+
 def add_features(rows: DataFrame) -> DataFrame:
     """Add the marketing ratios, the value per click and the calendar columns."""
     return rows.withColumns({**ratio_features(), **calendar_features(F.col("date"))})

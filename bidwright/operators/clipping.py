@@ -6,13 +6,15 @@ from history can be applied to later rows and to streams.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidwright.functions.columns import column, one_row_each
-from bidwright.functions.numeric import clamp, nan_to_null, total
+from bidwright.functions.columns import one_row_each
+from bidwright.functions.numeric import as_double, clamp, total
+from bidwright.operators.groups import divide_by_size
 from bidwright.operators.lookup import Lookup
 from bidwright.operators.quantiles import exact_quantiles, grouped_quantiles
+from bidwright.session import max_group_rows
 
 CLIPPED_COLUMNS = ("impressions", "clicks", "cost", "revenue")
 CLIP_PERCENTILES = (0.01, 0.99)
@@ -42,9 +44,7 @@ def fit_approximate_bounds(
 ) -> ClipBounds:
     """Bounds from a mergeable sketch in one scan, each within `rank_error` of its percentile."""
     sketches = [
-        F.percentile_approx(
-            nan_to_null(column(name).cast("double")), percentiles, round(1 / rank_error)
-        ).alias(name)
+        F.percentile_approx(as_double(name), percentiles, round(1 / rank_error)).alias(name)
         for name in columns
         if name in rows.columns
     ]
@@ -73,21 +73,33 @@ def winsorize_within(
     columns: Sequence[str] = CLIPPED_COLUMNS,
     percentiles: tuple[float, float] = CLIP_PERCENTILES,
 ) -> DataFrame:
-    """Clip every group of rows against its own exact percentiles. Null keys form one group."""
-    limits = {name: f"_{name}_bounds" for name in columns}
-    bounds = grouped_quantiles(rows, by, columns, percentiles).withColumnsRenamed(limits)
+    """Clip every group of rows against its own exact percentiles. Null keys form one group.
+
+    A group that fits one task gets its bounds from a window. Larger groups are never brought
+    together: their bounds are found by counting and then joined to their rows.
+    """
+    pairs = {name: f"_{name}_bounds" for name in columns}
+    groups = divide_by_size(rows, by, max_group_rows(rows.sparkSession))
+    bounded = groups.small.withColumns(
+        {
+            pair: F.percentile(as_double(name), percentiles).over(Window.partitionBy(*by))
+            for name, pair in pairs.items()
+        }
+    )
+    if groups.large is not None:
+        bounds = grouped_quantiles(groups.large, by, columns, percentiles).withColumnsRenamed(pairs)
+        bounded = bounded.unionByName(Lookup.of(bounds, by).join(groups.large))
     clipped = {
-        name: clamp(nan_to_null(column(name).cast("double")), F.col(pair)[0], F.col(pair)[1])
-        for name, pair in limits.items()
+        name: clamp(as_double(name), F.col(pair)[0], F.col(pair)[1]) for name, pair in pairs.items()
     }
-    return Lookup.of(bounds, by).join(rows).withColumns(clipped).drop(*limits.values())
+    return bounded.withColumns(clipped).drop(*pairs.values())
 
 
 def clipping_effect(rows: DataFrame, bounds: ClipBounds) -> DataFrame:
     """One row per measure: its bounds, how many values lie outside, its total before and after."""
 
     def effect(name: str):
-        value = column(name).cast("double")
+        value = as_double(name)
         low, high = _literals(bounds[name])
         return {
             "measure": name,
@@ -103,10 +115,9 @@ def clipping_effect(rows: DataFrame, bounds: ClipBounds) -> DataFrame:
     return rows.select(one_row_each(map(effect, bounds)))
 
 
-def _clipped(name: str, limits: Sequence[float] | None):
-    value = nan_to_null(column(name).cast("double"))
-    return value if limits is None else clamp(value, *limits)
+def _clipped(name: str, limits: Sequence[float] | None) -> Column:
+    return as_double(name) if limits is None else clamp(as_double(name), *limits)
 
 
-def _literals(limits: Sequence[float] | None):
+def _literals(limits: Sequence[float] | None) -> list[Column]:
     return [F.lit(bound).cast("double") for bound in limits or (None, None)]

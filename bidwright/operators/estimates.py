@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from bidwright.functions.accuracy import bias, mean_absolute_error, r_squared
 from bidwright.functions.numeric import nan_to_null
 from bidwright.operators.cleaning import all_present, is_complete
+from bidwright.operators.quantiles import exact_quantiles
 from bidwright.operators.splitting import every_split
 from bidwright.schema import SEGMENT_COLUMNS
+from bidwright.sources.scratch import materialize
 
 LABEL, PREDICTION = "value_per_click", "value_per_click_pred"
 ESTIMATE_INPUTS = ("estimate_id", "row_id", PREDICTION)
@@ -94,6 +96,26 @@ def error_by_segment(
     )
 
 
+def calibration(rows: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Mean prediction beside mean outcome in equally large bands, lowest predictions first.
+
+    The policy bids on the size of a prediction, so one that is right on average but exaggerates
+    at both ends still misplaces money. Equal predictions share a band, which may empty another.
+    """
+    pairs = materialize(rows.select(LABEL, PREDICTION).where(all_present([LABEL, PREDICTION])))
+    shares = [number / n_bands for number in range(1, n_bands)]
+    edges = exact_quantiles(pairs, [PREDICTION], shares)[PREDICTION] or []
+    band = sum(((F.col(PREDICTION) > edge).cast("int") for edge in edges), F.lit(1))
+    return pairs.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_scored"),
+        F.min(PREDICTION).alias("lowest_pred"),
+        F.max(PREDICTION).alias("highest_pred"),
+        F.avg(PREDICTION).alias("mean_pred"),
+        F.avg(LABEL).alias("mean_actual"),
+        mean_absolute_error(LABEL, PREDICTION).alias("mae"),
+    )
+
+
 def _with_estimate(
     rows: DataFrame, estimates: DataFrame, choose: Callable[[str, str], Column]
 ) -> DataFrame:

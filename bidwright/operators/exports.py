@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.functions import fields
-from bidwright.functions.columns import distinct_names
+from bidwright.functions.columns import distinct_names, map_literal
 from bidwright.functions.numeric import total
 from bidwright.model.roles import role_of
 from bidwright.operators.cleaning import is_complete
@@ -23,6 +23,7 @@ from bidwright.schema import BOOKKEEPING_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUM
 BLANK, HEADER, ACCEPTED, REJECTED = "blank", "header", "accepted", "rejected"
 
 MAX_EXTRA_COLUMNS = 2_000
+MAX_ALIASES = 10_000
 
 # From narrowest to widest. A column takes the widest type among its values.
 _INFERRED_TYPES = ("empty", "bigint", "double", "string")
@@ -47,7 +48,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     """The lines of the files in `headers`, with the header's columns, `fields` and a `status`.
 
     A record is rejected if its quoting or its header's is broken, or if it has surplus fields.
@@ -63,8 +64,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     # Behind a generator, filters on the status reuse the split instead of repeating it.
     split_once = F.explode(F.array(fields.split_record(F.col("line_text"))))
     return (
-        Lookup.of(headers, ["file_name"])
-        .join(spread(lines), "inner")
+        headers.join(spread(lines), "inner")
         .withColumn("fields", split_once)
         .withColumn("status", status)
     )
@@ -95,13 +95,20 @@ def check_headers(lines: DataFrame, required: Sequence[str] = SNAPSHOT_COLUMNS)
 
 def preview(lines: DataFrame, n_records: int = 5) -> DataFrame:
     """Each file's size, column names and first accepted records; record 0 if it has none."""
-    classified = classify_lines(lines, file_headers(lines))
-    shapes = classified.groupBy("file_name", "names").agg(
-        F.count_if(F.col("status") == ACCEPTED).alias("n_rows")
+    headers = _by_file(file_headers(lines))
+    counts = (
+        with_status(classify_lines(lines, headers), ACCEPTED)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("n_rows"), F.max("line_no").alias("last_line_no"))
+    )
+    shapes = _by_file(headers.table.join(counts, "file_name", "left").fillna({"n_rows": 0}))
+    # The other records need a line each up to the last, so few lines are parsed a second time.
+    early = F.col("line_no") <= F.col("last_line_no") - (F.col("n_rows") - n_records)
+    records = with_status(classify_lines(lines, shapes).where(early), ACCEPTED).select(
+        "file_name", "line_no", "line_text"
     )
-    records = with_status(classified, ACCEPTED).select("file_name", "line_no", "line_text")
     first = top_rows(records, ["file_name"], ["line_no"], n_records, "record_no")
-    return shapes.join(first, "file_name", "left").select(
+    return shapes.table.join(first, "file_name", "left").select(
         "file_name",
         F.coalesce("record_no", F.lit(0)).alias("record_no"),
         "line_text",
@@ -113,24 +120,25 @@ def preview(lines: DataFrame, n_records: int = 5) -> DataFrame:
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """One row per file and column: its type, judged from all its values, and its model role."""
-    field, in_header = F.col("field"), F.col("status") == HEADER
-    is_value = ~in_header & (field != "")
+    field = F.col("field")
+    is_value = F.col("is_record") & (field != "")
     width = (
         F.when(~is_value, _INFERRED_TYPES.index("empty"))
-        .when(fields.as_integer(field).isNotNull(), _INFERRED_TYPES.index("bigint"))
-        .when(fields.as_finite_number(field).isNotNull(), _INFERRED_TYPES.index("double"))
+        .when(fields.is_integer(field), _INFERRED_TYPES.index("bigint"))
+        .when(fields.is_finite_number(field), _INFERRED_TYPES.index("double"))
         .otherwise(_INFERRED_TYPES.index("string"))
     )
-    headers = file_headers(lines)
+    headers = _by_file(file_headers(lines))
     # The header line takes part, so that a column without any value still gets its row.
     columns = (
         with_status(classify_lines(lines, headers), HEADER, ACCEPTED)
-        .select("file_name", "status", F.posexplode("fields").alias("position", "field"))
+        .withColumn("is_record", F.col("line_no") > F.col("header_line_no"))
+        .select("file_name", "is_record", F.posexplode("fields").alias("position", "field"))
         .groupBy("file_name", "position")
         .agg(F.count_if(is_value).alias("n_values"), F.max(width).alias("width"))
     )
     return (
-        columns.join(headers, "file_name")
+        columns.join(headers.hinted(), "file_name")
         .select(
             "file_name",
             (F.col("position") + 1).alias("column_no"),
@@ -148,29 +156,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     Fields bind by exact header name, the first if a name repeats. Unreadable dates and numbers are
     null. Non-empty fields of unknown columns are kept as text in the map `extras`.
     """
-    unknown = F.array_except(F.array_remove("names", ""), F.lit(list(SNAPSHOT_COLUMNS)))
-    headers = file_headers(lines).withColumns(
-        {
-            "positions": _positions(F.lit(list(SNAPSHOT_COLUMNS))),
-            "extra_positions": F.map_from_arrays(unknown, _positions(unknown)),
-        }
-    )
-    extras = F.transform_values("extra_positions", lambda _, at: fields.as_text(_field_at(at)))
-    return (
-        classify_lines(lines, headers)
-        .withColumn("fields", F.when(F.col("status") == ACCEPTED, F.col("fields")))
-        .select(
-            "file_name",
-            "line_no",
-            "status",
-            *[
-                _typed(name, _field_at(F.col("positions")[index])).alias(name)
-                for index, name in enumerate(SNAPSHOT_COLUMNS)
-            ],
-            F.map_filter(extras, lambda _, text: text.isNotNull()).alias("extras"),
-            F.when(F.col("status") == REJECTED, F.col("line_text")).alias("line_text"),
-        )
-    )
+    return _bind(lines, file_headers(lines))
 
 
 def accepted_records(typed: DataFrame) -> DataFrame:
@@ -202,7 +188,7 @@ def coerce_numbers(
 ) -> DataFrame:
     """Force `columns` of every accepted record into numbers, counting those that became 0."""
     headers = file_headers(lines).withColumn("positions", _positions(F.lit(list(columns))))
-    numbers = with_status(classify_lines(lines, headers), ACCEPTED).withColumns(
+    numbers = with_status(classify_lines(lines, _by_file(headers)), ACCEPTED).withColumns(
         {
             name: fields.as_number(_field_at(F.col("positions")[index]))
             for index, name in enumerate(columns)
@@ -222,28 +208,15 @@ def adapt_platform_records(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     `aliases` maps a `header_name` to its `standard_name` and to the `divisor` that converts its
     unit. If several fields feed one column, the leftmost wins.
     """
-    feeds = F.coalesce("standard_name", "header_name")
-    source = F.struct("position", F.coalesce("divisor", F.lit(1.0)).alias("divisor"))
-    sources = F.array(*[F.min(F.when(feeds == name, source)) for name in SNAPSHOT_COLUMNS])
-    header_names = file_headers(lines).select(
-        "*", F.posexplode("names").alias("position", "header_name")
-    )
-    headers = (
-        Lookup.of(aliases, ["header_name"])
-        .join(header_names)
-        .groupBy("file_name", "header_line_no", "names")
-        .agg(sources.alias("sources"), F.count("standard_name").alias("n_aliased"))
-        .where(F.col("n_aliased") > 0)
-    )
-
-    def adapted(index: int, name: str) -> Column:
-        origin = F.col("sources")[index]
-        value = _typed(name, _field_at(origin["position"]))
-        return (value / origin["divisor"] if name in NUMERIC_COLUMNS else value).alias(name)
-
-    return with_status(classify_lines(lines, headers), ACCEPTED).select(
-        "file_name", "line_no", *[adapted(*entry) for entry in enumerate(SNAPSHOT_COLUMNS)]
-    )
+    known = collect_at_most(aliases, MAX_ALIASES, "header aliases")
+    standard = map_literal({alias.header_name: alias.standard_name for alias in known}, "string")
+    divisors = map_literal({alias.header_name: alias.divisor for alias in known}, "double")
+    translated = {
+        "names": F.transform("names", lambda name: F.coalesce(standard[name], name)),
+        "divisors": F.transform("names", lambda name: F.coalesce(divisors[name], F.lit(1.0))),
+    }
+    headers = file_headers(lines).where(F.arrays_overlap("names", F.map_keys(standard)))
+    return accepted_records(_bind(lines, headers.withColumns(translated)))
 
 
 def promote_extras(records: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -258,7 +231,7 @@ def promote_extras(records: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
         .select(F.explode("extras").alias("name", "text"))
         .where(~F.col("name").isin(*ignore))
         .groupBy("name")
-        .agg(F.bool_and(fields.as_finite_number(F.col("text")).isNotNull()))
+        .agg(F.bool_and(fields.is_finite_number(F.col("text"))))
     )
     is_numeric = dict(collect_at_most(kinds, MAX_EXTRA_COLUMNS, "unknown columns in the exports"))
     names = distinct_names(sorted(is_numeric), (*records.columns, *ignore, *BOOKKEEPING_COLUMNS))
@@ -286,7 +259,45 @@ def with_row_ids(records: DataFrame) -> DataFrame:
     ends = running_total(spans, [], ["file_name"], F.col("last") - F.col("first") + 1, "end")
     offsets = ends.select("file_name", (F.col("end") - F.col("last")).alias("_offset"))
     row_id = (F.col("_offset") + F.col("line_no")).alias("row_id")
-    return Lookup.of(offsets, ["file_name"]).join(records).select(row_id, "*").drop("_offset")
+    return _by_file(offsets).join(records).select(row_id, "*").drop("_offset")
+
+
+def _bind(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """`typed_lines` for the given headers, which may list `divisors` beside their names."""
+    unknown = F.array_except(F.array_remove("names", ""), F.lit(list(SNAPSHOT_COLUMNS)))
+    layouts = headers.withColumns(
+        {
+            "positions": _positions(F.lit(list(SNAPSHOT_COLUMNS))),
+            "extra_positions": F.map_from_arrays(unknown, _positions(unknown)),
+        }
+    )
+
+    def typed(name: str) -> Column:
+        position = F.col("positions")[SNAPSHOT_COLUMNS.index(name)]
+        if name == "date":
+            return fields.as_date(_field_at(position))
+        if name not in NUMERIC_COLUMNS:
+            return fields.as_text(_field_at(position))
+        number = fields.as_finite_number(_field_at(position))
+        return number / F.get("divisors", position) if "divisors" in headers.columns else number
+
+    extras = F.transform_values("extra_positions", lambda _, at: fields.as_text(_field_at(at)))
+    return (
+        classify_lines(lines, _by_file(layouts))
+        .withColumn("fields", F.when(F.col("status") == ACCEPTED, F.col("fields")))
+        .select(
+            "file_name",
+            "line_no",
+            "status",
+            *[typed(name).alias(name) for name in SNAPSHOT_COLUMNS],
+            F.map_filter(extras, lambda _, text: text.isNotNull()).alias("extras"),
+            F.when(F.col("status") == REJECTED, F.col("line_text")).alias("line_text"),
+        )
+    )
+
+
+def _by_file(table: DataFrame) -> Lookup:
+    return Lookup.of(table, ["file_name"])
 
 
 def _positions(wanted: Column) -> Column:
@@ -296,9 +307,3 @@ def _positions(wanted: Column) -> Column:
 
 def _field_at(position: Column) -> Column:
     return F.get("fields", position)
-
-
-def _typed(name: str, field: Column) -> Column:
-    if name == "date":
-        return fields.as_date(field)
-    return fields.as_finite_number(field) if name in NUMERIC_COLUMNS else fields.as_text(field)

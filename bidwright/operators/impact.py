@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidwright.functions.columns import one_row_each
+from bidwright.functions.columns import date_literal, one_row_each
 from bidwright.functions.marketing import lift_percent
 from bidwright.functions.numeric import floored_ratio, total, zero_if_missing
 from bidwright.operators.cleaning import all_present
@@ -43,7 +43,7 @@ def in_planned_period(baseline: DataFrame, plans: DataFrame) -> DataFrame:
     everything outside them.
     """
     first, last = plans.agg(F.min("date"), F.max("date")).first()
-    return baseline.where(F.col("date").between(F.lit(first), F.lit(last)))
+    return baseline.where(F.col("date").between(date_literal(first), date_literal(last)))
 
 
 def compare_daily(baseline: DataFrame, projected: DataFrame) -> DataFrame:
@@ -158,6 +158,28 @@ def like_for_like_lift(projected: DataFrame) -> DataFrame:
     return ranked.withColumn("gain_rank", F.col("gain_rank").cast("int"))
 
 
+def lift_attribution(projected: DataFrame, by: Sequence[str] = ("market", "channel")) -> DataFrame:
+    """Each group's revenue lift divided among its three causes, beside the extra cost.
+
+    `from_prediction` is the predicted value of the old clicks less their actual revenue, and
+    `from_bonus` is the scenario's mark-up. Neither needs a bid to change; only `from_bids`, the
+    value of the clicks gained or lost, does.
+    """
+    before, after = (F.col(n) * F.col("value_per_click_pred") for n in ("clicks", "clicks_pred"))
+    return (
+        projected.where(all_present([*by, "rev_pred"]))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_plans"),
+            F.sum("rev_change_abs").alias("lift_abs"),
+            F.sum(before - F.col("revenue")).alias("from_prediction"),
+            F.sum(after - before).alias("from_bids"),
+            F.sum(F.col("rev_pred") - after).alias("from_bonus"),
+            F.sum(F.col("cost_pred") - F.col("cost")).alias("extra_cost"),
+        )
+    )
+
+
 def _with_returns(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {"roas": floored_ratio("rev", "cost"), "roas_pred": floored_ratio("rev_pred", "cost_pred")}

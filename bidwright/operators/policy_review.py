@@ -1,0 +1,63 @@
+"""Questioning the bid policy: what other limits would do, and where people bid otherwise."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bidwright.operators.bids import BidPolicy, apply_policy, relative_change
+from bidwright.operators.cleaning import all_present, nans_as_nulls
+from bidwright.operators.impact import in_planned_period, plan_totals
+from bidwright.operators.whatif import CONSERVATIVE, Scenario, project
+from bidwright.schema import PLACEMENT_COLUMNS
+
+STEP_LIMITS_PCT = (0, 5, 10, 20, 35, 50)
+
+
+def sweep_step_limits(
+    recommendations: DataFrame,
+    limits_pct: Sequence[int] = STEP_LIMITS_PCT,
+    scenario: Scenario = CONSERVATIVE,
+) -> DataFrame:
+    """Projected cost and revenue of the rows that have a bid, were each step limit in force.
+
+    A limit of 0 shows what the caps and the predictions do on their own. All limits are tried in
+    one pass, and only their totals are shuffled.
+    """
+    limit = F.col("step_limit_pct")
+    trials = recommendations.where(F.col("bid_new").isNotNull()).withColumn(
+        "step_limit_pct", F.explode(F.lit(list(limits_pct)))
+    )
+    policy = BidPolicy((100 - limit) / 100.0, (100 + limit) / 100.0)
+    return plan_totals(project(apply_policy(trials, policy), scenario), ["step_limit_pct"])
+
+
+def plan_agreement(plans: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per market and channel, how hand-made plans and the policy moved the same bids.
+
+    Plans carry no link to a snapshot, so they are paired by placement and day. Each side is first
+    reduced to the change that it loaded last, so repeats cannot multiply in the join.
+    """
+    day = ["date", *PLACEMENT_COLUMNS]
+
+    def last_change(rows: DataFrame, load_order: str, name: str) -> DataFrame:
+        return (
+            nans_as_nulls(rows.select(load_order, *day, "bid_old", "bid_new"))
+            .where(all_present([*day, "bid_new"]) & (F.col("bid_old") > 0))
+            .groupBy(*day)
+            .agg(F.max_by(relative_change(), load_order).alias(name))
+        )
+
+    planned, recommended = F.col("planned"), F.col("recommended")
+    return (
+        last_change(plans, "plan_id", "planned")
+        .join(last_change(in_planned_period(recommendations, plans), "row_id", "recommended"), day)
+        .groupBy("market", "channel")
+        .agg(
+            F.count("*").alias("n_paired"),
+            F.count_if(F.signum(planned) == F.signum(recommended)).alias("n_agreeing"),
+            F.count_if(F.signum(planned) * F.signum(recommended) < 0).alias("n_opposed"),
+            F.avg(planned).alias("avg_planned_change"),
+            F.avg(recommended).alias("avg_recommended_change"),
+        )
+    )

@@ -12,8 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.functions.columns import column
-from bidwright.functions.numeric import nan_to_null, total
+from bidwright.functions.numeric import as_double, total
 from bidwright.operators.lookup import Lookup, row_bytes
 from bidwright.operators.ranking import running_total
 from bidwright.operators.selection import (
@@ -37,7 +36,7 @@ def exact_quantiles(
     cells = _values(rows, columns).groupBy("measure", "cell").agg(*cell_summary("value"))
     found = cells_at_ranks(cells, ["measure"], "cell", F.array(*_neighbour_ranks(probabilities)))
     brackets = [Bracket.of(cell.measure, cell) for cell in found]
-    values = select_values(rows, _measures(columns), brackets)
+    values = select_values(rows, [as_double(name) for name in columns], brackets)
 
     quantiles = {name: [] for name in columns}
     for cell, below, above in zip(found[::2], values[::2], values[1::2]):
@@ -94,16 +93,12 @@ def grouped_quantiles(
     )
 
 
-def _measures(columns: Sequence[str]) -> list[Column]:
-    return [nan_to_null(column(name).cast("double")) for name in columns]
-
-
 def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per value: its `measure` (the column's number) and a `cell` that rises with it."""
     value = F.col("value")
     magnitude = F.least(F.log2(F.abs(value)), F.lit(_EXPONENT_RANGE)) + _EXPONENT_RANGE
     return (
-        rows.select(*by, F.posexplode(F.array(*_measures(columns))).alias("measure", "value"))
+        rows.select(*by, F.posexplode(F.array(*map(as_double, columns))).alias("measure", "value"))
         .where(value.isNotNull())
         .withColumn("cell", (F.signum(value) * magnitude * _CELLS_PER_DOUBLING).cast("int"))
     )

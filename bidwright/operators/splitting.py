@@ -4,9 +4,14 @@ The table is neither sorted nor shuffled. Row counts per day show where each per
 row's split is then a comparison with two constants.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from bidwright.functions.columns import date_literal
 from bidwright.operators.frames import constant_rows
 from bidwright.operators.selection import Bracket, cell_summary, cells_at_ranks, select_values
 from bidwright.schema import SPLITS
@@ -15,46 +20,69 @@ from bidwright.schema import SPLITS
 SPLIT_SHARES = (0.70, 0.85)
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Whether a row lies at or after the start of the validation period, and of the test period."""
+
+    from_valid: Column
+    from_test: Column
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the `split` column."""
+        train, valid, test = SPLITS
+        name = F.when(self.from_test, test).when(self.from_valid, valid).otherwise(train)
+        return rows.withColumn("split", name)
+
+    def select(self, rows: DataFrame, *names: str) -> DataFrame:
+        """`assign`, keeping only the named splits.
+
+        Unlike a filter on the `split` column, this one reaches the scan, which skips other dates.
+        """
+        conditions = (~self.from_valid, self.from_valid & ~self.from_test, self.from_test)
+        within = dict(zip(SPLITS, conditions))
+        return self.assign(rows.where(reduce(or_, [within[name] for name in names])))
+
+
 def rows_before(n_rows: Column, share: float) -> Column:
     """How many of `n_rows` rows make up `share`. The product is a double: 70% of 90 is 62."""
     return F.floor(n_rows * float(share))
 
 
-def split_by_row(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> Column:
-    """The split of each row when periods get exact shares of the rows.
+def split_by_row(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> Periods:
+    """The periods that hold exact shares of the rows.
 
     Rows are ordered by date, undated ones last, then by `row_id`. A date may therefore straddle
     two periods.
     """
     days = _first_days(rows.groupBy("date").agg(*cell_summary("row_id")), shares)
     if not days:
-        return F.lit(SPLITS[-1])
+        return Periods(F.lit(True), F.lit(True))
     row_id = F.col("row_id")
     first_ids = select_values(
         rows.where(_on(days[0]) | _on(days[1])),
         [F.when(_on(day), row_id) for day in days],
         [Bracket.of(number, day) for number, day in enumerate(days)],
     )
-    return _split_name(
+    return Periods(
         *[_after(day) | (_on(day) & (row_id >= first)) for day, first in zip(days, first_ids)]
     )
 
 
-def split_by_date(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> Column:
-    """The split of each row when dates stay whole: one that would straddle goes to the later."""
+def split_by_date(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> Periods:
+    """The periods that keep dates whole: a date that would straddle two goes to the later."""
     days = _first_days(rows.groupBy("date").agg(F.count("*").alias("size")), shares)
     if not days:
-        return F.lit(SPLITS[-1])
-    return _split_name(*[_on(day) | _after(day) for day in days])
+        return Periods(F.lit(True), F.lit(True))
+    return Periods(*[_on(day) | _after(day) for day in days])
 
 
 def with_split(rows: DataFrame) -> DataFrame:
     """Add the `split` column of the standard 70/15/15 split by row."""
-    return rows.withColumn("split", split_by_row(rows))
+    return split_by_row(rows).assign(rows)
 
 
 def in_split(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows of the named splits."""
+    """The rows of the named splits, from a table that stores its `split` column."""
     return rows.where(F.col("split").isin(*names))
 
 
@@ -63,11 +91,6 @@ def every_split(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, ({"split": name} for name in SPLITS))
 
 
-def _split_name(from_valid: Column, from_test: Column) -> Column:
-    train, valid, test = SPLITS
-    return F.when(from_test, test).when(from_valid, valid).otherwise(train)
-
-
 def _first_days(days: DataFrame, shares: tuple[float, float]) -> list[Row]:
     """The days on which the validation and the test period start; none for an empty table."""
     if not 0 <= shares[0] <= shares[1] < 1:
@@ -77,11 +100,11 @@ def _first_days(days: DataFrame, shares: tuple[float, float]) -> list[Row]:
 
 
 def _on(day: Row) -> Column:
-    return F.col("date").eqNullSafe(F.lit(day.date))
+    return F.col("date").eqNullSafe(date_literal(day.date))
 
 
 def _after(day: Row) -> Column:
     """Undated rows come after all dates."""
     if day.date is None:
         return F.lit(False)
-    return F.col("date").isNull() | (F.col("date") > F.lit(day.date))
+    return F.col("date").isNull() | (F.col("date") > date_literal(day.date))

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError
-from bidwright.functions.marketing import DERIVED_FEATURES
-from bidwright.operators import exports
 from bidwright.operators.audit import cleaning_counts
 from bidwright.operators.cleaning import CLEANING_INPUTS, clean, usable_rows
 from bidwright.operators.clipping import ClipBounds, fit_bounds
 from bidwright.operators.frames import spread
+from bidwright.plans.load import read_raw
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
-from bidwright.sources.export_files import read_export_lines
 from bidwright.sources.scratch import materialize, scratch_scope
-from bidwright.sources.tables import write_csv, write_table
+from bidwright.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,40 +31,32 @@ class CleaningReport(NamedTuple):
 
 
 def clean_stage(
-    spark: SparkSession, raw_path: str, output_path: str, quarantine_path: str | None = None
+    spark: SparkSession,
+    raw_path: str,
+    output_path: str,
+    quarantine_path: str | None = None,
+    file_format: str = "csv",
 ) -> CleaningReport:
-    """Clean a Parquet table, a CSV export or a folder of exports and store the result as CSV.
+    """Clean the raw snapshots at `raw_path` (see `read_raw`) and store the result.
 
-    Rejected CSV lines go to `quarantine_path`, by default `<output_path>_quarantine`.
+    Rejected CSV lines go to `quarantine_path`, by default `<output_path>_quarantine`. With
+    "parquet" as `file_format`, later stages read only the columns and dates that they need.
     """
-    files.require_input(spark, raw_path, "the raw snapshots")
     files.require_apart(spark, raw_path, output_path)
     with scratch_scope(spark):
-        if files.holds_parquet(spark, raw_path):
-            return store_cleaned(spark.read.parquet(raw_path), output_path)
-        quarantine_path = quarantine_path or f"{output_path.rstrip('/')}_quarantine"
-        files.require_apart(spark, raw_path, quarantine_path)
-        lines = read_export_lines(spark, raw_path)
-        return store_cleaned(snapshots_from_exports(lines, quarantine_path), output_path)
+        raw = read_raw(spark, raw_path, quarantine_path or f"{output_path.rstrip('/')}_quarantine")
+        return store_cleaned(raw, output_path, file_format)
 
 
-def snapshots_from_exports(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """The exports as one raw table with their unknown columns, after quarantining bad lines."""
-    typed = materialize(exports.typed_lines(lines))
-    write_table(exports.rejected_lines(typed), quarantine_path)
-    records = exports.promote_extras(exports.accepted_records(typed), ignore=DERIVED_FEATURES)
-    return exports.with_row_ids(records)
-
-
-def store_cleaned(raw: DataFrame, output_path: str) -> CleaningReport:
-    """Clean `raw` and store it as CSV. Later stages need a `row_id`, so one is made if absent."""
+def store_cleaned(raw: DataFrame, output_path: str, file_format: str = "csv") -> CleaningReport:
+    """Clean `raw` and store it. Later stages need a `row_id`, so one is made if absent."""
     require_columns(raw, CLEANING_INPUTS, "the raw snapshots")
     if "row_id" not in raw.columns:
         raw = materialize(raw.select(F.monotonically_increasing_id().alias("row_id"), "*"))
     counts, bounds = run_concurrently(
         raw.sparkSession, [cleaning_counts(raw).first, lambda: fit_bounds(usable_rows(raw))]
     )
-    write_csv(clean(spread(raw), bounds), output_path)
+    write_table(clean(spread(raw), bounds), output_path, file_format)
     report = CleaningReport(counts.n_loaded, counts.n_clicks_over, counts.n_kept, bounds)
     log.info("Loaded %d rows, repaired %d, kept %d", *report[:3])
     return report

@@ -1,14 +1,18 @@
-"""Loading CSV exports into typed tables."""
+"""Loading CSV exports into typed tables, and opening whatever a stage is given as input."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.operators import exports
+from bidwright.operators.restatements import VERSION_COLUMNS
+from bidwright.plans.upkeep import snapshot_table
 from bidwright.schema import SNAPSHOT_COLUMNS
 from bidwright.session import run_concurrently
 from bidwright.sources import files
 from bidwright.sources.export_files import read_export_lines
 from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.tables import read_table, write_table
+from bidwright.sources.versioned import AppendOnlyTable
 
 RECORDS, QUARANTINE = "records", "quarantine"
 
@@ -33,6 +37,33 @@ def adapt_exports(lines: DataFrame, aliases: DataFrame, output_path: str) -> Non
         write_table(exports.adapt_platform_records(lines, aliases), output_path)
 
 
+def read_raw(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Raw snapshots, however they are kept.
+
+    `path` may hold CSV exports, a Parquet table, the records that `load_exports` or the streaming
+    intake stored, or a table into which restatements were merged.
+    """
+    files.require_input(spark, path, "the raw snapshots")
+    if not files.holds_parquet(spark, path):
+        if quarantine_path:
+            files.require_apart(spark, path, quarantine_path)
+        return snapshots_from_exports(read_export_lines(spark, path), quarantine_path)
+
+    merged, batches = snapshot_table(spark, path), AppendOnlyTable(spark, path)
+    if merged.latest_version() is not None:
+        return merged.read().drop("action", *VERSION_COLUMNS)
+    rows = spark.read.parquet(path) if batches.latest_version() is None else batches.read()
+    return _as_snapshots(rows) if ("extras", "map<string,string>") in rows.dtypes else rows
+
+
+def snapshots_from_exports(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """The exports as one raw table with their unknown columns, after quarantining bad lines."""
+    typed = materialize(exports.typed_lines(lines))
+    if quarantine_path:
+        write_table(exports.rejected_lines(typed), quarantine_path)
+    return _as_snapshots(exports.accepted_records(typed))
+
+
 def read_stage_input(spark: SparkSession, path: str, description: str) -> DataFrame:
     """A table stored by an earlier stage, or a single headed CSV file made by another tool.
 
@@ -50,3 +81,7 @@ def read_stage_input(spark: SparkSession, path: str, description: str) -> DataFr
     absent = set(SNAPSHOT_COLUMNS).difference(header and header.names or ())
     records = exports.promote_extras(exports.accepted_records(typed))
     return records.drop("file_name", *absent).withColumnRenamed("line_no", "row_id")
+
+
+def _as_snapshots(records: DataFrame) -> DataFrame:
+    return exports.with_row_ids(exports.promote_extras(records, ignore=DERIVED_FEATURES))

@@ -96,8 +96,8 @@ def estimates_stage(
         files.require_apart(spark, input_path, output_path)
 
     with scratch_scope(spark):
-        split = split_by_row(materialize(cleaned.select("row_id", "date")))
-        test = cleaned.where(split == "test")
+        periods = split_by_row(materialize(cleaned.select("row_id", "date")))
+        test = periods.select(cleaned, "test")
         return store_recommendations(with_latest_estimate(test, estimates), output_path)
 
 

@@ -56,6 +56,7 @@ def run_stages(
     estimates_path: str | None = None,
     settings: BoostingSettings = DEFAULT_SETTINGS,
     exclude_features: Sequence[str] = (),
+    cleaned_format: str = "csv",
     resume: bool = False,
     on_split_stored: Callable[[str], None] | None = None,
 ) -> list[str]:
@@ -72,7 +73,7 @@ def run_stages(
         files.require_input(spark, estimates_path, "the predictions")
 
     def clean() -> None:
-        report = clean_stage(spark, raw_path, paths.cleaned, paths.quarantine)
+        report = clean_stage(spark, raw_path, paths.cleaned, paths.quarantine, cleaned_format)
         write_bounds(spark, paths.clip_bounds, report.bounds)
 
     def recommend() -> None:
@@ -91,7 +92,7 @@ def run_stages(
     stages = [
         _Stage(
             "clean",
-            files.fingerprint(spark, raw_path),
+            f"{files.fingerprint(spark, raw_path)} as {cleaned_format}",
             clean,
             lambda: is_finished(spark, paths.cleaned),
         ),

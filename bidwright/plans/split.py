@@ -57,10 +57,10 @@ def split_stage(
     with scratch_scope(spark):
         # CSV is costly to parse, so everything but the features comes from one narrow copy.
         outline = materialize(cleaned.select("row_id", "date", *LABEL_COLUMNS))
-        split = split_by_row(outline)
+        periods = split_by_row(outline)
         sets = {
-            FEATURES: cleaned.withColumn("split", split).drop("date", *LABEL_COLUMNS),
-            LABELS: outline.withColumn("split", split).drop("date"),
+            FEATURES: periods.assign(cleaned).drop("date", *LABEL_COLUMNS),
+            LABELS: periods.assign(outline).drop("date"),
         }
 
         def store(file_format: str, options: Mapping[str, str] | None) -> None:

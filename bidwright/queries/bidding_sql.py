@@ -83,6 +83,40 @@ paths AS (
 SELECT * EXCLUDE (placement) FROM paths
 """
 
+_RETRIED = sql.held("ratio", "(100 - step_limit_pct) / 1e2", "(100 + step_limit_pct) / 1e2")
+
+STEP_LIMIT_TOTALS = f"""
+WITH {sql.RECOMMENDED},
+trials AS (
+    SELECT * REPLACE (least(greatest(bid_old * {_RETRIED}, bid_cap_min), bid_cap_max) AS bid_new)
+    FROM (
+        SELECT *, unnest([0, 5, 10, 20, 35, 50]) AS step_limit_pct
+        FROM recommended WHERE bid_new IS NOT NULL))
+SELECT * EXCLUDE (conv, conv_pred), rev_pred - rev AS lift_abs,
+    100 * (rev_pred - rev) / {sql.floored("rev")} AS lift_pct
+FROM (
+    SELECT step_limit_pct, count(*) AS n_plans, count(*) FILTER (r > 1) AS n_raised,
+        {sql.ACTUAL_SUMS}, {sql.PROJECTED_SUMS}
+    FROM ({sql.projected("trials", "0.5", "1", "1")}) GROUP BY step_limit_pct)
+"""
+
+_LAST_CHANGE = f"""
+    SELECT date, {sql.PLACEMENT}, (bid_new - bid_old) / {sql.floored("bid_old")} AS change
+    FROM {{table}} WHERE {_DATED_PLACEMENT} AND bid_new IS NOT NULL AND bid_old > 0
+    QUALIFY row_number() OVER (PARTITION BY date, {sql.PLACEMENT} ORDER BY {{id}} DESC) = 1"""
+
+PLAN_AGREEMENT = f"""
+WITH {sql.RECOMMENDED}, {_PLANS}
+SELECT market, channel, count(*) AS n_paired,
+    count(*) FILTER (sign(by_hand.change) = sign(by_policy.change)) AS n_agreeing,
+    count(*) FILTER (sign(by_hand.change) * sign(by_policy.change) < 0) AS n_opposed,
+    avg(by_hand.change) AS avg_planned_change, avg(by_policy.change) AS avg_recommended_change
+FROM ({_LAST_CHANGE.format(table="plans", id="plan_id")}) by_hand
+JOIN ({_LAST_CHANGE.format(table="recommended", id="row_id")}) by_policy
+USING (date, {sql.PLACEMENT})
+GROUP BY market, channel
+"""
+
 GUARDRAIL_BREACHES = f"""
 WITH {_PLANS},
 checked AS (

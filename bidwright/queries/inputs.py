@@ -1,14 +1,16 @@
 """The views of a data folder that many queries start from."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.model.boosting import BoostingSettings
 from bidwright.operators.bids import recommend_bids
-from bidwright.operators.cleaning import add_features, clean, usable_rows
+from bidwright.operators.cleaning import clean, usable_rows, with_value_per_click
 from bidwright.operators.clipping import ClipBounds, fit_bounds
 from bidwright.operators.estimates import with_latest_estimate
 from bidwright.operators.impact import in_planned_period
-from bidwright.operators.splitting import split_by_row
+from bidwright.operators.splitting import Periods, split_by_row
 from bidwright.operators.whatif import project
 from bidwright.session import run_concurrently
 from bidwright.sources.datasets import read_dataset
@@ -17,6 +19,27 @@ from bidwright.sources.datasets import read_dataset
 INTERACTIVE_SETTINGS = BoostingSettings(n_rounds=20)
 
 
+class PreparedRows(NamedTuple):
+    """The outcome of cleaning and splitting, as a plan over the raw rows instead of stored sets."""
+
+    cleaned: DataFrame
+    periods: Periods
+    bounds: ClipBounds
+
+    @classmethod
+    def of(cls, raw: DataFrame) -> "PreparedRows":
+        """Fit the clipping bounds and find the periods."""
+        usable = usable_rows(raw)
+        bounds, periods = run_concurrently(
+            raw.sparkSession, [lambda: fit_bounds(usable), lambda: split_by_row(usable)]
+        )
+        return cls(clean(raw, bounds), periods, bounds)
+
+    def splits(self, *names: str) -> DataFrame:
+        """The cleaned rows of the named splits."""
+        return self.periods.select(self.cleaned, *names)
+
+
 def raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots as loaded."""
     return read_dataset(spark, data_dir, "ad_snapshots")
@@ -27,20 +50,15 @@ def usable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(raw_snapshots(spark, data_dir))
 
 
-def prepared_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ClipBounds]:
-    """The cleaned rows with their `split`, straight from the raw table, and the bounds used."""
-    raw = raw_snapshots(spark, data_dir)
-    usable = usable_rows(raw)
-    bounds, split = run_concurrently(
-        spark, [lambda: fit_bounds(usable), lambda: split_by_row(usable)]
-    )
-    return clean(raw, bounds).withColumn("split", split), bounds
+def prepared_snapshots(spark: SparkSession, data_dir: str) -> PreparedRows:
+    """The snapshots, cleaned and split for training."""
+    return PreparedRows.of(raw_snapshots(spark, data_dir))
 
 
 def estimated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable snapshots with their value per click and the outside estimate of it."""
     estimates = read_dataset(spark, data_dir, "vpc_estimates")
-    return with_latest_estimate(add_features(usable_snapshots(spark, data_dir)), estimates)
+    return with_latest_estimate(with_value_per_click(usable_snapshots(spark, data_dir)), estimates)
 
 
 def recommended_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,4 +168,5 @@ RECOMMENDED = f"{FEATURED}, recommended AS ({recommended('featured')})"
 PROJECTED = f"projected AS ({projected('bid_plans')})"
 CURRENT_VERSIONS = """current_versions AS (
     SELECT * FROM snapshot_updates
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY reported_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY reported_at DESC, update_id DESC) = 1)
+"""

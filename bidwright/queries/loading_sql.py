@@ -46,7 +46,8 @@ bound AS (SELECT file_name, line_no, accepted, {each(_STANDARD, _BY_NAME)} FROM
 
 TYPED = f"""{_BOUND},
 typed AS (
-    SELECT * REPLACE ({_date("date")} AS date, {each(NUMBERS, _finite("$") + " AS $")}) FROM bound)"""
+    SELECT * REPLACE ({_date("date")} AS date, {each(NUMBERS, _finite("$") + " AS $")})
+    FROM bound)"""
 
 FILE_PREVIEWS = f"""
 WITH {_RECORDS},

@@ -12,10 +12,15 @@ from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
 from bidwright.operators.cleaning import clean
 from bidwright.operators.exports import header_name
 from bidwright.operators.frames import constant_rows
-from bidwright.operators.splitting import in_split, with_split
-from bidwright.plans.clean import snapshots_from_exports
-from bidwright.queries.inputs import INTERACTIVE_SETTINGS, prepared_splits, raw_snapshots
-from bidwright.schema import SNAPSHOT_COLUMNS
+from bidwright.operators.splitting import in_split
+from bidwright.plans.load import snapshots_from_exports
+from bidwright.queries.inputs import (
+    INTERACTIVE_SETTINGS,
+    PreparedRows,
+    prepared_snapshots,
+    raw_snapshots,
+)
+from bidwright.schema import SNAPSHOT_COLUMNS, SPLITS
 from bidwright.sources.datasets import read_dataset
 from bidwright.sources.scratch import materialize, new_folder
 from bidwright.sources.tables import read_table, write_csv, write_table
@@ -25,35 +30,36 @@ log = logging.getLogger(__name__)
 
 def vpc_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the labelled validation rows, each with the overall MAE, baseline and R²."""
-    rows, _ = prepared_splits(spark, data_dir)
+    rows = prepared_snapshots(spark, data_dir)
     model = _train(rows)
-    labelled = in_split(rows, "valid").where(F.col("value_per_click").isNotNull())
+    labelled = rows.splits("valid").where(F.col("value_per_click").isNotNull())
     scored, accuracy = _score_and_validate(model, labelled)
     return scored.drop("split").withColumns(_as_literals(accuracy._asdict()))
 
 
 def vpc_model_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the later periods from only what is known before the day begins."""
-    rows, _ = prepared_splits(spark, data_dir)
+    rows = prepared_snapshots(spark, data_dir)
     model = _train(rows, roles=FeatureRoles.of(rows, exclude=OUTCOME_FEATURES))
-    return _score_and_validate(model, in_split(rows, "valid", "test"))[0]
+    return _score_and_validate(model, rows.splits("valid", "test"))[0]
 
 
 def roas_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted return on ad spend for the later periods."""
-    rows, _ = prepared_splits(spark, data_dir)
-    scored, _ = _score_and_validate(_train(rows, "roas_calc"), in_split(rows, "valid", "test"))
+    rows = prepared_snapshots(spark, data_dir)
+    scored, _ = _score_and_validate(_train(rows, "roas_calc"), rows.splits("valid", "test"))
     return scored.withColumnRenamed("roas_calc_pred", "roas_pred")
 
 
 def vpc_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history scored by a model before it is saved and after it is loaded again."""
     folder = new_folder(spark, "scoring")
-    rows, _ = prepared_splits(spark, data_dir)
+    rows = prepared_snapshots(spark, data_dir)
     fitted = _train(rows)
     fitted.save(f"{folder}/model")
     reloaded = ValueModel.load(spark, f"{folder}/model")
-    scored = reloaded.predict(fitted.predict(rows, "pred_fitted"), "pred_reloaded")
+    history = rows.periods.assign(rows.cleaned)
+    scored = reloaded.predict(fitted.predict(history, "pred_fitted"), "pred_reloaded")
     shown = ("row_id", "split", "value_per_click", "pred_fitted", "pred_reloaded")
     write_table(scored.select(*shown), f"{folder}/scored")
     return read_table(spark, f"{folder}/scored")
@@ -61,22 +67,22 @@ def vpc_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vpc_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input columns, ranked by how much the model relies on them."""
-    rows, _ = prepared_splits(spark, data_dir)
+    rows = prepared_snapshots(spark, data_dir)
     return evaluation.feature_importance(spark, _train(rows))
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error after each boosting round."""
-    rows, _ = prepared_splits(spark, data_dir)
-    training = TrainingSet.of(in_split(rows, "train"))
+    rows = prepared_snapshots(spark, data_dir)
+    training = TrainingSet.of(rows.splits("train"))
     model = training.fit(INTERACTIVE_SETTINGS)
-    return evaluation.error_by_round(model, training, in_split(rows, "valid"))
+    return evaluation.error_by_round(model, training, rows.splits("valid"))
 
 
 def vpc_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error of each depth and learning rate. The winner is tested and saved."""
-    rows, _ = prepared_splits(spark, data_dir)
-    chosen, report = selection.tune(rows, INTERACTIVE_SETTINGS)
+    rows = prepared_snapshots(spark, data_dir)
+    chosen, report = selection.tune(*map(rows.splits, SPLITS), INTERACTIVE_SETTINGS)
     chosen.save(new_folder(spark, "model"))
     return report
 
@@ -93,10 +99,10 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a model trained straight from the CSV exports, unknown columns included."""
     folder = new_folder(spark, "open_schema")
     lines = read_dataset(spark, data_dir, "export_lines")
-    rows = with_split(clean(snapshots_from_exports(lines, f"{folder}/quarantine")))
+    rows = PreparedRows.of(snapshots_from_exports(lines, f"{folder}/quarantine"))
     model = _train(rows)
     model.save(f"{folder}/model")
-    accuracy = evaluation.measure(model, model.predict(in_split(rows, "valid")))
+    accuracy = evaluation.measure(model, model.predict(rows.splits("valid")))
 
     standard = {*SNAPSHOT_COLUMNS, *DERIVED_FEATURES}
     features = (
@@ -119,9 +125,9 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(
-    rows: DataFrame, label: str = "value_per_click", roles: FeatureRoles | None = None
+    rows: PreparedRows, label: str = "value_per_click", roles: FeatureRoles | None = None
 ) -> ValueModel:
-    training = TrainingSet.of(in_split(rows, "train"), label, roles)
+    training = TrainingSet.of(rows.splits("train"), label, roles)
     log.info("Learning %s from %s", label, training.encoder.roles)
     return training.fit(INTERACTIVE_SETTINGS)
 

@@ -6,7 +6,7 @@ from bidwright.model import one_hot
 from bidwright.model.levels import unseen_categories
 from bidwright.operators import clipping
 from bidwright.operators.audit import feature_drift
-from bidwright.operators.splitting import in_split, split_by_date, with_split
+from bidwright.operators.splitting import split_by_date, split_by_row, with_split
 from bidwright.plans.clean import write_bounds
 from bidwright.queries.inputs import usable_snapshots
 from bidwright.schema import MEASURE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
@@ -36,22 +36,22 @@ def winsorize_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split on whole dates, clipped with the training period's bounds, which are stored."""
     rows = usable_snapshots(spark, data_dir)
-    rows = rows.select(
-        "row_id", "date", split_by_date(rows).alias("split"), *clipping.CLIPPED_COLUMNS
-    )
-    bounds = clipping.fit_bounds(in_split(rows, "train"))
+    periods = split_by_date(rows)
+    bounds = clipping.fit_bounds(periods.select(rows, "train"))
     write_bounds(spark, f"{new_folder(spark, 'leak_free_split')}/clip_bounds.json", bounds)
-    return clipping.clip(rows, bounds)
+    clipped = clipping.clip(periods.assign(rows), bounds)
+    return clipped.select("row_id", "date", "split", *clipping.CLIPPED_COLUMNS)
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's indicator slots. The levels and the assembled feature vectors are stored."""
     folder = new_folder(spark, "one_hot")
-    rows = with_split(usable_snapshots(spark, data_dir))
-    slots = one_hot.learn_slots(in_split(rows, "train"), TEXT_COLUMNS)
+    rows = usable_snapshots(spark, data_dir)
+    periods = split_by_row(rows)
+    slots = one_hot.learn_slots(periods.select(rows, "train"), TEXT_COLUMNS)
     slots.save(f"{folder}/levels")
     shown = ["row_id", "split", "hot_slots", "n_slots"]
-    encoded = one_hot.with_hot_slots(rows, slots)
+    encoded = one_hot.with_hot_slots(periods.assign(rows), slots)
     one_hot.write_model_input(encoded, NUMERIC_COLUMNS, shown, f"{folder}/model_input")
     return read_table(spark, f"{folder}/model_input").select(*shown)
 

@@ -82,7 +82,8 @@ FEATURE_DRIFT = f"""
 WITH {_SPLITS},
 summaries AS ({sql.each(sql.NUMBERS, _SUMMARY, " UNION ALL ")})
 SELECT own.* EXCLUDE (varies),
-    CASE WHEN train.varies THEN (own.mean_value - train.mean_value) / train.stddev_value END AS drift
+    CASE WHEN train.varies THEN (own.mean_value - train.mean_value) / train.stddev_value END
+        AS drift
 FROM summaries own JOIN summaries train
 ON own.column_name = train.column_name AND train.split = 'train'
 """

@@ -70,6 +70,11 @@ def like_for_like_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.like_for_like_lift(projected_plans(spark, data_dir))
 
 
+def lift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each market and channel's lift the new bids earn, and how much is assumed."""
+    return impact.lift_attribution(projected_plans(spark, data_dir))
+
+
 def lift_by_bid_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue lift by size of bid increase."""
     return bid_effects.lift_by_bucket(projected_plans(spark, data_dir))

@@ -83,6 +83,16 @@ FROM (
     FROM projected WHERE campaign IS NOT NULL AND ad_group IS NOT NULL GROUP BY campaign, ad_group)
 """
 
+LIFT_CAUSES = f"""
+WITH {sql.PROJECTED}
+SELECT market, channel, count(*) AS n_plans, sum(lift) AS lift_abs,
+    sum(clicks * value_per_click_pred - revenue) AS from_prediction,
+    sum((clicks_pred - clicks) * value_per_click_pred) AS from_bids,
+    sum(clicks_pred * value_per_click_pred * 0.15) AS from_bonus,
+    sum(cost_pred - cost) AS extra_cost
+FROM projected WHERE r >= 0 AND market IS NOT NULL AND channel IS NOT NULL GROUP BY market, channel
+"""
+
 BUCKET_LIFTS = f"""
 WITH {sql.PROJECTED},
 buckets (bucket_no, bid_bucket, low, high) AS (VALUES

@@ -38,8 +38,8 @@ def estimate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and R² of the outside predictions in each split. The validation figures are stored."""
-    split = split_by_row(usable_snapshots(spark, data_dir))
-    scored = estimated_snapshots(spark, data_dir).withColumn("split", split)
+    periods = split_by_row(usable_snapshots(spark, data_dir))
+    scored = periods.assign(estimated_snapshots(spark, data_dir))
     accuracy = materialize(estimates.accuracy_by_split(scored))
     valid = in_split(accuracy, "valid").first()
     write_metrics(spark, f"{new_folder(spark, 'estimates')}/metrics.json", valid.mae, valid.r2)
@@ -49,3 +49,8 @@ def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and bias of the outside predictions by market, channel, device and campaign."""
     return estimates.error_by_segment(estimated_snapshots(spark, data_dir))
+
+
+def estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual value per click for each tenth of the outside predictions."""
+    return estimates.calibration(estimated_snapshots(spark, data_dir))

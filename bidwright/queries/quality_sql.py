@@ -85,3 +85,19 @@ ERROR_BY_SEGMENT = f"""
 WITH {_SCORED}
 {sql.each("market, channel, device, campaign", _PER_DIMENSION, " UNION ALL ")}
 """
+
+CALIBRATION_BANDS = f"""
+WITH {_SCORED},
+tenths AS (
+    SELECT sorted, (len(sorted) - 1) * (unnest(range(1, 10)) / 1e1) AS place
+    FROM (SELECT list(value_per_click_pred ORDER BY value_per_click_pred) AS sorted FROM scored)),
+edges AS (
+    SELECT sorted[floor(place)::BIGINT + 1] AS below, sorted[ceil(place)::BIGINT + 1] AS above,
+        below + (above - below) * (place - floor(place)) AS edge
+    FROM tenths)
+SELECT (1 + len(list_filter(all_edges, lambda edge: value_per_click_pred > edge)))::INT AS band,
+    count(*) AS n_scored, min(value_per_click_pred) AS lowest_pred,
+    max(value_per_click_pred) AS highest_pred, avg(value_per_click_pred) AS mean_pred,
+    avg(value_per_click) AS mean_actual, avg(abs(miss)) AS mae
+FROM (SELECT *, (SELECT list(edge) FROM edges) AS all_edges FROM scored) GROUP BY band
+"""

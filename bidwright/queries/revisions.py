@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.operators.bids import changed_bids, recommend_bids
-from bidwright.operators.cleaning import add_features
+from bidwright.operators.cleaning import with_value_per_click
 from bidwright.operators.estimates import with_first_estimate, with_latest_estimate
 from bidwright.plans import upkeep
 from bidwright.queries.inputs import raw_snapshots, usable_snapshots
@@ -36,7 +36,7 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bids that differ between stored versions made from first and from latest predictions."""
     table = VersionedTable(spark, new_folder(spark, "recommendations"), ["row_id"])
-    rows = add_features(usable_snapshots(spark, data_dir))
+    rows = with_value_per_click(usable_snapshots(spark, data_dir))
     estimates = read_dataset(spark, data_dir, "vpc_estimates")
     before = table.replace(recommend_bids(with_first_estimate(rows, estimates)))
     after = table.replace(recommend_bids(with_latest_estimate(rows, estimates)))

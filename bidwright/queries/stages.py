@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.operators.whatif import OPTIMISTIC
-from bidwright.plans.clean import clean_stage, snapshots_from_exports, store_cleaned
+from bidwright.plans.clean import clean_stage, store_cleaned
 from bidwright.plans.compare import KPI_SUMMARY, compare_stage, report_path
 from bidwright.plans.inventory import run_inventory, split_inventory
+from bidwright.plans.load import snapshots_from_exports
 from bidwright.plans.recommend import estimates_stage, train_stage
 from bidwright.plans.run import RunPaths, run_stages
 from bidwright.plans.split import read_splits, split_stage

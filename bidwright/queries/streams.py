@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.model.boosting import TrainingSet
 from bidwright.operators.clipping import fit_bounds
-from bidwright.operators.splitting import in_split
 from bidwright.plans.clean import write_bounds
-from bidwright.queries.inputs import INTERACTIVE_SETTINGS, prepared_splits, usable_snapshots
+from bidwright.queries.inputs import INTERACTIVE_SETTINGS, prepared_snapshots, usable_snapshots
 from bidwright.sources.datasets import read_dataset
 from bidwright.sources.scratch import new_folder
 from bidwright.streaming.bidding import EstimateBidder, ModelBidder
@@ -66,9 +65,9 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capped bid for every complete update message, from a model trained on the history."""
     folder = new_folder(spark, "model_bidder")
     model_folder, bounds_path = f"{folder}/model", f"{folder}/clip_bounds.json"
-    rows, bounds = prepared_splits(spark, data_dir)
-    TrainingSet.of(in_split(rows, "train")).fit(INTERACTIVE_SETTINGS).save(model_folder)
-    write_bounds(spark, bounds_path, bounds)
+    rows = prepared_snapshots(spark, data_dir)
+    TrainingSet.of(rows.splits("train")).fit(INTERACTIVE_SETTINGS).save(model_folder)
+    write_bounds(spark, bounds_path, rows.bounds)
 
     job = ModelBidder(spark, folder, model_folder, bounds_path)
     _backfill(job, spark, data_dir, "snapshot_updates")

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The standard input tables. A data folder stores each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,11 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in `TABLE_SCHEMAS` with its declared schema."""
-    path = dataset_path(data_dir, name)
+    """Read the named table of a data folder."""
+    return read_declared(spark, dataset_path(data_dir, name), name)
+
+
+def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the schema that `TABLE_SCHEMAS` declares for the named table."""
     files.require_input(spark, path, f"the table {name}")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -10,7 +10,7 @@ from bidwright.sources.scratch import materialize
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one UTF-8 file or of all files under a folder: file_name, line_no, line_text."""
+    """The lines of a UTF-8 file or of all files under a folder: file_name, line_no, line_text."""
     files.require_input(spark, path, "the CSV exports")
     if files.any_data_file(spark, path) is None:
         raise MissingInputError(f"Cannot find any CSV export in {path}")

@@ -43,12 +43,10 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"Writing to {output_path} would replace the input at {input_path}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob; none if there is no such folder."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="bidwright-")
     if not context.getCheckpointDir():
@@ -62,6 +62,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once. Unlike `materialize`, this keeps their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables that `materialize` makes inside the block when the block ends."""

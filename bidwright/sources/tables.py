@@ -4,6 +4,7 @@ The manifest records format and schema. CSV therefore reads back with its exact
 inference pass, and a folder without a manifest is known to be unfinished.
 """
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -27,6 +28,8 @@ _CSV_DIALECT = {
 }
 # Text may hold line breaks, so a CSV file is read by one task and must not grow without limit.
 _CSV_ROWS_PER_FILE = 500_000
+# What a write, finished or not, leaves in its folder: markers, parts, checksums and partitions.
+_WRITTEN_ENTRY = re.compile(r"_.*|part-.*|\..*\.crc|\w+=.*")
 
 
 def write_table(
@@ -38,10 +41,11 @@ def write_table(
     options: Mapping[str, str] | None = None,
     read_as: StructType | None = None,
 ) -> None:
-    """Store `rows` at `path`, replacing what was there.
+    """Store `rows` at `path`, replacing an earlier table but nothing else.
 
     `read_as` gives readers another schema with the same physical layout.
     """
+    _require_replaceable(rows.sparkSession, path)
     writer = rows.write.format(file_format).mode("overwrite")
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
@@ -86,3 +90,12 @@ def read_folders(
         reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
         reader = reader.option("mode", "FAILFAST")
     return reader.load(list(paths))
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Overwriting empties the folder, so a mistyped path must not get that far."""
+    if not files.exists(spark, path) or is_finished(spark, path):
+        return
+    entries = files.child_names(spark, path)
+    if files.is_file(spark, path) or not all(map(_WRITTEN_ENTRY.fullmatch, entries)):
+        raise ValueError(f"Cannot store a table at {path}: something else is there already")

@@ -5,7 +5,6 @@ Writing a version number that is already finished does nothing, which makes a re
 batch harmless. Each table must have one writer at a time.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -17,7 +16,7 @@ from bidwright.errors import MissingInputError
 from bidwright.sources import files
 from bidwright.sources.tables import is_finished, read_folders, read_manifest, write_table
 
-_FOLDER_NAME = re.compile(r"v(\d+)")
+_DIGITS = 8
 _VERSION = "_version"
 _REMOVED = "_removed"
 
@@ -33,6 +32,8 @@ class _Version:
 
 
 class _NumberedFolders:
+    _prefix: str
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -42,8 +43,8 @@ class _NumberedFolders:
         return next((version.number for version in self._newest_first(as_of)), None)
 
     def _numbers(self, as_of: int | None) -> list[int]:
-        matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        numbers = sorted(int(match[1]) for match in matches if match)
+        names = files.child_names(self.spark, self.path, self._prefix + "[0-9]" * _DIGITS)
+        numbers = [int(name.removeprefix(self._prefix)) for name in names]
         return [number for number in numbers if as_of is None or number <= as_of]
 
     def _newest_first(self, as_of: int | None) -> Iterator[_Version]:
@@ -53,7 +54,7 @@ class _NumberedFolders:
                 yield _Version(number, manifest)
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:08d}"
+        return f"{self.path}/{self._prefix}{number:0{_DIGITS}d}"
 
     def _number_or_next(self, number: int | None) -> int:
         if number is not None:
@@ -77,6 +78,8 @@ class _NumberedFolders:
 class AppendOnlyTable(_NumberedFolders):
     """A table that grows by one folder per batch. Only the newest batch can be unfinished."""
 
+    _prefix = "batch-"
+
     def append(self, rows: DataFrame, version: int | None = None) -> int:
         """Add rows and return the number of the version that holds them."""
         return self._store(rows, version)
@@ -98,6 +101,8 @@ class VersionedTable(_NumberedFolders):
     have several rows, which are then replaced together.
     """
 
+    _prefix = "version-"
+
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], max_pending_changes: int = 32
     ):

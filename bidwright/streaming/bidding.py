@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidwright.functions.marketing import ratio_features
+from bidwright.functions.marketing import rounded_value_per_click
 from bidwright.model.boosting import ValueModel
 from bidwright.operators.bids import apply_policy
 from bidwright.operators.cleaning import clean, is_complete, usable_rows
@@ -46,8 +46,8 @@ class EstimateBidder:
 
     def handle_batch(self, pairs: DataFrame, batch_no: int) -> None:
         """Store the changed pairs' bids, and withdraw those of snapshots now incomplete."""
-        current_value = ratio_features()["value_per_click"]
-        bids = apply_policy(usable_rows(pairs).withColumn("value_per_click_current", current_value))
+        valued = usable_rows(pairs).withColumn("value_per_click_current", rounded_value_per_click())
+        bids = apply_policy(valued)
         shown = ("update_id", "estimate_id", "bid_old", "ratio_capped", "bid_new", "change_pct")
         self.recommendations.upsert(
             bids.select("row_id", *shown), cleared=pairs.where(~is_complete()), version=batch_no

@@ -41,8 +41,8 @@ ODD_TEXT = (
     "cr\r\nlf",
     "a.b`c",
     "décor",
-    "décor",
-    "Ａ",
+    "de\N{COMBINING ACUTE ACCENT}cor",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
     "\U0001f6d2",
     "x" * 2000,
 )
@@ -65,7 +65,7 @@ ODD_NUMBER_FIELDS = (
     "12%",
     "1,204.50",
     "99999999999999999999",
-    "٣",
+    "\N{ARABIC-INDIC DIGIT THREE}",
 )
 ODD_DATE_FIELDS = ("", "2025-02-30", "2025-1-5", "0000-01-01", "14/03/2025", " 2025-01-05", "total")
 
@@ -186,7 +186,7 @@ def _export_files(dice: random.Random) -> dict[str, list[str]]:
     return {
         "big.csv": export(SNAPSHOT_COLUMNS, 120),
         "shuffled.csv": export(shuffled, 80),
-        "marked.csv": ["﻿" + marked[0], *marked[1:]],
+        "marked.csv": ["\N{BYTE ORDER MARK}" + marked[0], *marked[1:]],
         "late header.csv": ["", "", *export(SNAPSHOT_COLUMNS[:14], 30)],
         "no device.csv": export(["date", "market", "channel", "impressions", "clicks"], 20),
         "platform.csv": export(["clicks", "Day", "Region", "Spend, cents", "cost", "Taps"], 40),

@@ -1,17 +1,16 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark sessions and the data folders that the tests share."""
 
 import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from bidwright.schema import TABLE_SCHEMAS
 from bidwright.session import MAX_GROUP_ROWS_SETTING, create_session
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, session_settings
+from tests.support import arrow_table, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -31,36 +31,37 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def cluster_sized(spark) -> Iterator[None]:
-    """Treat small tables as if they were huge: nothing is broadcast and no group fits one task."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "2"}
-    with session_settings(spark, limits):
-        yield
+@pytest.fixture(scope="session")
+def crowded_spark(spark) -> SparkSession:
+    """A session that treats small tables as huge: nothing is broadcast and no group fits a task.
 
+    It also differs in time zone and ANSI mode, on which no result may depend.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
 
-@pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+@pytest.fixture(params=["spark", "crowded_spark"])
+def any_spark(request) -> SparkSession:
+    """Runs a test on the methods for small tables and on those for huge ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
-    return _data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    return data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     tables = {name: arrow_table(schema, []) for name, schema in TABLE_SCHEMAS.items()}
-    return _data_folder(tmp_path_factory.mktemp("empty"), tables)
-
-
-def _data_folder(folder: Path, tables: dict) -> str:
-    for name, rows in tables.items():
-        pq.write_table(rows, folder / f"{name}.parquet")
-    return str(folder)
+    return data_folder(tmp_path_factory.mktemp("empty"), tables)

@@ -1,13 +1,16 @@
 """Building small tables and comparing Spark results with DuckDB."""
 
 import datetime
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.schema import TABLE_SCHEMAS
@@ -101,6 +104,35 @@ def export_records(files: Mapping[str, Iterable[str]]) -> list[dict]:
     ]
 
 
+def data_folder(folder: Path, tables: Mapping[str, pa.Table]) -> str:
+    """Store tables as a data folder and return its path."""
+    for name, rows in tables.items():
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a UTF-8 text file, and its folder if need be, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def started_together(tasks: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
+    """Run tasks in the background, since one small query at a time leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {key: pool.submit(task) for key, task in tasks.items()}
+        pool.shutdown(cancel_futures=True)
+
+
 def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
     """The rows as tuples of `columns`, or as plain values for one column, sorted by `by`."""
     found = rows.orderBy(by or list(columns)).select(*columns).collect()
