@@ -39,6 +39,7 @@ def crowded_spark(spark) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(MAX_GROUP_ROWS_SETTING, "2")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     session.conf.set("spark.sql.ansi.enabled", "false")
