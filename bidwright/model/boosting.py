@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bidwright.errors import MissingInputError, NoTrainingRowsError
 from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, zero_if_missing
-from bidwright.model.levels import CODES, LevelCodes, category_values
+from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
@@ -73,11 +73,8 @@ class Encoder:
 
         n_labelled = F.count(_LABEL)
         smoothed = (F.sum(_LABEL) + _LEVEL_SMOOTHING * mean) / (n_labelled + _LEVEL_SMOOTHING)
-        levels = (
-            category_values(train, roles.categorical, _LABEL)
-            .groupBy("column_name", "level")
-            .agg(F.when(n_labelled >= MIN_LEVEL_ROWS, smoothed).alias("code"))
-        )
+        code = F.when(n_labelled >= MIN_LEVEL_ROWS, smoothed)
+        levels = per_level(train, roles.categorical, code.alias("code"))
         return cls(label, roles, LevelCodes.of(levels, roles.categorical), n_train, mean)
 
     def with_features(self, rows: DataFrame) -> DataFrame:

@@ -25,13 +25,16 @@ CODES = "_codes"
 _INLINE_BYTES = 4096
 
 
-def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row per row and category: `column_no`, `column_name`, `level` and the `keep` columns."""
-    values = (
-        {"column_no": number, "column_name": name, "level": column(name).cast("string")}
-        for number, name in enumerate(columns)
+def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`column_no`, `level`, the aggregates and `column_name` of all categories, in one pass."""
+    values = F.array(*[column(name).cast("string") for name in columns]).cast("array<string>")
+    names = F.lit(list(columns)).cast("array<string>")
+    return (
+        rows.select("*", F.posexplode(values).alias("_column_no", "_level"))
+        .groupBy(F.col("_column_no").alias("column_no"), F.col("_level").alias("level"))
+        .agg(*aggregates)
+        .withColumn("column_name", names[F.col("column_no")])
     )
-    return rows.select(*keep, one_row_each(values))
 
 
 @dataclass(frozen=True)
@@ -104,10 +107,8 @@ class LevelCodes:
 def unseen_categories(split_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per later split and column, the values and rows that the training period never saw."""
     train, *later = SPLITS
-    counts = (
-        category_values(split_rows, columns, "split")
-        .groupBy("column_name", "level")
-        .agg(*[F.count_if(F.col("split") == name).alias(name) for name in SPLITS])
+    counts = per_level(
+        split_rows, columns, *[F.count_if(F.col("split") == name).alias(name) for name in SPLITS]
     )
     every_column = constant_rows(split_rows.sparkSession, ({"column_name": c} for c in columns))
     unseen = F.col(train) == 0

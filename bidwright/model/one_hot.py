@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bidwright.functions.numeric import zero_if_missing
-from bidwright.model.levels import CODES, LevelCodes, category_values
+from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.operators.ranking import number_rows
 from bidwright.sources.tables import write_table
 
@@ -18,7 +18,7 @@ _SPARSE = 0
 
 def learn_slots(train: DataFrame, columns: Sequence[str]) -> LevelCodes:
     """Number all training levels from 0: by column, then by code point with null last."""
-    levels = category_values(train, columns).distinct()
+    levels = per_level(train, columns, F.count("*").alias("n_rows"))
     numbered = number_rows(levels, [], ["column_no", F.asc_nulls_last("level")], "code")
     return LevelCodes.of(numbered.withColumn("code", (F.col("code") - 1).cast("int")), columns)
 

@@ -2,14 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.functions.columns import distinct_names
 from bidwright.functions.numeric import hold_between
 from bidwright.operators.cleaning import all_present
 from bidwright.operators.frames import collect_at_most, constant_rows
-from bidwright.operators.ranking import top_rows
+from bidwright.operators.ranking import rank_totals, top_rows
 from bidwright.schema import SEGMENT_COLUMNS
 
 # Sizes of bid increase: each bucket's label and the largest raise, as a fraction, that it takes.
@@ -138,15 +138,12 @@ def lift_cross_table(profile: DataFrame) -> CrossTable:
 
     A market's rank follows the sum of its cells.
     """
+    lifts = F.map_from_entries(F.collect_list(F.struct("channel", "avg_rev_lift")))
     found = collect_at_most(profile.select("channel").distinct(), MAX_PIVOT_CHANNELS, "channels")
     channels = sorted(row.channel for row in found)
     channel_list = F.lit(channels).cast("array<string>")
-    lifts = F.map_from_entries(F.collect_list(F.struct("channel", "avg_rev_lift")))
-    markets = (
-        profile.groupBy("market")
-        .agg(lifts.alias("lifts"), F.sum("avg_rev_lift").alias("overall"))
-        .withColumn("market_rank", F.row_number().over(Window.orderBy(F.desc("overall"), "market")))
-    )
+    totals = profile.groupBy("market").agg(lifts.alias("lifts"), F.sum("avg_rev_lift").alias("sum"))
+    markets = rank_totals(totals, [], [F.desc("sum"), "market"], "market_rank")
 
     def lift_in(channel):
         return F.coalesce(F.try_element_at("lifts", channel), F.lit(0.0))

@@ -219,16 +219,15 @@ def adapt_platform_records(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     return accepted_records(_bind(lines, headers.withColumns(translated)))
 
 
-def promote_extras(records: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+def promote_extras(records: DataFrame, judged: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Turn the `extras` map into ordinary columns, which survive cleaning and feed the model.
 
-    An unknown column counts if some complete record fills it, and is numeric if all such values
-    are. Each keeps its exact header name in its metadata, in case it had to be renamed to be told
-    from another. An export's own `row_id` need not be unique, so it becomes `source_row_id`.
+    An unknown column counts if one of the `judged` records fills it, and is numeric if all their
+    values are. Each keeps its exact header name in its metadata, in case it had to be renamed to
+    be told from another. An export's own `row_id` need not be unique and becomes `source_row_id`.
     """
     kinds = (
-        records.where(is_complete())
-        .select(F.explode("extras").alias("name", "text"))
+        judged.select(F.explode("extras").alias("name", "text"))
         .where(~F.col("name").isin(*ignore))
         .groupBy("name")
         .agg(F.bool_and(fields.is_finite_number(F.col("text"))))

@@ -6,14 +6,14 @@ Both sides are reduced to totals before they meet, so no join here sees individu
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.functions.columns import date_literal, one_row_each
 from bidwright.functions.marketing import lift_percent
 from bidwright.functions.numeric import floored_ratio, total, zero_if_missing
 from bidwright.operators.cleaning import all_present
-from bidwright.operators.ranking import number_rows
+from bidwright.operators.ranking import rank_totals
 from bidwright.operators.trends import with_rolling_means, with_running_totals
 from bidwright.operators.whatif import OPTIMISTIC, Scenario, projected_outcomes, with_bid_ratio
 from bidwright.schema import SEGMENT_COLUMNS
@@ -93,10 +93,8 @@ def lift_by_segment(
     planned = by_segment(projected, "rev_pred").agg(
         total("rev_pred").alias("rev_pred"), F.count("*").alias("n_plans")
     )
-    best_first = Window.partitionBy("dimension").orderBy(F.desc("lift_pct"), "segment")
-    return _with_lift(actual.join(planned, ["dimension", "segment"])).withColumn(
-        "lift_rank", F.row_number().over(best_first)
-    )
+    lifts = _with_lift(actual.join(planned, ["dimension", "segment"]))
+    return rank_totals(lifts, ["dimension"], [F.desc("lift_pct"), "segment"], "lift_rank")
 
 
 def sweep_scenarios(
@@ -154,8 +152,7 @@ def like_for_like_lift(projected: DataFrame) -> DataFrame:
         .drop("n_raised")
         .withColumn("net_gain", F.col("lift_abs") - (F.col("cost_pred") - F.col("cost")))
     )
-    ranked = number_rows(gains, ["campaign"], [F.desc("net_gain"), "ad_group"], "gain_rank")
-    return ranked.withColumn("gain_rank", F.col("gain_rank").cast("int"))
+    return rank_totals(gains, ["campaign"], [F.desc("net_gain"), "ad_group"], "gain_rank")
 
 
 def lift_attribution(projected: DataFrame, by: Sequence[str] = ("market", "channel")) -> DataFrame:

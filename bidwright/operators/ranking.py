@@ -62,6 +62,11 @@ def number_rows(
     return running_total(rows, by, order, F.lit(1), name, largest_group)
 
 
+def rank_totals(totals: DataFrame, by: Sequence[str], order: Ordering, name: str) -> DataFrame:
+    """`number_rows` as an `int`, for reports with one row per segment, however many there are."""
+    return number_rows(totals, by, order, name).withColumn(name, F.col(name).cast("int"))
+
+
 def running_total(
     rows: DataFrame,
     by: Sequence[str],

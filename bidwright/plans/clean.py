@@ -10,12 +10,12 @@ from bidwright.errors import MissingInputError
 from bidwright.operators.audit import cleaning_counts
 from bidwright.operators.cleaning import CLEANING_INPUTS, clean, usable_rows
 from bidwright.operators.clipping import ClipBounds, fit_bounds
-from bidwright.operators.frames import spread
+from bidwright.operators.exports import with_row_ids
 from bidwright.plans.load import read_raw
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
-from bidwright.sources.scratch import materialize, scratch_scope
+from bidwright.sources.scratch import scratch_scope
 from bidwright.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -51,12 +51,10 @@ def clean_stage(
 def store_cleaned(raw: DataFrame, output_path: str, file_format: str = "csv") -> CleaningReport:
     """Clean `raw` and store it. Later stages need a `row_id`, so one is made if absent."""
     require_columns(raw, CLEANING_INPUTS, "the raw snapshots")
-    if "row_id" not in raw.columns:
-        raw = materialize(raw.select(F.monotonically_increasing_id().alias("row_id"), "*"))
     counts, bounds = run_concurrently(
         raw.sparkSession, [cleaning_counts(raw).first, lambda: fit_bounds(usable_rows(raw))]
     )
-    write_table(clean(spread(raw), bounds), output_path, file_format)
+    write_table(clean(_identified(raw), bounds), output_path, file_format, n_rows=counts.n_kept)
     report = CleaningReport(counts.n_loaded, counts.n_clicks_over, counts.n_kept, bounds)
     log.info("Loaded %d rows, repaired %d, kept %d", *report[:3])
     return report
@@ -73,3 +71,12 @@ def read_bounds(spark: SparkSession, path: str) -> ClipBounds:
     if bounds is None:
         raise MissingInputError(f"Cannot find the clipping bounds at {path}")
     return bounds
+
+
+def _identified(raw: DataFrame) -> DataFrame:
+    """Ids made here follow the order of the input and are fixed by the one write that uses them."""
+    if "row_id" in raw.columns:
+        return raw
+    if {"file_name", "line_no"} <= set(raw.columns):
+        return with_row_ids(raw)
+    return raw.select(F.monotonically_increasing_id().alias("row_id"), "*")

@@ -96,7 +96,7 @@ def impact_reports(
         "market_channel_lift": bid_effects.lift_cross_table(profile).wide,
         "raised_bid_profile": profile,
         "top_gaining_segments": bid_effects.top_gaining_segments(projected),
-        **segment_reports(materialize(impact.lift_by_segment(baseline, projected))),
+        **segment_reports(impact.lift_by_segment(baseline, projected)),
     }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.operators import exports
+from bidwright.operators.cleaning import is_complete
 from bidwright.operators.restatements import VERSION_COLUMNS
 from bidwright.plans.upkeep import snapshot_table
 from bidwright.schema import SNAPSHOT_COLUMNS
@@ -53,7 +54,7 @@ def read_raw(spark: SparkSession, path: str, quarantine_path: str | None = None)
     if merged.latest_version() is not None:
         return merged.read().drop("action", *VERSION_COLUMNS)
     rows = spark.read.parquet(path) if batches.latest_version() is None else batches.read()
-    return _as_snapshots(rows) if ("extras", "map<string,string>") in rows.dtypes else rows
+    return _with_extra_columns(rows) if ("extras", "map<string,string>") in rows.dtypes else rows
 
 
 def snapshots_from_exports(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def snapshots_from_exports(lines: DataFrame, quarantine_path: str | None = None)
     typed = materialize(exports.typed_lines(lines))
     if quarantine_path:
         write_table(exports.rejected_lines(typed), quarantine_path)
-    return _as_snapshots(exports.accepted_records(typed))
+    return _with_extra_columns(exports.accepted_records(typed))
 
 
 def read_stage_input(spark: SparkSession, path: str, description: str) -> DataFrame:
@@ -79,9 +80,9 @@ def read_stage_input(spark: SparkSession, path: str, description: str) -> DataFr
         raise ValueError(f"Line {malformed.line_no} of {description} at {path} is malformed")
     header = exports.file_headers(lines).first()
     absent = set(SNAPSHOT_COLUMNS).difference(header and header.names or ())
-    records = exports.promote_extras(exports.accepted_records(typed))
-    return records.drop("file_name", *absent).withColumnRenamed("line_no", "row_id")
+    records = exports.accepted_records(typed).drop("file_name", *absent)
+    return exports.promote_extras(records, judged=records).withColumnRenamed("line_no", "row_id")
 
 
-def _as_snapshots(records: DataFrame) -> DataFrame:
-    return exports.with_row_ids(exports.promote_extras(records, ignore=DERIVED_FEATURES))
+def _with_extra_columns(records: DataFrame) -> DataFrame:
+    return exports.promote_extras(records, records.where(is_complete()), ignore=DERIVED_FEATURES)

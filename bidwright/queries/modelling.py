@@ -10,7 +10,7 @@ from bidwright.model import evaluation, selection
 from bidwright.model.boosting import TrainingSet, ValueModel
 from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
 from bidwright.operators.cleaning import clean
-from bidwright.operators.exports import header_name
+from bidwright.operators.exports import header_name, with_row_ids
 from bidwright.operators.frames import constant_rows
 from bidwright.operators.splitting import in_split
 from bidwright.plans.load import snapshots_from_exports
@@ -40,7 +40,7 @@ def vpc_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def vpc_model_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the later periods from only what is known before the day begins."""
     rows = prepared_snapshots(spark, data_dir)
-    model = _train(rows, roles=FeatureRoles.of(rows, exclude=OUTCOME_FEATURES))
+    model = _train(rows, roles=FeatureRoles.of(rows.cleaned, exclude=OUTCOME_FEATURES))
     return _score_and_validate(model, rows.splits("valid", "test"))[0]
 
 
@@ -99,7 +99,7 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a model trained straight from the CSV exports, unknown columns included."""
     folder = new_folder(spark, "open_schema")
     lines = read_dataset(spark, data_dir, "export_lines")
-    rows = PreparedRows.of(snapshots_from_exports(lines, f"{folder}/quarantine"))
+    rows = PreparedRows.of(with_row_ids(snapshots_from_exports(lines, f"{folder}/quarantine")))
     model = _train(rows)
     model.save(f"{folder}/model")
     accuracy = evaluation.measure(model, model.predict(rows.splits("valid")))
@@ -108,7 +108,7 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     features = (
         {
             "column_name": name,
-            "feature": header_name(rows, name),
+            "feature": header_name(rows.cleaned, name),
             "role": role,
             "is_extra": name not in standard,
         }

@@ -7,7 +7,7 @@ from bidwright.operators.whatif import OPTIMISTIC, scenarios_from
 from bidwright.plans import compare
 from bidwright.queries.inputs import planned_baseline, projected_plans, usable_snapshots
 from bidwright.sources.datasets import read_dataset
-from bidwright.sources.scratch import materialize, new_folder
+from bidwright.sources.scratch import new_folder
 from bidwright.sources.tables import read_table, write_csv
 
 
@@ -58,9 +58,8 @@ def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked revenue lift by market, channel and device. One report of each is stored."""
-    lifts = materialize(
-        impact.lift_by_segment(planned_baseline(spark, data_dir), projected_plans(spark, data_dir))
-    )
+    baseline, projected = planned_baseline(spark, data_dir), projected_plans(spark, data_dir)
+    lifts = impact.lift_by_segment(baseline, projected)
     compare.store_reports(compare.segment_reports(lifts), new_folder(spark, "reports"), OPTIMISTIC)
     return lifts.drop("n_plans")
 
@@ -87,7 +86,7 @@ def raised_bid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean lift of raised bids for every market and channel. The wide table is stored."""
-    table = bid_effects.lift_cross_table(materialize(raised_bid_profile(spark, data_dir)))
+    table = bid_effects.lift_cross_table(raised_bid_profile(spark, data_dir))
     write_csv(table.wide, new_folder(spark, "market_channel_lift"))
     return table.cells
 

@@ -1,6 +1,7 @@
 """The four stages, singly and together, and drills that rehearse recovery from failures."""
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from bidwright.plans.split import read_splits, split_stage
 from bidwright.queries.inputs import INTERACTIVE_SETTINGS
 from bidwright.schema import SNAPSHOT_COLUMNS
 from bidwright.sources.datasets import dataset_path, read_dataset
-from bidwright.sources.scratch import new_folder, scratch_scope
+from bidwright.sources.scratch import new_folder, scratch_folder, scratch_scope
 from bidwright.sources.tables import read_table
 
 
@@ -27,7 +28,9 @@ class _StoppedOnPurpose(Exception):
 
 def clean_and_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table: complete rows, repaired, with ratios and calendar flags, then clipped."""
-    return read_table(spark, _cleaned_run(spark, data_dir).cleaned)
+    path = new_folder(spark, "cleaned")
+    clean_stage(spark, dataset_path(data_dir, "ad_snapshots"), path)
+    return read_table(spark, path)
 
 
 def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,30 +46,34 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row's split, features and labels, as stored for training."""
-    paths = _cleaned_run(spark, data_dir)
-    split_stage(spark, paths.cleaned, paths.splits)
+    with _after_cleaning(spark, data_dir) as paths:
+        split_stage(spark, paths.cleaned, paths.splits)
     return read_splits(spark, paths.splits)
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid recommendations for the test period from a newly trained model."""
-    paths = _cleaned_run(spark, data_dir)
-    split_stage(spark, paths.cleaned, paths.splits)
-    train_stage(
-        spark, paths.splits, paths.cleaned, paths.model, paths.recommendations, INTERACTIVE_SETTINGS
-    )
+    with _after_cleaning(spark, data_dir) as paths:
+        split_stage(spark, paths.cleaned, paths.splits)
+        locations = (paths.splits, paths.cleaned, paths.model, paths.recommendations)
+        train_stage(spark, *locations, INTERACTIVE_SETTINGS)
     return read_table(spark, paths.recommendations)
 
 
 def recommend_from_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid recommendations for the test period from the outside predictions."""
-    return read_table(spark, _estimated_run(spark, data_dir).recommendations)
+    estimates = dataset_path(data_dir, "vpc_estimates")
+    with _after_cleaning(spark, data_dir) as paths:
+        estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
+    return read_table(spark, paths.recommendations)
 
 
 def compare_baseline_vs_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against projected KPIs for those recommendations. All other reports are stored too."""
-    paths = _estimated_run(spark, data_dir)
-    compare_stage(spark, paths.cleaned, paths.recommendations, paths.reports)
+    estimates = dataset_path(data_dir, "vpc_estimates")
+    with _after_cleaning(spark, data_dir) as paths:
+        estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
+        compare_stage(spark, paths.cleaned, paths.recommendations, paths.reports)
     return read_table(spark, report_path(paths.reports, OPTIMISTIC, KPI_SUMMARY))
 
 
@@ -103,19 +110,15 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: ask for a Parquet codec that does not exist, and check the splits stored as CSV."""
-    paths = _cleaned_run(spark, data_dir)
-    split_stage(spark, paths.cleaned, paths.splits, parquet_options={"compression": "unavailable"})
+    with _after_cleaning(spark, data_dir) as paths:
+        split_stage(spark, paths.cleaned, paths.splits, {"compression": "unavailable"})
     return split_inventory(spark, paths.splits)
 
 
-def _cleaned_run(spark: SparkSession, data_dir: str) -> RunPaths:
-    paths = RunPaths.under(new_folder(spark, "run"))
-    clean_stage(spark, dataset_path(data_dir, "ad_snapshots"), paths.cleaned)
-    return paths
-
-
-def _estimated_run(spark: SparkSession, data_dir: str) -> RunPaths:
-    paths = _cleaned_run(spark, data_dir)
-    estimates = dataset_path(data_dir, "vpc_estimates")
-    estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
-    return paths
+@contextmanager
+def _after_cleaning(spark: SparkSession, data_dir: str) -> Iterator[RunPaths]:
+    """The paths of a new run whose cleaned table is stored only for the length of the block."""
+    with scratch_scope(spark):
+        cleaned = f"{scratch_folder(spark)}/cleaned"
+        clean_stage(spark, dataset_path(data_dir, "ad_snapshots"), cleaned)
+        yield RunPaths.under(new_folder(spark, "run"))._replace(cleaned=cleaned)

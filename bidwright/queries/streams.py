@@ -11,7 +11,7 @@ from bidwright.operators.clipping import fit_bounds
 from bidwright.plans.clean import write_bounds
 from bidwright.queries.inputs import INTERACTIVE_SETTINGS, prepared_snapshots, usable_snapshots
 from bidwright.sources.datasets import read_dataset
-from bidwright.sources.scratch import new_folder
+from bidwright.sources.scratch import new_folder, scratch_folder, scratch_scope
 from bidwright.streaming.bidding import EstimateBidder, ModelBidder
 from bidwright.streaming.intake import ExportIntake, QualityMonitor, UpdateCleaner
 from bidwright.streaming.replay import replay
@@ -76,4 +76,5 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(job, spark: SparkSession, data_dir: str, *names: str) -> None:
     tables = {name: read_dataset(spark, data_dir, name) for name in names}
-    replay(tables, job.start, f"{job.folder}/landing")
+    with scratch_scope(spark):
+        replay(tables, job.start, scratch_folder(spark))

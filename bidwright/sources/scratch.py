@@ -34,29 +34,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path in the shared folder that nothing else uses, for output that is meant to stay."""
     return f"{shared_folder(spark)}/bidwright/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return a DataFrame that reads the result.
-
-    The files last until the enclosing `scratch_scope` ends or, outside one, the application does.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder that lasts as long as the enclosing `scratch_scope` or else the application."""
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
     made = _made_in_scope.get()
     if made is None:
-        file_system, location = files.locate(spark, path)
         file_system.deleteOnExit(location)
     else:
         made.append(path)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a `scratch_folder`, and return a DataFrame that reads them."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also evaluating some aggregates of the rows in the same pass."""
+    if not measures:
+        return materialize(rows), {}
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
@@ -70,7 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables that `materialize` makes inside the block when the block ends."""
+    """Free the scratch folders that are made inside the block when the block ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -27,7 +27,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Text may hold line breaks, so a CSV file is read by one task and must not grow without limit.
-_CSV_ROWS_PER_FILE = 500_000
+_MIN_CSV_ROWS, _MAX_CSV_ROWS = 20_000, 500_000
 # What a write, finished or not, leaves in its folder: markers, parts, checksums and partitions.
 _WRITTEN_ENTRY = re.compile(r"_.*|part-.*|\..*\.crc|\w+=.*")
 
@@ -40,15 +40,17 @@ def write_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
     read_as: StructType | None = None,
+    n_rows: int | None = None,
 ) -> None:
     """Store `rows` at `path`, replacing an earlier table but nothing else.
 
-    `read_as` gives readers another schema with the same physical layout.
+    `read_as` gives readers another schema with the same physical layout. If `n_rows` is known, a
+    CSV table is cut into enough files for all cores to read.
     """
     _require_replaceable(rows.sparkSession, path)
     writer = rows.write.format(file_format).mode("overwrite")
     if file_format == "csv":
-        writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_csv_rows(rows, n_rows))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.options(**(options or {})).save(path)
@@ -92,6 +94,13 @@ def read_folders(
     return reader.load(list(paths))
 
 
+def _csv_rows(rows: DataFrame, n_rows: int | None) -> int:
+    if n_rows is None:
+        return _MAX_CSV_ROWS
+    per_core = n_rows // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(per_core, _MIN_CSV_ROWS), _MAX_CSV_ROWS)
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Overwriting empties the folder, so a mistyped path must not get that far."""
     if not files.exists(spark, path) or is_finished(spark, path):
