@@ -26,20 +26,23 @@ _INLINE_BYTES = 4096
 
 
 def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`column_no`, `level`, the aggregates and `column_name` of all categories, in one pass."""
+    """Aggregate the rows of every level of every category, in one pass.
+
+    Besides the aggregates, the result has `column_no`, `column_name`, `level` and `n_rows`.
+    """
     values = F.array(*[column(name).cast("string") for name in columns]).cast("array<string>")
     names = F.lit(list(columns)).cast("array<string>")
     return (
         rows.select("*", F.posexplode(values).alias("_column_no", "_level"))
         .groupBy(F.col("_column_no").alias("column_no"), F.col("_level").alias("level"))
-        .agg(*aggregates)
+        .agg(F.count("*").alias("n_rows"), *aggregates)
         .withColumn("column_name", names[F.col("column_no")])
     )
 
 
 @dataclass(frozen=True)
 class LevelCodes:
-    """A stored table of `column_name`, `level` and `code`, and each column's size in bytes.
+    """A stored table of `per_level` with a `code`, and each column's share of it in bytes.
 
     A level whose code is null is on record but encodes like one that was never seen.
     """
@@ -80,7 +83,8 @@ class LevelCodes:
     def _inline_codes(self) -> dict[str, Column]:
         """Columns with a few dozen levels are encoded by a constant map, which spares a join."""
         short = {name: {} for name, n_bytes in self.n_bytes.items() if n_bytes <= _INLINE_BYTES}
-        for row in self._coded(*short).collect():
+        # Spark searches a map from the front, so the commonest levels go there.
+        for row in sorted(self._coded(*short).collect(), key=lambda row: -row.n_rows):
             short[row.column_name][row.level] = row.code
         code_type = dict(self.table.dtypes)["code"]
 

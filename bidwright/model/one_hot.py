@@ -18,7 +18,7 @@ _SPARSE = 0
 
 def learn_slots(train: DataFrame, columns: Sequence[str]) -> LevelCodes:
     """Number all training levels from 0: by column, then by code point with null last."""
-    levels = per_level(train, columns, F.count("*").alias("n_rows"))
+    levels = per_level(train, columns)
     numbered = number_rows(levels, [], ["column_no", F.asc_nulls_last("level")], "code")
     return LevelCodes.of(numbered.withColumn("code", (F.col("code") - 1).cast("int")), columns)
 

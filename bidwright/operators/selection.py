@@ -7,6 +7,7 @@ only counts, and three passes narrow a trillion rows to one.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 from operator import or_
 from typing import NamedTuple
 
@@ -77,25 +78,31 @@ def select_values(rows: DataFrame, series: Sequence[Column], brackets: Sequence[
 def _narrow(
     rows: DataFrame, series: Sequence[Column], brackets: Sequence[Bracket]
 ) -> list[Bracket]:
+    """Narrow sorted brackets in one pass. Those that differ only in rank share their cells."""
     limit = max_group_rows(rows.sparkSession)
-    inside = [series[b.series].between(b.low, b.high) for b in brackets]
-
-    def hit(bracket: Bracket) -> Column:
-        value = series[bracket.series]
-        width = (float(bracket.high) - float(bracket.low)) / _FAN_OUT
-        # A bracket too narrow for doubles to divide holds few distinct values, like a small one.
-        by_value = bracket.size <= limit or width == 0
-        cell = value if by_value else F.floor((value - float(bracket.low)) / width)
+    ranks_in = {
+        span: [bracket.rank for bracket in alike]
+        for span, alike in groupby(brackets, key=lambda bracket: bracket._replace(rank=0))
+    }
+    spans = list(ranks_in)
+    inside = [series[span.series].between(span.low, span.high) for span in spans]
+
+    def hit(span: Bracket) -> Column:
+        value = series[span.series]
+        width = (float(span.high) - float(span.low)) / _FAN_OUT
+        # A span too narrow for doubles to divide holds few distinct values, like a small one.
+        by_value = span.size <= limit or width == 0
+        cell = value if by_value else F.floor((value - float(span.low)) / width)
         return F.struct(value.alias("value"), cell.alias("cell"))
 
-    hits = F.array(*[F.when(is_in, hit(bracket)) for is_in, bracket in zip(inside, brackets)])
+    hits = F.array(*[F.when(is_in, hit(span)) for is_in, span in zip(inside, spans)])
     cells = (
         rows.where(reduce(or_, inside))
-        .select(F.posexplode(hits).alias("bracket", "hit"))
+        .select(F.posexplode(hits).alias("span", "hit"))
         .where(F.col("hit").isNotNull())
-        .groupBy("bracket", "hit.cell")
+        .groupBy("span", "hit.cell")
         .agg(*cell_summary("hit.value"))
     )
-    own_rank = F.array(*[F.lit(b.rank).cast("bigint") for b in brackets])[F.col("bracket")]
-    found = cells_at_ranks(cells, ["bracket"], "cell", F.array(own_rank))
-    return [Bracket.of(brackets[cell.bracket].series, cell) for cell in found]
+    ranks = F.lit(list(ranks_in.values()))[F.col("span")]
+    found = cells_at_ranks(cells, ["span"], "cell", ranks)
+    return [Bracket.of(spans[cell.span].series, cell) for cell in found]

@@ -37,7 +37,8 @@ def test_policy(spark, inputs, expected):
 def test_the_latest_estimate_counts_even_if_it_is_unusable(spark):
     issued = [(1, 1, 2.0), (2, 1, math.nan), (3, 2, 5.0), (3, 2, 5.0), (4, 99, 1.0)]
     schema = "estimate_id bigint, row_id bigint, value_per_click_pred double"
-    scored = with_latest_estimate(table(spark, "ad_snapshots", [{}] * 3), frame(spark, schema, issued))
+    snapshots = table(spark, "ad_snapshots", [{}] * 3)
+    scored = with_latest_estimate(snapshots, frame(spark, schema, issued))
     assert values(scored, "row_id", "value_per_click_pred") == [(1, None), (2, 5.0), (3, None)]
 
 

@@ -63,7 +63,7 @@ def test_a_stream_with_two_feeds(spark, small_data, tmp_path):
 
 
 def test_loaded_exports_can_be_cleaned(spark, tmp_path):
-    write_lines(tmp_path / "in" / "a.csv", "market,channel,device,impressions,clicks,x", "a,b,c,1,2,3")
+    write_lines(tmp_path / "in/a.csv", "market,channel,device,impressions,clicks,x", "a,b,c,1,2,3")
     run("load", tmp_path / "in", tmp_path / "loaded")
     run("clean", tmp_path / "loaded" / "records", tmp_path / "cleaned")
     assert values(read_table(spark, f"{tmp_path}/cleaned"), "clicks", "x") == [(1, 3)]

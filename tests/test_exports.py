@@ -79,7 +79,7 @@ def test_unknown_columns_become_typed_columns_under_safe_names(spark):
         a=[f"{HEADER},share,Market,row_id,unused", f"{RECORD},0.5,1,7,", "UK,,,,,text,,,dropped"],
         b=[f"{HEADER},Market", f"{RECORD},north"],
     )
-    raw = load.snapshots_from_exports(lines)
+    raw = exports.with_row_ids(load.snapshots_from_exports(lines))
     extras = {name: kind for name, kind in raw.dtypes if raw.schema[name].metadata}
     assert extras == {"Market_2": "string", "share": "double", "source_row_id": "string"}
     assert exports.header_name(raw, "Market_2") == "Market"

@@ -79,9 +79,11 @@ def test_every_short_line_splits_as_it_would_have_been_written(spark):
         ]
         return parsed if line in map(",".join, itertools.product(*spellings)) else None
 
+    def split(line):
+        return F.transform(fields.split_record(line), fields.unescape)
+
     lines = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"\\', repeat=n)]
-    found = read_fields(spark, lambda c: F.transform(fields.split_record(c), fields.unescape), lines)
-    assert found == {line: expected(line) for line in lines}
+    assert read_fields(spark, split, lines) == {line: expected(line) for line in lines}
 
 
 def test_a_huge_quoted_line_is_read_whole(spark):

@@ -165,14 +165,15 @@ def test_unknown_export_columns_become_features(result):
     features = result(modelling.train_on_open_schema)
     assert (~features.is_extra).sum() == 34
     assert list(features.n_levels.notna()) == list(features.role == "categorical")
-    assert features.valid_mae[0] < features.baseline_mae[0]
+    assert features.valid_mae[0] < 0.75 * features.baseline_mae[0]
 
 
 def test_every_complete_message_gets_one_bid(result, history, small_data):
     bids = result(streams.stream_model_scoring).set_index("update_id").sort_index()
     messages = run_sql(streams_sql.CLEANED_MESSAGES, small_data).to_pandas()
     messages = messages.set_index("update_id").sort_index()
-    pd.testing.assert_frame_equal(bids[["row_id", *BID_COLUMNS]], messages[["row_id", *BID_COLUMNS]])
+    own = ["row_id", *BID_COLUMNS]
+    pd.testing.assert_frame_equal(bids[own], messages[own])
     assert_follows_policy(bids)
     train_mean = history[LABEL][history.split == "train"].mean()
     assert mae(messages[LABEL], bids[PREDICTION]) < 0.65 * mae(messages[LABEL], train_mean)

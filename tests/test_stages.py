@@ -9,6 +9,7 @@ import pytest
 
 from bidwright.errors import MissingColumnsError, MissingInputError
 from bidwright.model.boosting import BoostingSettings
+from bidwright.operators.clipping import CLIPPED_COLUMNS
 from bidwright.plans import compare, upkeep
 from bidwright.plans.clean import clean_stage, read_bounds
 from bidwright.plans.load import read_raw
@@ -49,8 +50,9 @@ def raw_table(folder: Path, overrides) -> str:
 def test_cleaning_reports_its_counts_and_replaces_earlier_output(spark, tmp_path):
     output = str(tmp_path / "cleaned")
     clean_stage(spark, raw_table(tmp_path, [{}] * 9), output, file_format="parquet")
-    report = clean_stage(spark, raw_table(tmp_path, [{}, {"clicks": 1001}, {"device": None}]), output)
-    assert report[:3] == (3, 1, 2)
+    raw = raw_table(tmp_path, [{}, {"clicks": 1001}, {"device": None}])
+    report = clean_stage(spark, raw, output)
+    assert (report.n_loaded, report.n_repaired, report.n_kept) == (3, 1, 2)
     assert values(read_table(spark, output), "row_id") == [1, 2]
     assert not list(Path(output).glob("*.parquet"))
 
@@ -92,7 +94,7 @@ def test_a_failed_parquet_write_leaves_the_same_splits_as_csv(spark, paths, capl
 
 
 def test_a_run_stores_bounds_metrics_ranked_bids_and_all_reports(spark, paths):
-    assert set(read_bounds(spark, paths.clip_bounds)) == {"impressions", "clicks", "cost", "revenue"}
+    assert set(read_bounds(spark, paths.clip_bounds)) == set(CLIPPED_COLUMNS)
     metrics = json.loads(Path(paths.model, "metrics.json").read_text())
     assert metrics == {name: round(metrics[name], 4) for name in ("mae", "r2")}
 

@@ -129,4 +129,4 @@ def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
         ("later/a.csv", 1, 0, 1, 16),
     ]
     assert values(job.quarantine.read(), "file_name", "line_no") == [("a.csv", 4)]
-    assert values(read_raw(spark, job.records.path), "market", by="row_id") == ["UK", "DE"]
+    assert values(read_raw(spark, job.records.path), "market", by="file_name") == ["UK", "DE"]
