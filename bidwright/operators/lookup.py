@@ -68,9 +68,9 @@ class Lookup:
             return rows.join(table, same_key, how).drop(*renamed.values())
 
         busy = _busy_keys(rows if key_source is None else key_source, self.keys)
-        # Hashing the row's content gives a retried task the same salts as the first attempt.
-        content = [column(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)]
-        salted = _with_salt(rows, self.keys, busy, F.pmod(F.hash(*content), F.col("_pieces")))
+        # A retried task gets the same salts, unlike with random numbers, and identical rows from
+        # all over the table get different ones, unlike with a hash of their content.
+        salted = _with_salt(rows, self.keys, busy, F.spark_partition_id() % F.col("_pieces"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         copies = _with_salt(table, list(renamed.values()), busy, every_salt)
         copies = copies.withColumnRenamed("_salt", "_copy").hint("merge")

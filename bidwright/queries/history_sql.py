@@ -40,7 +40,8 @@ seasons AS (
     SELECT channel, season, is_weekend, count(DISTINCT date) AS n_days,
         {sql.each("cost, conversions, revenue", "coalesce(sum($), 0) AS $")}
     FROM dated GROUP BY channel, season, is_weekend),
-channels AS (SELECT channel, sum(revenue) / count(DISTINCT date) AS usual FROM dated GROUP BY channel)
+channels AS (
+    SELECT channel, sum(revenue) / count(DISTINCT date) AS usual FROM dated GROUP BY channel)
 SELECT seasons.*, revenue / {sql.floored("cost")} AS roas, revenue / n_days AS revenue_per_day,
     CASE WHEN usual > 0 THEN revenue_per_day / usual END AS revenue_index
 FROM seasons JOIN channels USING (channel)

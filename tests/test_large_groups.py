@@ -97,9 +97,9 @@ def test_a_lookup_matches_null_keys_and_keeps_every_row(any_spark):
     assert values(lookup.join(rows), "id", "code") == expected
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_the_busy_key(crowded_spark):
-    rows, _ = keyed_rows(crowded_spark)
-    joined = Lookup.of(rows.select("key").distinct(), ["key"]).join(rows, "inner")
+def test_a_lookup_too_large_to_broadcast_spreads_even_identical_rows(crowded_spark):
+    copies = keyed_rows(crowded_spark)[0].repartition(16, "id").select("key")
+    joined = Lookup.of(copies.distinct(), ["key"]).join(copies, "inner")
     placed = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == "hot"}) >= 4
 

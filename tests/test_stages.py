@@ -124,9 +124,8 @@ def test_resuming_runs_only_what_is_unfinished_or_out_of_date(spark, small_data,
 def test_single_csv_files_from_other_tools_can_be_compared(spark, tmp_path):
     header, row = "date,market,channel,device,cost,conversions,revenue", "2025-01-01,UK,a,b,5,1,10"
     cleaned = write_lines(tmp_path / "cleaned.csv", header, row, row)
-    bids = write_lines(
-        tmp_path / "bids.csv", f"{header},clicks,value_per_click_pred,bid_old,bid_new", f"{row},8,2,1,4"
-    )
+    header += ",clicks,value_per_click_pred,bid_old,bid_new"
+    bids = write_lines(tmp_path / "bids.csv", header, f"{row},8,2,1,4")
     summary = compare.compare_stage(spark, cleaned, bids, f"{tmp_path}/reports", "conservative")
     assert (summary.cost, summary.cost_pred, summary.rev, summary.rev_pred) == (10, 20, 20, 32)
 
