@@ -15,7 +15,7 @@ from bidwright.operators import audit, exports
 from bidwright.operators.cleaning import CLEANING_INPUTS
 from bidwright.operators.whatif import OPTIMISTIC, SCENARIOS
 from bidwright.plans import upkeep
-from bidwright.plans.clean import clean_stage, read_bounds
+from bidwright.plans.clean import clean_stage, read_bounds, write_bounds
 from bidwright.plans.compare import compare_stage
 from bidwright.plans.load import adapt_exports, load_exports, read_raw
 from bidwright.plans.recommend import estimates_stage, score_stage, train_stage
@@ -90,7 +90,9 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Stage one: clean raw snapshots (CSV or Parquet) and add features."""
-    clean_stage(spark, options.raw, options.output, file_format=options.format)
+    report = clean_stage(spark, options.raw, options.output, file_format=options.format)
+    if options.bounds:
+        write_bounds(spark, options.bounds, report.bounds)
 
 
 def _split(spark: SparkSession, options: Namespace) -> None:
@@ -151,7 +153,7 @@ def _stream_exports(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream_clean(spark: SparkSession, options: Namespace) -> None:
-    """Clean arriving snapshots with the clipping bounds that a run stored."""
+    """Clean arriving snapshots with stored clipping bounds."""
     job = UpdateCleaner(spark, options.output, read_bounds(spark, options.bounds))
     _follow_feeds(job.start, spark, options)
 
@@ -198,7 +200,7 @@ def _show(rows: DataFrame) -> None:
 
 def _training_choices(options: Namespace) -> dict:
     return {
-        "settings": BoostingSettings(n_rounds=options.rounds),
+        "settings": BoostingSettings(n_rounds=options.rounds, min_gain=options.min_gain),
         "exclude_features": OUTCOME_FEATURES if options.without_outcomes else (),
     }
 
@@ -245,6 +247,9 @@ def _add_stage_commands(commands) -> None:
         command.add_argument(
             "--rounds", type=int, default=DEFAULT_SETTINGS.n_rounds, help="boosting rounds"
         )
+        command.add_argument(
+            "--min-gain", type=float, help="stop once a tree cuts the error by less than this share"
+        )
         command.add_argument(
             "--without-outcomes",
             action="store_true",
@@ -252,6 +257,7 @@ def _add_stage_commands(commands) -> None:
         )
     for command in (compare, run):
         _add_scenario(command)
+    clean.add_argument("--bounds", help="JSON file to keep the clipping bounds in, for streams")
     run.add_argument("--estimates", help="Parquet table of predictions to use instead of a model")
     run.add_argument("--resume", action="store_true", help="skip stages that already finished")
 

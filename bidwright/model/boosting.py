@@ -27,6 +27,7 @@ from bidwright.sources.scratch import checkpoint
 _FEATURES = "_features"
 _LABEL = "_label"
 _PREDICTION = "_prediction"
+_HELD_OUT = "_held_out"
 
 # A rarer level says more about its own few labels than about new rows, and counts as unseen.
 MIN_LEVEL_ROWS = 20
@@ -35,17 +36,24 @@ _LEVEL_SMOOTHING = 20
 # Every tree level is a Spark job over cached rows. A task with fewer rows costs more than it
 # computes; one with more makes an unwieldy block in the cache.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 1_000_000
+# Early stopping watches this share of the training rows, provided that there are enough of them.
+_STOPPING_SHARE, _MIN_ROWS_FOR_STOPPING = 0.1, 10_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size and pace of the ensemble."""
+    """The size and pace of the ensemble.
+
+    With `min_gain`, training stops as soon as a tree lowers the squared error of some held-out
+    training rows by less than that share.
+    """
 
     n_rounds: int = 400
     max_depth: int = 6
     learning_rate: float = 0.08
     max_bins: int = 255
     min_leaf_rows: int = 20
+    min_gain: float | None = None
     seed: int = 0
 
 
@@ -108,8 +116,11 @@ class ValueModel:
 
     def predict(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the prediction, by default as `<label>_pred`. It is never null and not floored."""
-        scored = self.trees.transform(self.encoder.with_features(rows)).drop(_FEATURES)
-        return scored.withColumnRenamed(_PREDICTION, name or f"{self.encoder.label}_pred")
+        return (
+            self.trees.transform(self.encoder.with_features(rows))
+            .withColumn(name or f"{self.encoder.label}_pred", F.col(_PREDICTION))
+            .drop(_FEATURES, _PREDICTION)
+        )
 
     def save(self, path: str) -> None:
         """Store the model at `path`, replacing an earlier one. `model.json` is completed last."""
@@ -179,4 +190,8 @@ class TrainingSet:
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
-        return ValueModel(self.encoder, settings, regressor.fit(self.examples))
+        examples = self.examples
+        if settings.min_gain is not None and self.encoder.n_train > _MIN_ROWS_FOR_STOPPING:
+            examples = examples.withColumn(_HELD_OUT, F.rand(settings.seed) < _STOPPING_SHARE)
+            regressor.setParams(validationIndicatorCol=_HELD_OUT, validationTol=settings.min_gain)
+        return ValueModel(self.encoder, settings, regressor.fit(examples))

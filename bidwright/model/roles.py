@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from bidwright.functions.marketing import RATIO_FEATURES
 from bidwright.schema import BOOKKEEPING_COLUMNS, LABEL_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
@@ -26,13 +27,15 @@ class FeatureRoles:
 
     @classmethod
     def of(cls, rows: DataFrame, exclude: Iterable[str] = ()) -> "FeatureRoles":
-        """Every column but the date, the labels, bookkeeping and `exclude`; text is categorical."""
+        """Every column but the date, the labels, bookkeeping and `exclude`, judged by its type."""
         left_out = {"date", *LABEL_COLUMNS, *BOOKKEEPING_COLUMNS, *exclude}
-        kinds = {name: kind for name, kind in rows.dtypes if name not in left_out}
-        categorical = tuple(
-            name for name, kind in kinds.items() if kind == "string" or name in ALWAYS_CATEGORICAL
+        types = {field.name: field.dataType for field in rows.schema if field.name not in left_out}
+        numeric = tuple(
+            name
+            for name, kind in types.items()
+            if isinstance(kind, (NumericType, BooleanType)) and name not in ALWAYS_CATEGORICAL
         )
-        return cls(categorical, tuple(name for name in kinds if name not in categorical))
+        return cls(tuple(name for name in types if name not in numeric), numeric)
 
     def by_name(self) -> dict[str, str]:
         """Each feature's role, in the order of the model's input vector."""

@@ -1,4 +1,4 @@
-"""Questioning the bid policy: what other limits would do, and where people bid otherwise."""
+"""Alternatives to the bid policy: other step limits, and what people bid by hand."""
 
 from collections.abc import Sequence
 

@@ -51,6 +51,7 @@ def clean_stage(
 def store_cleaned(raw: DataFrame, output_path: str, file_format: str = "csv") -> CleaningReport:
     """Clean `raw` and store it. Later stages need a `row_id`, so one is made if absent."""
     require_columns(raw, CLEANING_INPUTS, "the raw snapshots")
+    raw = raw.withColumn("date", F.col("date").try_cast("date"))
     counts, bounds = run_concurrently(
         raw.sparkSession, [cleaning_counts(raw).first, lambda: fit_bounds(usable_rows(raw))]
     )

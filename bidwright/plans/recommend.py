@@ -111,7 +111,7 @@ def store_recommendations(scored: DataFrame, output_path: str) -> Recommendation
             lambda: write_csv(recommendations.orderBy(*bids.largest_raise_first()), output_path),
             recommendations.where(F.col("value_per_click_pred").isNull()).count,
             bids.bid_range(recommendations).first,
-            bids.extreme_changes(recommendations).collect,
+            bids.extreme_changes(recommendations).orderBy(F.desc("direction"), "place").collect,
         ],
     )
     report = RecommendationReport(*findings)

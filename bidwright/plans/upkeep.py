@@ -1,9 +1,10 @@
-"""Keeping stored tables current when snapshots are restated or reported late."""
+"""Keeping stored tables current when snapshots are restated or predictions reissued."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.operators import restatements
+from bidwright.operators.bids import recommend_bids
 from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.versioned import VersionedTable
 
@@ -18,6 +19,11 @@ def daily_totals_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, ["date"])
 
 
+def recommendation_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored recommendations, with one version per run."""
+    return VersionedTable(spark, path, ["row_id"])
+
+
 def store_snapshots(table: VersionedTable, snapshots: DataFrame) -> None:
     """Start the stored raw table from a full load."""
     table.replace(restatements.as_first_loaded(snapshots))
@@ -55,3 +61,13 @@ def refresh_daily_totals(table: VersionedTable, snapshots: DataFrame, updates: D
         rows = on_touched_dates.join(current, "row_id", "left_anti").unionByName(current)
         totals = restatements.daily_market_totals(rows).withColumn("refreshed", F.lit(True))
         table.upsert(totals, cleared=touched.table)
+
+
+def store_recommendation_version(table: VersionedTable, scored: DataFrame) -> int:
+    """Store the bids for `scored` as a new version and return its number.
+
+    A version holds the decision and the campaign that it goes to. The rest of the snapshot is the
+    same from run to run and can be found by `row_id`.
+    """
+    decision = ("value_per_click_pred", "bid_old", "ratio_capped", "bid_new", "change_pct")
+    return table.replace(recommend_bids(scored).select("row_id", "campaign", *decision))

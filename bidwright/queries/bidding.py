@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.operators import bids, budget, policy_review
+from bidwright.operators import alternatives, bids, budget
 from bidwright.operators.bid_paths import compound_bids
 from bidwright.queries.inputs import recommended_history
 from bidwright.sources.datasets import read_dataset
@@ -58,13 +58,13 @@ def compounded_bid_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and revenue, projected conservatively, if one step could move a bid less or more."""
-    return policy_review.sweep_step_limits(recommended_history(spark, data_dir))
+    return alternatives.sweep_step_limits(recommended_history(spark, data_dir))
 
 
 def plan_policy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often hand-made plans and the policy move a bid the same way, by market and channel."""
     plans = read_dataset(spark, data_dir, "bid_plans")
-    return policy_review.plan_agreement(plans, recommended_history(spark, data_dir))
+    return alternatives.plan_agreement(plans, recommended_history(spark, data_dir))
 
 
 def plan_guardrail_check(spark: SparkSession, data_dir: str) -> DataFrame:

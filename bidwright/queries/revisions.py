@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.operators.bids import changed_bids, recommend_bids
+from bidwright.operators.bids import changed_bids
 from bidwright.operators.cleaning import with_value_per_click
 from bidwright.operators.estimates import with_first_estimate, with_latest_estimate
 from bidwright.plans import upkeep
@@ -10,7 +10,6 @@ from bidwright.queries.inputs import raw_snapshots, usable_snapshots
 from bidwright.schema import SNAPSHOT_COLUMNS
 from bidwright.sources.datasets import read_dataset
 from bidwright.sources.scratch import new_folder
-from bidwright.sources.versioned import VersionedTable
 from bidwright.streaming.replay import arrival_order, deliveries
 
 
@@ -35,9 +34,9 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bids that differ between stored versions made from first and from latest predictions."""
-    table = VersionedTable(spark, new_folder(spark, "recommendations"), ["row_id"])
+    table = upkeep.recommendation_table(spark, new_folder(spark, "recommendations"))
     rows = with_value_per_click(usable_snapshots(spark, data_dir))
     estimates = read_dataset(spark, data_dir, "vpc_estimates")
-    before = table.replace(recommend_bids(with_first_estimate(rows, estimates)))
-    after = table.replace(recommend_bids(with_latest_estimate(rows, estimates)))
+    before = upkeep.store_recommendation_version(table, with_first_estimate(rows, estimates))
+    after = upkeep.store_recommendation_version(table, with_latest_estimate(rows, estimates))
     return changed_bids(table.read(before), table.read(after))

@@ -37,10 +37,12 @@ def require_input(spark: SparkSession, path: str, description: str) -> None:
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output path whose replacement would destroy the input."""
-    source, target = (locate(spark, path)[1].toString() for path in (input_path, output_path))
-    if f"{source}/".startswith(f"{target.rstrip('/')}/"):
-        raise ValueError(f"Writing to {output_path} would replace the input at {input_path}")
+    """Refuse an output that would replace the input, or that a rerun would read as input."""
+    outer, inner = sorted(
+        locate(spark, path)[1].toString().rstrip("/") + "/" for path in (input_path, output_path)
+    )
+    if inner.startswith(outer):
+        raise ValueError(f"The output at {output_path} overlaps the input at {input_path}")
 
 
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

@@ -17,7 +17,8 @@ from bidwright.sources import files
 
 MANIFEST = "_table.json"
 
-# Headed UTF-8 in RFC 4180 quoting. Spark's defaults would trim text and escape with backslashes.
+# Headed UTF-8 in RFC 4180 quoting. Spark's defaults would trim text, escape with backslashes and
+# cut times to milliseconds.
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -25,6 +26,8 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 # Text may hold line breaks, so a CSV file is read by one task and must not grow without limit.
 _MIN_CSV_ROWS, _MAX_CSV_ROWS = 20_000, 500_000

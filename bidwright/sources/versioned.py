@@ -1,8 +1,8 @@
 """Tables that change over time, kept as numbered folders that are never rewritten.
 
 A version counts only once it is finished, so a stop in mid-write leaves the table as it was.
-Writing a version number that is already finished does nothing, which makes a replayed streaming
-batch harmless. Each table must have one writer at a time.
+Writing the newest finished version again does nothing, which makes a replayed streaming batch
+harmless. Each table must have one writer at a time.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -57,13 +57,15 @@ class _NumberedFolders:
         return f"{self.path}/{self._prefix}{number:0{_DIGITS}d}"
 
     def _number_or_next(self, number: int | None) -> int:
-        if number is not None:
-            return number
         latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        if number is None:
+            return 0 if latest is None else latest + 1
+        # Spark repeats only the last batch. An earlier number means that its checkpoint was lost.
+        if latest is not None and number < latest:
+            raise ValueError(f"Cannot write version {number} of {self.path} after version {latest}")
+        return number
 
-    def _store(self, rows: DataFrame, number: int | None) -> int:
-        number = self._number_or_next(number)
+    def _store(self, rows: DataFrame, number: int) -> int:
         if not is_finished(self.spark, self._folder(number)):
             write_table(rows, self._folder(number))
         return number
@@ -82,7 +84,7 @@ class AppendOnlyTable(_NumberedFolders):
 
     def append(self, rows: DataFrame, version: int | None = None) -> int:
         """Add rows and return the number of the version that holds them."""
-        return self._store(rows, version)
+        return self._store(rows, self._number_or_next(version))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those up to `as_of`."""
@@ -112,7 +114,7 @@ class VersionedTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make `rows` the whole table and return the new version's number."""
-        return self._store(rows, version)
+        return self._store(rows, self._number_or_next(version))
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
@@ -121,14 +123,14 @@ class VersionedTable(_NumberedFolders):
         version = self._number_or_next(version)
         earlier = self._since_last_full(version - 1)
         if not earlier:
-            return self.replace(rows, version)
+            return self._store(rows, version)
 
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if cleared is not None:
             removals = cleared.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if len(earlier) > self.max_pending_changes:
-            return self.replace(self._overlay(self.read(version - 1), changes, changes), version)
+            return self._store(self._overlay(self.read(version - 1), changes, changes), version)
         return self._store(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
 
     def read(self, as_of: int | None = None) -> DataFrame:

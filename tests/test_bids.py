@@ -6,9 +6,9 @@ import random
 import pytest
 
 from bidwright.operators import bids, budget
+from bidwright.operators.alternatives import plan_agreement
 from bidwright.operators.bid_paths import compound_bids
 from bidwright.operators.estimates import with_latest_estimate
-from bidwright.operators.policy_review import plan_agreement
 from tests.support import day, frame, table, values
 
 POLICY_INPUTS = (

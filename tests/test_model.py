@@ -35,8 +35,10 @@ def ruled_rows(spark):
 
 
 def test_roles_follow_types_and_leave_out_labels_and_bookkeeping(spark):
-    schema = "row_id int, date date, market int, note string, share double, roas_calc double"
-    assert FeatureRoles.of(frame(spark, schema, [])) == FeatureRoles(("market", "note"), ("share",))
+    known = "row_id int, date date, market int, roas_calc double"
+    rows = frame(spark, f"{known}, note string, launched date, share double, paused boolean", [])
+    roles = FeatureRoles.of(rows)
+    assert roles == FeatureRoles(("market", "note", "launched"), ("share", "paused"))
 
 
 def test_without_outcomes_only_what_is_known_before_the_day_remains(spark):
@@ -56,7 +58,7 @@ def test_a_saved_model_has_learnt_the_rule_and_copes_with_unseen_levels(any_spar
     held_out = evaluation.measure(model, model.predict(rows.where("row_id >= 500")))
     assert (held_out.mae, held_out.r2) == pytest.approx((0, 1))
     strangers = frame(any_spark, SCHEMA, [(1, "new", 3.0, None), (2, " a", 3.0, None)])
-    first, second = values(model.predict(strangers), "value_per_click_pred")
+    first, second = values(model.predict(model.predict(strangers)), "value_per_click_pred")
     assert first == second and math.isfinite(first)
     with pytest.raises(MissingColumnsError, match="size"):
         model.predict(rows.drop("size"))
@@ -71,6 +73,13 @@ def test_each_later_tree_removes_the_learning_rates_share_of_the_error(spark):
     assert values(curve, "valid_mae", by="round_no") == pytest.approx([1, 0.92, 0.92**2])
 
 
+def test_training_stops_early_once_only_noise_is_left(spark):
+    dice = random.Random(6)
+    records = [(n % 2, dice.random(), 10.0 * (n % 2) + dice.gauss(0, 1)) for n in range(12_000)]
+    training = TrainingSet.of(frame(spark, "a int, b double, value_per_click double", records))
+    assert training.fit(BoostingSettings(n_rounds=50, min_gain=0.01)).trees.getNumTrees == 1
+
+
 def test_awkward_rows_all_get_a_finite_prediction(spark, awkward_data):
     rows = prepared_snapshots(spark, awkward_data)
     model = TrainingSet.of(rows.splits("train")).fit(QUICK)

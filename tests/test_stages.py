@@ -19,7 +19,7 @@ from bidwright.plans.split import read_splits, split_stage
 from bidwright.schema import SPLITS
 from bidwright.sources.datasets import dataset_path
 from bidwright.sources.tables import MANIFEST, read_table, write_csv
-from tests.support import data_folder, hour, standard_table, table, values, write_lines
+from tests.support import data_folder, day, hour, standard_table, table, values, write_lines
 
 QUICK = BoostingSettings(n_rounds=1, max_depth=3)
 
@@ -57,10 +57,12 @@ def test_cleaning_reports_its_counts_and_replaces_earlier_output(spark, tmp_path
     assert not list(Path(output).glob("*.parquet"))
 
 
-def test_rows_without_an_id_get_one(spark, tmp_path):
-    table(spark, "ad_snapshots", [{}] * 5).drop("row_id").write.parquet(f"{tmp_path}/raw")
+def test_rows_get_an_id_and_a_real_date_if_they_lack_them(spark, tmp_path):
+    raw = table(spark, "ad_snapshots", [{"date": day(1)}] * 5).drop("row_id")
+    raw.withColumn("date", raw.date.cast("string")).write.parquet(f"{tmp_path}/raw")
     clean_stage(spark, f"{tmp_path}/raw", f"{tmp_path}/cleaned")
-    assert len(set(values(read_table(spark, f"{tmp_path}/cleaned"), "row_id"))) == 5
+    dates = dict(values(read_table(spark, f"{tmp_path}/cleaned"), "row_id", "date"))
+    assert list(dates.values()) == [day(1)] * 5
 
 
 def test_every_stage_names_its_missing_input(spark, paths, tmp_path):

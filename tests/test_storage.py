@@ -14,7 +14,7 @@ from bidwright.sources import files, scratch
 from bidwright.sources.tables import MANIFEST, read_table, write_csv, write_table
 from bidwright.sources.versioned import AppendOnlyTable, VersionedTable
 from tests.awkward_data import ODD_TEXT
-from tests.support import frame, values, write_lines
+from tests.support import frame, hour, values, write_lines
 
 
 def pairs(spark, **entries):
@@ -32,6 +32,7 @@ def content(rows) -> dict:
         ("double", [None, 0.1 + 0.2, -0.0, 5e-324, 1e23, math.inf, -math.inf]),
         ("bigint", [None, -(2**63), 2**63 - 1]),
         ("date", [None, datetime.date.min, datetime.date(1582, 10, 10), datetime.date.max]),
+        ("timestamp", [None, hour(7) + datetime.timedelta(microseconds=123_456)]),
     ],
 )
 def test_csv_reads_back_unchanged(spark, tmp_path, kind, cells):
@@ -40,7 +41,7 @@ def test_csv_reads_back_unchanged(spark, tmp_path, kind, cells):
     write_csv(rows, str(tmp_path))
     stored = read_table(spark, str(tmp_path))
     assert stored.dtypes == rows.dtypes
-    assert values(stored, *rows.columns, by="number") == records
+    assert [tuple(r.values()) for r in stored.orderBy("number").toArrow().to_pylist()] == records
 
 
 def test_other_tools_can_read_the_csv(spark, tmp_path):
@@ -70,10 +71,10 @@ def test_a_write_never_replaces_what_is_not_a_table(spark, tmp_path, target):
     assert notes.read_text() == "keep me\n"
 
 
-def test_an_output_may_not_hold_its_input(spark, tmp_path):
+def test_an_output_may_not_overlap_its_input(spark, tmp_path):
     files.require_apart(spark, f"{tmp_path}/raw", f"{tmp_path}/raw_cleaned")
-    for output in (f"{tmp_path}/raw", f"file://{tmp_path}/"):
-        with pytest.raises(ValueError, match="would replace the input"):
+    for output in (f"{tmp_path}/raw", f"file://{tmp_path}/", f"{tmp_path}/raw/cleaned"):
+        with pytest.raises(ValueError, match="overlaps the input"):
             files.require_apart(spark, f"{tmp_path}/raw", output)
 
 
@@ -103,6 +104,8 @@ def test_a_stopped_write_is_invisible_and_a_repeated_one_harmless(spark, tmp_pat
     add(pairs(spark, b=2), version=1)
     add(pairs(spark, b=2), version=1)
     assert values(table.read(), "key", "value") == [("a", 1), ("b", 2)]
+    with pytest.raises(ValueError, match="version 0 .* after version 1"):
+        add(pairs(spark, c=3), version=0)
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_the_scopes_own_is_freed(spark):
