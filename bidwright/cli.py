@@ -16,17 +16,17 @@ from bidwright.operators.cleaning import CLEANING_INPUTS
 from bidwright.operators.whatif import OPTIMISTIC, SCENARIOS
 from bidwright.plans import upkeep
 from bidwright.plans.clean import clean_stage, read_bounds, write_bounds
-from bidwright.plans.compare import compare_stage
+from bidwright.plans.compare import KPI_TABLE, compare_stage, report_path
 from bidwright.plans.load import adapt_exports, load_exports, read_raw
-from bidwright.plans.recommend import estimates_stage, score_stage, train_stage
-from bidwright.plans.run import run_stages
+from bidwright.plans.recommend import IMPORTANCE, estimates_stage, score_stage, train_stage
+from bidwright.plans.run import RunPaths, run_stages
 from bidwright.plans.split import split_stage
 from bidwright.schema import BOOKKEEPING_COLUMNS, require_columns
 from bidwright.session import create_session
 from bidwright.sources import files
 from bidwright.sources.datasets import read_declared
 from bidwright.sources.export_files import read_export_lines
-from bidwright.sources.tables import write_table
+from bidwright.sources.tables import read_table, write_table
 from bidwright.streaming.bidding import EstimateBidder, ModelBidder
 from bidwright.streaming.feeds import read_export_feed, read_feed
 from bidwright.streaming.intake import ExportIntake, QualityMonitor, UpdateCleaner
@@ -104,6 +104,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     """Stage three: train the model and recommend bids for the test period."""
     paths = (options.splits, options.cleaned, options.model, options.output)
     train_stage(spark, *paths, **_training_choices(options))
+    _show(read_table(spark, f"{options.model}/{IMPORTANCE}").orderBy("place"))
 
 
 def _recommend(spark: SparkSession, options: Namespace) -> None:
@@ -114,6 +115,7 @@ def _recommend(spark: SparkSession, options: Namespace) -> None:
 def _compare(spark: SparkSession, options: Namespace) -> None:
     """Stage four: project the recommended bids and store the impact reports."""
     compare_stage(spark, options.cleaned, options.recommendations, options.output, options.scenario)
+    _show_impact(spark, options.output, options.scenario)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -128,6 +130,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         resume=options.resume,
         **_training_choices(options),
     )
+    _show_impact(spark, RunPaths.under(options.output).reports, options.scenario)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -198,6 +201,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=80)
 
 
+def _show_impact(spark: SparkSession, reports_folder: str, scenario: str) -> None:
+    orders = {KPI_TABLE: "metric", "lift_by_market": "lift_rank", "top_gaining_segments": "place"}
+    for report, order in orders.items():
+        _show(read_table(spark, report_path(reports_folder, scenario, report)).orderBy(order))
+
+
 def _training_choices(options: Namespace) -> dict:
     return {
         "settings": BoostingSettings(n_rounds=options.rounds, min_gain=options.min_gain),

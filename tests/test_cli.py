@@ -42,7 +42,8 @@ def test_the_stages_one_by_one_from_a_csv_export(spark, small_data, tmp_path, ca
     run("compare", cleaned, bids, reports, "--scenario", "conservative")
     run("score", model, cleaned, scored)
     assert "revenue" not in values(read_table(spark, f"{model}/feature_importance"), "feature")
-    assert read_table(spark, f"{reports}/conservative/kpi_table").count() == 4
+    shown = capsys.readouterr().out
+    assert all(title in shown for title in ("importance", "ROAS", "lift_rank", "rev_lift"))
     assert read_table(spark, str(scored)).count() == read_table(spark, str(cleaned)).count()
 
 
