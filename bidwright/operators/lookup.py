@@ -78,6 +78,31 @@ class Lookup:
         return joined.drop("_salt", "_copy", *renamed.values())
 
 
+@dataclass(frozen=True)
+class IdFilter:
+    """Picks from a large table the rows that a batch speaks of, by an id that is rare in the table.
+
+    The batch's range of ids lets the scan skip files, and a small batch spares the table a shuffle.
+    """
+
+    ids: Lookup
+    in_range: Column
+
+    @classmethod
+    def of(cls, batch: DataFrame, name: str) -> "IdFilter":
+        """The filter for the values that the column `name` has in the batch."""
+        ids = batch.select(name).distinct()
+        ids, measured = materialize_measured(
+            ids, n_bytes=total(row_bytes(ids)), lowest=F.min(name), highest=F.max(name)
+        )
+        in_range = F.col(name).between(measured["lowest"], measured["highest"])
+        return cls(Lookup(ids, [name], measured["n_bytes"]), in_range)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose id occurs in the batch."""
+        return rows.where(self.in_range).join(self.ids.hinted(), self.ids.keys, "left_semi")
+
+
 def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many pieces each busy key needs.
 

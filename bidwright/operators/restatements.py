@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.functions.numeric import total
+from bidwright.functions.numeric import total, zero_if_missing
 from bidwright.operators.cleaning import nans_as_nulls, usable_rows
 from bidwright.operators.lookup import Lookup
 from bidwright.operators.ranking import first_row
@@ -16,6 +16,8 @@ DAILY_TOTAL_INPUTS = ("row_id", "date", *ESSENTIAL_COLUMNS, *OUTCOME_COLUMNS)
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
+_EXACT_AMOUNT = "decimal(38, 12)"
+
 
 def current_versions(updates: DataFrame) -> DataFrame:
     """The current version of every snapshot in a batch of updates."""
@@ -33,12 +35,6 @@ def as_first_loaded(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stored_counterparts(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows that the updates speak of. A small batch spares the table a shuffle."""
-    updated_ids = Lookup.of(updates.select("row_id").distinct(), ["row_id"])
-    return stored.join(updated_ids.hinted(), "row_id", "left_semi")
-
-
 def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The updates that supersede their stored row or have none, each with its `action`."""
     version = F.struct(*VERSION_COLUMNS)
@@ -57,11 +53,29 @@ def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def daily_market_totals(snapshots: DataFrame) -> DataFrame:
     """Row count, cost, conversions and revenue of the complete, dated rows per date and market."""
+    sums = [total(name).alias(name) for name in OUTCOME_COLUMNS]
+    return _counted(snapshots).groupBy("date", "market").agg(F.count("*").alias("n_rows"), *sums)
+
+
+def adjust_totals(totals: DataFrame | None, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """`daily_market_totals` carried forward when some snapshots give way to others.
+
+    The amounts are decimals, so a withdrawn row leaves no rounding residue however large it was.
+    """
+
+    def entries(snapshots: DataFrame, sign: int) -> DataFrame:
+        amounts = [
+            (sign * zero_if_missing(name)).cast(_EXACT_AMOUNT).alias(name)
+            for name in OUTCOME_COLUMNS
+        ]
+        return _counted(snapshots).select("date", "market", F.lit(sign).alias("n_rows"), *amounts)
+
+    changes = entries(withdrawn, -1).unionByName(entries(added, 1))
     return (
-        usable_rows(snapshots)
-        .where(F.col("date").isNotNull())
+        (changes if totals is None else changes.unionByName(totals))
         .groupBy("date", "market")
-        .agg(F.count("*").alias("n_rows"), *[total(name).alias(name) for name in OUTCOME_COLUMNS])
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", *OUTCOME_COLUMNS)])
+        .where(F.col("n_rows") > 0)
     )
 
 
@@ -69,3 +83,7 @@ def touched_dates(replaced: DataFrame, replacements: DataFrame) -> Lookup:
     """The dates whose totals may change when some rows give way to others."""
     dates = replaced.select("date").union(replacements.select("date"))
     return Lookup.of(dates.where(F.col("date").isNotNull()).distinct(), ["date"])
+
+
+def _counted(snapshots: DataFrame) -> DataFrame:
+    return usable_rows(snapshots).where(F.col("date").isNotNull())

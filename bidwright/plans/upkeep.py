@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bidwright.operators import restatements
 from bidwright.operators.bids import recommend_bids
+from bidwright.operators.lookup import IdFilter
 from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.versioned import VersionedTable
 
@@ -35,7 +36,7 @@ def merge_updates(table: VersionedTable, updates: DataFrame) -> None:
     An older version never replaces a newer one, so batches may come in any order, or twice.
     """
     with scratch_scope(table.spark):
-        stored = restatements.stored_counterparts(table.read(), updates)
+        stored = table.read(only=IdFilter.of(updates, "row_id"))
         table.upsert(restatements.newer_versions(updates, stored))
 
 
@@ -55,7 +56,7 @@ def refresh_daily_totals(table: VersionedTable, snapshots: DataFrame, updates: D
     with scratch_scope(table.spark):
         versions = updates.select(*inputs, *restatements.VERSION_COLUMNS)
         current = materialize(restatements.current_versions(versions).select(*inputs))
-        replaced = restatements.stored_counterparts(snapshots, current)
+        replaced = IdFilter.of(current, "row_id").apply(snapshots)
         touched = restatements.touched_dates(replaced, current)
         on_touched_dates = touched.join(snapshots.select(*inputs), "left_semi")
         rows = on_touched_dates.join(current, "row_id", "left_anti").unionByName(current)

@@ -37,7 +37,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per date and market of the current version of every updated snapshot."""
     job = DailyTotals(spark, new_folder(spark, "daily_totals"))
     _backfill(job, spark, data_dir, "snapshot_updates")
-    return job.totals.read()
+    return job.report()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError
+from bidwright.operators.lookup import IdFilter
 from bidwright.sources import files
 from bidwright.sources.tables import is_finished, read_folders, read_manifest, write_table
 
@@ -133,22 +134,29 @@ class VersionedTable(_NumberedFolders):
             return self._store(self._overlay(self.read(version - 1), changes, changes), version)
         return self._store(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it stood after version `as_of`."""
+    def read(self, as_of: int | None = None, only: IdFilter | None = None) -> DataFrame:
+        """The table now, or as it stood after version `as_of`.
+
+        `only` picks keys before the versions are laid over each other, so other rows never move.
+        """
         versions = self._since_last_full(as_of)
         if not versions:
             raise self._not_found()
         *pending, last_full = versions
-        full = self._scan([last_full.number], last_full.manifest)
+        full = self._scan_keys([last_full], only)
         if not pending:
             return full
-        changes = self._scan((version.number for version in pending), pending[0].manifest)
+        changes = self._scan_keys(pending, only)
         in_force = changes
         if len(pending) > 1:
             newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
             in_force = changes.join(newest, [*self.key, _VERSION], "left_semi")
         return self._overlay(full, changes, in_force)
 
+    def _scan_keys(self, versions: Sequence[_Version], only: IdFilter | None) -> DataFrame:
+        rows = self._scan([version.number for version in versions], versions[0].manifest)
+        return rows if only is None else only.apply(rows)
+
     def _since_last_full(self, as_of: int | None) -> list[_Version]:
         versions = []
         for version in self._newest_first(as_of):

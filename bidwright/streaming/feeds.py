@@ -6,11 +6,12 @@ whatever was finished is kept and the rest is written.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidwright.operators.lookup import IdFilter
 from bidwright.schema import TABLE_SCHEMAS
 from bidwright.sources.export_files import locate_lines
 from bidwright.sources.scratch import materialize, scratch_scope
@@ -93,8 +94,5 @@ def first_deliveries(
     messages = batch.dropDuplicates(["update_id"])
     if batch_no == 0:
         return messages
-    lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
-    for table in handled:
-        earlier = table.read(batch_no - 1).where(F.col("update_id").between(lowest, highest))
-        messages = messages.join(earlier, "update_id", "left_anti")
-    return messages
+    earlier = reduce(DataFrame.union, [t.read(batch_no - 1).select("update_id") for t in handled])
+    return messages.join(IdFilter.of(batch, "update_id").apply(earlier), "update_id", "left_anti")

@@ -1,11 +1,13 @@
 """Streaming jobs that keep totals current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidwright.functions.numeric import floored_ratio
 from bidwright.operators import restatements
 from bidwright.operators.impact import plan_totals
+from bidwright.operators.lookup import IdFilter
 from bidwright.operators.whatif import OPTIMISTIC, Scenario, project
 from bidwright.sources.scratch import materialize
 from bidwright.sources.versioned import VersionedTable
@@ -16,14 +18,13 @@ class DailyTotals:
     """Keeps `totals` per date and market in step with the current version of every snapshot.
 
     A restatement can move a row to another date or market, or make it incomplete. The job stores
-    the current `versions` and recomputes the dates that a batch moves rows from or to, so totals
-    are the same as a full rebuild, with no residue from subtracting.
+    the current `versions`, so that it knows what to take out of the totals when one is replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.versions = VersionedTable(spark, f"{folder}/versions", ["row_id"])
-        self.totals = VersionedTable(spark, f"{folder}/totals", ["date"])
+        self.totals = VersionedTable(spark, f"{folder}/totals", ["date", "market"])
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of snapshot updates."""
@@ -31,24 +32,23 @@ class DailyTotals:
         return start_job(needed, self.handle_batch, self.folder, interval)
 
     def handle_batch(self, updates: DataFrame, batch_no: int) -> None:
-        """Take the updates that are newer than what is stored, then redo the dates they touch."""
+        """Take the updates that are newer than what is stored, and book the difference."""
         if batch_no == 0:
-            replaced = restatements.as_first_loaded(updates).limit(0)
+            stored, totals = restatements.as_first_loaded(updates).limit(0), None
         else:
-            before = self.versions.read(batch_no - 1)
-            replaced = materialize(restatements.stored_counterparts(before, updates))
-        newer = materialize(restatements.newer_versions(updates, replaced))
+            stored = materialize(self.versions.read(batch_no - 1, IdFilter.of(updates, "row_id")))
+            totals = self.totals.read(batch_no - 1)
+        newer = materialize(restatements.newer_versions(updates, stored))
         self.versions.upsert(newer, version=batch_no)
+        withdrawn = stored.join(newer, "row_id", "left_semi")
+        self.totals.replace(restatements.adjust_totals(totals, withdrawn, newer), batch_no)
 
-        touched = restatements.touched_dates(replaced, newer)
-        rows = touched.join(self.versions.read(batch_no), "left_semi")
-        totals = (
-            restatements.daily_market_totals(rows)
-            .withColumnsRenamed({"revenue": "rev", "conversions": "conv"})
-            .select("date", "market", "n_rows", "cost", "rev", "conv")
-            .withColumn("roas", floored_ratio("rev", "cost"))
-        )
-        self.totals.upsert(totals, cleared=touched.table, version=batch_no)
+    def report(self) -> DataFrame:
+        """The current totals as plain numbers, with their return on ad spend."""
+        sources = {"cost": "cost", "rev": "revenue", "conv": "conversions"}
+        amounts = [F.col(source).cast("double").alias(name) for name, source in sources.items()]
+        totals = self.totals.read().select("date", "market", "n_rows", *amounts)
+        return totals.withColumn("roas", floored_ratio("rev", "cost"))
 
 
 class PlanLift:

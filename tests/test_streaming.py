@@ -81,7 +81,7 @@ def test_quality_monitor(spark, awkward_data, tmp_path, survive):
 def test_daily_totals(spark, awkward_data, tmp_path, survive):
     job = DailyTotals(spark, f"{tmp_path}/job")
     survive(job, job.totals, "snapshot_updates")
-    assert_matches_sql(job.totals.read().toArrow(), streams_sql.CURRENT_DAILY_TOTALS, awkward_data)
+    assert_matches_sql(job.report().toArrow(), streams_sql.CURRENT_DAILY_TOTALS, awkward_data)
 
 
 def test_plan_lift(spark, awkward_data, tmp_path, survive):
@@ -106,7 +106,14 @@ def test_a_restatement_takes_its_row_out_of_the_old_total(spark, tmp_path):
     ]
     for batch_no, (update, totals) in enumerate(steps):
         job.handle_batch(table(spark, "snapshot_updates", [update]), batch_no)
-        assert values(job.totals.read(), "date", "cost") == totals
+        assert values(job.report(), "date", "cost") == totals
+
+
+def test_a_corrected_typo_leaves_no_trace_in_the_total(spark, tmp_path):
+    job = DailyTotals(spark, str(tmp_path))
+    job.handle_batch(table(spark, "snapshot_updates", [{"cost": 1e20}, {"cost": 0.25}]), 0)
+    job.handle_batch(table(spark, "snapshot_updates", [{"update_id": 3, "cost": 0.5}]), 1)
+    assert values(job.report(), "n_rows", "cost") == [(2, 0.75)]
 
 
 def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
