@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bidwright").setLevel(logging.INFO)
     try:
-        options.job(SparkSession.getActiveSession() or create_session(options.master), options)
+        options.job(create_session(options.master, dict(options.conf)), options)
     except (MissingInputError, ValueError) as problem:
         print(f"bidwright: {problem}", file=sys.stderr)
         return 1
@@ -217,19 +217,22 @@ def _training_choices(options: Namespace) -> dict:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("bidwright", description="Bid optimisation on Apache Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", action="append", type=_setting, default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_input_commands(commands)
     _add_stage_commands(commands)
     _add_stream_commands(commands)
-
-    query = _command(commands, "query", _query)
-    names = sorted(queries.by_name())
-    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="store the result as Parquet instead of showing it")
+    _add_query_command(commands)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_input_commands(commands) -> None:
     _command(commands, "preview", _preview, "exports")
     _command(commands, "audit", _audit, "raw")
@@ -286,6 +289,16 @@ def _add_stream_commands(commands) -> None:
         job.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
 
 
+def _add_query_command(commands) -> None:
+    known = queries.by_name()
+    query = _command(commands, "query", _query)
+    query.add_argument("name", choices=list(known), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="store the result as Parquet instead of showing it")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in known.items())
+
+
 def _add_scenario(command: ArgumentParser) -> None:
     command.add_argument("--scenario", choices=list(SCENARIOS), default=OPTIMISTIC.name)
 

@@ -14,23 +14,26 @@ T = TypeVar("T")
 MAX_GROUP_ROWS_SETTING = "spark.bidwright.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-_SESSION_DEFAULTS = {
+# Settings that Spark reads only once, as it starts.
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates a few hundred classes, and a streaming job the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+# These give way to whatever the cluster or spark-submit sets.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join partitions that turn out this small are hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of snapshots, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A run generates a few hundred classes, and a streaming job the same ones for every batch.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.ui.enabled": "false",
 }
 _CONCURRENT_ACTIONS = 8
 
@@ -38,11 +41,18 @@ _CONCURRENT_ACTIONS = 8
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without `master`, the one given to spark-submit applies."""
+    """Start a session tuned for these jobs, which also run in any other. `settings` always win.
+
+    Without `master`, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName("bidwright")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def max_group_rows(spark: SparkSession) -> int:

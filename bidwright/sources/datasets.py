@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.schema import TABLE_SCHEMAS
+from bidwright.schema import TABLE_SCHEMAS, require_columns
 from bidwright.sources import files
 
 
@@ -12,11 +12,15 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table of a data folder."""
-    return read_declared(spark, dataset_path(data_dir, name), name)
+    """Read the named table of a data folder, with the schema that `TABLE_SCHEMAS` declares."""
+    path = dataset_path(data_dir, name)
+    files.require_input(spark, path, f"the table {name}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files with the schema that `TABLE_SCHEMAS` declares for the named table."""
+    """Read the named table from any path. A wrong file is refused rather than read as nulls."""
     files.require_input(spark, path, f"the table {name}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    require_columns(spark.read.parquet(path), rows.columns, path)
+    return rows

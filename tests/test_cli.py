@@ -70,6 +70,17 @@ def test_loaded_exports_can_be_cleaned(spark, tmp_path):
     assert values(read_table(spark, f"{tmp_path}/cleaned"), "clicks", "x") == [(1, 3)]
 
 
+def test_a_platforms_export_is_adapted(spark, awkward_data, tmp_path):
+    export = write_lines(tmp_path / "platform.csv", 'Region,"Spend, cents"', "UK,250")
+    run("adapt", export, dataset_path(awkward_data, "header_aliases"), tmp_path / "adapted")
+    assert values(read_table(spark, f"{tmp_path}/adapted"), "market", "cost") == [("UK", 2.5)]
+
+
+def test_the_wrong_table_is_not_merged(small_data, tmp_path, capsys):
+    assert main(["merge", dataset_path(small_data, "ad_snapshots"), str(tmp_path)]) == 1
+    assert "update_id, reported_at" in capsys.readouterr().err
+
+
 def test_a_query_is_shown_or_stored(spark, small_data, tmp_path, capsys):
     run("query", "lift_by_bid_bucket", small_data)
     run("query", "lift_by_bid_bucket", small_data, "--output", tmp_path)
