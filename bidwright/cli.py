@@ -296,7 +296,7 @@ def _add_query_command(commands) -> None:
     query.add_argument("data_dir")
     query.add_argument("--output", help="store the result as Parquet instead of showing it")
     query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in known.items())
+    query.epilog = "\n".join(f"{name}\n  {known[name].__doc__.splitlines()[0]}" for name in known)
 
 
 def _add_scenario(command: ArgumentParser) -> None:

@@ -11,7 +11,10 @@ from bidwright.sources.tables import read_table, write_csv, write_table
 
 
 def ranked_bid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recommendation, ranked by its relative bid change."""
+    """Every recommendation, ranked by its relative bid change.
+
+    Ties go to the lower `row_id`, and rows without a bid come last.
+    """
     shown = [
         "value_per_click_current",
         "value_per_click_pred",
@@ -25,7 +28,10 @@ def ranked_bid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_bid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest raises and the five deepest cuts."""
+    """The five recommendations at either end of the ranking by bid change.
+
+    They are listed whatever their sign, in ranking order, so the deepest cut comes last.
+    """
     return bids.extreme_changes(recommended_history(spark, data_dir))
 
 
@@ -52,7 +58,11 @@ def current_bid_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compounded_bid_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each placement's bid would drift if every recommendation were taken."""
+    """Where each placement's bid would drift if every recommendation were taken.
+
+    Each step starts from the last recommendation instead of the bid that was really in force, so
+    small steps in one direction add up until a cap stops them.
+    """
     return compound_bids(recommended_history(spark, data_dir))
 
 
@@ -73,7 +83,11 @@ def plan_guardrail_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_neutral_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor that keeps each campaign's plans within its spend. Scaled bids are stored."""
+    """The factor that keeps each campaign's plans within its spend. Scaled bids are stored.
+
+    The factor is the largest that fits, to four places. Bids stay within their caps, so a campaign
+    whose minimum caps already cost too much is marked as not feasible.
+    """
     path = new_folder(spark, "scaled_bids")
     plans = read_dataset(spark, data_dir, "bid_plans").select("plan_id", *budget.SCALING_INPUTS)
     write_table(budget.scale_to_budget(plans), path)
@@ -81,5 +95,8 @@ def budget_neutral_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def break_even_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click elasticity at which raised bids just pay off, by market and channel."""
+    """The click elasticity at which raised bids just pay off, by market and channel.
+
+    It is found to three places and is null above 2. Hold it against `observed_click_elasticity`.
+    """
     return budget.break_even_elasticity(read_dataset(spark, data_dir, "bid_plans"))

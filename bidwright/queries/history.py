@@ -21,7 +21,10 @@ def performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's results in every shopping season, on weekdays and at weekends."""
+    """Each channel's results in every shopping season, on weekdays and at weekends.
+
+    Seasons follow the calendar month. A `revenue_index` of 1 is the channel's average day.
+    """
     return performance.seasonal_performance(usable_snapshots(spark, data_dir))
 
 
@@ -36,10 +39,17 @@ def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value per click of treatment against control in every market and channel."""
+    """Value per click of treatment against control in every market and channel.
+
+    A difference within about two standard errors may well be chance.
+    """
     return performance.experiment_comparison(usable_snapshots(spark, data_dir))
 
 
 def observed_click_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How clicks really followed bids, as a check on the elasticity that scenarios assume."""
+    """How clicks really followed bids, as a check on the elasticity that scenarios assume.
+
+    Each placement is compared only with itself, so that big placements do not pass for a bid
+    effect.
+    """
     return performance.observed_elasticity(usable_snapshots(spark, data_dir))

@@ -38,7 +38,11 @@ def vpc_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vpc_model_without_leak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the later periods from only what is known before the day begins."""
+    """Predictions for the later periods from only what is known before the day begins.
+
+    The standard model sees the revenue and clicks that its label is computed from. This one does
+    not, so its error is what a real forecast would have.
+    """
     rows = prepared_snapshots(spark, data_dir)
     model = _train(rows, roles=FeatureRoles.of(rows.cleaned, exclude=OUTCOME_FEATURES))
     return _score_and_validate(model, rows.splits("valid", "test"))[0]
@@ -72,7 +76,10 @@ def vpc_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error after each boosting round."""
+    """Training and validation error after each boosting round.
+
+    `is_best` marks the earliest of the lowest validation errors; more trees than that are wasted.
+    """
     rows = prepared_snapshots(spark, data_dir)
     training = TrainingSet.of(rows.splits("train"))
     model = training.fit(INTERACTIVE_SETTINGS)

@@ -28,13 +28,20 @@ def approx_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winsorize_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures clipped to their own campaign's percentiles instead of global ones."""
+    """The measures clipped to their own campaign's percentiles instead of global ones.
+
+    Global bounds flatten large campaigns and leave the outliers of small ones alone.
+    """
     rows = usable_snapshots(spark, data_dir).select("row_id", "campaign", *clipping.CLIPPED_COLUMNS)
     return clipping.winsorize_within(rows, ["campaign"])
 
 
 def leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A split on whole dates, clipped with the training period's bounds, which are stored."""
+    """A split on whole dates, clipped with the training period's bounds, which are stored.
+
+    In the standard stages a day can straddle two splits and all rows shape the bounds. Here nothing
+    from a later period reaches training.
+    """
     rows = usable_snapshots(spark, data_dir)
     periods = split_by_date(rows)
     bounds = clipping.fit_bounds(periods.select(rows, "train"))
@@ -44,7 +51,10 @@ def leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's indicator slots. The levels and the assembled feature vectors are stored."""
+    """Each row's indicator slots. The levels and the assembled feature vectors are stored.
+
+    Slots are the values seen in training, null included. A value that appears later has none.
+    """
     folder = new_folder(spark, "one_hot")
     rows = usable_snapshots(spark, data_dir)
     periods = split_by_row(rows)

@@ -1,4 +1,7 @@
-"""What the hand-made bid plans would do, and how that compares with what happened."""
+"""What the hand-made bid plans would do, and how that compares with what happened.
+
+The optimistic scenario applies unless a query is about scenarios.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +15,10 @@ from bidwright.sources.tables import read_table, write_csv
 
 
 def whatif_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plan's projected clicks, cost, revenue, conversions and return, and its changes."""
+    """Each plan's projected clicks, cost, revenue, conversions and return, and its changes.
+
+    Missing numbers count as 0, so a plan without a bid projects nothing.
+    """
     projections = [f"{name}_pred" for name in ("clicks", *impact.ACTUAL_KPIS)]
     return projected_plans(spark, data_dir).select(
         "plan_id", *projections, "bid_change_pct", "rev_change_abs", "rev_change_pct"
@@ -20,18 +26,24 @@ def whatif_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against projected cost, revenue, conversions and return, day by day."""
+    """Actual against projected cost, revenue, conversions and return, day by day.
+
+    Only dates with both snapshots and plans appear, so that a missing day does not read as a loss.
+    """
     return impact.compare_daily(planned_baseline(spark, data_dir), projected_plans(spark, data_dir))
 
 
 def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-point trailing means of the daily comparison."""
+    """Seven-point trailing means of actual and projected daily KPIs.
+
+    A point is a compared date, so gaps stretch the window beyond a week.
+    """
     trends = impact.daily_trends(daily_comparison(spark, data_dir))
     return trends.select("date", *[f"{name}_roll" for name in impact.DAILY_KPIS])
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals of actual and projected revenue."""
+    """Running totals of actual and projected revenue over the dates that have both."""
     trends = impact.daily_trends(daily_comparison(spark, data_dir))
     return trends.select("date", "rev", "rev_pred", "rev_cum", "rev_pred_cum")
 
@@ -50,14 +62,21 @@ def rerun_with_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every market's KPIs under every listed scenario."""
+    """Every market's KPIs under every listed scenario.
+
+    The spread between scenarios shows how much of a market's lift rests on assumptions.
+    """
     scenarios = scenarios_from(read_dataset(spark, data_dir, "bid_scenarios"))
     plans = read_dataset(spark, data_dir, "bid_plans")
     return impact.sweep_scenarios(planned_baseline(spark, data_dir), plans, scenarios)
 
 
 def lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked revenue lift by market, channel and device. One report of each is stored."""
+    """Ranked revenue lift by market, channel and device. One report of each is stored.
+
+    The baseline is every snapshot of the planned period, so rows that nobody planned lower the
+    lift. `like_for_like_lift` leaves them out.
+    """
     baseline, projected = planned_baseline(spark, data_dir), projected_plans(spark, data_dir)
     lifts = impact.lift_by_segment(baseline, projected)
     compare.store_reports(compare.segment_reports(lifts), new_folder(spark, "reports"), OPTIMISTIC)
@@ -75,7 +94,10 @@ def lift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lift_by_bid_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue lift by size of bid increase."""
+    """Revenue lift by size of bid increase.
+
+    All six buckets are listed, even empty ones. Bids that more than double fall in none.
+    """
     return bid_effects.lift_by_bucket(projected_plans(spark, data_dir))
 
 
@@ -102,12 +124,15 @@ def bid_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bid_revenue_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That scatter as a grid of counts, which stays drawable for any number of plans."""
+    """Bid change against revenue change as a grid of counts, drawable for any number of plans."""
     return bid_effects.change_density(projected_plans(spark, data_dir))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of up to 200 points of that scatter from each market."""
+    """Up to 200 plans per market for the scatter of bid change against revenue change.
+
+    The same plans are drawn every time. `weight` is how many plans each one stands for.
+    """
     return bid_effects.sample_points(projected_plans(spark, data_dir))
 
 

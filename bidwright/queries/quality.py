@@ -26,12 +26,18 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placements reported more than once for a day, whose spend would be counted twice."""
+    """Placements reported more than once for a day, whose spend would be counted twice.
+
+    `figures_differ` separates corrections from plain copies; `surplus_cost` is the overcount.
+    """
     return audit.repeated_snapshots(raw_snapshots(spark, data_dir))
 
 
 def estimate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots and predictions that fail to pair up."""
+    """The snapshots and predictions that fail to pair up, and why.
+
+    An inner join would lose these rows without a word.
+    """
     issued = read_dataset(spark, data_dir, "vpc_estimates")
     return estimates.coverage_problems(raw_snapshots(spark, data_dir), issued)
 

@@ -14,7 +14,10 @@ from bidwright.streaming.replay import arrival_order, deliveries
 
 
 def merge_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored raw table once all updates have been merged into it, batch by batch."""
+    """The stored raw table once all updates have been merged into it, batch by batch.
+
+    The most recently reported version replaces the whole row, even where it blanks a column.
+    """
     table = upkeep.snapshot_table(spark, new_folder(spark, "snapshots"))
     upkeep.store_snapshots(table, raw_snapshots(spark, data_dir))
     updates = read_dataset(spark, data_dir, "snapshot_updates")
@@ -24,7 +27,10 @@ def merge_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily totals per market once the dates touched by updates have been redone."""
+    """The stored daily totals per market once the dates touched by updates have been redone.
+
+    A restated row touches both the date that it leaves and the date that it moves to.
+    """
     table = upkeep.daily_totals_table(spark, new_folder(spark, "daily_totals"))
     snapshots = raw_snapshots(spark, data_dir)
     upkeep.store_daily_totals(table, snapshots)

@@ -27,14 +27,21 @@ class _StoppedOnPurpose(Exception):
 
 
 def clean_and_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table: complete rows, repaired, with ratios and calendar flags, then clipped."""
+    """The cleaned table: complete rows, repaired, with ratios and calendar flags, then clipped.
+
+    Runs the clean stage and returns its CSV, read back. Repeated rows stay and text is untouched.
+    """
     path = new_folder(spark, "cleaned")
     clean_stage(spark, dataset_path(data_dir, "ad_snapshots"), path)
     return read_table(spark, path)
 
 
 def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table of all CSV exports together, identified by file and line."""
+    """The cleaned table of all CSV exports together, identified by file and line.
+
+    The clipping bounds span all files. Malformed lines go to quarantine, and columns outside the
+    standard layout are stored but not returned.
+    """
     paths = RunPaths.under(new_folder(spark, "run"))
     lines = read_dataset(spark, data_dir, "export_lines")
     with scratch_scope(spark):
@@ -45,14 +52,20 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned row's split, features and labels, as stored for training."""
+    """Every cleaned row's split, features and labels, as stored for training.
+
+    Runs the clean and split stages. Splitting in date order keeps later days out of training.
+    """
     with _after_cleaning(spark, data_dir) as paths:
         split_stage(spark, paths.cleaned, paths.splits)
     return read_splits(spark, paths.splits)
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bid recommendations for the test period from a newly trained model."""
+    """Bid recommendations for the test period from a newly trained model.
+
+    Runs the clean, split and train stages. The model and its validation metrics are stored too.
+    """
     with _after_cleaning(spark, data_dir) as paths:
         split_stage(spark, paths.cleaned, paths.splits)
         locations = (paths.splits, paths.cleaned, paths.model, paths.recommendations)
@@ -61,7 +74,10 @@ def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_from_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bid recommendations for the test period from the outside predictions."""
+    """Bid recommendations for the test period from the outside predictions.
+
+    A row without a usable prediction stays in the list with no bid, so that gaps can be seen.
+    """
     estimates = dataset_path(data_dir, "vpc_estimates")
     with _after_cleaning(spark, data_dir) as paths:
         estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
@@ -69,7 +85,11 @@ def recommend_from_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_baseline_vs_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against projected KPIs for those recommendations. All other reports are stored too."""
+    """Actual against projected KPIs for the bids that follow from the outside predictions.
+
+    The baseline takes whole days, so on the first test day it may include validation rows. All the
+    other impact reports are stored too.
+    """
     estimates = dataset_path(data_dir, "vpc_estimates")
     with _after_cleaning(spark, data_dir) as paths:
         estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
@@ -78,7 +98,10 @@ def compare_baseline_vs_recommended(spark: SparkSession, data_dir: str) -> DataF
 
 
 def end_to_end_market_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The markets that gain most revenue under the model's bids, from one run of all stages."""
+    """The markets that gain most revenue under the model's bids, from one run of all stages.
+
+    Each market's projected revenue is set against its actual revenue in the recommended period.
+    """
     folder = new_folder(spark, "run")
     run_stages(spark, dataset_path(data_dir, "ad_snapshots"), folder, settings=INTERACTIVE_SETTINGS)
     lifts = report_path(RunPaths.under(folder).reports, OPTIMISTIC, "lift_by_market")
@@ -94,7 +117,10 @@ def end_to_end_market_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill: stop a run with its splits half stored, resume it twice, and count what is stored."""
+    """Drill: stop a run with its splits half stored, resume it twice, and count what is stored.
+
+    The counts must equal those of an undisturbed run, with as many keys as rows.
+    """
     folder = new_folder(spark, "run")
     raw, estimates = (dataset_path(data_dir, name) for name in ("ad_snapshots", "vpc_estimates"))
 

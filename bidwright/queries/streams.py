@@ -26,7 +26,10 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete update message, cleaned once and clipped with the history's bounds."""
+    """Every complete update message, cleaned once and clipped with the history's bounds.
+
+    A message that is delivered twice appears once, but every version of a snapshot appears.
+    """
     bounds = fit_bounds(usable_snapshots(spark, data_dir))
     job = UpdateCleaner(spark, new_folder(spark, "update_cleaner"), bounds)
     _backfill(job, spark, data_dir, "snapshot_updates")
@@ -48,7 +51,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current bid of every updated snapshot that has a prediction."""
+    """The current bid of every updated snapshot that has a prediction.
+
+    A newer message on either feed changes the bid; `update_id` and `estimate_id` show its sources.
+    """
     job = EstimateBidder(spark, new_folder(spark, "estimate_bidder"))
     _backfill(job, spark, data_dir, "snapshot_updates", "vpc_estimates")
     return job.recommendations.read()
