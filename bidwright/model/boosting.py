@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError, NoTrainingRowsError
-from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, zero_if_missing
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
@@ -25,7 +24,6 @@ from bidwright.sources import files
 from bidwright.sources.scratch import checkpoint
 
 _FEATURES = "_features"
-_LABEL = "_label"
 _PREDICTION = "_prediction"
 _HELD_OUT = "_held_out"
 
@@ -74,13 +72,13 @@ class Encoder:
     def fit(cls, train: DataFrame, label: str, roles: FeatureRoles) -> "Encoder":
         """Learn the label's mean, overall and per category level."""
         require_columns(train, [label, *roles.by_name()], "the training rows")
-        train = train.withColumn(_LABEL, nan_to_null(label))
-        n_train, mean = train.agg(F.count(_LABEL), F.avg(_LABEL)).first()
+        train = train.withColumn(label, nan_to_null(label))
+        n_labelled = F.count(label)
+        n_train, mean = train.agg(n_labelled, F.avg(label)).first()
         if n_train == 0:
             raise NoTrainingRowsError(f"No training row has a value for {label}")
 
-        n_labelled = F.count(_LABEL)
-        smoothed = (F.sum(_LABEL) + _LEVEL_SMOOTHING * mean) / (n_labelled + _LEVEL_SMOOTHING)
+        smoothed = (F.sum(label) + _LEVEL_SMOOTHING * mean) / (n_labelled + _LEVEL_SMOOTHING)
         code = F.when(n_labelled >= MIN_LEVEL_ROWS, smoothed)
         levels = per_level(train, roles.categorical, code.alias("code"))
         return cls(label, roles, LevelCodes.of(levels, roles.categorical), n_train, mean)
@@ -102,7 +100,7 @@ class Encoder:
         same order after an executor is lost, which rows fetched from a shuffle need not.
         """
         labelled = rows.where(nan_to_null(self.label).isNotNull())
-        pairs = self.with_features(labelled).select(_FEATURES, column(self.label).alias(_LABEL))
+        pairs = self.with_features(labelled).select(_FEATURES, self.label)
         return checkpoint(pairs.repartition(n_tasks) if n_tasks else pairs)
 
 
@@ -179,7 +177,7 @@ class TrainingSet:
         """Fit squared-loss boosted trees."""
         regressor = GBTRegressor(
             featuresCol=_FEATURES,
-            labelCol=_LABEL,
+            labelCol=self.encoder.label,
             predictionCol=_PREDICTION,
             lossType="squared",
             maxIter=settings.n_rounds,

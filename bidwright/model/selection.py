@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import NoTrainingRowsError
 from bidwright.functions.accuracy import mean_absolute_error, r_squared
 from bidwright.functions.columns import date_literal
 from bidwright.model.boosting import DEFAULT_SETTINGS, BoostingSettings, TrainingSet, ValueModel
-from bidwright.model.evaluation import Accuracy, measure
+from bidwright.model.evaluation import measure
 from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 
+# MLlib caches some 400 bytes per training row, so this comes to about 100 MB per core.
+_CACHED_ROWS_PER_CORE = 250_000
+
 
 def tune(
     train: DataFrame,
@@ -28,18 +31,20 @@ def tune(
     """Choose depth and learning rate by validation error; ties go to the lower depth, then rate.
 
     Returns the chosen model and one row per candidate. Only the chosen model sees the test period,
-    so its test error is not flattered by the choice.
+    so its test error is not flattered by the choice. The rows are encoded once for all candidates.
     """
     spark = train.sparkSession
     training = TrainingSet.of(train)
-
-    def trial(depth: int, rate: float) -> tuple[ValueModel, Accuracy]:
-        model = training.fit(replace(settings, max_depth=depth, learning_rate=rate))
-        return model, measure(model, model.predict(valid))
-
-    trials = run_concurrently(
-        spark, [partial(trial, d, rate) for d in sorted(depths) for rate in sorted(learning_rates)]
-    )
+    held_out = training.encoder.examples(valid)
+    candidates = [
+        (training, replace(settings, max_depth=depth, learning_rate=rate))
+        for depth in sorted(depths)
+        for rate in sorted(learning_rates)
+    ]
+    trials = [
+        (model, measure(model, model.trees.transform(held_out), model.trees.getPredictionCol()))
+        for model in _fit_all(spark, candidates)
+    ]
     chosen, _ = min(trials, key=lambda found: math.inf if found[1].mae is None else found[1].mae)
     test_mae = measure(chosen, chosen.predict(test)).mae
     report = (
@@ -64,10 +69,17 @@ def backtest_monthly(
 
     A month without earlier labelled rows is skipped.
     """
-    month_start = F.trunc("date", "month").alias("month_start")
-    months = cleaned.where(F.col("date").isNotNull()).select(month_start).distinct()
+    spark = cleaned.sparkSession
+    date, month_start = F.col("date"), F.trunc("date", "month").alias("month_start")
+    months = cleaned.where(date.isNotNull()).select(month_start).distinct()
     latest = [date_literal(day) for (day,) in months.orderBy(F.desc("month_start")).take(n_months)]
 
+    def history_before(first_day: Column) -> TrainingSet | None:
+        try:
+            return TrainingSet.of(cleaned.where(date < first_day))
+        except NoTrainingRowsError:
+            return None
+
     def report(scored: DataFrame, n_train: int) -> DataFrame:
         return scored.select(
             "row_id",
@@ -77,18 +89,15 @@ def backtest_monthly(
             "value_per_click_pred",
         )
 
-    nothing = report(cleaned.withColumn("value_per_click_pred", F.lit(0.0)), 0).limit(0)
-
-    def predict(first_day: Column) -> DataFrame:
-        try:
-            training = TrainingSet.of(cleaned.where(F.col("date") < first_day))
-        except NoTrainingRowsError:
-            return nothing
-        month = cleaned.where(F.col("date").between(first_day, F.last_day(first_day)))
-        return report(training.fit(settings).predict(month), training.encoder.n_train)
+    def predict(first_day: Column, model: ValueModel) -> DataFrame:
+        month = cleaned.where(date.between(first_day, F.last_day(first_day)))
+        return report(model.predict(month), model.encoder.n_train)
 
-    predicted = run_concurrently(cleaned.sparkSession, [partial(predict, day) for day in latest])
-    return reduce(DataFrame.unionByName, predicted, nothing)
+    histories = run_concurrently(spark, [partial(history_before, day) for day in latest])
+    # Only the earliest months can lack a history, so the models still line up with `latest`.
+    models = _fit_all(spark, [(history, settings) for history in histories if history])
+    nothing = report(cleaned.withColumn("value_per_click_pred", F.lit(0.0)), 0).limit(0)
+    return reduce(DataFrame.unionByName, map(predict, latest, models), nothing)
 
 
 def accuracy_by_month(backtest: DataFrame) -> DataFrame:
@@ -102,3 +111,13 @@ def accuracy_by_month(backtest: DataFrame) -> DataFrame:
             r_squared("value_per_click", "value_per_click_pred").alias("r2"),
         )
     )
+
+
+def _fit_all(
+    spark: SparkSession, fits: Sequence[tuple[TrainingSet, BoostingSettings]]
+) -> list[ValueModel]:
+    """Small fits run side by side. Large ones take turns, since each caches its own rows."""
+    room = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+    largest = max((training.encoder.n_train for training, _ in fits), default=room)
+    actions = [partial(training.fit, settings) for training, settings in fits]
+    return run_concurrently(spark, actions, at_once=max(room // largest, 1))

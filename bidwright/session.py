@@ -35,7 +35,6 @@ _SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_CONCURRENT_ACTIONS = 8
 
 
 def create_session(
@@ -73,14 +72,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Small writes and tree fits spend most of their time waiting between short stages, so one at
     a time they leave the cluster idle. The actions inherit the caller's job group and tags.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions
         ]
