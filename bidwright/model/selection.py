@@ -17,7 +17,7 @@ from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 
 # MLlib caches some 400 bytes per training row, so this comes to about 100 MB per core.
-_CACHED_ROWS_PER_CORE = 250_000
+CACHED_ROWS_PER_CORE = 250_000
 
 
 def tune(
@@ -117,7 +117,7 @@ def _fit_all(
     spark: SparkSession, fits: Sequence[tuple[TrainingSet, BoostingSettings]]
 ) -> list[ValueModel]:
     """Small fits run side by side. Large ones take turns, since each caches its own rows."""
-    room = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+    room = spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE
     largest = max((training.encoder.n_train for training, _ in fits), default=room)
     actions = [partial(training.fit, settings) for training, settings in fits]
     return run_concurrently(spark, actions, at_once=max(room // largest, 1))

@@ -102,7 +102,8 @@ def preview(lines: DataFrame, n_records: int = 5) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.max("line_no").alias("last_line_no"))
     )
     shapes = _by_file(headers.table.join(counts, "file_name", "left").fillna({"n_rows": 0}))
-    # The other records need a line each up to the last, so few lines are parsed a second time.
+    # The first records must leave a line for each of the others before the file ends. That bounds
+    # where they can lie, so only a few lines are parsed a second time.
     early = F.col("line_no") <= F.col("last_line_no") - (F.col("n_rows") - n_records)
     records = with_status(classify_lines(lines, shapes).where(early), ACCEPTED).select(
         "file_name", "line_no", "line_text"

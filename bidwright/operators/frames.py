@@ -1,4 +1,4 @@
-"""Small helpers for getting fixed rows into a plan and short lists out of one."""
+"""Small helpers for fixed rows, short lists and small scans."""
 
 from collections.abc import Iterable, Mapping
 

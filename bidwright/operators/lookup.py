@@ -1,4 +1,8 @@
-"""Joining many rows to a table with one row per key, when one key may hold most of the rows."""
+"""Joining many rows to a table with one row per key, when one key may hold most of the rows.
+
+Such tables (of campaigns, files or ids) grow with the data, so each is measured before the join
+is chosen.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -2,6 +2,7 @@
 
 import math
 import random
+import threading
 
 import pytest
 
@@ -102,6 +103,23 @@ def test_a_backtest_never_sees_the_month_it_predicts(spark):
     assert values(backtest, "row_id", "n_train", "value_per_click_pred") == [(2, 1, 1), (3, 2, 2)]
 
 
+@pytest.mark.parametrize(("rows_per_core", "side_by_side"), [(1, False), (10_000, True)])
+def test_fits_take_turns_when_their_caches_would_not_fit(
+    spark, monkeypatch, rows_per_core, side_by_side
+):
+    fit, threads = TrainingSet.fit, set()
+
+    def watched_fit(training, settings):
+        threads.add(threading.get_ident())
+        return fit(training, settings)
+
+    monkeypatch.setattr(TrainingSet, "fit", watched_fit)
+    monkeypatch.setattr(selection, "CACHED_ROWS_PER_CORE", rows_per_core)
+    rows = ruled_rows(spark)
+    chosen, _ = selection.tune(rows, rows, rows, QUICK, depths=(1, 4), learning_rates=(0.08,))
+    assert (chosen.settings.max_depth, len(threads) > 1) == (4, side_by_side)
+
+
 def test_one_hot_vectors_hold_indicators_then_numbers(any_spark, tmp_path):
     schema = "row_id int, market string, device string, cost double"
     records = [(1, "b", None, 2.5), (2, "a", "x", math.nan), (3, "z", "x", -1.0)]

@@ -10,11 +10,12 @@ from urllib.parse import urlparse
 import pytest
 
 from bidwright.errors import MissingInputError
+from bidwright.operators.lookup import IdFilter
 from bidwright.sources import files, scratch
 from bidwright.sources.tables import MANIFEST, read_table, write_csv, write_table
 from bidwright.sources.versioned import AppendOnlyTable, VersionedTable
 from tests.awkward_data import ODD_TEXT
-from tests.support import frame, hour, values, write_lines
+from tests.support import frame, hour, plan_of, values, write_lines
 
 
 def pairs(spark, **entries):
@@ -88,6 +89,19 @@ def test_every_version_stays_readable_through_upserts_and_full_rewrites(spark, t
     assert [content(table.read(number)) for number in range(len(history))] == history
 
 
+def test_a_batchs_rows_are_picked_in_the_scan_of_every_version(any_spark, tmp_path):
+    def rows(entries):
+        return frame(any_spark, "key bigint, value int", entries.items())
+
+    table = VersionedTable(any_spark, str(tmp_path), ["key"])
+    table.replace(rows(dict.fromkeys(range(9), 0)))
+    table.upsert(rows({3: 1, 4: 1, 8: 1}), cleared=rows({5: 0}))
+    picked = table.read(only=IdFilter.of(rows({2: 0, 3: 0, 5: 0}), "key"))
+    scans = [line for line in plan_of(picked).splitlines() if line.startswith("PushedFilters")]
+    assert content(picked) == {2: 0, 3: 1}
+    assert scans and all("LessThanOrEqual(key,5)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("kind", ["versioned", "append-only"])
 def test_a_stopped_write_is_invisible_and_a_repeated_one_harmless(spark, tmp_path, kind):
     if kind == "versioned":
