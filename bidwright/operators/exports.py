@@ -155,7 +155,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line with its `status` and, if accepted, its fields in the standard snapshot layout.
 
     Fields bind by exact header name, the first if a name repeats. Unreadable dates and numbers are
-    null. Non-empty fields of unknown columns are kept as text in the map `extras`.
+    null. The fields of unknown columns are kept as text in the map `extras`.
     """
     return _bind(lines, file_headers(lines))
 
@@ -223,7 +223,7 @@ def adapt_platform_records(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 def promote_extras(records: DataFrame, judged: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Turn the `extras` map into ordinary columns, which survive cleaning and feed the model.
 
-    An unknown column counts if one of the `judged` records fills it, and is numeric if all their
+    An unknown column counts if one of the `judged` records has it, and is numeric if all their
     values are. Each keeps its exact header name in its metadata, in case it had to be renamed to
     be told from another. An export's own `row_id` need not be unique and becomes `source_row_id`.
     """
@@ -231,24 +231,31 @@ def promote_extras(records: DataFrame, judged: DataFrame, ignore: Sequence[str]
         judged.select(F.explode("extras").alias("name", "text"))
         .where(~F.col("name").isin(*ignore))
         .groupBy("name")
-        .agg(F.bool_and(fields.is_finite_number(F.col("text"))))
+        .agg(F.bool_or(~fields.is_finite_number(F.col("text"))))
     )
-    is_numeric = dict(collect_at_most(kinds, MAX_EXTRA_COLUMNS, "unknown columns in the exports"))
-    names = distinct_names(sorted(is_numeric), (*records.columns, *ignore, *BOOKKEEPING_COLUMNS))
+    # None for a column that no record fills.
+    has_text = dict(collect_at_most(kinds, MAX_EXTRA_COLUMNS, "unknown columns in the exports"))
+    names = distinct_names(sorted(has_text), (*records.columns, *ignore, *BOOKKEEPING_COLUMNS))
     if "row_id" in names:
-        names["row_id"], is_numeric["row_id"] = "source_row_id", False
+        names["row_id"], has_text["row_id"] = "source_row_id", True
 
     def promoted(header: str) -> Column:
         text = F.try_element_at("extras", F.lit(header))
-        value = fields.as_finite_number(text) if is_numeric[header] else text
-        return value.alias(names[header], metadata={"header_name": header})
+        value = text if has_text[header] else fields.as_finite_number(text)
+        origin = {"header_name": header, "unfilled": has_text[header] is None}
+        return value.alias(names[header], metadata=origin)
 
     return records.select("*", *map(promoted, names)).drop("extras")
 
 
-def header_name(table: DataFrame, name: str) -> str:
-    """What the exports called a column, which `promote_extras` may have had to rename."""
-    return table.schema[name].metadata.get("header_name", name)
+def header_names(table: DataFrame) -> dict[str, str]:
+    """The columns that `promote_extras` added, and what the exports called each of them."""
+    return {f.name: f.metadata["header_name"] for f in table.schema if "header_name" in f.metadata}
+
+
+def unfilled_columns(table: DataFrame) -> list[str]:
+    """The unknown columns in which `promote_extras` found no value."""
+    return [field.name for field in table.schema if field.metadata.get("unfilled")]
 
 
 def with_row_ids(records: DataFrame) -> DataFrame:
@@ -290,7 +297,7 @@ def _bind(lines: DataFrame, headers: DataFrame) -> DataFrame:
             "line_no",
             "status",
             *[typed(name).alias(name) for name in SNAPSHOT_COLUMNS],
-            F.map_filter(extras, lambda _, text: text.isNotNull()).alias("extras"),
+            extras.alias("extras"),
             F.when(F.col("status") == REJECTED, F.col("line_text")).alias("line_text"),
         )
     )

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.model import evaluation, selection
 from bidwright.model.boosting import TrainingSet, ValueModel
 from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
 from bidwright.operators.cleaning import clean
-from bidwright.operators.exports import header_name, with_row_ids
+from bidwright.operators.exports import header_names, unfilled_columns, with_row_ids
 from bidwright.operators.frames import constant_rows
 from bidwright.operators.splitting import in_split
 from bidwright.plans.load import snapshots_from_exports
@@ -20,7 +19,7 @@ from bidwright.queries.inputs import (
     prepared_snapshots,
     raw_snapshots,
 )
-from bidwright.schema import SNAPSHOT_COLUMNS, SPLITS
+from bidwright.schema import SPLITS
 from bidwright.sources.datasets import read_dataset
 from bidwright.sources.scratch import materialize, new_folder
 from bidwright.sources.tables import read_table, write_csv, write_table
@@ -106,18 +105,19 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a model trained straight from the CSV exports, unknown columns included."""
     folder = new_folder(spark, "open_schema")
     lines = read_dataset(spark, data_dir, "export_lines")
-    rows = PreparedRows.of(with_row_ids(snapshots_from_exports(lines, f"{folder}/quarantine")))
-    model = _train(rows)
+    raw = snapshots_from_exports(lines, f"{folder}/quarantine")
+    rows = PreparedRows.of(with_row_ids(raw))
+    model = _train(rows, roles=FeatureRoles.of(rows.cleaned, exclude=unfilled_columns(raw)))
     model.save(f"{folder}/model")
     accuracy = evaluation.measure(model, model.predict(rows.splits("valid")))
 
-    standard = {*SNAPSHOT_COLUMNS, *DERIVED_FEATURES}
+    extras = header_names(raw)
     features = (
         {
             "column_name": name,
-            "feature": header_name(rows.cleaned, name),
+            "feature": extras.get(name, name),
             "role": role,
-            "is_extra": name not in standard,
+            "is_extra": name in extras,
         }
         for name, role in model.encoder.roles.by_name().items()
     )

@@ -59,7 +59,7 @@ def test_loading_binds_by_name_keeps_unknown_columns_and_quarantines(spark, tmp_
     records = read_table(spark, f"{tmp_path}/{load.RECORDS}")
     assert values(records, "market", "cost", "extras", by=["file_name", "line_no"]) == [
         ("U,K", 3, {"note": "hello"}),
-        (None, None, {}),
+        (None, None, {"note": None}),
         ("SE", 6, {}),
     ]
     quarantine = read_table(spark, f"{tmp_path}/{load.QUARANTINE}")
@@ -81,6 +81,12 @@ def test_unknown_columns_become_typed_columns_under_safe_names(spark):
     )
     raw = exports.with_row_ids(load.snapshots_from_exports(lines))
     extras = {name: kind for name, kind in raw.dtypes if raw.schema[name].metadata}
-    assert extras == {"Market_2": "string", "share": "double", "source_row_id": "string"}
-    assert exports.header_name(raw, "Market_2") == "Market"
+    assert extras == {
+        "Market_2": "string",
+        "source_row_id": "string",
+        "share": "double",
+        "unused": "double",
+    }
+    assert exports.unfilled_columns(raw) == ["unused"]
+    assert exports.header_names(raw)["Market_2"] == "Market"
     assert values(raw, "file_name", "line_no", by="row_id") == [("a", 2), ("a", 3), ("b", 2)]

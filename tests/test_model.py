@@ -12,9 +12,10 @@ from bidwright.model.boosting import BoostingSettings, TrainingSet, ValueModel
 from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
 from bidwright.operators.cleaning import clean
 from bidwright.queries.inputs import prepared_snapshots
+from bidwright.queries.modelling import train_on_open_schema
 from bidwright.schema import TEXT_COLUMNS
 from bidwright.sources.tables import read_table
-from tests.support import day, frame, table, values
+from tests.support import data_folder, day, export_records, frame, standard_table, table, values
 
 QUICK = BoostingSettings(n_rounds=2, max_depth=4)
 SCHEMA = "row_id bigint, shop.name string, size double, value_per_click double"
@@ -120,6 +121,17 @@ def test_fits_take_turns_when_their_caches_would_not_fit(
     assert (chosen.settings.max_depth, len(threads) > 1) == (4, side_by_side)
 
 
+def test_extra_features_keep_their_header_names_and_empty_columns_are_left_out(spark, tmp_path):
+    header = "market,channel,device,impressions,clicks,revenue,Revenue,page,blank"
+    lines = [header, *[f"UK,search,mobile,9,1,5,{n},page {n % 3}," for n in range(20)]]
+    tables = {"export_lines": standard_table("export_lines", export_records({"a.csv": lines}))}
+    features = train_on_open_schema(spark, data_folder(tmp_path, tables))
+    assert values(features.where("is_extra"), "feature", "role", "n_levels") == [
+        ("Revenue", "numeric", None),
+        ("page", "categorical", 3),
+    ]
+
+
 def test_one_hot_vectors_hold_indicators_then_numbers(any_spark, tmp_path):
     schema = "row_id int, market string, device string, cost double"
     records = [(1, "b", None, 2.5), (2, "a", "x", math.nan), (3, "z", "x", -1.0)]
