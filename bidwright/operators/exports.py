@@ -238,10 +238,10 @@ def promote_extras(records: DataFrame, judged: DataFrame, ignore: Sequence[str]
     names = distinct_names(sorted(has_text), (*records.columns, *ignore, *BOOKKEEPING_COLUMNS))
     if "row_id" in names:
         names["row_id"], has_text["row_id"] = "source_row_id", True
+    numbers = F.transform_values("extras", lambda _, text: fields.as_finite_number(text))
 
     def promoted(header: str) -> Column:
-        text = F.try_element_at("extras", F.lit(header))
-        value = text if has_text[header] else fields.as_finite_number(text)
+        value = F.try_element_at("extras" if has_text[header] else numbers, F.lit(header))
         origin = {"header_name": header, "unfilled": has_text[header] is None}
         return value.alias(names[header], metadata=origin)
 

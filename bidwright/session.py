@@ -29,6 +29,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join partitions that turn out this small are hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, and tables with many columns can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state grows with the number of snapshots, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
