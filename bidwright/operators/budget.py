@@ -120,12 +120,12 @@ def _largest_affordable_factor(used: DataFrame) -> DataFrame:
 
     leaves_floor, meets_ceiling = step_reaching(floor_bid), step_reaching(ceiling_bid)
     on_floor = F.when(leaves_floor > 0, _spend_at(floor_bid)).otherwise(0.0)
+    allowance = F.col("cost") * (1 + _SLACK)
     bends = [
-        {"step": F.lit(0).cast("bigint"), "level": on_floor - F.col("cost") * (1 + _SLACK)},
-        {"step": leaves_floor, "level": -on_floor},
-        {"step": meets_ceiling, "level": _spend_at(ceiling_bid)},
+        {"step": F.lit(0).cast("bigint"), "level": on_floor - allowance, "slope": 0.0},
+        {"step": leaves_floor, "level": -on_floor, "slope": rate},
+        {"step": meets_ceiling, "level": _spend_at(ceiling_bid), "slope": -rate},
     ]
-    bends = [{**bend, "slope": slope} for bend, slope in zip(bends, (0.0, rate, -rate))]
 
     along = Window.partitionBy("campaign").orderBy("step")
     first, last, level, slope = map(F.col, ("step", "last", "level", "slope"))

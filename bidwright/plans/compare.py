@@ -23,6 +23,7 @@ from bidwright.operators.whatif import (
 from bidwright.plans.load import read_stage_input
 from bidwright.schema import SEGMENT_COLUMNS, require_columns
 from bidwright.session import run_concurrently
+from bidwright.sources import files
 from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.tables import read_table, write_csv
 
@@ -63,6 +64,8 @@ def compare_stage(
     require_columns(cleaned, [*_GRAIN, *OUTCOME_COLUMNS], "the cleaned table")
     needed = ["row_id", *_GRAIN, *PROJECTION_INPUTS]
     require_columns(recommendations, needed, "the recommendations")
+    for input_path in (cleaned_path, recommendations_path):
+        files.require_apart(spark, input_path, f"{output_folder}/{scenario.name}")
 
     with scratch_scope(spark):
         # Each CSV input is parsed once. No report needs the baseline finer than day and segment.

@@ -52,6 +52,8 @@ def split_stage(
     """
     cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
     require_columns(cleaned, REQUIRED_COLUMNS, "the cleaned table")
+    for name in (FEATURES, LABELS):
+        files.require_apart(spark, cleaned_path, f"{output_folder}/{name}")
     files.write_json(spark, f"{output_folder}/{_SIZES}", None)
 
     with scratch_scope(spark):

@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bidwright.operators.lookup import IdFilter
 from bidwright.schema import TABLE_SCHEMAS
+from bidwright.sources import files
 from bidwright.sources.export_files import locate_lines
 from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.versioned import AppendOnlyTable
@@ -24,20 +25,15 @@ def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in `folder`, with the declared schema of `table`."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, folder, files_per_batch).schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
 def read_export_feed(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the lines of the CSV files that land in `folder`. A batch holds whole files."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return locate_lines(reader.text(folder), folder)
+    text = _reader(spark, folder, files_per_batch).text(folder, recursiveFileLookup=True)
+    return locate_lines(text, folder)
 
 
 def start_job(
@@ -96,3 +92,9 @@ def first_deliveries(
         return messages
     earlier = reduce(DataFrame.union, [t.read(batch_no - 1).select("update_id") for t in handled])
     return messages.join(IdFilter.of(batch, "update_id").apply(earlier), "update_id", "left_anti")
+
+
+def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
+    files.require_input(spark, folder, "the landing folder")
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

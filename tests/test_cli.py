@@ -88,9 +88,12 @@ def test_a_query_is_shown_or_stored(spark, small_data, tmp_path, capsys):
     assert read_table(spark, str(tmp_path)).count() == 6
 
 
-def test_bad_input_is_reported_without_a_traceback(tmp_path, capsys):
-    assert main(["clean", f"{tmp_path}/absent.csv", f"{tmp_path}/cleaned"]) == 1
-    assert capsys.readouterr().err.startswith("bidwright: Cannot find the raw snapshots")
+@pytest.mark.parametrize(
+    ("job", "missing"), [(["clean"], "raw snapshots"), (["stream", "totals"], "landing folder")]
+)
+def test_bad_input_is_reported_without_a_traceback(tmp_path, capsys, job, missing):
+    assert main([*job, f"{tmp_path}/absent", f"{tmp_path}/output"]) == 1
+    assert capsys.readouterr().err.startswith(f"bidwright: Cannot find the {missing}")
 
 
 @pytest.mark.parametrize("command", [[], ["query"], ["stream"], ["stream", "plans"]])

@@ -80,6 +80,19 @@ def test_every_stage_names_its_missing_input(spark, paths, tmp_path):
     assert not Path(output).exists()
 
 
+def test_no_stage_writes_into_its_own_input(spark, paths):
+    before = sorted(Path(paths.cleaned).iterdir())
+    for stage, arguments in [
+        (clean_stage, [paths.cleaned]),
+        (split_stage, [paths.cleaned]),
+        (train_stage, [paths.splits, paths.cleaned, paths.model]),
+        (compare.compare_stage, [paths.cleaned, paths.recommendations]),
+    ]:
+        with pytest.raises(ValueError, match="overlaps the input"):
+            stage(spark, *arguments, paths.cleaned)
+    assert sorted(Path(paths.cleaned).iterdir()) == before
+
+
 def test_splitting_names_every_missing_column(spark, paths, tmp_path):
     write_csv(read_table(spark, paths.cleaned).drop("device", "dow"), f"{tmp_path}/thin")
     with pytest.raises(MissingColumnsError, match="device, dow"):
