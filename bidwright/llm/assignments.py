@@ -22,11 +22,12 @@ _TERM = re.compile(
     rf"""[ \t]*+(?:
       [bfruBFRU]{{0,2}}(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | \$\{{?(?P<variable>[A-Za-z_]\w*+)\}}?
-    | (?P<bare>[^\s"'`,;(){{}}\[\]<>]++)(?![(\[])
+    | (?P<bare>[^\s"'`,;(){{}}\[\]<>]++)(?P<call>[(\[])?
     )""",
     re.VERBOSE | re.ASCII,
 )
 _JOIN = re.compile(r"""[ \t]*+(?:\+\s*+|\.[ \t]++(?=["'$])|(?=["'$]))""")
+_END_OF_INNER_VALUE = re.compile(r"[=:&\n]|\Z")
 _END_OF_STATEMENT = re.compile(r"[ \t]*+(?:[\r\n,;}]|[ \t]?#|\Z)")
 _INTERPOLATED = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 
@@ -44,21 +45,32 @@ class Assignment:
 def find_assignments(text: str) -> Iterator[Assignment]:
     """The assignments in order. A name in a value refers to its latest assignment before."""
     bound: dict[str, Assignment] = {}
+    read_until = 0
     for target in _TARGET.finditer(text):
+        assignment = Assignment(target["element"] or target["name"])
         if target["element"]:
-            assignment = Assignment(target["element"], [target.span("content")])
+            assignment.literals.append(target.span("content"))
+        elif target.end() < read_until:
+            # Inside another value, as in a query string. Reading all of that again for each of
+            # its parts would take quadratic time.
+            end = _END_OF_INNER_VALUE.search(text, target.end()).start()
+            _read_value(text, target, end, assignment, bound)
         else:
-            assignment = _read_value(text, target, bound)
+            read_until = _read_value(text, target, len(text), assignment, bound)
         bound[assignment.name] = assignment
         yield assignment
 
 
-def _read_value(text: str, target: re.Match, bound: dict[str, Assignment]) -> Assignment:
-    assignment = Assignment(target["name"])
+def _read_value(
+    text: str, target: re.Match, end: int, assignment: Assignment, bound: dict[str, Assignment]
+) -> int:
+    """Add the terms that follow the target to its assignment, and return where they end."""
     if target["operator"] == "+=" and assignment.name in bound:
         assignment.sources.append(bound[assignment.name])
     position = target.end()
-    while term := _TERM.match(text, position):
+    while term := _TERM.match(text, position, end):
+        if term["call"]:
+            return term.end()
         if term["quote"]:
             _read_string(text, *term.span("string"), assignment, bound)
         elif (name := term["variable"] or term["bare"]) in bound:
@@ -72,9 +84,9 @@ def _read_value(text: str, target: re.Match, bound: dict[str, Assignment]) -> As
                 assignment.literals.append(term.span("bare"))
                 assignment.is_quoted = False
         if not (join := _JOIN.match(text, term.end())):
-            break
+            return term.end()
         position = join.end()
-    return assignment
+    return position
 
 
 def _read_string(
