@@ -24,7 +24,11 @@ _NAMES = {
     "MPL": ("the Mozilla Public License 2.0", "the MPL"),
     "ISC": ("the ISC License",),
     "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike License"),
+    "CC-BY-SA": (
+        "CC BY-SA 4.0",
+        "the CC-BY-SA licence",
+        "the Creative Commons Attribution-ShareAlike License",
+    ),
     "CC-BY-NC": (
         "CC BY-NC 4.0",
         "CC BY-NC-SA 3.0",
@@ -80,10 +84,16 @@ _PASSAGES = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
         "This work is in the public domain.",
+        "The author has placed this text in the public domain.",
+        "Dedicated to the public domain by its creator.",
+        "I hereby release it into the public domain.",
     ),
     "proprietary": (
         "All rights reserved.",
         "Copyright the authors. All rights reserved.",
+        "(c) The Publishing Company, Inc., all rights reserved.",
+        "All rights reserved worldwide.",
+        "Images remain the property of their owners, with all rights reserved.",
         "All rights reserved. No part of this publication may be reproduced without permission.",
         "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited.",
     ),

@@ -23,6 +23,7 @@ _STOP_WORDS = {
     *("it", "may", "no", "not", "of", "or", "that", "the", "this", "to", "with", "you", "your"),
 }
 _N_FOLDS, _N_VARIANTS, _WORD_DROP_RATE = 3, 3, 0.1
+_L2 = 0.3
 _TEMPERATURES = (0.5, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0, 3.0)
 _UNKNOWN_OFFSETS = tuple(step / 2 for step in range(-8, 9))
 
@@ -68,7 +69,7 @@ class LicenseModel:
         def fit_on(chosen: np.ndarray) -> Logistic:
             rows = features([row for example in chosen for row in variants[example]])
             truth = classes[chosen].repeat(_N_VARIANTS)
-            return blank.refit(rows, truth, np.ones(len(truth)), l1=0.05, l2=0.05, n_steps=80)
+            return blank.refit(rows, truth, _balanced(truth), _L2)
 
         logits, fold = np.zeros((len(texts), len(families))), np.arange(len(texts)) % _N_FOLDS
         for held_out in range(_N_FOLDS):
@@ -91,8 +92,10 @@ def default_model() -> LicenseModel:
 
 
 def _grams(words: Sequence[str]) -> list[Gram]:
+    """Numbers are left out: a family has many versions, and a version many families."""
     distinct = dict.fromkeys([*zip(words), *pairwise(words)])
-    return [gram for gram in distinct if not _STOP_WORDS.issuperset(gram)]
+    telling = (gram for gram in distinct if not _STOP_WORDS.issuperset(gram))
+    return [gram for gram in telling if not any(map(str.isdecimal, gram))]
 
 
 def _variants(words: Sequence[str]) -> Iterator[Sequence[str]]:
@@ -103,9 +106,13 @@ def _variants(words: Sequence[str]) -> Iterator[Sequence[str]]:
         yield [word for word in words if chance.random() > _WORD_DROP_RATE]
 
 
+def _balanced(classes: np.ndarray) -> np.ndarray:
+    """Row weights under which every class counts the same, however many examples it has."""
+    return len(classes) / len(set(classes)) / np.bincount(classes)[classes]
+
+
 def _calibrate(logits: np.ndarray, classes: np.ndarray) -> tuple[float, float]:
-    is_known = classes > 0
-    weights = 1 / np.bincount(is_known)[is_known.astype(int)]
+    weights = _balanced(np.minimum(classes, 1))
 
     def loss(setting: tuple[float, float]) -> float:
         chances = probabilities(logits / setting[0] - setting[1])[np.arange(len(classes)), classes]

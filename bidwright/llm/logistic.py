@@ -3,13 +3,15 @@
 Class 0 is the reference, with logit 0, so a row without features gets the intercepts alone.
 """
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from bidwright.llm.arrays import runs
 
-_LEARNING_RATE, _MOMENTUM, _SCALE_MEMORY = 0.4, 0.9, 0.99
+_MAX_STEPS, _STEPS_REMEMBERED, _TOLERANCE = 300, 8, 1e-6
 
 
 class SparseRows:
@@ -19,7 +21,7 @@ class SparseRows:
         order = np.argsort(rows, kind="stable")
         self.shape = shape
         self._rows, self._columns = np.asarray(rows, int)[order], np.asarray(columns, int)[order]
-        self._values = np.asarray(values, np.float32)[order]
+        self._values = np.asarray(values, float)[order]
         self._starts = runs(self._rows)[:-1]
 
     def transposed(self) -> "SparseRows":
@@ -27,7 +29,7 @@ class SparseRows:
         return SparseRows(self._columns, self._rows, self._values, self.shape[::-1])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        terms = dense.astype(np.float32).take(self._columns, axis=0) * self._values[:, None]
+        terms = dense.take(self._columns, axis=0) * self._values[:, None]
         product = np.zeros((self.shape[0], dense.shape[1]))
         product[self._rows[self._starts]] = np.add.reduceat(terms, self._starts)
         return product
@@ -49,29 +51,23 @@ class Logistic:
         features: SparseRows,
         classes: np.ndarray,
         row_weights: np.ndarray,
-        l1: float,
         l2: float,
         least_weight: float = -np.inf,
-        n_steps: int = 200,
     ) -> "Logistic":
-        """Minimise the summed log loss by Adam, penalising departures from this model."""
+        """Minimise the summed log loss plus `l2` times half the squared distance from this model."""
         prior = np.vstack([self.weights, self.intercepts])
-        truth = classes[:, None] == np.arange(1, len(self.intercepts) + 1)
+        truth = classes[:, None] == np.arange(len(self.intercepts) + 1)
         by_feature = features.transposed()
-        change, direction, scale = np.zeros((3, *prior.shape))
-        for step in range(1, n_steps + 1):
-            fitted = prior + change
-            errors = probabilities(features @ fitted[:-1] + fitted[-1])[:, 1:] - truth
-            errors *= row_weights[:, None]
-            gradient = np.vstack([by_feature @ errors, errors.sum(axis=0)]) + l2 * change
-            direction += (1 - _MOMENTUM) * (gradient - direction)
-            scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
-            size = np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9
-            rate = _LEARNING_RATE * (1 - step / (n_steps + 1)) / size
-            change -= rate * direction / (1 - _MOMENTUM**step)
-            change = np.sign(change) * np.maximum(np.abs(change) - rate * l1, 0)
-            change[:-1] = np.maximum(change[:-1], least_weight - self.weights)
-        fitted = prior + change
+
+        def objective(fitted: np.ndarray) -> tuple[float, np.ndarray]:
+            chances, change = probabilities(features @ fitted[:-1] + fitted[-1]), fitted - prior
+            errors = (chances - truth)[:, 1:] * row_weights[:, None]
+            loss = l2 / 2 * (change**2).sum() - row_weights @ np.log(chances[truth] + 1e-300)
+            return loss, np.vstack([by_feature @ errors, errors.sum(axis=0)]) + l2 * change
+
+        floor = np.full_like(prior, least_weight)
+        floor[-1] = -np.inf
+        fitted = _minimise(objective, prior, floor)
         return Logistic(fitted[:-1], fitted[-1])
 
 
@@ -80,3 +76,28 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
     logits = np.pad(logits, ((0, 0), (1, 0)))
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _minimise(objective: Callable, point: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    """L-BFGS on the coordinates that are not pressed against their floor."""
+    (loss, gradient), history = objective(point), deque(maxlen=_STEPS_REMEMBERED)
+    for _ in range(_MAX_STEPS):
+        is_free = (point > floor) | (gradient < 0)
+        direction, shares = gradient * is_free, []
+        for moved, turned in reversed(history):
+            shares.append((moved * direction).sum() / (moved * turned).sum())
+            direction -= shares[-1] * turned
+        if history:
+            direction *= (history[-1][0] * history[-1][1]).sum() / (history[-1][1] ** 2).sum()
+        for (moved, turned), share in zip(history, reversed(shares)):
+            direction += (share - (turned * direction).sum() / (moved * turned).sum()) * moved
+        for halvings in range(40):
+            tried = np.maximum(point - direction * is_free / 2**halvings, floor)
+            new_loss, new_gradient = objective(tried)
+            if new_loss <= loss + 0.1 * (gradient * (tried - point)).sum():
+                break
+        if loss - new_loss <= _TOLERANCE * loss:
+            break
+        history.append((tried - point, (new_gradient - gradient) * is_free))
+        point, loss, gradient = tried, new_loss, new_gradient
+    return point

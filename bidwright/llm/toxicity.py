@@ -260,4 +260,4 @@ def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> Logistic:
     features = SparseRows(row, terms.flatten(), strengths.flatten(), (len(rows), len(lexicon.terms)))
     is_seed = pd.Index(lexicon.terms).isin(lexicon.settings.seed_terms)
     prior = Logistic(_SEED_WEIGHT * is_seed[:, None], np.array([_PRIOR_INTERCEPT]))
-    return prior.refit(features, toxic.to_numpy(), copies.to_numpy(), l1=0.1, l2=0.02, least_weight=0)
+    return prior.refit(features, toxic.to_numpy(), copies.to_numpy(), l2=0.02, least_weight=0)
