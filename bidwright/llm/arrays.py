@@ -151,7 +151,9 @@ def by_key(
 ) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Stream rows that are sorted by an integer key, one key after another."""
     parts = (
-        batch[start:end] for batch in batches for start, end in pairwise(runs(batch[key].to_numpy()))
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(runs(batch[key].to_numpy()))
     )
     return groupby(parts, lambda part: part[key][0].as_py())
 

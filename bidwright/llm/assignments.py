@@ -20,7 +20,8 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     rf"""[ \t]*+(?:
-      [bfruBFRU]{{0,2}}(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      [bfruBFRU]{{0,2}}(?P<quote>\"\"\"|'''|["'`])
+      (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | \$\{{?(?P<variable>[A-Za-z_]\w*+)\}}?
     | (?P<bare>[^\s"'`,;(){{}}\[\]<>]++)(?P<call>[(\[])?
     )""",

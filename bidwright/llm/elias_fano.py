@@ -67,7 +67,7 @@ class EliasFano:
         return (bit - positions - 1) << self._low_width | self._low[positions]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value not below each target, and whether it equals the target."""
+        """The position of the first value not below each target, and whether the two are equal."""
         bucket = np.minimum(targets >> self._low_width, self._n_buckets)
         low = targets & (1 << self._low_width) - 1
         left, end = self._bucket_start(bucket), self._bucket_start(bucket + 1)

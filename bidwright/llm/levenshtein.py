@@ -59,7 +59,8 @@ class LexiconTrie:
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each letter of the alphabet and word, bit `j` says that it is the word's j-th."""
-        points = np.asarray(words).astype(f"U{LONGEST_WORD}").view(np.uint32).reshape(len(words), -1)
+        padded = np.asarray(words).astype(f"U{LONGEST_WORD}")
+        points = padded.view(np.uint32).reshape(len(words), LONGEST_WORD)
         letter_of = np.full(self._alphabet[-1] + 2, len(self._alphabet))
         letter_of[self._alphabet] = np.arange(len(self._alphabet))
         masks = np.zeros((len(self._alphabet) + 1, len(words)), np.uint32)

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import regex
@@ -51,7 +51,8 @@ class LicenseModel:
         """
         families = sorted({family for family, _ in examples} - {UNKNOWN})
         classes = np.array([[UNKNOWN, *families].index(family) for family, _ in examples])
-        texts = [list(filter(None, regex.split(BETWEEN_WORDS, text.lower()))) for _, text in examples]
+        texts = [regex.sub(BETWEEN_WORDS, " ", text.lower()).split() for _, text in examples]
+        uses = Counter(gram for words in compress(texts, classes) for gram in _grams(words))
         uses = Counter(gram for words, known in zip(texts, classes) if known for gram in _grams(words))
         number_of = {gram: number for number, (gram, _) in enumerate(uses.most_common(max_grams))}
 
@@ -78,11 +79,12 @@ class LicenseModel:
         temperature, offset = _calibrate(logits, classes)
         fitted = fit_on(np.arange(len(texts)))
         templates = [
-            [present for words, own in zip(texts, classes) if own == family if (present := numbers(words))]
+            list(filter(None, map(numbers, compress(texts, classes == family))))
             for family in range(1, len(families) + 1)
         ]
         weights, intercepts = fitted.weights / temperature, fitted.intercepts / temperature - offset
-        return cls(families, list(number_of), weights.round(4).tolist(), intercepts.tolist(), templates)
+        grams = list(number_of)
+        return cls(families, grams, weights.round(4).tolist(), intercepts.tolist(), templates)
 
 
 @cache

@@ -77,17 +77,18 @@ def _present_grams(texts: DataFrame, model: LicenseModel) -> DataFrame:
     grams = texts.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(_constant(model.grams, "array<array<string>>")).alias("gram", "spelt")
     )
+    second_word = F.xxhash64(F.get("spelt", 1))
     # One row for each first word, so that a word of the text is looked up once.
     by_word = grams.groupBy(F.get("spelt", 0).alias("word")).agg(
         F.max(F.when(F.size("spelt") == 1, F.col("gram"))).alias("alone"),
         F.map_from_entries(
-            F.collect_list(F.when(F.size("spelt") == 2, F.struct(F.xxhash64(F.get("spelt", 1)), "gram")))
+            F.collect_list(F.when(F.size("spelt") == 2, F.struct(second_word, "gram")))
         ).alias("followed_by"),
     )
     paragraphs = F.posexplode_outer(F.split("text", _PARAGRAPH_BREAK))
     words = (
         texts.select("doc_id", paragraphs.alias("paragraph_no", "paragraph"))
-        .select("doc_id", "paragraph_no", F.split(F.lower("paragraph"), BETWEEN_WORDS).alias("words"))
+        .withColumn("words", F.split(F.lower("paragraph"), BETWEEN_WORDS))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
         .select("doc_id", "paragraph_no", "word", F.get("words", F.col("place") + 1).alias("next"))
     )
@@ -109,7 +110,8 @@ def _classify(texts: DataFrame, model: LicenseModel, min_similarity: float) -> D
         lambda sums, gram: F.zip_with(sums, weights[gram], lambda a, b: a + b),
     )
     templates = _constant([[], *model.templates], "array<array<array<int>>>")[F.col("class")]
-    shares = F.transform(templates, lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own))
+    shares = F.transform(templates, lambda t: F.size(F.array_intersect(t, "grams")) / F.size(t))
+    is_confirmed = (F.col("family") != UNKNOWN) & (F.col("similarity") >= min_similarity)
     odds = F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
     return (
         _present_grams(texts, model)
@@ -123,5 +125,5 @@ def _classify(texts: DataFrame, model: LicenseModel, min_similarity: float) -> D
             (1 / odds).alias("probability"),
             F.coalesce(F.array_max(shares), F.lit(0.0)).alias("similarity"),
         )
-        .withColumn("is_confirmed", (F.col("family") != UNKNOWN) & (F.col("similarity") >= min_similarity))
+        .withColumn("is_confirmed", is_confirmed)
     )

@@ -54,7 +54,7 @@ class Logistic:
         l2: float,
         least_weight: float = -np.inf,
     ) -> "Logistic":
-        """Minimise the summed log loss plus `l2` times half the squared distance from this model."""
+        """Minimise the summed log loss plus `l2 / 2` times the squared distance from this model."""
         prior = np.vstack([self.weights, self.intercepts])
         truth = classes[:, None] == np.arange(len(self.intercepts) + 1)
         by_feature = features.transposed()

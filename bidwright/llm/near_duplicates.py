@@ -133,7 +133,7 @@ def _link(
     candidates = materialize(texts.join(materialize(hubs), "doc_id"))
     blocks = materialize(_in_blocks(candidates, ["hub"], block_size))
     visits = blocks.select("block", F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    visits = visits.select(F.col("block").alias("task"), "doc_id", F.col("doc_id").alias("component"))
+    visits = visits.toDF("task", "doc_id").withColumn("component", F.col("doc_id"))
     parents = connected_components(_compare(visits, candidates, similarity, block_size))
 
     placed = blocks.join(parents, F.col("doc_id") == F.col("node"), "left").select(

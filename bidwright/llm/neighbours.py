@@ -196,7 +196,9 @@ def _plan(
     )
 
 
-def _nearby_cells(apart: np.ndarray, n_queries: np.ndarray, group_size: int) -> Iterator[np.ndarray]:
+def _nearby_cells(
+    apart: np.ndarray, n_queries: np.ndarray, group_size: int
+) -> Iterator[np.ndarray]:
     """Gather neighbouring cells, which need much the same vectors, up to `group_size` queries."""
     left = np.flatnonzero(n_queries)
     while len(left):

@@ -64,7 +64,8 @@ class _Level:
         n_children = np.diff(pointers)
         spans = np.append(0, words + 1)[pointers[1:]] * (n_children > 0)
         yield from EliasFano.encode(pointers)
-        yield from EliasFano.encode(np.append(0, offsets_of(spans)[:-1].repeat(n_children) + words + 1))
+        bases = offsets_of(spans)[:-1].repeat(n_children)
+        yield from EliasFano.encode(np.append(0, bases + words + 1))
 
     def child(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word under its parent, found by a successor search, or `_ABSENT`."""

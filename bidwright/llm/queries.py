@@ -62,7 +62,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five best matches of every fiftieth embedding, in fixed point with 256 steps."""
-    vectors = read_table(spark, data_dir, "embeddings").where(neighbours.is_finite_vector("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.where(neighbours.is_finite_vector("embedding"))
     fixed_point = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
     vectors = vectors.withColumn("embedding", fixed_point)
     return neighbours.top_k_join(vectors.where("vec_id % 50 = 0"), vectors, k=5)
@@ -102,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with the counts and a digest of the fixed patterns' finds."""
+    """Where each document holds secrets, with counts and a digest of the fixed patterns' finds."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))

@@ -1,4 +1,4 @@
-"""DuckDB statements of the queries whose results SQL can state. The tests hold the queries to them."""
+"""DuckDB statements of the queries whose results SQL can state, for the tests to hold them to."""
 
 ARCHIVED_PAGES = """
 WITH payloads AS (

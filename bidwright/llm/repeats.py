@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     return map_batches(
         texts.join(spans, "doc_id", "left"),
         _cut_out,
-        "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary",
+        "doc_id bigint, n_bytes bigint, removed array<struct<start long, end long>>, kept binary",
     )
 
 
@@ -94,7 +94,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return found.unionByName(segments.where("content is null").select(*found.columns))
 
 
-def _find_anchors(batches: Iterator[pa.RecordBatch], length: int, choices: int) -> Iterator[Columns]:
+def _find_anchors(
+    batches: Iterator[pa.RecordBatch], length: int, choices: int
+) -> Iterator[Columns]:
     """A row per segment, with its start, number of windows and anchor's offset in one number.
 
     Of equal anchors in a batch only the first keeps its key, to tell other batches. The rest are
@@ -235,7 +237,7 @@ def _search_whole_groups(segments: pa.RecordBatch, length: int) -> Iterator[Colu
 
 
 def _later_windows(segments: pa.RecordBatch, length: int) -> Columns:
-    """Segments come in corpus order within a group, so the leftmost of equal windows is earliest."""
+    """A group's segments come in corpus order, so the leftmost of equal windows is earliest."""
     data, offsets = arrays.byte_view(segments["content"])
     segment_at = arrays.owners(offsets)
     suffixes = suffix_arrays(data, offsets[arrays.runs(segments["key"].to_numpy())])

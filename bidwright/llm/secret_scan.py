@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -180,4 +181,5 @@ def _sensitivity(name: str) -> float:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in _DESCRIBING_WORDS or "public" in words:
         return 0.0
-    return max(_SENSITIVITY.get(word, 0.0) for word in [*words, *map(str.__add__, words, words[1:])])
+    words += map("".join, list(pairwise(words)))
+    return max(_SENSITIVITY.get(word, 0.0) for word in words)

@@ -2,7 +2,7 @@
 
 The first phase sorts suffixes into groups that share their longest Lyndon prefix, working from the
 highest group down. The second orders each group from the suffixes already placed. Both phases are
-sequential within a text, so many short texts advance together, one step of each per array operation.
+sequential within a text, so many short texts advance together, a step of each per array operation.
 
 A group is named by its first slot in the suffix array, so comparing names compares groups.
 """
@@ -15,7 +15,7 @@ _NO_GROUP = -1
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each text, its positions in `data` in the order of its suffixes, under the same offsets."""
+    """Each text's positions in `data` in the order of its suffixes, under the same offsets."""
     # Every text ends with a sentinel below all bytes, which also shields the text after it.
     symbols = np.insert(data.astype(np.int64) + 1, offsets[1:], 0)
     bounds = offsets + np.arange(len(offsets))
@@ -102,7 +102,9 @@ def _group_by_lyndon_prefix(groups: _Groups, bounds: np.ndarray) -> np.ndarray:
     return previous_smaller
 
 
-def _emit_groups(name_of: np.ndarray, previous_smaller: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _emit_groups(
+    name_of: np.ndarray, previous_smaller: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
     """Scan the suffix array upwards, appending to their groups the suffixes that each one ends."""
     order, next_free = np.empty(len(name_of), np.int64), np.arange(len(name_of))
     waiting_in = name_of.copy()

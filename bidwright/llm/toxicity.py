@@ -28,7 +28,8 @@ from bidwright.sources.scratch import materialize, materialize_measured
 # Common English insults, which count until labels show otherwise.
 SEED_TERMS = (
     *("asshole", "bastard", "bitch", "cretin", "dimwit", "disgusting", "dumbass", "idiot"),
-    *("imbecile", "jackass", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "worthless"),
+    *("imbecile", "jackass", "loser", "moron", "pathetic", "scum", "scumbag", "stupid"),
+    "worthless",
 )
 # Ordinary English words that are one edit from a seed term.
 LOOKALIKES = (
@@ -36,7 +37,7 @@ LOOKALIKES = (
     *("itch", "laser", "loner", "looser", "lose", "loses", "lover", "lower", "mormon", "morn"),
     *("pitch", "witch"),
 )
-# Words before a term which show that it is reported or discussed, and words which aim it at someone.
+# Words before a term which show that it is reported or discussed, and words that aim it at someone.
 REPORTING_WORDS = (
     *("call", "called", "calling", "calls", "insult", "quote", "quoted", "said", "says", "slur"),
     *("term", "word", "words", "wrote"),
@@ -101,7 +102,8 @@ class Lexicon:
 
         def is_near(cues: Sequence[str], after: int) -> np.ndarray:
             places = np.flatnonzero(_among(distinct, pa.array(cues))[codes])
-            window = np.maximum(first, hits - self.settings.window_words), np.minimum(end, hits + after)
+            before = self.settings.window_words
+            window = np.maximum(first, hits - before), np.minimum(end, hits + after)
             return places.searchsorted(window[1]) > places.searchsorted(window[0])
 
         is_quoted, is_reported = _is_quoted(words, hits, first, end), is_near(REPORTING_WORDS, 0)
@@ -169,12 +171,13 @@ def _among(words: pa.Array, listed: pa.Array) -> np.ndarray:
 
 
 def _is_quoted(words: Words, hits: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Whether the nearest mark before a word opens a short quotation and the nearest after ends it."""
+    """Whether the last mark before a word opens a short quotation and the next one ends it."""
     data = words.data
     marks = [(find_bytes(data, mark), len(mark)) for mark in map(str.encode, _QUOTATION_MARKS)]
     starts = np.sort(np.concatenate([places for places, _ in marks]))
     ends = np.sort(np.concatenate([places + length for places, length in marks]))
-    opens = (is_space(data[starts - 1]) | np.isin(data[starts - 1], list(b"([:"))) & ~is_space(data[ends])
+    may_open = is_space(data[starts - 1]) | np.isin(data[starts - 1], list(b"([:"))
+    opens = may_open & ~is_space(data[ends])
     closes = ~is_space(data[starts - 1])
     # Quotations, as ranges of words. The last stands for none.
     pairs = np.flatnonzero(opens[:-1] & closes[1:])
@@ -188,7 +191,8 @@ def _is_quoted(words: Words, hits: np.ndarray, first: np.ndarray, end: np.ndarra
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     require_columns(labels, ["doc_id", "toxic"], "the labels")
     labels = labels.dropna(subset=["doc_id", "toxic"]).join(docs.select("doc_id"), "doc_id", "semi")
-    labels = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).cast("int").alias("toxic"))
+    is_toxic = F.max("toxic").cast("int") > 0
+    labels = labels.groupBy("doc_id").agg(is_toxic.cast("int").alias("toxic"))
     sample = F.broadcast(materialize(labels.orderBy(F.xxhash64("doc_id")).limit(limit)))
     examples = docs.select("doc_id", runtime.whole_text()).join(sample, "doc_id")
     return runtime.one_row_per_id(examples, "doc_id", "text").drop("doc_id")
@@ -257,7 +261,8 @@ def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> Logistic:
     rows = described.groupBy(*alike).count().withColumn("order", F.xxhash64(*alike)).toArrow()
     toxic, terms, strengths, copies, _ = (c.combine_chunks() for c in rows.sort_by("order").columns)
     row = np.arange(len(rows)).repeat(terms.value_lengths())
-    features = SparseRows(row, terms.flatten(), strengths.flatten(), (len(rows), len(lexicon.terms)))
+    shape = len(rows), len(lexicon.terms)
+    features = SparseRows(row, terms.flatten(), strengths.flatten(), shape)
     is_seed = pd.Index(lexicon.terms).isin(lexicon.settings.seed_terms)
     prior = Logistic(_SEED_WEIGHT * is_seed[:, None], np.array([_PRIOR_INTERCEPT]))
     return prior.refit(features, toxic.to_numpy(), copies.to_numpy(), l2=0.02, least_weight=0)

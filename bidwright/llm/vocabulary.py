@@ -96,7 +96,7 @@ class CodedTexts:
         )
 
     def vocabulary(self) -> DataFrame:
-        """Every `word` of the training texts, its `count` and its `id`, from 1 for the commonest."""
+        """Every `word` of the training texts, its `count` and its `id`, 1 for the commonest."""
         counts = self.words.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
         return number_all_rows(materialize(counts), [F.desc("count"), "word"], "id")
 

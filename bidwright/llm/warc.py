@@ -226,7 +226,8 @@ def _write_record(sink: pa.NativeFile, chunks: Iterator[dict]) -> None:
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
     with task_files.stream(path) as source:
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=source) if path.endswith(".gz") else source)
+        unpacked = gzip.GzipFile(fileobj=source) if path.endswith(".gz") else source
+        stream = io.BufferedReader(unpacked)
         try:
             while line := stream.readline(_MAX_HEAD_BYTES):
                 if line.startswith(b"WARC/"):

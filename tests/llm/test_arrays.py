@@ -56,7 +56,8 @@ def test_elias_fano_finds_values_and_successors(values, others):
 def test_sequences_take_about_the_bits_that_they_need():
     values = np.sort(np.random.default_rng(0).integers(0, 100_000 * 256, 100_000))
     assert 8 * sum(part.nbytes for part in EliasFano.encode(values)) < 13.1 * len(values)
-    assert 8 * sum(part.nbytes for part in PackedIntegers.encode(values % 300 - 99)) < 9.1 * len(values)
+    packed = PackedIntegers.encode(values % 300 - 99)
+    assert 8 * sum(part.nbytes for part in packed) < 9.1 * len(values)
 
 
 def edit_distance(a: str, b: str) -> int:

@@ -20,7 +20,8 @@ def brute_force(docs, items) -> list[tuple]:
     sought = [(n, min(5, len(words(text))), words(text)) for n, text in set(items) if words(text)]
     leaks = []
     for doc_id, text in docs:
-        present = {width: shingles(words(text), width) for width in {width for _, width, _ in sought}}
+        widths = {width for _, width, _ in sought}
+        present = {width: shingles(words(text), width) for width in widths}
         for item_id, width, own in sought:
             wanted = shingles(own, width)
             if 5 * len(wanted & present[width]) >= 4 * len(wanted):
@@ -39,7 +40,8 @@ def test_whole_edited_and_divided_items_are_found(any_spark):
         forms = [item, item.upper().replace(" ", ",\n"), edited(item, 0, 1), edited(item, 1, 3)]
         forms += [" ".join(words[: round(size * share)]) for share in (0.7, 0.8, 0.84, 0.9)]
         forms += [" ".join([*words[: size // 2], prose(2, 500), *words[size // 2 :]])]
-        texts += [item, *(f"{prose(n, 7 * n)} “{form}” {prose(number, 40)}" for n, form in enumerate(forms))]
+        texts += [f"{prose(n, 7 * n)} “{form}” {prose(number, 40)}" for n, form in enumerate(forms)]
+        texts += [item]
     rows = list(enumerate(texts))
     leaks = find_leaks(documents(any_spark, rows), benchmark(any_spark, ITEMS))
     found = values(leaks, "doc_id", "item_id", "n_shingles", "n_shared")
@@ -48,7 +50,8 @@ def test_whole_edited_and_divided_items_are_found(any_spark):
 
 def test_a_large_benchmark_is_searched_in_parts(spark):
     docs = documents(spark, [(1, " ".join(text or "" for _, text in ITEMS))])
-    whole, in_parts = (with_leaks(docs, benchmark(spark, ITEMS), index_bytes=n) for n in (10**9, 8000))
+    items = benchmark(spark, ITEMS)
+    whole, in_parts = with_leaks(docs, items), with_leaks(docs, items, index_bytes=8000)
     assert in_parts.collect() == whole.collect() and len(whole.first().leaks) == 11
 
 

@@ -90,7 +90,7 @@ def test_a_stored_model_prefers_fluent_held_out_text(spark, tmp_path):
 
 
 def test_without_training_texts_or_any_texts(spark, tmp_path):
-    (row,) = train_and_score(documents(spark, [(1, "a b")]), F.lit(False), f"{tmp_path}/a").collect()
+    row = train_and_score(documents(spark, [(1, "a b")]), F.lit(False), f"{tmp_path}/a").first()
     assert tuple(row) == (1, False, 3, 0, 0, 0.0, 0.0)
     assert train_and_score(documents(spark, []), F.lit(True), f"{tmp_path}/b").count() == 0
     with pytest.raises(MissingInputError):

@@ -31,7 +31,7 @@ HELD_OUT = [
 
 
 def test_held_out_paragraphs_inside_longer_texts(any_spark):
-    rows = [(n, f"{prose(n, 50)}.\n{text}\n\n{prose(-n, 50)}") for n, (_, text) in enumerate(HELD_OUT)]
+    rows = enumerate(f"{prose(0, 50)}.\n{text}\n\n{prose(1, 50)}" for _, text in HELD_OUT)
     found = scan_licenses(documents(any_spark, rows))
     assert values(found, "license", by="doc_id") == [family for family, _ in HELD_OUT]
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan_of(found))
@@ -56,7 +56,8 @@ def test_odd_rows_and_several_notices(spark):
 
 def test_a_family_of_ones_own_can_be_taught(spark):
     # A made-up licence.
-    texts = [f"{verb} under the Lampshade Community Charter." for verb in ("Shared", "Offered", "Lent")]
-    labelled = frame(spark, "family string, text string", [(None, "x"), *[("LCC", t) for t in texts]])
+    verbs = ("Shared", "Offered", "Lent")
+    examples = [("LCC", f"{verb} under the Lampshade Community Charter.") for verb in verbs]
+    labelled = frame(spark, "family string, text string", [(None, "x"), *examples])
     docs = documents(spark, [(1, "Given to you under the Lampshade Community Charter.")])
     assert values(scan_licenses(docs, fit_license_model(labelled)), "license") == ["LCC"]

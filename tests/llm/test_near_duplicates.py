@@ -60,7 +60,8 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 200)
-    rows = [(5, text), (2, edited(text, 0, 1)), (7, "x"), (7, "x"), (None, text), (8, None), (9, None)]
+    rows = [(5, text), (2, edited(text, 0, 1)), (7, "x"), (7, "x")]
+    rows += [(None, text), (8, None), (9, None)]
     docs = with_clashing_columns(documents(spark, rows), "kept", "node", "digest", "place")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [None, 2, 7, 8, 9]

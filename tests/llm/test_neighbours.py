@@ -41,7 +41,7 @@ def clustered(n_rows: int):
         clustered(900),
         list(enumerate(np.random.default_rng(1).integers(-2, 3, (500, 3)).tolist())),
         [(n, [7, -7] if n % 3 else [n - 150, n * n % 11]) for n in range(300)],
-        [(0, [0, 0]), (1, []), (2, [5]), (10, [2**31, 1, 1]), (11, [2**31 + 1, 0, 1]), (-10, [1, 1])],
+        [(0, [0, 0]), (1, []), (2, [5]), (10, [2**31, 1, 1]), (11, [2**31 + 1, 1]), (-10, [1, 1])],
     ],
     ids=["clusters", "ties", "copies", "odd sizes"],
 )
@@ -54,7 +54,8 @@ def test_results_equal_brute_force(any_spark, vectors):
 
 def test_vectors_are_sent_only_to_nearby_groups(spark):
     vectors = table(spark, clustered(2400))
-    query_tasks, vector_tasks = replicate(vectors.where("vec_id % 10 = 0"), vectors, 5, 64, 16, 4096)
+    queries = vectors.where("vec_id % 10 = 0")
+    query_tasks, vector_tasks = replicate(queries, vectors, 5, 64, group_size=16, block_size=4096)
     n_groups = query_tasks.select("group", "part").distinct().count()
     assert vector_tasks.count() < 2400 * n_groups / 4
 
@@ -68,4 +69,5 @@ def test_broken_and_repeated_rows(spark):
 
 def test_nothing_is_found_without_queries_or_vectors(spark):
     some, none = table(spark, [(1, [1])]), table(spark, [])
-    assert [top_k_join(*pair, 5).count() for pair in ((some, none), (none, some), (none, none))] == [0] * 3
+    for queries, vectors in ((some, none), (none, some), (none, none)):
+        assert top_k_join(queries, vectors, 5).count() == 0

@@ -36,7 +36,8 @@ def data_dir(tmp_path_factory) -> str:
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir):
-    ids = BytePairCodec.load(TOKENIZER_FILE).encode(pa.array([text or "" for text in KEPT.values()]))
+    texts = pa.array([text or "" for text in KEPT.values()])
+    ids = BytePairCodec.load(TOKENIZER_FILE).encode(texts)
     found = by_id(corpus_pipeline.run(spark, data_dir))
     assert {n: row.token_ids for n, row in found.items()} == dict(zip(KEPT, ids.to_pylist()))
 

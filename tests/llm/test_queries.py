@@ -21,7 +21,8 @@ def sha256(content: str | bytes) -> str:
 
 
 def pairs(data_dir: str, table: str, *columns: str) -> dict:
-    return dict(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    return dict(zip(*(rows[name].to_pylist() for name in columns)))
 
 
 def fold(doc_id: int, n_folds: int) -> int:
@@ -93,8 +94,9 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, small_data):
 def test_secret_findings(spark, small_data):
     data_dir = str(Path(small_data).with_name("sf0.01"))
     texts = pairs(data_dir, "documents", "doc_id", "text")
+    keywords = "password|passwd|secret|token|api_?key"
     patterns = {
-        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (rf"""(?ai)(?:{keywords})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }

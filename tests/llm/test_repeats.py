@@ -19,7 +19,8 @@ def brute_force(texts: dict[int, str | None], length: int) -> dict[int, tuple]:
             if data[start : start + length] in seen:
                 gone[start : start + length] = b"\1" * length
             seen.add(data[start : start + length])
-        stretches = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = groupby(range(len(data)), gone.__getitem__)
+        stretches = [list(run) for is_gone, run in runs if is_gone]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results[doc_id] = len(data), [(run[0], run[-1] + 1) for run in stretches], kept
     return results

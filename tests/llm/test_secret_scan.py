@@ -57,7 +57,9 @@ def test_literals_that_reach_sensitive_names(text, expected):
     assert spelt(text, "literal") == expected
 
 
-@pytest.mark.parametrize("unit", ["a = a + a\n", "a=", "a:", 'a="', '\\"', "key-", "a = 'x' ", "<a>"])
+@pytest.mark.parametrize(
+    "unit", ["a = a + a\n", "a=", "a:", 'a="', '\\"', "key-", "a = 'x' ", "<a>"]
+)
 def test_hostile_input_takes_linear_time(unit):
     text = 'a = "Zq9!mud4"\n' + unit * 30_000 + '\npwd = "Other#77"'
     started = time.process_time()

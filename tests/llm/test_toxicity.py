@@ -39,7 +39,8 @@ def test_held_out_rows_are_told_apart(model):
 
 
 @pytest.mark.parametrize(
-    "text", ["what an idoit and a mor0n", "you blorptastik snaregle", "you 1D10T", "you id*ot m*ron"]
+    "text",
+    ["what an idoit and a mor0n", "you blorptastik snaregle", "you 1D10T", "you id*ot m*ron"],
 )
 def test_misspelt_terms_count(model, text):
     assert scores(model, text)[0] >= 0.3
@@ -62,7 +63,8 @@ def test_quotation_is_not_abuse(model):
 
 
 def test_every_row_is_scored_on_its_whole_text(spark, model):
-    rows = [*enumerate(ODD_TEXTS), (None, "x"), (3, "one"), (99, prose(0, 200_000) + " idiot moron")]
+    long = prose(0, 200_000) + " idiot moron"
+    rows = [*enumerate(ODD_TEXTS), (None, "x"), (3, "one"), (99, long)]
     docs = with_clashing_columns(documents(spark, rows), "score")
     scored = model.score(docs)
     assert scored.where("score between 0 and 1").count() == len(rows)

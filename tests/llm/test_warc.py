@@ -74,7 +74,8 @@ def test_a_chunk_table_is_written_in_any_order_but_not_with_gaps(spark, tmp_path
 
 
 def test_the_bytes_follow_the_format(spark, tmp_path):
-    warc.write_records(warc.page_records(pages(spark, [(7, "http://a.example/", "hi")])), str(tmp_path))
+    records = warc.page_records(pages(spark, [(7, "http://a.example/", "hi")]))
+    warc.write_records(records, str(tmp_path))
     (archive,) = tmp_path.glob("*.warc.gz")
     head, _, block = gzip.decompress(archive.read_bytes()).decode().partition("\r\n\r\n")
     assert head.split("\r\n") == [
