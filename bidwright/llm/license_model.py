@@ -53,7 +53,6 @@ class LicenseModel:
         classes = np.array([[UNKNOWN, *families].index(family) for family, _ in examples])
         texts = [regex.sub(BETWEEN_WORDS, " ", text.lower()).split() for _, text in examples]
         uses = Counter(gram for words in compress(texts, classes) for gram in _grams(words))
-        uses = Counter(gram for words, known in zip(texts, classes) if known for gram in _grams(words))
         number_of = {gram: number for number, (gram, _) in enumerate(uses.most_common(max_grams))}
 
         def numbers(words: Sequence[str]) -> list[int]:
