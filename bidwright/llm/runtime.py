@@ -116,9 +116,13 @@ def map_batches(
     """`mapInArrow` for a function that yields plain lists of columns."""
     ship_package(rows.sparkSession)
     layout = _arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (_batch(columns, layout) for columns in compute(batches)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, layout) for columns in compute(batches))
+        # The worker lives on, and the next step may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_cogroups(
