@@ -24,15 +24,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidwright.llm import arrays
-from bidwright.llm.runtime import MEGABYTE, Columns, identified_texts, map_batches, workspace
+from bidwright.llm.runtime import (
+    MEGABYTE,
+    Columns,
+    identified_texts,
+    map_batches,
+    stored_for_join,
+    workspace,
+)
 from bidwright.llm.suffix_array import suffix_arrays
 from bidwright.session import shuffle_partitions
-from bidwright.sources.scratch import materialize, materialize_measured
+from bidwright.sources.scratch import materialize
 
 # A window chooses its anchor among at most this many places; each lengthening leaves an eighth.
 _MAX_CHOICES, _NARROWING = 64, 8
 _MAX_SEGMENTS_PER_GROUP = 16
-_MAX_BROADCAST_KEYS = 1_000_000
 _WINDOWS_AT_ONCE, _SUFFIXES_AT_ONCE, _SLICE_BYTES = 1 << 15, 1 << 19, 8 * MEGABYTE
 
 _SPAN_SCHEMA = "doc_id bigint, start bigint, end bigint"
@@ -179,10 +185,7 @@ def _small_groups(segments: DataFrame, length: int, choices: int) -> DataFrame:
 
 def _crowded_keys(segments: DataFrame) -> tuple[DataFrame, int]:
     sizes = segments.groupBy("key").agg(F.count_distinct(F.xxhash64("content")).alias("size"))
-    crowded = sizes.where(F.col("size") > _MAX_SEGMENTS_PER_GROUP).select("key")
-    crowded, measured = materialize_measured(crowded, n_keys=F.count("*"))
-    n_keys = measured["n_keys"]
-    return F.broadcast(crowded) if n_keys <= _MAX_BROADCAST_KEYS else crowded.hint("merge"), n_keys
+    return stored_for_join(sizes.where(F.col("size") > _MAX_SEGMENTS_PER_GROUP).select("key"))
 
 
 def _narrow(segments: DataFrame, length: int, choices: int) -> DataFrame:

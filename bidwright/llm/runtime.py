@@ -18,12 +18,18 @@ from bidwright.functions.columns import distinct_names
 from bidwright.llm.arrays import byte_view, slices_of_size
 from bidwright.schema import require_columns
 from bidwright.sources import files
-from bidwright.sources.scratch import new_folder, scratch_folder, scratch_scope
+from bidwright.sources.scratch import (
+    materialize_measured,
+    new_folder,
+    scratch_folder,
+    scratch_scope,
+)
 
 MEGABYTE = 1 << 20
 
 Columns = Sequence[Sequence]
 
+_MAX_BROADCAST_ROWS = 1_000_000
 _WORKSPACE_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -80,6 +86,13 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             spark.conf.set(name, value)
 
 
+def stored_for_join(ids: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count rows of a few integers. If few, they are broadcast and texts stay put."""
+    ids, measured = materialize_measured(ids, n_rows=F.count("*"))
+    n_rows = measured["n_rows"]
+    return F.broadcast(ids) if n_rows <= _MAX_BROADCAST_ROWS else ids.hint("merge"), n_rows
+
+
 def whole_text() -> Column:
     """The column `text`, with null as empty and invalid UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")

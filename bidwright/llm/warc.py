@@ -28,6 +28,7 @@ from bidwright.llm import task_files
 from bidwright.llm.arrays import limit_bytes
 from bidwright.llm.runtime import MEGABYTE, Columns, map_batches, one_row_per_id, workspace
 from bidwright.sources import files
+from bidwright.sources.scratch import materialize
 
 CHUNK_BYTES = 64 * 1024
 PAGE_ID_PREFIX = "urn:page:"
@@ -72,9 +73,11 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
     pages = pages.select("page_id", "url", payload.alias("payload"))
     with workspace(pages.sparkSession) as keep:
         # SHA-1, which the format records, has known collisions and cannot prove equality.
-        contents = keep(pages.select("page_id", F.unhex(F.sha2("payload", 256)).alias("content")))
+        content = F.unhex(F.sha2("payload", 256)).alias("content")
+        contents = materialize(pages.select("page_id", content))
         responses = contents.groupBy("content").agg(F.max("page_id").alias("response_id"))
-        revisits = contents.join(responses, "content").where("page_id != response_id")
+        # Spark can split a join's hot key only if neither side has just been grouped by it.
+        revisits = contents.join(materialize(responses), "content").where("page_id != response_id")
         revisits = keep(revisits.drop("content"))
 
     record_id = F.concat(F.lit(PAGE_ID_PREFIX), F.col("page_id").cast("string"))
