@@ -4,18 +4,23 @@ A category enters the trees as one feature, with its levels ordered by their mea
 For squared loss the best way to divide levels in two is a cut in that order. The input thus stays
 a few dozen values wide however many campaigns there are, whereas MLlib would expand one-hot input
 to a dense row of bins.
+
+A level's code is how far its smoothed mean lies from the overall mean, so a level never seen has
+code 0. Training rows are coded from the other folds alone: a row that saw its own label in its
+code would teach the trees to trust rare levels far too much.
 """
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError, NoTrainingRowsError
-from bidwright.functions.numeric import nan_to_null, zero_if_missing
+from bidwright.functions.columns import column
+from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
 from bidwright.schema import require_columns
@@ -25,25 +30,28 @@ from bidwright.sources.scratch import checkpoint
 
 _FEATURES = "_features"
 _PREDICTION = "_prediction"
-_HELD_OUT = "_held_out"
+_TARGET, _WATCHED, _FOLD, _KEY = "_target", "_watched", "_fold", "_key"
 
-# A rarer level says more about its own few labels than about new rows, and counts as unseen.
-MIN_LEVEL_ROWS = 20
+_N_FOLDS = 5
 # A level's mean is pulled towards the overall mean as if it had this many average rows more.
 _LEVEL_SMOOTHING = 20
-# Every tree level is a Spark job over cached rows. A task with fewer rows costs more than it
-# computes; one with more makes an unwieldy block in the cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 1_000_000
-# Early stopping watches this share of the training rows, provided that there are enough of them.
-_STOPPING_SHARE, _MIN_ROWS_FOR_STOPPING = 0.1, 10_000
+# Every tree level is a Spark job over cached rows, in which each task pays for its rows and for a
+# set of histograms. Rows per task therefore grow with the square root of all rows, up to a size
+# that still makes a handy block in the cache.
+_ROWS_PER_TASK_FACTOR, _MAX_ROWS_PER_TASK = 65, 1_000_000
+# MLlib weighs a tree's gain against the error that is left, or against this if that is smaller.
+# Labels are learnt in a unit that keeps the error below it, which makes the threshold a fixed one.
+_ERROR_FLOOR = 0.01
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """The size and pace of the ensemble.
 
-    With `min_gain`, training stops as soon as a tree lowers the squared error of some held-out
-    training rows by less than that share.
+    Training has converged, and ends before `n_rounds`, at the first tree that would explain less
+    than `min_gain` of the label's variance. The rule is the same at every size and holds no rows
+    back: it is judged on all training rows, whose error falls steadily, whereas one unlucky tree
+    would end a fit that watched a held-out few. With None, all rounds are fitted.
     """
 
     n_rounds: int = 400
@@ -51,7 +59,7 @@ class BoostingSettings:
     learning_rate: float = 0.08
     max_bins: int = 255
     min_leaf_rows: int = 20
-    min_gain: float | None = None
+    min_gain: float | None = 0.0002
     seed: int = 0
 
 
@@ -67,41 +75,63 @@ class Encoder:
     levels: LevelCodes
     n_train: int
     label_mean: float
+    label_deviation: float
+
+    @property
+    def unit(self) -> float:
+        """The trees learn the label in multiples of this power of two, which divides exactly."""
+        return 2.0 ** math.ceil(math.log2((self.label_deviation or 1) / math.sqrt(_ERROR_FLOOR)))
 
     @classmethod
     def fit(cls, train: DataFrame, label: str, roles: FeatureRoles) -> "Encoder":
         """Learn the label's mean, overall and per category level."""
         require_columns(train, [label, *roles.by_name()], "the training rows")
         train = train.withColumn(label, nan_to_null(label))
-        n_labelled = F.count(label)
-        n_train, mean = train.agg(n_labelled, F.avg(label)).first()
+        train = train.withColumn(_FOLD, F.pmod(_row_key(train, roles), F.lit(_N_FOLDS)))
+        labels = [F.when(F.col(_FOLD) != fold, F.col(label)) for fold in range(_N_FOLDS + 1)]
+        summary = train.agg(F.count(label), F.stddev_pop(label), *map(F.avg, labels))
+        n_train, deviation, *means = summary.first()
         if n_train == 0:
             raise NoTrainingRowsError(f"No training row has a value for {label}")
 
-        smoothed = (F.sum(label) + _LEVEL_SMOOTHING * mean) / (n_labelled + _LEVEL_SMOOTHING)
-        code = F.when(n_labelled >= MIN_LEVEL_ROWS, smoothed)
-        levels = per_level(train, roles.categorical, code.alias("code"))
-        return cls(label, roles, LevelCodes.of(levels, roles.categorical), n_train, mean)
+        # A code without each fold, and last the code from all rows.
+        codes = [
+            total(known - (mean or 0.0)) / (F.count(known) + _LEVEL_SMOOTHING)
+            for known, mean in zip(labels, means)
+        ]
+        code = F.array(*codes).cast("array<float>").alias("code")
+        levels = LevelCodes.of(per_level(train, roles.categorical, code), roles.categorical)
+        return cls(label, roles, levels, n_train, means[-1], deviation)
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
+    def with_features(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
         """Add the feature vector. Missing numbers are 0; an unseen level is an average one."""
         require_columns(rows, self.roles.by_name(), "the rows to score")
+        fold = F.lit(_N_FOLDS)
+        if in_training:
+            fold = F.pmod(_row_key(rows, self.roles), fold).cast("int")
         # `transform` also keeps this wide projection out of whole-stage code generation, where it
         # would become one method too long for the JVM to compile.
-        codes = F.transform(CODES, lambda code: F.coalesce(code, F.lit(self.label_mean)))
+        codes = F.transform(CODES, lambda code: F.coalesce(code[fold], F.lit(0.0)))
         numbers = F.array(*map(zero_if_missing, self.roles.numeric))
-        vector = array_to_vector(F.concat(codes, numbers))
+        vector = array_to_vector(F.concat(codes, numbers) if self.roles.categorical else numbers)
         return self.levels.encode(rows).withColumn(_FEATURES, vector).drop(CODES)
 
-    def examples(self, rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    def examples(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
         """The feature vector and label of every labelled row, stored for repeated reading.
 
         MLlib pairs rows with their residuals by position. Rows read from files come back in the
-        same order after an executor is lost, which rows fetched from a shuffle need not.
+        same order after an executor is lost, which rows fetched from a shuffle need not. It also
+        samples its bin edges by position, so the layout of training rows follows from the rows
+        alone, and any cluster fits the same trees.
         """
-        labelled = rows.where(nan_to_null(self.label).isNotNull())
-        pairs = self.with_features(labelled).select(_FEATURES, self.label)
-        return checkpoint(pairs.repartition(n_tasks) if n_tasks else pairs)
+        labelled = self.with_features(rows.where(nan_to_null(self.label).isNotNull()), in_training)
+        target, key = F.col(self.label) / self.unit, _row_key(rows, self.roles)
+        pairs = labelled.select(_FEATURES, self.label, target.alias(_TARGET), key.alias(_KEY))
+        if in_training:
+            task_rows = min(_ROWS_PER_TASK_FACTOR * math.sqrt(self.n_train), _MAX_ROWS_PER_TASK)
+            pairs = pairs.repartition(math.ceil(self.n_train / task_rows), _KEY)
+            pairs = pairs.sortWithinPartitions(_KEY, _TARGET)
+        return checkpoint(pairs.drop(_KEY))
 
 
 @dataclass(frozen=True)
@@ -114,9 +144,14 @@ class ValueModel:
 
     def predict(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the prediction, by default as `<label>_pred`. It is never null and not floored."""
+        return self.predict_encoded(self.encoder.with_features(rows), name)
+
+    def predict_encoded(self, examples: DataFrame, name: str | None = None) -> DataFrame:
+        """`predict` for rows that have their feature vector already."""
+        prediction = F.col(_PREDICTION) * self.encoder.unit
         return (
-            self.trees.transform(self.encoder.with_features(rows))
-            .withColumn(name or f"{self.encoder.label}_pred", F.col(_PREDICTION))
+            self.trees.transform(examples)
+            .withColumn(name or f"{self.encoder.label}_pred", prediction)
             .drop(_FEATURES, _PREDICTION)
         )
 
@@ -136,6 +171,7 @@ class ValueModel:
             "label": encoder.label,
             "n_train": encoder.n_train,
             "label_mean": encoder.label_mean,
+            "label_deviation": encoder.label_deviation,
             "features": asdict(encoder.roles),
             "settings": asdict(self.settings),
         }
@@ -149,8 +185,9 @@ class ValueModel:
             raise MissingInputError(f"Cannot find a finished model at {path}")
         roles = FeatureRoles(**{role: tuple(names) for role, names in saved["features"].items()})
         levels = LevelCodes.load(spark, f"{path}/levels")
+        summary = (saved[name] for name in ("n_train", "label_mean", "label_deviation"))
         return cls(
-            Encoder(saved["label"], roles, levels, saved["n_train"], saved["label_mean"]),
+            Encoder(saved["label"], roles, levels, *summary),
             BoostingSettings(**saved["settings"]),
             GBTRegressionModel.read().session(spark).load(f"{path}/trees"),
         )
@@ -169,15 +206,13 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Encode the labelled rows of `train`. Without `roles`, all its features are used."""
         encoder = Encoder.fit(train, label, roles or FeatureRoles.of(train, exclude=[label]))
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        task_rows = min(max(encoder.n_train / cores, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
-        return cls(encoder, encoder.examples(train, math.ceil(encoder.n_train / task_rows)))
+        return cls(encoder, encoder.examples(train, in_training=True))
 
     def fit(self, settings: BoostingSettings = DEFAULT_SETTINGS) -> ValueModel:
         """Fit squared-loss boosted trees."""
         regressor = GBTRegressor(
             featuresCol=_FEATURES,
-            labelCol=self.encoder.label,
+            labelCol=_TARGET,
             predictionCol=_PREDICTION,
             lossType="squared",
             maxIter=settings.n_rounds,
@@ -189,7 +224,22 @@ class TrainingSet:
             seed=settings.seed,
         )
         examples = self.examples
-        if settings.min_gain is not None and self.encoder.n_train > _MIN_ROWS_FOR_STOPPING:
-            examples = examples.withColumn(_HELD_OUT, F.rand(settings.seed) < _STOPPING_SHARE)
-            regressor.setParams(validationIndicatorCol=_HELD_OUT, validationTol=settings.min_gain)
+        if settings.min_gain is not None:
+            fitted, watched = (examples.withColumn(_WATCHED, F.lit(flag)) for flag in (False, True))
+            examples = fitted.union(watched)
+            least_gain = settings.min_gain * (self.encoder.label_deviation / self.encoder.unit) ** 2
+            regressor.setValidationIndicatorCol(_WATCHED)
+            regressor.setParams(validationTol=least_gain / _ERROR_FLOOR or settings.min_gain)
         return ValueModel(self.encoder, settings, regressor.fit(examples))
+
+    def fit_at_least(self, n_rounds: int, settings: BoostingSettings) -> ValueModel:
+        """`fit`, but past convergence to `n_rounds` if the settings allow as many."""
+        model, n_rounds = self.fit(settings), min(n_rounds, settings.n_rounds)
+        if model.trees.getNumTrees >= n_rounds:
+            return model
+        return self.fit(replace(settings, n_rounds=n_rounds, min_gain=None))
+
+
+def _row_key(rows: DataFrame, roles: FeatureRoles) -> Column:
+    """A hash of the row's id or, if it has none, of its features."""
+    return F.xxhash64(*map(column, ["row_id"] if "row_id" in rows.columns else roles.by_name()))

@@ -12,6 +12,9 @@ from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 from bidwright.sources import files
 
+# Fewer rounds show too little of a learning curve to judge or compare it by.
+MIN_ROUNDS_TO_JUDGE = 20
+
 _METRIC_PLACES = 4
 
 
@@ -23,10 +26,10 @@ class Accuracy(NamedTuple):
     r2: float | None
 
 
-def measure(model: ValueModel, scored: DataFrame, prediction: str | None = None) -> Accuracy:
+def measure(model: ValueModel, scored: DataFrame) -> Accuracy:
     """The accuracy of `model` on the labelled ones among the rows that it scored."""
     label = model.encoder.label
-    prediction = prediction or f"{label}_pred"
+    prediction = f"{label}_pred"
     figures = scored.where(F.col(label).isNotNull()).agg(
         mean_absolute_error(label, prediction),
         mean_absolute_error(label, model.encoder.label_mean),
@@ -79,8 +82,8 @@ def error_by_round(model: ValueModel, training: TrainingSet, valid: DataFrame) -
         (
             {
                 "round_no": index + 1,
-                "train_rmse": math.sqrt(mse),
-                "valid_mae": F.lit(mae).cast("double"),
+                "train_rmse": math.sqrt(mse) * model.encoder.unit,
+                "valid_mae": F.lit(mae).cast("double") * model.encoder.unit,
                 "baseline_mae": F.lit(baseline_mae).cast("double"),
                 "is_best": index == best,
             }

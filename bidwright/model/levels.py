@@ -22,7 +22,7 @@ from bidwright.sources.scratch import materialize_measured
 from bidwright.sources.tables import read_table, write_table
 
 CODES = "_codes"
-_INLINE_BYTES = 4096
+_INLINE_BYTES = 8192
 
 
 def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -42,10 +42,7 @@ def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> D
 
 @dataclass(frozen=True)
 class LevelCodes:
-    """A stored table of `per_level` with a `code`, and each column's share of it in bytes.
-
-    A level whose code is null is on record but encodes like one that was never seen.
-    """
+    """A stored table of `per_level` with a `code`, and each column's share of it in bytes."""
 
     table: DataFrame
     n_bytes: Mapping[str, int]
@@ -53,7 +50,7 @@ class LevelCodes:
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> "LevelCodes":
         """Compute the table once, measuring each column's share of it."""
-        coded_bytes = F.when(F.col("code").isNotNull(), row_bytes(table.select("level", "code")))
+        coded_bytes = row_bytes(table.select("level", "code"))
         sizes = {
             f"size_{number}": total(F.when(F.col("column_name") == name, coded_bytes))
             for number, name in enumerate(columns)
@@ -77,7 +74,7 @@ class LevelCodes:
         return encoded.select(*map(column, rows.columns), F.array(*codes).alias(CODES))
 
     def _coded(self, *names: str) -> DataFrame:
-        return self.table.where(F.col("column_name").isin(*names) & F.col("code").isNotNull())
+        return self.table.where(F.col("column_name").isin(*names))
 
     @cached_property
     def _inline_codes(self) -> dict[str, Column]:
@@ -89,7 +86,7 @@ class LevelCodes:
         code_type = dict(self.table.dtypes)["code"]
 
         def code_of(name: str, codes: dict) -> Column:
-            of_null = F.lit(codes.pop(None, None))
+            of_null = F.lit(codes.pop(None, None)).cast(code_type)
             value = column(name).cast("string")
             of_text = F.try_element_at(map_literal(codes, code_type), value)
             return F.when(value.isNull(), of_null).otherwise(of_text)

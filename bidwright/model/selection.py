@@ -12,12 +12,12 @@ from bidwright.errors import NoTrainingRowsError
 from bidwright.functions.accuracy import mean_absolute_error, r_squared
 from bidwright.functions.columns import date_literal
 from bidwright.model.boosting import DEFAULT_SETTINGS, BoostingSettings, TrainingSet, ValueModel
-from bidwright.model.evaluation import measure
+from bidwright.model.evaluation import MIN_ROUNDS_TO_JUDGE, measure
 from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 
-# MLlib caches some 400 bytes per training row, so this comes to about 100 MB per core.
-CACHED_ROWS_PER_CORE = 250_000
+# MLlib caches some 800 bytes per training row, so this comes to about 100 MB per core.
+CACHED_ROWS_PER_CORE = 125_000
 
 
 def tune(
@@ -31,20 +31,22 @@ def tune(
     """Choose depth and learning rate by validation error; ties go to the lower depth, then rate.
 
     Returns the chosen model and one row per candidate. Only the chosen model sees the test period,
-    so its test error is not flattered by the choice. The rows are encoded once for all candidates.
+    so its test error is not flattered by the choice. The rows are encoded once for all candidates,
+    and all get as many rounds as the shallowest and slowest of them needs to converge.
     """
     spark = train.sparkSession
     training = TrainingSet.of(train)
     held_out = training.encoder.examples(valid)
-    candidates = [
-        (training, replace(settings, max_depth=depth, learning_rate=rate))
+    slowest, *others = (
+        replace(settings, max_depth=depth, learning_rate=rate)
         for depth in sorted(depths)
         for rate in sorted(learning_rates)
-    ]
-    trials = [
-        (model, measure(model, model.trees.transform(held_out), model.trees.getPredictionCol()))
-        for model in _fit_all(spark, candidates)
-    ]
+    )
+    first = training.fit_at_least(MIN_ROUNDS_TO_JUDGE, slowest)
+    same_length = partial(replace, n_rounds=first.trees.getNumTrees, min_gain=None)
+    models = [replace(first, settings=same_length(slowest))]
+    models += _fit_all(spark, [(training, same_length(other)) for other in others])
+    trials = [(model, measure(model, model.predict_encoded(held_out))) for model in models]
     chosen, _ = min(trials, key=lambda found: math.inf if found[1].mae is None else found[1].mae)
     test_mae = measure(chosen, chosen.predict(test)).mae
     report = (

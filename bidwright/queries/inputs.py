@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.model.boosting import BoostingSettings
 from bidwright.operators.bids import recommend_bids
 from bidwright.operators.cleaning import clean, usable_rows, with_value_per_click
 from bidwright.operators.clipping import ClipBounds, fit_bounds
@@ -15,9 +14,6 @@ from bidwright.operators.whatif import project
 from bidwright.session import run_concurrently
 from bidwright.sources.datasets import read_dataset
 
-# Queries are meant to be waited for, so they train a short ensemble. Jobs default to 400 rounds.
-INTERACTIVE_SETTINGS = BoostingSettings(n_rounds=20)
-
 
 class PreparedRows(NamedTuple):
     """The outcome of cleaning and splitting, as a plan over the raw rows instead of stored sets."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidwright.model.boosting import TrainingSet
 from bidwright.operators.clipping import fit_bounds
 from bidwright.plans.clean import write_bounds
-from bidwright.queries.inputs import INTERACTIVE_SETTINGS, prepared_snapshots, usable_snapshots
+from bidwright.queries.inputs import prepared_snapshots, usable_snapshots
 from bidwright.sources.datasets import read_dataset
 from bidwright.sources.scratch import new_folder, scratch_folder, scratch_scope
 from bidwright.streaming.bidding import EstimateBidder, ModelBidder
@@ -72,7 +72,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "model_bidder")
     model_folder, bounds_path = f"{folder}/model", f"{folder}/clip_bounds.json"
     rows = prepared_snapshots(spark, data_dir)
-    TrainingSet.of(rows.splits("train")).fit(INTERACTIVE_SETTINGS).save(model_folder)
+    TrainingSet.of(rows.splits("train")).fit().save(model_folder)
     write_bounds(spark, bounds_path, rows.bounds)
 
     job = ModelBidder(spark, folder, model_folder, bounds_path)

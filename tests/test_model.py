@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 import threading
 
 import pytest
 
 from bidwright.errors import MissingColumnsError, MissingInputError, NoTrainingRowsError
 from bidwright.model import evaluation, one_hot, selection
-from bidwright.model.boosting import BoostingSettings, TrainingSet, ValueModel
+from bidwright.model.boosting import DEFAULT_SETTINGS, BoostingSettings, TrainingSet, ValueModel
 from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
 from bidwright.operators.cleaning import clean
 from bidwright.queries.inputs import prepared_snapshots
@@ -58,7 +59,7 @@ def test_a_saved_model_has_learnt_the_rule_and_copes_with_unseen_levels(any_spar
 
     assert model.settings == QUICK
     held_out = evaluation.measure(model, model.predict(rows.where("row_id >= 500")))
-    assert (held_out.mae, held_out.r2) == pytest.approx((0, 1))
+    assert (held_out.mae, held_out.r2) == pytest.approx((0, 1), abs=0.1)
     strangers = frame(any_spark, SCHEMA, [(1, "new", 3.0, None), (2, " a", 3.0, None)])
     first, second = values(model.predict(model.predict(strangers)), "value_per_click_pred")
     assert first == second and math.isfinite(first)
@@ -70,16 +71,48 @@ def test_each_later_tree_removes_the_learning_rates_share_of_the_error(spark):
     records = [(a, b, 100.0 * a + 2.0 * b) for a in (0, 1) for b in (0, 1)] * 30
     rows = frame(spark, "a int, b int, value_per_click double", records)
     training = TrainingSet.of(rows)
-    model = training.fit(BoostingSettings(n_rounds=3, max_depth=1, learning_rate=0.08))
+    model = training.fit(BoostingSettings(n_rounds=3, max_depth=1, min_gain=None))
     curve = evaluation.error_by_round(model, training, rows)
     assert values(curve, "valid_mae", by="round_no") == pytest.approx([1, 0.92, 0.92**2])
 
 
-def test_training_stops_early_once_only_noise_is_left(spark):
+@pytest.mark.parametrize(("n_copies", "scale"), [(30, 1e-4), (3000, 1e4)])
+def test_training_goes_on_while_the_error_falls_at_any_size(spark, n_copies, scale):
+    # The first stump leaves a fifth of the variance, and each later one takes 15.36% of the rest.
+    records = [(a, b, scale * (2 * a + b)) for a in (0, 1) for b in (0, 1)] * n_copies
+    training = TrainingSet.of(frame(spark, "a int, b int, value_per_click double", records))
+    n_gainful = sum(0.2 * 0.1536 * 0.8464**n >= DEFAULT_SETTINGS.min_gain for n in range(400))
+    assert training.fit(BoostingSettings(max_depth=1)).trees.getNumTrees == 1 + n_gainful > 20
+
+
+def test_a_new_campaign_is_not_taken_for_a_rare_one(spark):
+    shops = [(f"common {n}", 1.0) for n in range(200)] * 40
+    shops += [(f"rare {n}", 100.0) for n in range(4)] * 10
+    rows = frame(spark, SCHEMA, [(n, shop, 0.0, label) for n, (shop, label) in enumerate(shops)])
+    model = TrainingSet.of(rows).fit()
+    asked = frame(spark, SCHEMA, [(1, "new", 0.0, None), (2, "rare 0", 0.0, None)])
+    new, rare = values(model.predict(asked), "value_per_click_pred", by="row_id")
+    assert (new, rare) == pytest.approx((1, 100), rel=0.2)
+
+
+def test_a_rows_own_label_does_not_enter_its_training_code(spark):
+    def code_of_first(label: float) -> float:
+        records = [(0, "a", 9.0, label), *((n, "ab"[n % 2], 0.0, n % 2) for n in range(1, 30))]
+        examples = TrainingSet.of(frame(spark, SCHEMA, records)).examples.collect()
+        return next(row[0][0] for row in examples if row[0][1] == 9)
+
+    assert code_of_first(0.0) == code_of_first(1000.0) < 0
+
+
+def test_the_fit_does_not_depend_on_how_the_rows_are_stored(spark, crowded_spark):
     dice = random.Random(6)
-    records = [(n % 2, dice.random(), 10.0 * (n % 2) + dice.gauss(0, 1)) for n in range(12_000)]
-    training = TrainingSet.of(frame(spark, "a int, b double, value_per_click double", records))
-    assert training.fit(BoostingSettings(n_rounds=50, min_gain=0.01)).trees.getNumTrees == 1
+    records = [(n, None, size := dice.random(), size**2) for n in range(70_000)]
+    fitted = [
+        TrainingSet.of(frame(session, SCHEMA, rows).repartition(n_tasks)).fit(QUICK).trees
+        for session, rows, n_tasks in ((spark, records, 2), (crowded_spark, records[::-1], 7))
+    ]
+    first, second = (re.findall(r"<= [\d.]+", trees.toDebugString) for trees in fitted)
+    assert first and first == second
 
 
 def test_awkward_rows_all_get_a_finite_prediction(spark, awkward_data):
@@ -117,16 +150,17 @@ def test_fits_take_turns_when_their_caches_would_not_fit(
     monkeypatch.setattr(TrainingSet, "fit", watched_fit)
     monkeypatch.setattr(selection, "CACHED_ROWS_PER_CORE", rows_per_core)
     rows = ruled_rows(spark)
-    chosen, _ = selection.tune(rows, rows, rows, QUICK, depths=(1, 4), learning_rates=(0.08,))
+    chosen, _ = selection.tune(rows, rows, rows, QUICK, depths=(1, 2, 4), learning_rates=[0.08])
     assert (chosen.settings.max_depth, len(threads) > 1) == (4, side_by_side)
 
 
 def test_extra_features_keep_their_header_names_and_empty_columns_are_left_out(spark, tmp_path):
-    header = "market,channel,device,impressions,clicks,revenue,Revenue,page,blank"
-    lines = [header, *[f"UK,search,mobile,9,1,5,{n},page {n % 3}," for n in range(20)]]
+    header = "market,channel,device,impressions,clicks,revenue,Revenue,page,blank,"
+    lines = [header, *[f"UK,search,mobile,9,1,5,{n},page {n % 3},,1" for n in range(20)]]
     tables = {"export_lines": standard_table("export_lines", export_records({"a.csv": lines}))}
     features = train_on_open_schema(spark, data_folder(tmp_path, tables))
     assert values(features.where("is_extra"), "feature", "role", "n_levels") == [
+        ("", "numeric", None),
         ("Revenue", "numeric", None),
         ("page", "categorical", 3),
     ]
