@@ -1,11 +1,11 @@
 """Restated snapshots: which version is current, and which stored rows and days it affects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidwright.functions.columns import one_row_each
 from bidwright.functions.numeric import total, zero_if_missing
 from bidwright.operators.cleaning import nans_as_nulls, usable_rows
-from bidwright.operators.lookup import Lookup
 from bidwright.operators.ranking import first_row
 from bidwright.operators.whatif import OUTCOME_COLUMNS
 from bidwright.schema import ESSENTIAL_COLUMNS
@@ -16,7 +16,8 @@ DAILY_TOTAL_INPUTS = ("row_id", "date", *ESSENTIAL_COLUMNS, *OUTCOME_COLUMNS)
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
-_EXACT_AMOUNT = "decimal(38, 12)"
+# Running amounts are kept in bands of ten decimal orders of magnitude, each as an exact decimal.
+_BAND_DIGITS, _LOWEST_BAND, _BAND_AMOUNT = 10, -30, "decimal(38, 16)"
 
 
 def current_versions(updates: DataFrame) -> DataFrame:
@@ -60,29 +61,45 @@ def daily_market_totals(snapshots: DataFrame) -> DataFrame:
 def adjust_totals(totals: DataFrame | None, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
     """`daily_market_totals` carried forward when some snapshots give way to others.
 
-    The amounts are decimals, so a withdrawn row leaves no rounding residue however large it was.
+    Each total is added up afresh from its `parts`, one exact sum for each band of magnitude. A
+    withdrawn row thus leaves no rounding residue, and no finite amount is too large to book.
     """
 
-    def entries(snapshots: DataFrame, sign: int) -> DataFrame:
-        amounts = [
-            (sign * zero_if_missing(name)).cast(_EXACT_AMOUNT).alias(name)
-            for name in OUTCOME_COLUMNS
-        ]
-        return _counted(snapshots).select("date", "market", F.lit(sign).alias("n_rows"), *amounts)
-
-    changes = entries(withdrawn, -1).unionByName(entries(added, 1))
+    def parts_of(snapshots: DataFrame, sign: int) -> DataFrame:
+        amounts = {"n_rows": 1.0, **{name: zero_if_missing(name) for name in OUTCOME_COLUMNS}}
+        entries = one_row_each({"measure": name, "amount": amounts[name]} for name in amounts)
+        band = F.greatest(F.floor(F.log10(F.abs("amount")) / _BAND_DIGITS), F.lit(_LOWEST_BAND))
+        return (
+            _counted(snapshots)
+            .select("date", "market", entries)
+            .withColumn("band", band)
+            .withColumn("amount", (sign * F.col("amount") / band_unit).cast(_BAND_AMOUNT))
+        )
+
+    def added_up(name: str) -> Column:
+        return total(F.when(F.col("measure") == name, F.col("amount").cast("double") * band_unit))
+
+    band_unit = F.pow(10.0, F.col("band") * _BAND_DIGITS)
+    parts = parts_of(withdrawn, -1).unionByName(parts_of(added, 1))
+    if totals is not None:
+        parts = parts.unionByName(totals.select("date", "market", F.inline("parts")))
     return (
-        (changes if totals is None else changes.unionByName(totals))
+        parts.groupBy("date", "market", "measure", "band")
+        .agg(F.sum("amount").alias("amount"))
+        .where(F.col("amount") != 0)
         .groupBy("date", "market")
-        .agg(*[F.sum(name).alias(name) for name in ("n_rows", *OUTCOME_COLUMNS)])
-        .where(F.col("n_rows") > 0)
+        .agg(
+            added_up("n_rows").cast("bigint").alias("n_rows"),
+            *[added_up(name).alias(name) for name in OUTCOME_COLUMNS],
+            F.collect_list(F.struct("measure", "band", "amount")).alias("parts"),
+        )
     )
 
 
-def touched_dates(replaced: DataFrame, replacements: DataFrame) -> Lookup:
+def touched_dates(replaced: DataFrame, replacements: DataFrame) -> DataFrame:
     """The dates whose totals may change when some rows give way to others."""
     dates = replaced.select("date").union(replacements.select("date"))
-    return Lookup.of(dates.where(F.col("date").isNotNull()).distinct(), ["date"])
+    return dates.where(F.col("date").isNotNull()).distinct()
 
 
 def _counted(snapshots: DataFrame) -> DataFrame:

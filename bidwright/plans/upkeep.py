@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from bidwright.operators import restatements
 from bidwright.operators.bids import recommend_bids
 from bidwright.operators.lookup import IdFilter
+from bidwright.sources.ranged import RangedTable, overlay
 from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.versioned import VersionedTable
 
 
-def snapshot_table(spark: SparkSession, path: str) -> VersionedTable:
+def snapshot_table(spark: SparkSession, path: str) -> RangedTable:
     """The stored raw table: one row per `row_id`, with the update that it last took."""
-    return VersionedTable(spark, path, ["row_id"])
+    return RangedTable(spark, path, "row_id")
 
 
 def daily_totals_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -25,19 +26,24 @@ def recommendation_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, ["row_id"])
 
 
-def store_snapshots(table: VersionedTable, snapshots: DataFrame) -> None:
+def store_snapshots(table: RangedTable, snapshots: DataFrame) -> None:
     """Start the stored raw table from a full load."""
     table.replace(restatements.as_first_loaded(snapshots))
 
 
-def merge_updates(table: VersionedTable, updates: DataFrame) -> None:
-    """Upsert one batch of updates, writing only the rows that it changes.
+def merge_updates(table: RangedTable, updates: DataFrame) -> None:
+    """Upsert one batch of updates, rewriting only the ranges of ids that it touches.
 
     An older version never replaces a newer one, so batches may come in any order, or twice.
     """
+
+    def combine(stored: DataFrame | None) -> DataFrame:
+        stored = stored or restatements.as_first_loaded(updates).limit(0)
+        newer = materialize(restatements.newer_versions(updates, stored))
+        return overlay(stored, newer, newer, "row_id")
+
     with scratch_scope(table.spark):
-        stored = table.read(only=IdFilter.of(updates, "row_id"))
-        table.upsert(restatements.newer_versions(updates, stored))
+        table.merge(updates, combine)
 
 
 def store_daily_totals(table: VersionedTable, snapshots: DataFrame) -> None:
@@ -57,11 +63,14 @@ def refresh_daily_totals(table: VersionedTable, snapshots: DataFrame, updates: D
         versions = updates.select(*inputs, *restatements.VERSION_COLUMNS)
         current = materialize(restatements.current_versions(versions).select(*inputs))
         replaced = IdFilter.of(current, "row_id").apply(snapshots)
-        touched = restatements.touched_dates(replaced, current)
-        on_touched_dates = touched.join(snapshots.select(*inputs), "left_semi")
+        touched = materialize(restatements.touched_dates(replaced, current))
+        # As constants, the dates let the scan skip the rest of the history.
+        dates = touched.select(F.col("date").cast("string")).collect()
+        listed = ", ".join(f"date'{day}'" for (day,) in dates) or "null"
+        on_touched_dates = snapshots.where(f"date in ({listed})").select(*inputs)
         rows = on_touched_dates.join(current, "row_id", "left_anti").unionByName(current)
         totals = restatements.daily_market_totals(rows).withColumn("refreshed", F.lit(True))
-        table.upsert(totals, cleared=touched.table)
+        table.upsert(totals, cleared=touched)
 
 
 def store_recommendation_version(table: VersionedTable, scored: DataFrame) -> int:

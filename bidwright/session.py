@@ -31,7 +31,9 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, and tables with many columns can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streaming state grows with the number of snapshots, so it belongs on disk, not on the heap.
+}
+# Streaming state grows with the number of snapshots, so it belongs on disk, not on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -50,10 +52,15 @@ def create_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of the settings that nobody has chosen yet."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def max_group_rows(spark: SparkSession) -> int:

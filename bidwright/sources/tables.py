@@ -6,7 +6,7 @@ inference pass, and a folder without a manifest is known to be unfinished.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from bidwright.errors import MissingInputError
 from bidwright.sources import files
 
 MANIFEST = "_table.json"
+# Tells files written here from those of other tools, which never have a manifest.
+_OWN_PREFIX = "part-bidwright"
 
 # Headed UTF-8 in RFC 4180 quoting. Spark's defaults would trim text, escape with backslashes and
 # cut times to milliseconds.
@@ -44,21 +46,24 @@ def write_table(
     options: Mapping[str, str] | None = None,
     read_as: StructType | None = None,
     n_rows: int | None = None,
+    describe: Callable[[], dict[str, Any]] = dict,
 ) -> None:
     """Store `rows` at `path`, replacing an earlier table but nothing else.
 
     `read_as` gives readers another schema with the same physical layout. If `n_rows` is known, a
-    CSV table is cut into enough files for all cores to read.
+    CSV table is cut into enough files for all cores to read. Once the rows are written, `describe`
+    may add entries to the manifest.
     """
     _require_replaceable(rows.sparkSession, path)
     writer = rows.write.format(file_format).mode("overwrite")
+    writer = writer.option("mapreduce.output.basename", _OWN_PREFIX)
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_csv_rows(rows, n_rows))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.options(**(options or {})).save(path)
     manifest = {"format": file_format, "schema": (read_as or rows.schema).jsonValue()}
-    files.write_json(rows.sparkSession, f"{path}/{MANIFEST}", manifest)
+    files.write_json(rows.sparkSession, f"{path}/{MANIFEST}", manifest | describe())
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -76,6 +81,15 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return read_manifest(spark, path) is not None
 
 
+def is_from_outside(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds data that another tool has finished writing."""
+    if not files.exists(spark, path) or is_finished(spark, path):
+        return False
+    found = files.any_data_file(spark, path)
+    is_own = found is None or found.rpartition("/")[2].startswith(_OWN_PREFIX)
+    return files.is_file(spark, path) or not (is_own or files.exists(spark, f"{path}/_temporary"))
+
+
 def read_table(spark: SparkSession, path: str, description: str = "a stored table") -> DataFrame:
     """Read what `write_table` stored, refusing anything absent or partly written."""
     manifest = read_manifest(spark, path)
@@ -93,7 +107,7 @@ def read_folders(
     if manifest["format"] == "csv":
         # With a null marker that occurs nowhere, only a bare empty field is null; "" stays text.
         reader = reader.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-        reader = reader.option("mode", "FAILFAST")
+        reader = reader.options(mode="FAILFAST", maxColumns=len(manifest["schema"]["fields"]) + 1)
     return reader.load(list(paths))
 
 

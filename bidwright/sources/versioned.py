@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError
-from bidwright.operators.lookup import IdFilter
 from bidwright.sources import files
 from bidwright.sources.tables import is_finished, read_folders, read_manifest, write_table
 
@@ -32,7 +31,9 @@ class _Version:
         return any(field["name"] == _REMOVED for field in self.manifest["schema"]["fields"])
 
 
-class _NumberedFolders:
+class NumberedFolders:
+    """Versions numbered without gaps. Those around a given number are found without a listing."""
+
     _prefix: str
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,7 +50,9 @@ class _NumberedFolders:
         return [number for number in numbers if as_of is None or number <= as_of]
 
     def _newest_first(self, as_of: int | None) -> Iterator[_Version]:
-        for number in reversed(self._numbers(as_of)):
+        if as_of is None or as_of >= 0 and not files.exists(self.spark, self._folder(as_of)):
+            as_of = max(self._numbers(as_of), default=-1)
+        for number in range(as_of, -1, -1):
             manifest = read_manifest(self.spark, self._folder(number))
             if manifest is not None:
                 yield _Version(number, manifest)
@@ -58,11 +61,12 @@ class _NumberedFolders:
         return f"{self.path}/{self._prefix}{number:0{_DIGITS}d}"
 
     def _number_or_next(self, number: int | None) -> int:
-        latest = self.latest_version()
         if number is None:
+            latest = self.latest_version()
             return 0 if latest is None else latest + 1
         # Spark repeats only the last batch. An earlier number means that its checkpoint was lost.
-        if latest is not None and number < latest:
+        if is_finished(self.spark, self._folder(number + 1)):
+            latest = self.latest_version()
             raise ValueError(f"Cannot write version {number} of {self.path} after version {latest}")
         return number
 
@@ -78,7 +82,7 @@ class _NumberedFolders:
         return MissingInputError(f"Cannot find a finished version of the table at {self.path}")
 
 
-class AppendOnlyTable(_NumberedFolders):
+class AppendOnlyTable(NumberedFolders):
     """A table that grows by one folder per batch. Only the newest batch can be unfinished."""
 
     _prefix = "batch-"
@@ -95,13 +99,14 @@ class AppendOnlyTable(_NumberedFolders):
         return self._scan(self._numbers(newest.number), newest.manifest)
 
 
-class VersionedTable(_NumberedFolders):
+class VersionedTable(NumberedFolders):
     """A table whose rows are replaced by key, and whose earlier versions stay readable.
 
     An upsert writes only the changed keys, so its cost follows the batch rather than the table.
     Readers lay the changes over the last full version. After `max_pending_changes` upserts the
     next one writes a full version, which keeps reads short. Keys must not be null; a key may
-    have several rows, which are then replaced together.
+    have several rows, which are then replaced together. This suits totals; a table with a row for
+    every snapshot belongs in a `RangedTable`, which is never rewritten whole.
     """
 
     _prefix = "version-"
@@ -134,29 +139,22 @@ class VersionedTable(_NumberedFolders):
             return self._store(self._overlay(self.read(version - 1), changes, changes), version)
         return self._store(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
 
-    def read(self, as_of: int | None = None, only: IdFilter | None = None) -> DataFrame:
-        """The table now, or as it stood after version `as_of`.
-
-        `only` picks keys before the versions are laid over each other, so other rows never move.
-        """
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table now, or as it stood after version `as_of`."""
         versions = self._since_last_full(as_of)
         if not versions:
             raise self._not_found()
         *pending, last_full = versions
-        full = self._scan_keys([last_full], only)
+        full = self._scan([last_full.number], last_full.manifest)
         if not pending:
             return full
-        changes = self._scan_keys(pending, only)
+        changes = self._scan([version.number for version in pending], pending[0].manifest)
         in_force = changes
         if len(pending) > 1:
             newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
             in_force = changes.join(newest, [*self.key, _VERSION], "left_semi")
         return self._overlay(full, changes, in_force)
 
-    def _scan_keys(self, versions: Sequence[_Version], only: IdFilter | None) -> DataFrame:
-        rows = self._scan([version.number for version in versions], versions[0].manifest)
-        return rows if only is None else only.apply(rows)
-
     def _since_last_full(self, as_of: int | None) -> list[_Version]:
         versions = []
         for version in self._newest_first(as_of):

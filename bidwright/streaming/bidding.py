@@ -11,8 +11,9 @@ from bidwright.operators.cleaning import clean, is_complete, usable_rows
 from bidwright.operators.restatements import VERSION_COLUMNS
 from bidwright.plans.clean import read_bounds
 from bidwright.schema import BID_COLUMNS, ESSENTIAL_COLUMNS
-from bidwright.sources.versioned import AppendOnlyTable, VersionedTable
-from bidwright.streaming.feeds import first_deliveries, start_job, start_stateful_job
+from bidwright.sources.ranged import RangedTable, overlay
+from bidwright.sources.versioned import AppendOnlyTable
+from bidwright.streaming.feeds import SeenMessages, start_job, start_stateful_job
 
 
 class EstimateBidder:
@@ -25,7 +26,7 @@ class EstimateBidder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.recommendations = VersionedTable(spark, f"{folder}/recommendations", ["row_id"])
+        self.recommendations = RangedTable(spark, f"{folder}/recommendations", "row_id")
 
     def start(
         self, updates: DataFrame, estimates: DataFrame, interval: str | None = None
@@ -47,11 +48,9 @@ class EstimateBidder:
     def handle_batch(self, pairs: DataFrame, batch_no: int) -> None:
         """Store the changed pairs' bids, and withdraw those of snapshots now incomplete."""
         valued = usable_rows(pairs).withColumn("value_per_click_current", rounded_value_per_click())
-        bids = apply_policy(valued)
         shown = ("update_id", "estimate_id", "bid_old", "ratio_capped", "bid_new", "change_pct")
-        self.recommendations.upsert(
-            bids.select("row_id", *shown), cleared=pairs.where(~is_complete()), version=batch_no
-        )
+        bids = apply_policy(valued).select("row_id", *shown)
+        self.recommendations.merge(pairs, lambda old: overlay(old, pairs, bids, "row_id"), batch_no)
 
 
 class ModelBidder:
@@ -61,6 +60,7 @@ class ModelBidder:
         self.folder = folder
         self.model = ValueModel.load(spark, model_folder)
         self.bounds = read_bounds(spark, bounds_path)
+        self.seen = SeenMessages(spark, folder)
         self.recommendations = AppendOnlyTable(spark, f"{folder}/recommendations")
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -69,7 +69,7 @@ class ModelBidder:
 
     def handle_batch(self, updates: DataFrame, batch_no: int) -> None:
         """Prepare new messages exactly as the training rows were, then score them and bid."""
-        messages = first_deliveries(updates, batch_no, [self.recommendations])
+        messages = self.seen.first_deliveries(updates, batch_no)
         scored = self.model.predict(clean(messages, self.bounds)).select(
             "update_id",
             "row_id",

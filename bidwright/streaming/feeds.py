@@ -5,18 +5,17 @@ stores each batch's output under the batch's number; when Spark repeats a batch
 whatever was finished is kept and the rest is written.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from bidwright.operators.lookup import IdFilter
 from bidwright.schema import TABLE_SCHEMAS
+from bidwright.session import STATE_ON_DISK, set_defaults
 from bidwright.sources import files
 from bidwright.sources.export_files import locate_lines
+from bidwright.sources.ranged import RangedTable
 from bidwright.sources.scratch import materialize, scratch_scope
-from bidwright.sources.versioned import AppendOnlyTable
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -75,23 +74,33 @@ def start_stateful_job(
     def handle_stored(batch: DataFrame, batch_no: int) -> None:
         handle_batch(materialize(batch), batch_no)
 
+    set_defaults(aggregation.sparkSession, STATE_ON_DISK)
     return start_job(aggregation, handle_stored, output_folder, interval, "update")
 
 
-def first_deliveries(
-    batch: DataFrame, batch_no: int, handled: Sequence[AppendOnlyTable]
-) -> DataFrame:
-    """One copy of each message of the batch that no earlier batch stored in `handled`.
+class SeenMessages:
+    """The ids of all messages that a job has been delivered.
 
     Streaming de-duplication would hold every id in executor state for ever and send all copies of
     a message to one task. Here copies collapse before the shuffle, and since ids roughly follow
-    time, the batch's id range skips most of the stored files.
+    time, a batch meets only the newest few ranges of them.
     """
-    messages = batch.dropDuplicates(["update_id"])
-    if batch_no == 0:
+
+    def __init__(self, spark: SparkSession, job_folder: str):
+        self.ids = RangedTable(spark, f"{job_folder}/seen", "update_id")
+
+    def first_deliveries(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """One stored copy of each message that no earlier batch had. It now counts as seen."""
+        messages = batch.dropDuplicates(["update_id"])
+
+        def remember(seen: DataFrame | None) -> DataFrame:
+            nonlocal messages
+            seen = seen or batch.select("update_id").limit(0)
+            messages = materialize(messages.join(seen, "update_id", "left_anti"))
+            return seen.union(messages.select("update_id"))
+
+        self.ids.merge(batch, remember, batch_no)
         return messages
-    earlier = reduce(DataFrame.union, [t.read(batch_no - 1).select("update_id") for t in handled])
-    return messages.join(IdFilter.of(batch, "update_id").apply(earlier), "update_id", "left_anti")
 
 
 def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:

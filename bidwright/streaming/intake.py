@@ -11,7 +11,7 @@ from bidwright.session import run_concurrently
 from bidwright.sources.export_files import number_lines
 from bidwright.sources.scratch import materialize
 from bidwright.sources.versioned import AppendOnlyTable, VersionedTable
-from bidwright.streaming.feeds import first_deliveries, start_job
+from bidwright.streaming.feeds import SeenMessages, start_job
 
 # A report that arrives more than this many days after its date is late.
 LATE_AFTER_DAYS = 3
@@ -61,6 +61,7 @@ class UpdateCleaner:
     def __init__(self, spark: SparkSession, folder: str, bounds: ClipBounds):
         self.folder = folder
         self.bounds = bounds
+        self.seen = SeenMessages(spark, folder)
         self.cleaned = AppendOnlyTable(spark, f"{folder}/cleaned")
         self.quarantine = AppendOnlyTable(spark, f"{folder}/quarantine")
 
@@ -70,7 +71,7 @@ class UpdateCleaner:
 
     def handle_batch(self, updates: DataFrame, batch_no: int) -> None:
         """Send each message not seen before to one of the two tables."""
-        messages = materialize(first_deliveries(updates, batch_no, [self.cleaned, self.quarantine]))
+        messages = self.seen.first_deliveries(updates, batch_no)
         run_concurrently(
             updates.sparkSession,
             [
@@ -88,6 +89,7 @@ class QualityMonitor:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
+        self.seen = SeenMessages(spark, folder)
         self.findings = AppendOnlyTable(spark, f"{folder}/findings")
         self.counts = VersionedTable(spark, f"{folder}/counts", ["report_day"])
 
@@ -109,7 +111,7 @@ class QualityMonitor:
         delivered = updates.withColumns({"report_day": report_day, **checks}).select(
             "update_id", "report_day", *checks
         )
-        messages = materialize(first_deliveries(delivered, batch_no, [self.findings]))
+        messages = self.seen.first_deliveries(delivered, batch_no)
         self.findings.append(messages, batch_no)
 
         tallies = delivered.select("report_day", F.lit(1).alias("n_deliveries")).unionByName(

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bidwright.functions.numeric import floored_ratio
 from bidwright.operators import restatements
 from bidwright.operators.impact import plan_totals
-from bidwright.operators.lookup import IdFilter
 from bidwright.operators.whatif import OPTIMISTIC, Scenario, project
+from bidwright.sources.ranged import RangedTable, overlay
 from bidwright.sources.scratch import materialize
 from bidwright.sources.versioned import VersionedTable
 from bidwright.streaming.feeds import start_job, start_stateful_job
@@ -23,7 +23,7 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.versions = VersionedTable(spark, f"{folder}/versions", ["row_id"])
+        self.versions = RangedTable(spark, f"{folder}/versions", "row_id")
         self.totals = VersionedTable(spark, f"{folder}/totals", ["date", "market"])
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -33,21 +33,21 @@ class DailyTotals:
 
     def handle_batch(self, updates: DataFrame, batch_no: int) -> None:
         """Take the updates that are newer than what is stored, and book the difference."""
-        if batch_no == 0:
-            stored, totals = restatements.as_first_loaded(updates).limit(0), None
-        else:
-            stored = materialize(self.versions.read(batch_no - 1, IdFilter.of(updates, "row_id")))
-            totals = self.totals.read(batch_no - 1)
-        newer = materialize(restatements.newer_versions(updates, stored))
-        self.versions.upsert(newer, version=batch_no)
-        withdrawn = stored.join(newer, "row_id", "left_semi")
-        self.totals.replace(restatements.adjust_totals(totals, withdrawn, newer), batch_no)
+
+        def combine(stored: DataFrame | None) -> DataFrame:
+            totals = None if stored is None else self.totals.read(batch_no - 1)
+            stored = stored or restatements.as_first_loaded(updates).limit(0)
+            newer = materialize(restatements.newer_versions(updates, stored))
+            withdrawn = stored.join(newer, "row_id", "left_semi")
+            self.totals.replace(restatements.adjust_totals(totals, withdrawn, newer), batch_no)
+            return overlay(stored, newer, newer, "row_id")
+
+        self.versions.merge(updates, combine, batch_no)
 
     def report(self) -> DataFrame:
-        """The current totals as plain numbers, with their return on ad spend."""
-        sources = {"cost": "cost", "rev": "revenue", "conv": "conversions"}
-        amounts = [F.col(source).cast("double").alias(name) for name, source in sources.items()]
-        totals = self.totals.read().select("date", "market", "n_rows", *amounts)
+        """The current totals with their return on ad spend."""
+        short_names = (F.col("revenue").alias("rev"), F.col("conversions").alias("conv"))
+        totals = self.totals.read().select("date", "market", "n_rows", "cost", *short_names)
         return totals.withColumn("roas", floored_ratio("rev", "cost"))
 
 

@@ -7,15 +7,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from bidwright.errors import MissingInputError
-from bidwright.operators.lookup import IdFilter
 from bidwright.sources import files, scratch
+from bidwright.sources.ranged import RangedTable, overlay
 from bidwright.sources.tables import MANIFEST, read_table, write_csv, write_table
 from bidwright.sources.versioned import AppendOnlyTable, VersionedTable
 from tests.awkward_data import ODD_TEXT
-from tests.support import frame, hour, plan_of, values, write_lines
+from tests.support import frame, hour, values, write_lines
 
 
 def pairs(spark, **entries):
@@ -89,17 +90,29 @@ def test_every_version_stays_readable_through_upserts_and_full_rewrites(spark, t
     assert [content(table.read(number)) for number in range(len(history))] == history
 
 
-def test_a_batchs_rows_are_picked_in_the_scan_of_every_version(any_spark, tmp_path):
-    def rows(entries):
-        return frame(any_spark, "key bigint, value int", entries.items())
+def test_a_batch_costs_the_same_however_long_the_history(spark, tmp_path):
+    table, expected, costs = RangedTable(spark, str(tmp_path), "key", file_rows=40), {}, []
 
-    table = VersionedTable(any_spark, str(tmp_path), ["key"])
-    table.replace(rows(dict.fromkeys(range(9), 0)))
-    table.upsert(rows({3: 1, 4: 1, 8: 1}), cleared=rows({5: 0}))
-    picked = table.read(only=IdFilter.of(rows({2: 0, 3: 0, 5: 0}), "key"))
-    scans = [line for line in plan_of(picked).splitlines() if line.startswith("PushedFilters")]
-    assert content(picked) == {2: 0, 3: 1}
-    assert scans and all("LessThanOrEqual(key,5)" in scan for scan in scans)
+    def merge(entries: dict, version: int) -> None:
+        batch = frame(spark, "key bigint, value int", entries.items())
+
+        def combine(stored):
+            costs.append(len(stored.inputFiles()) if stored else 0)
+            return overlay(stored, batch, batch.where("value is not null"), "key")
+
+        table.merge(batch, combine, version)
+
+    for version in range(40):
+        # Ten new ids, a restatement of an old one, and a withdrawal.
+        entries = dict.fromkeys([*range(10 * version, 10 * version + 10), 3 * version], version)
+        merge(entries | {10 * version - 1: None}, version)
+        expected.pop(10 * version - 1, None)
+        expected |= entries
+        written = Path(table.path, f"version-{version:08}").rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in written) <= 100
+    merge({0: -1}, 39)
+    assert content(table.read()) == expected and table.read(0).count() == 10
+    assert max(costs) <= 3 and 10 <= len(table.read().inputFiles()) <= 40
 
 
 @pytest.mark.parametrize("kind", ["versioned", "append-only"])

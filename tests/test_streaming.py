@@ -109,13 +109,33 @@ def test_a_restatement_takes_its_row_out_of_the_old_total(spark, tmp_path):
         assert values(job.report(), "date", "cost") == totals
 
 
-def test_a_corrected_typo_leaves_no_trace_in_the_total(spark, tmp_path):
+@pytest.mark.parametrize("typo", [1e27, -1.7e308])
+def test_a_corrected_typo_leaves_no_trace_in_the_total(spark, tmp_path, typo):
     job = DailyTotals(spark, str(tmp_path))
-    job.handle_batch(table(spark, "snapshot_updates", [{"cost": 1e20}, {"cost": 0.25}]), 0)
+    job.handle_batch(table(spark, "snapshot_updates", [{"cost": typo}, {"cost": 0.25}]), 0)
+    assert values(job.report(), "cost") == pytest.approx([typo], 1e-12)
     job.handle_batch(table(spark, "snapshot_updates", [{"update_id": 3, "cost": 0.5}]), 1)
     assert values(job.report(), "n_rows", "cost") == [(2, 0.75)]
 
 
+def test_a_batch_lists_no_earlier_batches(spark, tmp_path, monkeypatch):
+    job = QualityMonitor(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "child_names", None)
+        for batch_no in range(3):
+            job.handle_batch(table(spark, "snapshot_updates", [{}] * (batch_no + 1)), batch_no)
+    assert values(job.counts.read(), "n_deliveries", "n_messages") == [(6, 3)]
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, small_data, tmp_path):
+    session = spark.newSession()
+    read_dataset(session, small_data, "bid_plans").write.parquet(f"{tmp_path}/plans")
+    job = PlanLift(session, f"{tmp_path}/job")
+    query = job.start(read_feed(session, f"{tmp_path}/plans", "bid_plans"))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     landing, job = tmp_path / "landing", ExportIntake(spark, f"{tmp_path}/job")
     header = "market,channel,device,impressions,clicks,cost"
