@@ -14,4 +14,8 @@ class NoTrainingRowsError(ValueError):
 
 
 class TooManyValuesError(ValueError):
-    """A list that must stay short, such as the columns of a wide table, is too long."""
+    """A list that must stay short, such as a table of settings, is too long."""
+
+
+class UnusableIdsError(ValueError):
+    """Row ids are missing or repeated where other rows are to be paired with them."""

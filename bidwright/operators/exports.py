@@ -18,13 +18,11 @@ from bidwright.operators.cleaning import is_complete
 from bidwright.operators.frames import collect_at_most, spread
 from bidwright.operators.lookup import Lookup
 from bidwright.operators.ranking import running_total, top_rows
+from bidwright.operators.row_ids import invented_id
 from bidwright.schema import BOOKKEEPING_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUMNS, SNAPSHOT_COLUMNS
 
 BLANK, HEADER, ACCEPTED, REJECTED = "blank", "header", "accepted", "rejected"
 
-MAX_EXTRA_COLUMNS = 2_000
-MAX_ALIASES = 10_000
-
 # From narrowest to widest. A column takes the widest type among its values.
 _INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
@@ -203,13 +201,16 @@ def coerce_numbers(
     )
 
 
-def adapt_platform_records(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def adapt_platform_records(
+    lines: DataFrame, aliases: DataFrame, max_aliases: int = 10_000
+) -> DataFrame:
     """The accepted records of files that use an ad platform's names, in the standard layout.
 
     `aliases` maps a `header_name` to its `standard_name` and to the `divisor` that converts its
-    unit. If several fields feed one column, the leftmost wins.
+    unit. If several fields feed one column, the leftmost wins. The aliases become constants of
+    the plan, so more than `max_aliases` are taken for the wrong table and refused.
     """
-    known = collect_at_most(aliases, MAX_ALIASES, "header aliases")
+    known = collect_at_most(aliases, max_aliases, "header aliases")
     standard = map_literal({alias.header_name: alias.standard_name for alias in known}, "string")
     divisors = map_literal({alias.header_name: alias.divisor for alias in known}, "double")
     translated = {
@@ -225,7 +226,7 @@ def promote_extras(records: DataFrame, judged: DataFrame, ignore: Sequence[str]
 
     An unknown column counts if one of the `judged` records has it, and is numeric if all their
     values are. Each keeps its exact header name in its metadata, in case it had to be renamed to
-    be told from another. An export's own `row_id` need not be unique and becomes `source_row_id`.
+    be told from another. An export's own `row_id` is not checked yet and becomes `source_row_id`.
     """
     kinds = (
         judged.select(F.explode("extras").alias("name", "text"))
@@ -234,14 +235,17 @@ def promote_extras(records: DataFrame, judged: DataFrame, ignore: Sequence[str]
         .agg(F.bool_or(~fields.is_finite_number(F.col("text"))))
     )
     # None for a column that no record fills.
-    has_text = dict(collect_at_most(kinds, MAX_EXTRA_COLUMNS, "unknown columns in the exports"))
+    has_text = dict(kinds.collect())
     names = distinct_names(sorted(has_text), (*records.columns, *ignore, *BOOKKEEPING_COLUMNS))
     if "row_id" in names:
         names["row_id"], has_text["row_id"] = "source_row_id", True
-    numbers = F.transform_values("extras", lambda _, text: fields.as_finite_number(text))
 
     def promoted(header: str) -> Column:
-        value = F.try_element_at("extras" if has_text[header] else numbers, F.lit(header))
+        if has_text[header] is None:
+            value = F.lit(None).cast("double")
+        else:
+            text = F.try_element_at("extras", F.lit(header))
+            value = text if has_text[header] else fields.as_finite_number(text)
         origin = {"header_name": header, "unfilled": has_text[header] is None}
         return value.alias(names[header], metadata=origin)
 
@@ -258,20 +262,18 @@ def unfilled_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if field.metadata.get("unfilled")]
 
 
-def with_row_ids(records: DataFrame) -> DataFrame:
-    """Give records a `row_id` that ascends with file name, then line, without moving them."""
-    spans = records.groupBy("file_name").agg(
-        F.min("line_no").alias("first"), F.max("line_no").alias("last")
-    )
-    ends = running_total(spans, [], ["file_name"], F.col("last") - F.col("first") + 1, "end")
-    offsets = ends.select("file_name", (F.col("end") - F.col("last")).alias("_offset"))
-    row_id = (F.col("_offset") + F.col("line_no")).alias("row_id")
-    return _by_file(offsets).join(records).select(row_id, "*").drop("_offset")
+def with_row_ids(records: DataFrame, file: str = "file_name", line: str = "line_no") -> DataFrame:
+    """Make up a `row_id` that ascends with file name, then line, without moving the records."""
+    spans = records.groupBy(file).agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    ends = running_total(spans, [], [file], F.col("last") - F.col("first") + 1, "end")
+    offsets = ends.select(file, (F.col("end") - F.col("last")).alias("_offset"))
+    row_id = invented_id(F.col("_offset") + F.col(line))
+    return Lookup.of(offsets, [file]).join(records).select(row_id, "*").drop("_offset")
 
 
 def _bind(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """`typed_lines` for the given headers, which may list `divisors` beside their names."""
-    unknown = F.array_except(F.array_remove("names", ""), F.lit(list(SNAPSHOT_COLUMNS)))
+    unknown = F.array_except("names", F.lit(list(SNAPSHOT_COLUMNS)))
     layouts = headers.withColumns(
         {
             "positions": _positions(F.lit(list(SNAPSHOT_COLUMNS))),

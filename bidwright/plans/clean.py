@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError
+from bidwright.functions import fields
 from bidwright.operators.audit import cleaning_counts
-from bidwright.operators.cleaning import CLEANING_INPUTS, clean, usable_rows
+from bidwright.operators.cleaning import CLEANING_INPUTS, clean, is_complete, usable_rows
 from bidwright.operators.clipping import ClipBounds, fit_bounds
 from bidwright.operators.exports import with_row_ids
+from bidwright.operators.row_ids import id_problem, invented_id
 from bidwright.plans.load import read_raw
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
@@ -75,9 +77,18 @@ def read_bounds(spark: SparkSession, path: str) -> ClipBounds:
 
 
 def _identified(raw: DataFrame) -> DataFrame:
-    """Ids made here follow the order of the input and are fixed by the one write that uses them."""
+    """Keep the rows' own ids. Those of exports count only if every row has a unique one.
+
+    Ids made here follow the order of the input and are fixed by the one write that uses them.
+    """
     if "row_id" in raw.columns:
         return raw
+    if "source_row_id" in raw.columns:
+        text = F.col("source_row_id").cast("string")
+        supplied = F.when(fields.is_integer(text), text.try_cast("bigint")).alias("row_id")
+        if (problem := id_problem(raw.where(is_complete()), supplied)) is None:
+            return raw.select(supplied, "*").drop("source_row_id")
+        log.warning("Numbering the rows anew, since %s", problem)
     if {"file_name", "line_no"} <= set(raw.columns):
         return with_row_ids(raw)
-    return raw.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return raw.select(invented_id(F.monotonically_increasing_id()), "*")

@@ -21,10 +21,11 @@ from bidwright.operators.whatif import (
     resolve_scenario,
 )
 from bidwright.plans.load import read_stage_input
+from bidwright.plans.working import CleanedTable, opened
 from bidwright.schema import SEGMENT_COLUMNS, require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
-from bidwright.sources.scratch import materialize, scratch_scope
+from bidwright.sources.scratch import materialize
 from bidwright.sources.tables import read_table, write_csv
 
 log = logging.getLogger(__name__)
@@ -52,26 +53,25 @@ def report_path(output_folder: str, scenario: Scenario | str, report: str) -> st
 
 def compare_stage(
     spark: SparkSession,
-    cleaned_path: str,
+    cleaned: str | CleanedTable,
     recommendations_path: str,
     output_folder: str,
     scenario: Scenario | str = OPTIMISTIC,
 ) -> Row:
     """Project the recommendations, store all `REPORTS` as CSV and return the KPI summary."""
     scenario = resolve_scenario(scenario)
-    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
-    recommendations = read_stage_input(spark, recommendations_path, "the recommendations")
-    require_columns(cleaned, [*_GRAIN, *OUTCOME_COLUMNS], "the cleaned table")
     needed = ["row_id", *_GRAIN, *PROJECTION_INPUTS]
-    require_columns(recommendations, needed, "the recommendations")
-    for input_path in (cleaned_path, recommendations_path):
-        files.require_apart(spark, input_path, f"{output_folder}/{scenario.name}")
+    with opened(spark, cleaned) as cleaned:
+        cleaned.require(*_GRAIN, *OUTCOME_COLUMNS)
+        recommendations = read_stage_input(spark, recommendations_path, "the recommendations")
+        require_columns(recommendations, needed, "the recommendations")
+        for input_path in (cleaned.path, recommendations_path):
+            files.require_apart(spark, input_path, f"{output_folder}/{scenario.name}")
 
-    with scratch_scope(spark):
-        # Each CSV input is parsed once. No report needs the baseline finer than day and segment.
         projected = materialize(project(recommendations.select(*needed), scenario))
+        # No report needs the baseline finer than day and segment.
         baseline = materialize(
-            impact.in_planned_period(cleaned, projected)
+            impact.in_planned_period(cleaned.rows, projected)
             .groupBy(*_GRAIN)
             .agg(*[total(zero_if_missing(name)).alias(name) for name in OUTCOME_COLUMNS])
         )
@@ -87,19 +87,26 @@ def impact_reports(
     baseline: DataFrame, projected: DataFrame, scenario: Scenario
 ) -> dict[str, DataFrame]:
     """All `REPORTS` by name, for a baseline that is already cut to the planned period."""
-    daily = impact.compare_daily(baseline, projected)
+    # Several reports start from each of these small totals.
+    shared = (impact.compare_daily(baseline, projected), bid_effects.raised_bid_profile(projected))
+    daily, profile, lifts = run_concurrently(
+        baseline.sparkSession,
+        [
+            *(partial(materialize, totals) for totals in shared),
+            partial(impact.lift_by_segment, baseline, projected),
+        ],
+    )
     summary = impact.kpi_summary(daily, scenario)
-    profile = bid_effects.raised_bid_profile(projected)
     return {
         KPI_SUMMARY: summary,
         KPI_TABLE: impact.kpi_table(summary),
         DAILY: impact.daily_trends(daily).orderBy("date"),
         "change_points": bid_effects.change_points(projected, "row_id"),
         "lift_by_bid_bucket": bid_effects.lift_by_bucket(projected).orderBy("bucket_no"),
-        "market_channel_lift": bid_effects.lift_cross_table(profile).wide,
+        "market_channel_lift": bid_effects.lift_cross_table(profile),
         "raised_bid_profile": profile,
         "top_gaining_segments": bid_effects.top_gaining_segments(projected),
-        **segment_reports(impact.lift_by_segment(baseline, projected)),
+        **segment_reports(lifts),
     }
 
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.functions.marketing import DERIVED_FEATURES
 from bidwright.operators import exports
-from bidwright.operators.cleaning import is_complete
+from bidwright.operators.cleaning import is_complete, nans_as_nulls
 from bidwright.operators.restatements import VERSION_COLUMNS
+from bidwright.operators.row_ids import require_unique_ids
 from bidwright.plans.upkeep import snapshot_table
-from bidwright.schema import SNAPSHOT_COLUMNS
 from bidwright.session import run_concurrently
 from bidwright.sources import files
 from bidwright.sources.export_files import read_export_lines
+from bidwright.sources.outside_csv import read_outside_csv
 from bidwright.sources.scratch import materialize, scratch_scope
-from bidwright.sources.tables import read_table, write_table
+from bidwright.sources.tables import is_from_outside, read_table, write_table
 from bidwright.sources.versioned import AppendOnlyTable
 
 RECORDS, QUARANTINE = "records", "quarantine"
@@ -66,22 +67,19 @@ def snapshots_from_exports(lines: DataFrame, quarantine_path: str | None = None)
 
 
 def read_stage_input(spark: SparkSession, path: str, description: str) -> DataFrame:
-    """A table stored by an earlier stage, or a single headed CSV file made by another tool.
+    """A table stored by an earlier stage, or Parquet or headed CSV files made by another tool.
 
-    Such a file gets its line numbers as `row_id`. It is expected to be clean already, so a
-    malformed line is an error here rather than a case for quarantine.
+    Ids that another tool supplied are kept, and must be present and unique.
     """
-    if not files.is_file(spark, path):
+    if not is_from_outside(spark, path):
         return read_table(spark, path, description)
-    lines = read_export_lines(spark, path)
-    typed = materialize(exports.typed_lines(lines))
-    malformed = exports.rejected_lines(typed).orderBy("line_no").first()
-    if malformed:
-        raise ValueError(f"Line {malformed.line_no} of {description} at {path} is malformed")
-    header = exports.file_headers(lines).first()
-    absent = set(SNAPSHOT_COLUMNS).difference(header and header.names or ())
-    records = exports.accepted_records(typed).drop("file_name", *absent)
-    return exports.promote_extras(records, judged=records).withColumnRenamed("line_no", "row_id")
+    if files.holds_parquet(spark, path):
+        rows = nans_as_nulls(spark.read.parquet(path))
+    else:
+        rows = read_outside_csv(spark, path, description)
+    if "row_id" in rows.columns:
+        require_unique_ids(rows, f"{description} at {path}")
+    return rows
 
 
 def _with_extra_columns(records: DataFrame) -> DataFrame:

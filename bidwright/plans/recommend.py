@@ -12,10 +12,12 @@ from bidwright.model.evaluation import Accuracy, feature_importance, measure, wr
 from bidwright.model.roles import FeatureRoles
 from bidwright.operators import bids
 from bidwright.operators.estimates import ESTIMATE_INPUTS, with_latest_estimate
-from bidwright.operators.splitting import in_split, split_by_row
+from bidwright.operators.row_ids import require_supplied_ids, require_unique_ids
+from bidwright.operators.splitting import in_split
 from bidwright.plans.load import read_stage_input
 from bidwright.plans.split import read_splits
-from bidwright.schema import require_columns
+from bidwright.plans.working import DESCRIPTION, CleanedTable, opened
+from bidwright.schema import SPLITS, require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
 from bidwright.sources.scratch import materialize, scratch_scope
@@ -56,49 +58,80 @@ def train_stage(
     The model, its validation metrics and its feature importances go to `model_folder`.
     """
     splits = read_splits(spark, splits_folder)
-    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
-    require_columns(cleaned, bids.RECOMMENDATION_INPUTS, "the cleaned table")
-    for input_path in (splits_folder, cleaned_path):
-        files.require_apart(spark, input_path, output_path)
-    roles = FeatureRoles.of(splits, exclude_features)
-    log.info("Categorical features: %s", ", ".join(roles.categorical))
-    log.info("Numeric features: %s", ", ".join(roles.numeric))
-
-    with scratch_scope(spark):
-        train = materialize(in_split(splits, "train"))
-        model = TrainingSet.of(train, roles=roles).fit(settings)
-
-        def keep_model() -> Accuracy:
-            accuracy = measure(model, model.predict(in_split(splits, "valid")))
-            log.info("Validation MAE %s, R2 %s", accuracy.mae, accuracy.r2)
-            write_metrics(spark, f"{model_folder}/{METRICS}", accuracy.mae, accuracy.r2)
-            write_csv(feature_importance(spark, model), f"{model_folder}/{IMPORTANCE}")
-            model.save(model_folder)
-            return accuracy
+    files.require_apart(spark, splits_folder, output_path)
+    with opened(spark, cleaned_path) as cleaned:
+        _check_cleaned(cleaned, output_path)
+        train, valid, test = (in_split(splits, name) for name in SPLITS)
+        test = test.join(cleaned.split("test").select("row_id", "date"), "row_id", "left")
+        roles = FeatureRoles.of(splits, exclude_features)
+        return _train(materialize(train), valid, test, roles, settings, model_folder, output_path)
 
-        def recommend() -> RecommendationReport:
-            test = in_split(splits, "test").join(cleaned.select("row_id", "date"), "row_id")
-            return store_recommendations(model.predict(test), output_path)
 
-        return TrainingReport(roles, *run_concurrently(spark, [keep_model, recommend]))
+def train_on_cleaned(
+    cleaned: CleanedTable,
+    model_folder: str,
+    output_path: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    exclude_features: Sequence[str] = (),
+) -> TrainingReport:
+    """`train_stage` within a run, where features, labels and dates are still side by side."""
+    _check_cleaned(cleaned, output_path)
+    roles = FeatureRoles.of(cleaned.rows, exclude_features)
+    with scratch_scope(cleaned.spark):
+        return _train(*map(cleaned.split, SPLITS), roles, settings, model_folder, output_path)
 
 
 def estimates_stage(
-    spark: SparkSession, cleaned_path: str, estimates_path: str, output_path: str
+    spark: SparkSession, cleaned: str | CleanedTable, estimates_path: str, output_path: str
 ) -> RecommendationReport:
-    """Store recommendations for the test period from a Parquet table of outside predictions."""
-    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
-    require_columns(cleaned, bids.RECOMMENDATION_INPUTS, "the cleaned table")
-    files.require_input(spark, estimates_path, "the predictions")
-    estimates = spark.read.parquet(estimates_path)
-    require_columns(estimates, ESTIMATE_INPUTS, "the predictions")
-    for input_path in (cleaned_path, estimates_path):
-        files.require_apart(spark, input_path, output_path)
+    """Store recommendations for the test period from a Parquet table of outside predictions.
 
-    with scratch_scope(spark):
-        periods = split_by_row(materialize(cleaned.select("row_id", "date")))
-        test = periods.select(cleaned, "test")
-        return store_recommendations(with_latest_estimate(test, estimates), output_path)
+    They are paired by `row_id`, so rows whose ids repeat or were made up here are refused.
+    """
+    with opened(spark, cleaned) as cleaned:
+        _check_cleaned(cleaned, output_path)
+        files.require_input(spark, estimates_path, "the predictions")
+        files.require_apart(spark, estimates_path, output_path)
+        estimates = spark.read.parquet(estimates_path)
+        require_columns(estimates, ESTIMATE_INPUTS, "the predictions")
+        require_supplied_ids(cleaned.rows, DESCRIPTION)
+        require_unique_ids(cleaned.rows, DESCRIPTION)
+        scored = with_latest_estimate(cleaned.split("test"), estimates)
+        return store_recommendations(scored, output_path)
+
+
+def _check_cleaned(cleaned: CleanedTable, output_path: str) -> None:
+    cleaned.require(*bids.RECOMMENDATION_INPUTS)
+    files.require_apart(cleaned.spark, cleaned.path, output_path)
+
+
+def _train(
+    train: DataFrame,
+    valid: DataFrame,
+    test: DataFrame,
+    roles: FeatureRoles,
+    settings: BoostingSettings,
+    model_folder: str,
+    output_path: str,
+) -> TrainingReport:
+    spark = train.sparkSession
+    log.info("Categorical features: %s", ", ".join(roles.categorical))
+    log.info("Numeric features: %s", ", ".join(roles.numeric))
+    model = TrainingSet.of(train, roles=roles).fit(settings)
+    log.info("Fitted %d of at most %d rounds", model.trees.getNumTrees, settings.n_rounds)
+
+    def keep_model() -> Accuracy:
+        accuracy = measure(model, model.predict(valid))
+        log.info("Validation MAE %s, R2 %s", accuracy.mae, accuracy.r2)
+        write_metrics(spark, f"{model_folder}/{METRICS}", accuracy.mae, accuracy.r2)
+        write_csv(feature_importance(spark, model), f"{model_folder}/{IMPORTANCE}")
+        model.save(model_folder)
+        return accuracy
+
+    def recommend() -> RecommendationReport:
+        return store_recommendations(model.predict(test), output_path)
+
+    return TrainingReport(roles, *run_concurrently(spark, [keep_model, recommend]))
 
 
 def store_recommendations(scored: DataFrame, output_path: str) -> RecommendationReport:

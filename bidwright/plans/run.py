@@ -11,8 +11,9 @@ from bidwright.model.boosting import DEFAULT_SETTINGS, BoostingSettings
 from bidwright.operators.whatif import OPTIMISTIC, Scenario, resolve_scenario
 from bidwright.plans.clean import clean_stage, write_bounds
 from bidwright.plans.compare import REPORTS, compare_stage, report_path
-from bidwright.plans.recommend import estimates_stage, train_stage
+from bidwright.plans.recommend import estimates_stage, train_on_cleaned
 from bidwright.plans.split import split_stage, splits_are_finished
+from bidwright.plans.working import CleanedTable, opened
 from bidwright.sources import files
 from bidwright.sources.tables import is_finished
 
@@ -43,7 +44,7 @@ class _Stage:
     name: str
     # Whatever, besides the stages before it, decides the stage's output.
     signature: str
-    run: Callable[[], object]
+    run: Callable[[CleanedTable], None]
     is_stored: Callable[[], bool]
 
 
@@ -72,16 +73,22 @@ def run_stages(
     if estimates_path:
         files.require_input(spark, estimates_path, "the predictions")
 
-    def clean() -> None:
+    def clean(_: CleanedTable) -> None:
         report = clean_stage(spark, raw_path, paths.cleaned, paths.quarantine, cleaned_format)
         write_bounds(spark, paths.clip_bounds, report.bounds)
 
-    def recommend() -> None:
+    def split(cleaned: CleanedTable) -> None:
+        split_stage(spark, cleaned, paths.splits, on_stored=on_split_stored)
+
+    def recommend(cleaned: CleanedTable) -> None:
         if estimates_path:
-            estimates_stage(spark, paths.cleaned, estimates_path, paths.recommendations)
+            estimates_stage(spark, cleaned, estimates_path, paths.recommendations)
         else:
-            locations = (paths.splits, paths.cleaned, paths.model, paths.recommendations)
-            train_stage(spark, *locations, settings, exclude_features)
+            outputs = (paths.model, paths.recommendations)
+            train_on_cleaned(cleaned, *outputs, settings, exclude_features)
+
+    def compare(cleaned: CleanedTable) -> None:
+        compare_stage(spark, cleaned, paths.recommendations, paths.reports, scenario)
 
     predictions = (
         files.fingerprint(spark, estimates_path)
@@ -96,30 +103,25 @@ def run_stages(
             clean,
             lambda: is_finished(spark, paths.cleaned),
         ),
-        _Stage(
-            "split",
-            "",
-            lambda: split_stage(spark, paths.cleaned, paths.splits, on_stored=on_split_stored),
-            lambda: splits_are_finished(spark, paths.splits),
-        ),
+        _Stage("split", "", split, lambda: splits_are_finished(spark, paths.splits)),
         _Stage(
             "recommend", predictions, recommend, lambda: is_finished(spark, paths.recommendations)
         ),
         _Stage(
             "compare",
             repr(scenario),
-            lambda: compare_stage(
-                spark, paths.cleaned, paths.recommendations, paths.reports, scenario
-            ),
+            compare,
             lambda: all(is_finished(spark, report) for report in reports),
         ),
     ]
-    return _run_in_order(spark, stages, paths.progress, resume)
+    with opened(spark, paths.cleaned) as cleaned:
+        return _run_in_order(cleaned, stages, paths.progress, resume)
 
 
 def _run_in_order(
-    spark: SparkSession, stages: Sequence[_Stage], progress_path: str, resume: bool
+    cleaned: CleanedTable, stages: Sequence[_Stage], progress_path: str, resume: bool
 ) -> list[str]:
+    spark = cleaned.spark
     earlier = (files.read_json(spark, progress_path) if resume else None) or {}
     finished: dict[str, str] = {}
     ran: list[str] = []
@@ -130,7 +132,7 @@ def _run_in_order(
             log.info("Running stage %s", stage.name)
             # From here on, this stage and all later ones count as unfinished.
             files.write_json(spark, progress_path, finished)
-            stage.run()
+            stage.run(cleaned)
             ran.append(stage.name)
         finished[stage.name] = stage.signature
     files.write_json(spark, progress_path, finished)

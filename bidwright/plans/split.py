@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bidwright.errors import MissingInputError
 from bidwright.functions.marketing import RATIO_FEATURES
 from bidwright.model.roles import ALWAYS_CATEGORICAL
-from bidwright.operators.splitting import split_by_row
-from bidwright.plans.load import read_stage_input
-from bidwright.schema import LABEL_COLUMNS, NUMERIC_COLUMNS, SPLITS, require_columns
+from bidwright.plans.working import CleanedTable, opened
+from bidwright.schema import LABEL_COLUMNS, NUMERIC_COLUMNS, SPLITS
 from bidwright.sources import files
-from bidwright.sources.scratch import materialize, scratch_scope
 from bidwright.sources.tables import is_finished, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -40,7 +38,7 @@ _SIZES = "sizes.json"
 
 def split_stage(
     spark: SparkSession,
-    cleaned_path: str,
+    cleaned: str | CleanedTable,
     output_folder: str,
     parquet_options: Mapping[str, str] | None = None,
     on_stored: Callable[[str], None] | None = None,
@@ -50,19 +48,15 @@ def split_stage(
     If the Parquet write fails, all sets are stored as CSV, which `read_splits` loads just the
     same. `on_stored` is told the path of each table as soon as it is stored.
     """
-    cleaned = read_stage_input(spark, cleaned_path, "the cleaned table")
-    require_columns(cleaned, REQUIRED_COLUMNS, "the cleaned table")
-    for name in (FEATURES, LABELS):
-        files.require_apart(spark, cleaned_path, f"{output_folder}/{name}")
-    files.write_json(spark, f"{output_folder}/{_SIZES}", None)
-
-    with scratch_scope(spark):
-        # CSV is costly to parse, so everything but the features comes from one narrow copy.
-        outline = materialize(cleaned.select("row_id", "date", *LABEL_COLUMNS))
-        periods = split_by_row(outline)
+    with opened(spark, cleaned) as cleaned:
+        cleaned.require(*REQUIRED_COLUMNS)
+        for name in (FEATURES, LABELS):
+            files.require_apart(spark, cleaned.path, f"{output_folder}/{name}")
+        files.write_json(spark, f"{output_folder}/{_SIZES}", None)
+        rows = cleaned.periods.assign(cleaned.rows)
         sets = {
-            FEATURES: periods.assign(cleaned).drop("date", *LABEL_COLUMNS),
-            LABELS: periods.assign(outline).drop("date"),
+            FEATURES: rows.drop("date", *LABEL_COLUMNS),
+            LABELS: rows.select("row_id", *LABEL_COLUMNS, "split"),
         }
 
         def store(file_format: str, options: Mapping[str, str] | None) -> None:

@@ -12,10 +12,10 @@ from bidwright.plans.clean import clean_stage, store_cleaned
 from bidwright.plans.compare import KPI_SUMMARY, compare_stage, report_path
 from bidwright.plans.inventory import run_inventory, split_inventory
 from bidwright.plans.load import snapshots_from_exports
-from bidwright.plans.recommend import estimates_stage, train_stage
+from bidwright.plans.recommend import estimates_stage, train_on_cleaned
 from bidwright.plans.run import RunPaths, run_stages
 from bidwright.plans.split import read_splits, split_stage
-from bidwright.queries.inputs import INTERACTIVE_SETTINGS
+from bidwright.plans.working import CleanedTable
 from bidwright.schema import SNAPSHOT_COLUMNS
 from bidwright.sources.datasets import dataset_path, read_dataset
 from bidwright.sources.scratch import new_folder, scratch_folder, scratch_scope
@@ -56,8 +56,8 @@ def split_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs the clean and split stages. Splitting in date order keeps later days out of training.
     """
-    with _after_cleaning(spark, data_dir) as paths:
-        split_stage(spark, paths.cleaned, paths.splits)
+    with _after_cleaning(spark, data_dir) as (cleaned, paths):
+        split_stage(spark, cleaned, paths.splits)
     return read_splits(spark, paths.splits)
 
 
@@ -66,10 +66,9 @@ def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs the clean, split and train stages. The model and its validation metrics are stored too.
     """
-    with _after_cleaning(spark, data_dir) as paths:
-        split_stage(spark, paths.cleaned, paths.splits)
-        locations = (paths.splits, paths.cleaned, paths.model, paths.recommendations)
-        train_stage(spark, *locations, INTERACTIVE_SETTINGS)
+    with _after_cleaning(spark, data_dir) as (cleaned, paths):
+        split_stage(spark, cleaned, paths.splits)
+        train_on_cleaned(cleaned, paths.model, paths.recommendations)
     return read_table(spark, paths.recommendations)
 
 
@@ -79,8 +78,8 @@ def recommend_from_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     A row without a usable prediction stays in the list with no bid, so that gaps can be seen.
     """
     estimates = dataset_path(data_dir, "vpc_estimates")
-    with _after_cleaning(spark, data_dir) as paths:
-        estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
+    with _after_cleaning(spark, data_dir) as (cleaned, paths):
+        estimates_stage(spark, cleaned, estimates, paths.recommendations)
     return read_table(spark, paths.recommendations)
 
 
@@ -91,9 +90,9 @@ def compare_baseline_vs_recommended(spark: SparkSession, data_dir: str) -> DataF
     other impact reports are stored too.
     """
     estimates = dataset_path(data_dir, "vpc_estimates")
-    with _after_cleaning(spark, data_dir) as paths:
-        estimates_stage(spark, paths.cleaned, estimates, paths.recommendations)
-        compare_stage(spark, paths.cleaned, paths.recommendations, paths.reports)
+    with _after_cleaning(spark, data_dir) as (cleaned, paths):
+        estimates_stage(spark, cleaned, estimates, paths.recommendations)
+        compare_stage(spark, cleaned, paths.recommendations, paths.reports)
     return read_table(spark, report_path(paths.reports, OPTIMISTIC, KPI_SUMMARY))
 
 
@@ -103,7 +102,7 @@ def end_to_end_market_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     Each market's projected revenue is set against its actual revenue in the recommended period.
     """
     folder = new_folder(spark, "run")
-    run_stages(spark, dataset_path(data_dir, "ad_snapshots"), folder, settings=INTERACTIVE_SETTINGS)
+    run_stages(spark, dataset_path(data_dir, "ad_snapshots"), folder)
     lifts = report_path(RunPaths.under(folder).reports, OPTIMISTIC, "lift_by_market")
     return read_table(spark, lifts).select(
         "market",
@@ -136,15 +135,15 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill: ask for a Parquet codec that does not exist, and check the splits stored as CSV."""
-    with _after_cleaning(spark, data_dir) as paths:
-        split_stage(spark, paths.cleaned, paths.splits, {"compression": "unavailable"})
+    with _after_cleaning(spark, data_dir) as (cleaned, paths):
+        split_stage(spark, cleaned, paths.splits, {"compression": "unavailable"})
     return split_inventory(spark, paths.splits)
 
 
 @contextmanager
-def _after_cleaning(spark: SparkSession, data_dir: str) -> Iterator[RunPaths]:
-    """The paths of a new run whose cleaned table is stored only for the length of the block."""
+def _after_cleaning(spark: SparkSession, data_dir: str) -> Iterator[tuple[CleanedTable, RunPaths]]:
+    """A cleaned table that is stored only for the length of the block, and a new run's paths."""
     with scratch_scope(spark):
-        cleaned = f"{scratch_folder(spark)}/cleaned"
-        clean_stage(spark, dataset_path(data_dir, "ad_snapshots"), cleaned)
-        yield RunPaths.under(new_folder(spark, "run"))._replace(cleaned=cleaned)
+        path = f"{scratch_folder(spark)}/cleaned"
+        clean_stage(spark, dataset_path(data_dir, "ad_snapshots"), path)
+        yield CleanedTable(spark, path), RunPaths.under(new_folder(spark, "run"))

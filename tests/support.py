@@ -1,17 +1,17 @@
 """Building small tables and comparing Spark results with DuckDB."""
 
 import datetime
-import io
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bidwright.schema import TABLE_SCHEMAS
 
@@ -120,9 +120,20 @@ def write_lines(path: Path, *lines: str) -> str:
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def written_plans(mode: str = "formatted") -> Iterator[list[str]]:
+    """The plans of everything that is written during the block, intermediate tables included."""
+    plans, start_write = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows, mode))
+        start_write(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import pytest
 from bidwright.errors import MissingInputError
 from bidwright.operators import exports
 from bidwright.plans import load
+from bidwright.plans.clean import store_cleaned
 from bidwright.sources.export_files import read_export_lines
 from bidwright.sources.tables import read_table
 from tests.support import export_records, session_settings, table, values, write_lines
@@ -90,3 +91,11 @@ def test_unknown_columns_become_typed_columns_under_safe_names(spark):
     assert exports.unfilled_columns(raw) == ["unused"]
     assert exports.header_names(raw)["Market_2"] == "Market"
     assert values(raw, "file_name", "line_no", by="row_id") == [("a", 2), ("a", 3), ("b", 2)]
+
+
+def test_any_number_of_unknown_columns_is_carried(spark, tmp_path):
+    unknown = ",".join(f"extra {number}" for number in range(2001))
+    lines = lines_of(spark, a=[f"{HEADER},{unknown}", f"{RECORD},4"], b=[HEADER, RECORD])
+    store_cleaned(load.snapshots_from_exports(lines), str(tmp_path))
+    stored = read_table(spark, str(tmp_path))
+    assert values(stored, "extra 0", "extra 2000", by="file_name") == [(4, None), (None, None)]

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from bidwright.queries import bidding, history, inputs, preparation, projections, quality
-from tests.support import plan_of
+from bidwright.model.boosting import BoostingSettings
+from bidwright.plans.run import run_stages
+from bidwright.queries import bidding, history, inputs, preparation, projections, quality, revisions
+from bidwright.sources.datasets import dataset_path
+from tests.support import plan_of, written_plans
 
 
 def scan_of(rows, table: str) -> str:
@@ -48,3 +51,22 @@ def test_one_split_is_read_without_the_others_and_without_a_shuffle(spark, small
 )
 def test_number_of_shuffles_when_nothing_is_broadcast(crowded_spark, small_data, query, n_shuffles):
     assert plan_of(query(crowded_spark, small_data), "simple").count("Exchange") == n_shuffles
+
+
+def test_a_refresh_reads_only_the_touched_dates(spark, small_data):
+    with written_plans() as plans:
+        revisions.refresh_daily_aggregates(spark, small_data)
+    scan = next(step for step in plans[-1].split("\n\n") if "ad_snapshots.parquet" in step)
+    assert "In(date, [" in scan
+
+
+def test_a_run_parses_its_cleaned_table_once_and_prunes_later_reads(spark, small_data, tmp_path):
+    raw, quick = dataset_path(small_data, "ad_snapshots"), BoostingSettings(n_rounds=1, max_depth=1)
+    with written_plans() as plans:
+        run_stages(spark, raw, str(tmp_path), settings=quick)
+    scans = [step for plan in plans for step in plan.split("\n\n") if "/cleaned]" in step]
+    assert sum("Scan csv" in scan for scan in scans) == 1
+    test_period, baseline = scans[-2:]
+    assert "GreaterThan(date," in test_period and "GreaterThanOrEqual(date," in baseline
+    assert "campaign" not in columns_read(baseline)
+    assert not any("/splits/" in plan for plan in plans)
