@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from bidwright.functions.columns import column, one_row_each
-from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
+from bidwright.functions.numeric import nan_to_null, total
 from bidwright.operators.cleaning import (
     all_present,
     has_impossible_clicks,
     is_complete,
     nans_as_nulls,
 )
+from bidwright.operators.lookup import Lookup
 from bidwright.operators.splitting import SPLIT_SHARES, every_split, rows_before
 from bidwright.schema import MEASURE_COLUMNS, NUMERIC_COLUMNS, PLACEMENT_COLUMNS
 
@@ -107,19 +108,17 @@ def repeated_snapshots(raw: DataFrame) -> DataFrame:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)
         return sometimes_null | ~F.min(name).eqNullSafe(F.max(name))
 
-    return (
-        nans_as_nulls(raw)
-        .where(all_present(day))
-        .groupBy(*day)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
-            reduce(or_, map(varies, MEASURE_COLUMNS)).alias("figures_differ"),
-            (total("cost") - F.max_by(zero_if_missing("cost"), "row_id")).alias("surplus_cost"),
-        )
-        .where(F.col("n_rows") > 1)
+    rows = nans_as_nulls(raw).where(all_present(day))
+    groups = rows.groupBy(*day).agg(
+        F.count("*").alias("n_rows"),
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+        reduce(or_, map(varies, MEASURE_COLUMNS)).alias("figures_differ"),
     )
+    # Taking the last cost off the total would lose the others beside a huge one.
+    surplus = total(F.when(F.col("row_id") != F.col("last_row_id"), F.col("cost")))
+    repeated = Lookup.of(groups.where(F.col("n_rows") > 1), day).join(rows, "inner")
+    return repeated.groupBy(*groups.columns).agg(surplus.alias("surplus_cost"))
 
 
 def feature_drift(split_rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:

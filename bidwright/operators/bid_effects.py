@@ -1,6 +1,6 @@
 """How revenue moves with the bid. Every report takes the rows of `whatif.project`."""
 
-from typing import NamedTuple
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from bidwright.functions.columns import distinct_names
 from bidwright.functions.numeric import hold_between
 from bidwright.operators.cleaning import all_present
-from bidwright.operators.frames import collect_at_most, constant_rows
+from bidwright.operators.frames import constant_rows
 from bidwright.operators.ranking import rank_totals, top_rows
 from bidwright.schema import SEGMENT_COLUMNS
+from bidwright.session import shuffle_partitions
 
 # Sizes of bid increase: each bucket's label and the largest raise, as a fraction, that it takes.
 RAISE_BUCKETS = (
@@ -26,20 +27,11 @@ BUBBLE_SCALE, BUBBLE_LIMITS = 2, (30, 400)
 # The density grid: each axis's cell width, and its number of cells on either side of zero.
 BID_AXIS, REVENUE_AXIS = (5.0, 20), (50.0, 40)
 
-MAX_PIVOT_CHANNELS = 10_000
-
 _PAIR = ("market", "channel")
 _SPREAD = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 _SPREAD_ACCURACY = 1000
 
 
-class CrossTable(NamedTuple):
-    """One table in two shapes: a column per channel, best market first, and cell by cell."""
-
-    wide: DataFrame
-    cells: DataFrame
-
-
 def raised_bids(projected: DataFrame) -> DataFrame:
     """The plans that raise their bid."""
     return projected.where(F.col("bid_ratio") > 1)
@@ -133,29 +125,41 @@ def raised_bid_profile(projected: DataFrame) -> DataFrame:
     )
 
 
-def lift_cross_table(profile: DataFrame) -> CrossTable:
-    """Mean lift of a `raised_bid_profile`, markets by channels, with 0 where nothing was raised.
+def lift_cells(profile: DataFrame) -> DataFrame:
+    """Mean lift of a `raised_bid_profile` for every market with every channel, or else 0.
 
-    A market's rank follows the sum of its cells.
+    A market's rank follows the sum of its cells. The channels are divided among the tasks, and
+    each market visits all of these.
     """
-    lifts = F.map_from_entries(F.collect_list(F.struct("channel", "avg_rev_lift")))
-    found = collect_at_most(profile.select("channel").distinct(), MAX_PIVOT_CHANNELS, "channels")
-    channels = sorted(row.channel for row in found)
-    channel_list = F.lit(channels).cast("array<string>")
-    totals = profile.groupBy("market").agg(lifts.alias("lifts"), F.sum("avg_rev_lift").alias("sum"))
-    markets = rank_totals(totals, [], [F.desc("sum"), "market"], "market_rank")
+    n_blocks = shuffle_partitions(profile.sparkSession)
+    channels = profile.select("channel", F.pmod(F.hash("channel"), F.lit(n_blocks)).alias("block"))
+    markets = _ranked_markets(profile).drop("lifts")
+    return (
+        markets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .join(channels.distinct(), "block")
+        .join(profile, list(_PAIR), "left")
+        .select(*_PAIR, F.coalesce("avg_rev_lift", F.lit(0.0)).alias("avg_rev_lift"), "market_rank")
+    )
 
-    def lift_in(channel):
-        return F.coalesce(F.try_element_at("lifts", channel), F.lit(0.0))
 
-    titles = distinct_names(channels, ["market", "market_rank"])
-    wide = markets.orderBy("market_rank").select(
-        "market", *[lift_in(F.lit(channel)).alias(title) for channel, title in titles.items()]
-    )
-    cells = markets.withColumn("channel", F.explode(channel_list)).select(
-        *_PAIR, lift_in(F.col("channel")).alias("avg_rev_lift"), "market_rank"
+def lift_cross_table(profile: DataFrame) -> DataFrame:
+    """`lift_cells` with a column for every channel, best market first."""
+    channels = sorted(row.channel for row in profile.select("channel").distinct().collect())
+    listed = F.from_json(F.lit(json.dumps(channels)), "array<string>")
+    lifts = F.transform(listed, lambda c: F.coalesce(F.try_element_at("lifts", c), F.lit(0.0)))
+    return (
+        _ranked_markets(profile)
+        .select("market", "market_rank", lifts.alias("lifts"))
+        .orderBy("market_rank")
+        .selectExpr("market", *(f"get(lifts, {number})" for number in range(len(channels))))
+        .toDF("market", *distinct_names(channels, ["market"]).values())
     )
-    return CrossTable(wide, cells)
+
+
+def _ranked_markets(profile: DataFrame) -> DataFrame:
+    lifts = F.map_from_entries(F.collect_list(F.struct("channel", "avg_rev_lift")))
+    totals = profile.groupBy("market").agg(lifts.alias("lifts"), F.sum("avg_rev_lift").alias("sum"))
+    return rank_totals(totals, [], [F.desc("sum"), "market"], "market_rank")
 
 
 def top_gaining_segments(projected: DataFrame, limit: int = 15) -> DataFrame:

@@ -160,15 +160,16 @@ def lift_attribution(projected: DataFrame, by: Sequence[str] = ("market", "chann
 
     `from_prediction` is the predicted value of the old clicks less their actual revenue, and
     `from_bonus` is the scenario's mark-up. Neither needs a bid to change; only `from_bids`, the
-    value of the clicks gained or lost, does.
+    value of the clicks gained or lost, does. A plan with a negative bid loses all its clicks.
     """
     before, after = (F.col(n) * F.col("value_per_click_pred") for n in ("clicks", "clicks_pred"))
     return (
-        projected.where(all_present([*by, "rev_pred"]))
+        projected.where(all_present(by))
+        .fillna(0.0, ["clicks_pred", "rev_pred"])
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_plans"),
-            F.sum("rev_change_abs").alias("lift_abs"),
+            F.sum(F.col("rev_pred") - F.col("revenue")).alias("lift_abs"),
             F.sum(before - F.col("revenue")).alias("from_prediction"),
             F.sum(after - before).alias("from_bids"),
             F.sum(F.col("rev_pred") - after).alias("from_bonus"),

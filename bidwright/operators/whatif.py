@@ -15,8 +15,6 @@ from bidwright.operators.frames import collect_at_most
 OUTCOME_COLUMNS = ("cost", "conversions", "revenue")
 PROJECTION_INPUTS = ("clicks", *OUTCOME_COLUMNS, "value_per_click_pred", "bid_old", "bid_new")
 
-MAX_SCENARIOS = 1_000
-
 
 @dataclass(frozen=True)
 class Scenario:
@@ -43,12 +41,15 @@ def resolve_scenario(scenario: Scenario | str) -> Scenario:
     return SCENARIOS[scenario]
 
 
-def scenarios_from(table: DataFrame) -> list[Scenario]:
-    """The scenarios of a settings table with `scenario`, `elasticity` and the two bonuses."""
+def scenarios_from(table: DataFrame, max_scenarios: int = 1_000) -> list[Scenario]:
+    """The scenarios of a settings table with `scenario`, `elasticity` and the two bonuses.
+
+    They become constants of a plan, so more than `max_scenarios` are refused.
+    """
     settings = table.withColumnRenamed("scenario", "name").select(
         *[field.name for field in fields(Scenario)]
     )
-    return [Scenario(*row) for row in collect_at_most(settings, MAX_SCENARIOS, "scenarios")]
+    return [Scenario(*row) for row in collect_at_most(settings, max_scenarios, "scenarios")]
 
 
 def with_bid_ratio(plans: DataFrame) -> DataFrame:

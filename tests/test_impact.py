@@ -4,6 +4,7 @@ import pytest
 
 from bidwright.operators import bid_effects, impact, trends
 from bidwright.operators.whatif import CONSERVATIVE, OPTIMISTIC, Scenario, project, resolve_scenario
+from bidwright.sources.tables import write_csv
 from tests.support import day, frame, table, values
 
 # Clicks ignore the bid here, so an ordinary plan always projects a revenue of 200.
@@ -64,7 +65,7 @@ def test_the_wide_table_ranks_markets_by_their_sum_of_means(spark):
         for market, channel, lift in lifts
     ]
     profile = bid_effects.raised_bid_profile(projected(spark, plans))
-    wide = bid_effects.lift_cross_table(profile).wide
+    wide = bid_effects.lift_cross_table(profile)
     assert wide.columns == ["market", "Search", "search_2"]
     assert wide.collect() == [("DE", 0, 5), ("UK", 1, 3)]
 
@@ -79,3 +80,13 @@ def test_an_unchanged_bid_earns_none_of_its_projected_lift(spark):
     causes = impact.lift_attribution(projected(spark, [{"bid_new": 1.0}], OPTIMISTIC))
     (found,) = values(causes, "lift_abs", "from_prediction", "from_bids", "from_bonus")
     assert found == pytest.approx((29, -1, 0, 30))
+
+
+def test_the_cross_table_takes_any_number_of_channels(spark, tmp_path):
+    cells = [("DE", "c00000", 1.0), *(("UK", f"c{n:05}", float(n)) for n in range(10_001))]
+    profile = frame(spark, "market string, channel string, avg_rev_lift double", cells)
+    assert bid_effects.lift_cells(profile).count() == 2 * 10_001
+    write_csv(bid_effects.lift_cross_table(profile), str(tmp_path))
+    header, best = min(tmp_path.glob("*.csv")).read_text().splitlines()[:2]
+    assert header.count(",") == 10_001
+    assert best.startswith("UK,0.0,1.0,") and best.endswith(",10000.0")
