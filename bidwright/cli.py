@@ -18,6 +18,7 @@ from bidwright.plans import upkeep
 from bidwright.plans.clean import clean_stage, read_bounds, write_bounds
 from bidwright.plans.compare import KPI_TABLE, compare_stage, report_path
 from bidwright.plans.load import adapt_exports, load_exports, read_raw
+from bidwright.plans.nightly import next_day_run
 from bidwright.plans.recommend import IMPORTANCE, estimates_stage, score_stage, train_stage
 from bidwright.plans.run import RunPaths, run_stages
 from bidwright.plans.split import split_stage
@@ -133,6 +134,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _show_impact(spark, RunPaths.under(options.output).reports, options.scenario)
 
 
+def _nightly(spark: SparkSession, options: Namespace) -> None:
+    """Apply restatements, retrain on the whole history and issue the bids for the coming day."""
+    next_day_run(spark, options.raw, options.updates, options.output, _boosting(options))
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score a cleaned table with a saved model."""
     score_stage(spark, options.model, options.cleaned, options.output)
@@ -207,9 +213,13 @@ def _show_impact(spark: SparkSession, reports_folder: str, scenario: str) -> Non
         _show(read_table(spark, report_path(reports_folder, scenario, report)).orderBy(order))
 
 
+def _boosting(options: Namespace) -> BoostingSettings:
+    return BoostingSettings(n_rounds=options.rounds, min_gain=options.min_gain or None)
+
+
 def _training_choices(options: Namespace) -> dict:
     return {
-        "settings": BoostingSettings(n_rounds=options.rounds, min_gain=options.min_gain),
+        "settings": _boosting(options),
         "exclude_features": OUTCOME_FEATURES if options.without_outcomes else (),
     }
 
@@ -249,19 +259,24 @@ def _add_stage_commands(commands) -> None:
     _command(commands, "recommend", _recommend, "cleaned", "estimates", "output")
     compare = _command(commands, "compare", _compare, "cleaned", "recommendations", "output")
     run = _command(commands, "run", _run, "raw", "output")
+    nightly = _command(commands, "nightly", _nightly, "raw", "updates", "output")
     _command(commands, "score", _score, "model", "cleaned", "output")
 
     for command in (clean, run):
         command.add_argument(
             "--format", choices=["csv", "parquet"], default="csv", help="of the cleaned table"
         )
-    for command in (train, run):
+    for command in (train, run, nightly):
         command.add_argument(
-            "--rounds", type=int, default=DEFAULT_SETTINGS.n_rounds, help="boosting rounds"
+            "--rounds", type=int, default=DEFAULT_SETTINGS.n_rounds, help="most boosting rounds"
         )
         command.add_argument(
-            "--min-gain", type=float, help="stop once a tree cuts the error by less than this share"
+            "--min-gain",
+            type=float,
+            default=DEFAULT_SETTINGS.min_gain,
+            help="stop once a tree explains less than this share of the variance; 0 never stops",
         )
+    for command in (train, run):
         command.add_argument(
             "--without-outcomes",
             action="store_true",

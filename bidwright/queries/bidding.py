@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidwright.operators import alternatives, bids, budget
+from bidwright.operators.allocation import allocate_spend
 from bidwright.operators.bid_paths import compound_bids
-from bidwright.queries.inputs import recommended_history
+from bidwright.queries.inputs import estimated_snapshots, recommended_history
 from bidwright.sources.datasets import read_dataset
 from bidwright.sources.scratch import new_folder
 from bidwright.sources.tables import read_table, write_csv, write_table
@@ -100,3 +101,8 @@ def break_even_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     It is found to three places and is null above 2. Hold it against `observed_click_elasticity`.
     """
     return budget.break_even_elasticity(read_dataset(spark, data_dir, "bid_plans"))
+
+
+def optimal_spend_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids that would have earned most from each day's actual spend, within all bid limits."""
+    return allocate_spend(estimated_snapshots(spark, data_dir))

@@ -169,3 +169,32 @@ SELECT market, channel, max(n) AS n_plans, max(extra) AS extra_cost,
     min(e) FILTER (pays) AS elasticity, arg_min(gain, e) FILTER (pays) AS extra_revenue
 FROM trials GROUP BY market, channel
 """
+
+# A bid is `t * weight`, held to its limits. Spend is found at every t where some bid meets a limit,
+# and between two of these it is a straight line.
+BEST_ALLOCATION = f"""
+WITH {sql.USABLE},
+used AS (
+    SELECT row_id, date, clicks, cost, bid_old, value_per_click_pred AS pred,
+        greatest(bid_old, 1e-6) AS old, old * pow(clicks * pred / cost, 10) AS weight,
+        least(greatest(bid_old * 0.8::DOUBLE, bid_cap_min), bid_cap_max) AS low,
+        least(greatest(bid_old * 1.2::DOUBLE, bid_cap_min), bid_cap_max) AS high
+    FROM usable JOIN ({sql.chosen_estimates("DESC")}) USING (row_id)
+    WHERE date IS NOT NULL AND clicks > 0 AND cost > 0 AND pred > 0 AND bid_old > 0
+        AND bid_cap_min > 0 AND bid_cap_max > 0),
+bends AS (
+    SELECT date, t, sum(cost) AS budget,
+        sum(cost * least(greatest(t * weight, low), high) / old) AS spend
+    FROM (SELECT DISTINCT date, unnest([low / weight, high / weight]) AS t FROM used)
+    JOIN used USING (date) GROUP BY ALL),
+days AS (
+    SELECT date, max(budget) AS day_budget, min(spend) <= day_budget * (1 + 1e-9) AS feasible,
+        max([t, spend]) FILTER (spend <= budget) AS a, min([t, spend]) FILTER (spend > budget) AS b,
+        (day_budget - a[2]) / nullif(b[2] - a[2], 0) AS part,
+        coalesce(a[1] + (b[1] - a[1]) * part, a[1], 0) AS best
+    FROM bends GROUP BY date)
+SELECT row_id, date, day_budget, feasible, bid_old,
+    least(greatest(best * weight, low), high) AS bid_new, cost * (bid_new / old) AS cost_pred,
+    clicks * pow(bid_new / old, 0.9::DOUBLE) * pred * 1.15::DOUBLE AS rev_pred
+FROM used JOIN days USING (date)
+"""

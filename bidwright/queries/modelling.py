@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.model import evaluation, selection
-from bidwright.model.boosting import TrainingSet, ValueModel
+from bidwright.model.boosting import DEFAULT_SETTINGS, TrainingSet, ValueModel
 from bidwright.model.roles import OUTCOME_FEATURES, FeatureRoles
 from bidwright.operators.cleaning import clean
 from bidwright.operators.exports import header_names, unfilled_columns, with_row_ids
 from bidwright.operators.frames import constant_rows
 from bidwright.operators.splitting import in_split
 from bidwright.plans.load import snapshots_from_exports
-from bidwright.queries.inputs import (
-    INTERACTIVE_SETTINGS,
-    PreparedRows,
-    prepared_snapshots,
-    raw_snapshots,
-)
+from bidwright.plans.nightly import BIDS, next_day_run
+from bidwright.queries.inputs import PreparedRows, prepared_snapshots, raw_snapshots
 from bidwright.schema import SPLITS
-from bidwright.sources.datasets import read_dataset
+from bidwright.sources.datasets import dataset_path, read_dataset
 from bidwright.sources.scratch import materialize, new_folder
 from bidwright.sources.tables import read_table, write_csv, write_table
 
@@ -81,14 +77,14 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = prepared_snapshots(spark, data_dir)
     training = TrainingSet.of(rows.splits("train"))
-    model = training.fit(INTERACTIVE_SETTINGS)
+    model = training.fit_at_least(evaluation.MIN_ROUNDS_TO_JUDGE, DEFAULT_SETTINGS)
     return evaluation.error_by_round(model, training, rows.splits("valid"))
 
 
 def vpc_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error of each depth and learning rate. The winner is tested and saved."""
     rows = prepared_snapshots(spark, data_dir)
-    chosen, report = selection.tune(*map(rows.splits, SPLITS), INTERACTIVE_SETTINGS)
+    chosen, report = selection.tune(*map(rows.splits, SPLITS))
     chosen.save(new_folder(spark, "model"))
     return report
 
@@ -96,7 +92,7 @@ def vpc_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last three months, each predicted by a model trained before it. Errors are stored."""
     cleaned = clean(raw_snapshots(spark, data_dir))
-    predictions = materialize(selection.backtest_monthly(cleaned, INTERACTIVE_SETTINGS))
+    predictions = materialize(selection.backtest_monthly(cleaned))
     write_csv(selection.accuracy_by_month(predictions), new_folder(spark, "backtest_accuracy"))
     return predictions
 
@@ -131,12 +127,20 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_day_bid_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every placement's bid for the coming day, from a model of the whole restated history."""
+    folder = new_folder(spark, "next_day")
+    raw, updates = (dataset_path(data_dir, name) for name in ("ad_snapshots", "snapshot_updates"))
+    next_day_run(spark, raw, updates, folder)
+    return read_table(spark, f"{folder}/{BIDS}")
+
+
 def _train(
     rows: PreparedRows, label: str = "value_per_click", roles: FeatureRoles | None = None
 ) -> ValueModel:
     training = TrainingSet.of(rows.splits("train"), label, roles)
     log.info("Learning %s from %s", label, training.encoder.roles)
-    return training.fit(INTERACTIVE_SETTINGS)
+    return training.fit()
 
 
 def _score_and_validate(

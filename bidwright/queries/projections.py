@@ -5,13 +5,14 @@ The optimistic scenario applies unless a query is about scenarios.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.operators import bid_effects, impact
+from bidwright.operators import backtest, bid_effects, impact
+from bidwright.operators.estimates import with_latest_estimate
 from bidwright.operators.whatif import OPTIMISTIC, scenarios_from
 from bidwright.plans import compare
 from bidwright.queries.inputs import planned_baseline, projected_plans, usable_snapshots
 from bidwright.sources.datasets import read_dataset
-from bidwright.sources.scratch import new_folder
-from bidwright.sources.tables import read_table, write_csv
+from bidwright.sources.scratch import materialize, new_folder
+from bidwright.sources.tables import read_table, write_csv, write_table
 
 
 def whatif_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,19 @@ def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.sweep_scenarios(planned_baseline(spark, data_dir), plans, scenarios)
 
 
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each scenario comes to what followed the raises and cuts that really happened.
+
+    Every applied change is stored too, with the `row_id` of the snapshots before and after it.
+    """
+    path = new_folder(spark, "applied_changes")
+    write_table(backtest.applied_changes(usable_snapshots(spark, data_dir)), path)
+    estimates = read_dataset(spark, data_dir, "vpc_estimates")
+    scenarios = scenarios_from(read_dataset(spark, data_dir, "bid_scenarios"))
+    changes = with_latest_estimate(read_table(spark, path), estimates)
+    return backtest.projection_errors(changes, scenarios)
+
+
 def lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked revenue lift by market, channel and device. One report of each is stored.
 
@@ -108,9 +122,9 @@ def raised_bid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean lift of raised bids for every market and channel. The wide table is stored."""
-    table = bid_effects.lift_cross_table(raised_bid_profile(spark, data_dir))
-    write_csv(table.wide, new_folder(spark, "market_channel_lift"))
-    return table.cells
+    profile = materialize(raised_bid_profile(spark, data_dir))
+    write_csv(bid_effects.lift_cross_table(profile), new_folder(spark, "market_channel_lift"))
+    return bid_effects.lift_cells(profile)
 
 
 def top_gaining_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +133,10 @@ def top_gaining_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bid_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plan as a point of the bid-change versus revenue-change scatter."""
+    """The plans as points of the bid-change versus revenue-change scatter.
+
+    A plan with a negative bid has no projected revenue and is not a point.
+    """
     return bid_effects.change_points(projected_plans(spark, data_dir), "plan_id")
 
 

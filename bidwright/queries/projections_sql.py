@@ -85,12 +85,12 @@ FROM (
 
 LIFT_CAUSES = f"""
 WITH {sql.PROJECTED}
-SELECT market, channel, count(*) AS n_plans, sum(lift) AS lift_abs,
+SELECT market, channel, count(*) AS n_plans, sum(coalesce(rev_pred, 0) - revenue) AS lift_abs,
     sum(clicks * value_per_click_pred - revenue) AS from_prediction,
-    sum((clicks_pred - clicks) * value_per_click_pred) AS from_bids,
-    sum(clicks_pred * value_per_click_pred * 0.15) AS from_bonus,
+    sum((coalesce(clicks_pred, 0) - clicks) * value_per_click_pred) AS from_bids,
+    sum(coalesce(clicks_pred, 0) * value_per_click_pred * 0.15) AS from_bonus,
     sum(cost_pred - cost) AS extra_cost
-FROM projected WHERE r >= 0 AND market IS NOT NULL AND channel IS NOT NULL GROUP BY market, channel
+FROM projected WHERE market IS NOT NULL AND channel IS NOT NULL GROUP BY market, channel
 """
 
 BUCKET_LIFTS = f"""
@@ -142,3 +142,26 @@ SELECT least(greatest(floor(bid_change_percent / 5), -20), 20)::INT AS x_cell,
     count(*) AS n_plans, sum(rev_change_abs) AS rev_change
 FROM ({CHANGE_POINTS}) GROUP BY x_cell, y_cell
 """
+
+PROJECTION_ERRORS = f"""
+WITH {sql.USABLE},
+kept AS (
+    SELECT * REPLACE ({sql.each("cost, conversions, revenue", "coalesce($, 0) AS $")}),
+        dense_rank() OVER (PARTITION BY {sql.PLACEMENT} ORDER BY date) AS day_no
+    FROM usable WHERE date IS NOT NULL AND {sql.each(sql.PLACEMENT, "$ IS NOT NULL", " AND ")}
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY {sql.PLACEMENT}, date)),
+changes AS (
+    SELECT scenario, b.clicks, b.cost, b.revenue, b.conversions, b.bid_old / a.bid_old AS r,
+        a.clicks * pow(r, elasticity) AS c, a.cost * r AS cost_pred,
+        c * value_per_click_pred * vpc_bonus AS rev_pred,
+        c * a.conversions / greatest(a.clicks, 1e-6) * cvr_bonus AS conv_pred
+    FROM kept AS a JOIN ({sql.chosen_estimates("DESC")}) USING (row_id)
+    JOIN kept AS b USING ({sql.PLACEMENT}), bid_scenarios
+    WHERE b.day_no = a.day_no + 1 AND a.bid_old > 0 AND b.bid_old > 0 AND a.bid_old <> b.bid_old
+        AND value_per_click_pred IS NOT NULL)
+SELECT scenario, if(r > 1, 'raise', 'cut') AS direction, count(*) AS n_changes,
+    sum(clicks::DOUBLE) AS clicks, sum(c) AS clicks_pred, sum(cost) AS cost,
+    sum(cost_pred) AS cost_pred, sum(revenue) AS rev, sum(rev_pred) AS rev_pred,
+    sum(conversions) AS conv, sum(conv_pred) AS conv_pred, avg(abs(rev_pred - revenue)) AS rev_mae
+FROM changes GROUP BY ALL
+"""

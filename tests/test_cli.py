@@ -7,8 +7,9 @@ import pytest
 
 from bidwright.cli import main
 from bidwright.sources.datasets import dataset_path
+from bidwright.sources.ranged import RangedTable
 from bidwright.sources.tables import read_manifest, read_table
-from bidwright.sources.versioned import AppendOnlyTable, VersionedTable
+from bidwright.sources.versioned import AppendOnlyTable
 from tests.support import values, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,10 +58,17 @@ def test_a_run_on_merged_snapshots_equips_the_scoring_stream(spark, small_data,
     assert AppendOnlyTable(spark, f"{live}/recommendations").read().count() > 0
 
 
+def test_the_nightly_run_stores_its_model_and_bids(spark, small_data, tmp_path):
+    inputs = (dataset_path(small_data, name) for name in ("ad_snapshots", "snapshot_updates"))
+    run("nightly", *inputs, tmp_path, "--rounds", 1)
+    assert (tmp_path / "model" / "model.json").exists()
+    assert read_manifest(spark, f"{tmp_path}/bids")["format"] == "csv"
+
+
 def test_a_stream_with_two_feeds(spark, small_data, tmp_path):
     feeds = [landing_folder(tmp_path, small_data, n) for n in ("snapshot_updates", "vpc_estimates")]
     run("stream", "bids", *feeds, tmp_path / "live", "--files-per-batch", 1)
-    assert VersionedTable(spark, f"{tmp_path}/live/recommendations", ["row_id"]).read().count() > 0
+    assert RangedTable(spark, f"{tmp_path}/live/recommendations", "row_id").read().count() > 0
 
 
 def test_loaded_exports_can_be_cleaned(spark, tmp_path):

@@ -1,14 +1,31 @@
 """The queries that train a model, judged by held-out accuracy on the sample data."""
 
+import datetime
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from bidwright.functions.marketing import CALENDAR_FEATURES
-from bidwright.queries import modelling, stages, stages_sql, streams, streams_sql
-from bidwright.schema import BID_COLUMNS, TEXT_COLUMNS
+from bidwright.model.boosting import DEFAULT_SETTINGS, TrainingSet
+from bidwright.plans.compare import report_path
+from bidwright.plans.run import RunPaths, run_stages
+from bidwright.queries import (
+    inputs_sql,
+    modelling,
+    revisions_sql,
+    stages,
+    stages_sql,
+    streams,
+    streams_sql,
+)
+from bidwright.schema import BID_COLUMNS, PLACEMENT_COLUMNS, TEXT_COLUMNS
+from bidwright.sources.datasets import dataset_path
+from bidwright.sources.tables import read_table
 from tests.support import run_sql, started_together
 
 QUERIES = (
@@ -24,16 +41,30 @@ QUERIES = (
     modelling.vpc_model_reload_scoring,
     modelling.vpc_feature_importance,
     modelling.boosting_round_curve,
+    modelling.next_day_bid_run,
 )
 LABEL, PREDICTION = "value_per_click", "value_per_click_pred"
 
 
 @pytest.fixture(scope="module")
-def result(spark, small_data):
+def result(spark, small_data, tmp_path_factory):
+    """The queries' rows. To save time their fits end after 24 rounds; the whole run's does not."""
+    fit = TrainingSet.fit
+
+    def shortened(training, settings=DEFAULT_SETTINGS):
+        most = 24 if training.encoder.n_train < 10_000 else settings.n_rounds
+        return fit(training, replace(settings, n_rounds=min(settings.n_rounds, most)))
+
     def run(query) -> pd.DataFrame:
         return query(spark, small_data).toArrow().to_pandas()
 
-    with started_together({query: partial(run, query) for query in QUERIES}) as running:
+    def whole_run() -> RunPaths:
+        folder, data_dir = str(tmp_path_factory.mktemp("run")), Path(small_data).with_name("sf0.01")
+        run_stages(spark, dataset_path(str(data_dir), "ad_snapshots"), folder)
+        return RunPaths.under(folder)
+
+    tasks = {run_stages: whole_run, **{query: partial(run, query) for query in QUERIES}}
+    with patch.object(TrainingSet, "fit", shortened), started_together(tasks) as running:
         yield lambda query: running[query].result()
 
 
@@ -109,20 +140,33 @@ def test_recommendations_cover_the_test_period(result, history):
     assert mae(bids.value_per_click_current, bids[PREDICTION]) < baseline_mae(history, "test") / 2
 
 
-def test_a_whole_run_reports_the_lift_of_its_recommendations(result, history):
+def test_markets_are_ranked_against_the_recommended_period(result, history):
     lifts = result(stages.end_to_end_market_lift).set_index("market").sort_values("lift_rank")
-    bids = result(stages.train_and_recommend)
-    dates, numbers = bids.date.dropna(), bids.select_dtypes("number").fillna(0)
-    growth = (numbers.bid_new / numbers.bid_old.clip(lower=1e-6)).clip(lower=0) ** 0.9
-    projected = (numbers.clicks * growth * numbers[PREDICTION] * 1.15).groupby(bids.market)
-    actual = history[history.date.between(dates.min(), dates.max())].groupby("market").revenue.sum()
-    assert set(lifts.index) == set(actual.index) & set(bids.market)
-    np.testing.assert_array_equal(lifts.n_recommendations, projected.size()[lifts.index])
+    test = history[history.split == "test"]
+    in_period = history.date.between(test.date.dropna().min(), test.date.dropna().max())
+    actual = history[in_period].groupby("market").revenue.sum()
+    assert set(lifts.index) == set(actual.index) & set(test.market)
+    np.testing.assert_array_equal(lifts.n_recommendations, test.market.value_counts()[lifts.index])
     np.testing.assert_allclose(lifts.rev, actual[lifts.index])
-    np.testing.assert_allclose(lifts.rev_pred.sum(), projected.sum()[lifts.index].sum(), rtol=0.02)
     assert lifts.lift_pct.is_monotonic_decreasing
 
 
+def test_every_placement_gets_a_bid_for_the_coming_day(result, small_data):
+    bids = result(modelling.next_day_bid_run).set_index("row_id").sort_index()
+    merged = inputs_sql.usable(f"({revisions_sql.MERGED_SNAPSHOTS})")
+    rows = run_sql(inputs_sql.featured(f"({merged})"), small_data).to_pandas()
+    placed = rows.dropna(subset=[*PLACEMENT_COLUMNS, "date"]).sort_values(["date", "row_id"])
+    placements = placed.groupby(list(PLACEMENT_COLUMNS)).agg(
+        row_id=("row_id", "last"), mean=(LABEL, "mean"), n=(LABEL, "count")
+    )
+    assert list(bids.index) == sorted(placements.row_id)
+    assert set(bids.n_train) == {rows[LABEL].count()}
+    assert set(bids.bid_date) == {rows.date.dropna().max() + datetime.timedelta(days=1)}
+    assert_follows_policy(bids)
+    means = placements[placements.n >= 10].set_index("row_id")["mean"]
+    assert mae(means, bids[PREDICTION][means.index]) < 0.6 * mae(means, rows[LABEL].mean())
+
+
 def test_outcomes_outweigh_the_calendar(result):
     ranking = result(modelling.vpc_feature_importance).sort_values("place").set_index("feature")
     outcomes = ranking.importance[["revenue", "conversions", "cvr_calc", "cpa_calc"]]
@@ -135,7 +179,7 @@ def test_outcomes_outweigh_the_calendar(result):
 
 def test_training_error_falls_with_every_tree(result, history):
     curve = result(modelling.boosting_round_curve).set_index("round_no").sort_index()
-    assert list(curve.index) == list(range(1, 21))
+    assert list(curve.index) == list(range(1, 25))
     assert curve.train_rmse.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.valid_mae.idxmin()]
     np.testing.assert_allclose(curve.baseline_mae, baseline_mae(history, "valid"))
@@ -177,3 +221,19 @@ def test_every_complete_message_gets_one_bid(result, history, small_data):
     assert_follows_policy(bids)
     train_mean = history[LABEL][history.split == "train"].mean()
     assert mae(messages[LABEL], bids[PREDICTION]) < 0.65 * mae(messages[LABEL], train_mean)
+
+
+def test_a_whole_run_projects_its_stored_bids_close_to_the_truth(spark, result):
+    paths = result(run_stages)
+    bids = read_table(spark, paths.recommendations).toPandas()
+    lifts = read_table(spark, report_path(paths.reports, "optimistic", "lift_by_market")).toPandas()
+
+    def projected(prediction: pd.Series, bid: pd.Series) -> pd.Series:
+        growth = (bid.fillna(0) / bids.bid_old.fillna(0).clip(lower=1e-6)).clip(lower=0) ** 0.9
+        return (bids.clicks * growth * prediction * 1.15).groupby(bids.market).sum()[lifts.market]
+
+    np.testing.assert_allclose(lifts.rev_pred, projected(bids[PREDICTION], bids.bid_new))
+    truth = bids.value_per_click_current
+    step = (truth / truth.clip(lower=1e-6)).clip(0.8, 1.2)
+    true_bid = np.minimum(np.maximum(bids.bid_old * step, bids.bid_cap_min), bids.bid_cap_max)
+    assert lifts.rev_pred.sum() == pytest.approx(projected(truth, true_bid).sum(), rel=0.15)
