@@ -54,6 +54,8 @@ def any_spark(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
