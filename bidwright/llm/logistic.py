@@ -1,6 +1,6 @@
 """Sparse multinomial logistic regression, for fitting small classifiers on a bounded sample.
 
-Class 0 is the reference, with logit 0, so a row without features gets the intercepts alone.
+Class 0 always has logit 0, and a row without features gets the intercepts alone.
 """
 
 from collections import deque

@@ -74,8 +74,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
     choices = min(_MAX_CHOICES, 1 << max(1, 2 * length // 3).bit_length() - 1)
+    # Keys depend on what shares a batch, so a task that is run again must get the same batches.
     anchors = map_batches(
-        texts,
+        texts.sortWithinPartitions("doc_id"),
         partial(_find_anchors, length=length, choices=choices),
         "doc_id bigint, segment bigint, key bigint, is_shared boolean",
     )
