@@ -100,7 +100,8 @@ def repeated_snapshots(raw: DataFrame) -> DataFrame:
     """Placements reported more than once for a day, and the cost that the repeats add.
 
     The row loaded last counts as the real one. Every figure is a mergeable aggregate, so a
-    placement repeated any number of times is reduced before the shuffle.
+    placement repeated any number of times is reduced before the shuffle. The surplus takes a
+    second pass, in which only the repeated groups are summed.
     """
     day = ["date", *PLACEMENT_COLUMNS]
 

@@ -23,7 +23,8 @@ class RangedTable(NumberedFolders):
     """A table in files that each hold one range of an integer id, and at most `file_rows` rows.
 
     A batch reads and rewrites only the files whose ranges it touches, so its cost does not grow
-    with the table or with its age. Each version's manifest lists all of its files, old and new.
+    with the table or with its age. Each version's manifest lists all of its files, old and new,
+    so choose `file_rows` such that they stay below some hundred thousand.
     """
 
     _prefix = "version-"

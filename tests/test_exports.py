@@ -81,7 +81,7 @@ def test_unknown_columns_become_typed_columns_under_safe_names(spark):
         b=[f"{HEADER},Market", f"{RECORD},north"],
     )
     raw = exports.with_row_ids(load.snapshots_from_exports(lines))
-    extras = {name: kind for name, kind in raw.dtypes if raw.schema[name].metadata}
+    extras = {name: kind for name, kind in raw.dtypes if name in exports.header_names(raw)}
     assert extras == {
         "Market_2": "string",
         "source_row_id": "string",

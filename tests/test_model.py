@@ -151,6 +151,8 @@ def test_fits_take_turns_when_their_caches_would_not_fit(
     monkeypatch.setattr(selection, "CACHED_ROWS_PER_CORE", rows_per_core)
     rows = ruled_rows(spark)
     chosen, _ = selection.tune(rows, rows, rows, QUICK, depths=(1, 2, 4), learning_rates=[0.08])
+    # The first fit, which sets the length of the others, always runs alone in this thread.
+    threads.remove(threading.get_ident())
     assert (chosen.settings.max_depth, len(threads) > 1) == (4, side_by_side)
 
 

@@ -43,7 +43,6 @@ def test_one_split_is_read_without_the_others_and_without_a_shuffle(spark, small
         (projections.whatif_projection, 0),
         (bidding.plan_guardrail_check, 0),
         (preparation.leak_free_split, 0),
-        (quality.repeated_snapshot_audit, 1),
         (history.target_attainment, 1),
         (history.campaign_rolling_trends, 2),
         (bidding.bid_limit_report, 3),
@@ -53,6 +52,12 @@ def test_number_of_shuffles_when_nothing_is_broadcast(crowded_spark, small_data,
     assert plan_of(query(crowded_spark, small_data), "simple").count("Exchange") == n_shuffles
 
 
+def test_only_the_rows_of_repeated_groups_are_shuffled_a_second_time(spark, small_data):
+    plan = plan_of(quality.repeated_snapshot_audit(spark, small_data), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_a_refresh_reads_only_the_touched_dates(spark, small_data):
     with written_plans() as plans:
         revisions.refresh_daily_aggregates(spark, small_data)
