@@ -21,7 +21,7 @@ from bidwright.operators.whatif import (
     resolve_scenario,
 )
 from bidwright.plans.load import read_stage_input
-from bidwright.plans.working import CleanedTable, opened
+from bidwright.plans.working import DESCRIPTION, CleanedTable, opened
 from bidwright.schema import SEGMENT_COLUMNS, require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
@@ -62,7 +62,8 @@ def compare_stage(
     scenario = resolve_scenario(scenario)
     needed = ["row_id", *_GRAIN, *PROJECTION_INPUTS]
     with opened(spark, cleaned) as cleaned:
-        cleaned.require(*_GRAIN, *OUTCOME_COLUMNS)
+        history = cleaned.for_one_pass()
+        require_columns(history, [*_GRAIN, *OUTCOME_COLUMNS], DESCRIPTION)
         recommendations = read_stage_input(spark, recommendations_path, "the recommendations")
         require_columns(recommendations, needed, "the recommendations")
         for input_path in (cleaned.path, recommendations_path):
@@ -71,7 +72,7 @@ def compare_stage(
         projected = materialize(project(recommendations.select(*needed), scenario))
         # No report needs the baseline finer than day and segment.
         baseline = materialize(
-            impact.in_planned_period(cleaned.rows, projected)
+            impact.in_planned_period(history, projected)
             .groupBy(*_GRAIN)
             .agg(*[total(zero_if_missing(name)).alias(name) for name in OUTCOME_COLUMNS])
         )

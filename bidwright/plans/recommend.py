@@ -13,7 +13,7 @@ from bidwright.model.roles import FeatureRoles
 from bidwright.operators import bids
 from bidwright.operators.estimates import ESTIMATE_INPUTS, with_latest_estimate
 from bidwright.operators.row_ids import require_supplied_ids, require_unique_ids
-from bidwright.operators.splitting import in_split
+from bidwright.operators.splitting import in_split, split_by_row
 from bidwright.plans.load import read_stage_input
 from bidwright.plans.split import read_splits
 from bidwright.plans.working import DESCRIPTION, CleanedTable, opened
@@ -58,11 +58,14 @@ def train_stage(
     The model, its validation metrics and its feature importances go to `model_folder`.
     """
     splits = read_splits(spark, splits_folder)
-    files.require_apart(spark, splits_folder, output_path)
-    with opened(spark, cleaned_path) as cleaned:
-        _check_cleaned(cleaned, output_path)
+    with scratch_scope(spark):
+        cleaned = read_stage_input(spark, cleaned_path, DESCRIPTION)
+        require_columns(cleaned, bids.RECOMMENDATION_INPUTS, DESCRIPTION)
+        for input_path in (splits_folder, cleaned_path):
+            files.require_apart(spark, input_path, output_path)
         train, valid, test = (in_split(splits, name) for name in SPLITS)
-        test = test.join(cleaned.split("test").select("row_id", "date"), "row_id", "left")
+        dates = materialize(cleaned.select("row_id", "date"))
+        test = test.join(split_by_row(dates).select(dates, "test"), ["row_id", "split"], "left")
         roles = FeatureRoles.of(splits, exclude_features)
         return _train(materialize(train), valid, test, roles, settings, model_folder, output_path)
 

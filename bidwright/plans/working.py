@@ -37,6 +37,12 @@ class CleanedTable:
             in_order.write.mode("overwrite").parquet(self._copy_path)
         return self.spark.read.schema(rows.schema).parquet(self._copy_path)
 
+    def for_one_pass(self) -> DataFrame:
+        """All rows, for a stage that reads them only once. No copy is made for its sake."""
+        if "rows" in vars(self):
+            return self.rows
+        return read_stage_input(self.spark, self.path, DESCRIPTION)
+
     @cached_property
     def periods(self) -> Periods:
         """The 70/15/15 split in time order."""
