@@ -120,7 +120,8 @@ def _train(
     n_shards = max(1, math.ceil(counts.n_tokens / tokens_per_shard))
     model = LanguageModel(task_files.qualified(spark, path), counts, smoothing, n_shards)
 
-    messages = map_batches(ids.where("is_training"), partial(_count, model), "shard int, grams binary")
+    training = ids.where("is_training")
+    messages = map_batches(training, partial(_count, model), "shard int, grams binary")
     every_shard = spark.range(n_shards).select(F.col("id").cast("int"), F.lit(b""))
     messages = messages.union(every_shard).repartitionById(n_shards, "shard")
     built = map_batches(messages, partial(_build, model), "n_trigrams bigint")
@@ -135,11 +136,16 @@ def _train(
 
 
 def _scores(model: LanguageModel, ids: DataFrame) -> DataFrame:
-    questions = map_batches(ids, partial(_ask, model), "shard int, grams binary, askers binary")
+    schema = "shard int, sender bigint, grams binary, askers binary"
+    questions = map_batches(ids, partial(_ask, model), schema)
     # Any task can map any shard, so the questions for a hot pair of words may be split freely.
     questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_batches(questions, partial(_answer, model), "doc_id bigint, quanta bigint")
-    scores = answers.groupBy("doc_id").agg((F.sum("quanta") * model.smoothing.quantum).alias("score"))
+    answers = map_batches(questions, partial(_answer, model), "sender bigint, answers binary")
+    scores = map_batches(
+        answers.repartition("sender").sortWithinPartitions("sender"),
+        partial(_add_answers, model.smoothing.quantum),
+        "doc_id bigint, score double",
+    )
     without_context = map_batches(
         ids,
         partial(_score_without_context, model.counts),
@@ -187,28 +193,42 @@ def _build(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _ask(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """`askers` lists, for a message's trigrams in turn, a document's id and how many are its."""
+    """`askers` has two numbers for each document: the step to its id, and its count of trigrams."""
     for batch in arrays.limit_bytes(batches, "ids", _BATCH_BYTES // 2):
+        batch = batch.sort_by("doc_id")
         grams, offsets = _trigrams(batch)
         shards = model.shard_of(grams[:, 1], grams[:, 2])
         order = shards.argsort(kind="stable")
         shards, doc_ids = shards[order], batch["doc_id"].to_numpy().repeat(np.diff(offsets))[order]
         edges, turns = arrays.runs(shards), arrays.runs(shards, doc_ids)
-        askers = np.column_stack([doc_ids[turns[:-1]], np.diff(turns)]).view(np.uint64)
+        steps, first_turns = np.diff(doc_ids[turns[:-1]], prepend=0), turns.searchsorted(edges)
+        steps[first_turns[:-1]] = doc_ids[edges[:-1]]
         yield (
             shards[edges[:-1]],
+            pa.repeat(batch["doc_id"][0], len(edges) - 1),
             _pack_rows(grams.astype(np.uint32).take(order, 0), edges),
-            _pack_rows(askers, np.searchsorted(turns, edges)),
+            _pack_rows(np.column_stack([steps, np.diff(turns)]).view(np.uint64), first_turns),
         )
 
 
 def _answer(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One reply to each message: its `askers`, with their costs in quanta for their counts."""
     for number, messages in arrays.by_key(batches, "shard"):
         shard = Shard(model.shard_path(number), model.counts, model.smoothing)
         for batch in arrays.limit_bytes(messages, "grams", _BATCH_BYTES):
-            doc_ids, n_asked = _unpack_rows(batch["askers"], 2).T
+            askers, offsets = arrays.unpack_integers(batch["askers"])
             scores = shard.scores(*_unpack_rows(batch["grams"], 3).T)
-            yield doc_ids, np.add.reduceat(scores, arrays.offsets_of(n_asked)[:-1])
+            askers[1::2] = -np.add.reduceat(scores, arrays.offsets_of(askers[1::2])[:-1])
+            yield batch["sender"], arrays.pack_integers(askers.view(np.uint64), offsets)
+
+
+def _add_answers(quantum: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, replies in arrays.by_key(batches, "sender"):
+        answers, offsets = arrays.unpack_integers(pa.concat_batches(replies)["answers"])
+        reached, offsets = arrays.offsets_of(answers[::2]), offsets // 2
+        doc_ids = reached[1:] - reached[offsets[:-1]].repeat(np.diff(offsets))
+        doc_ids, doc = np.unique(doc_ids, return_inverse=True)
+        yield doc_ids, np.bincount(doc, -answers[1::2]) * quantum
 
 
 def _score_without_context(
