@@ -59,6 +59,7 @@ def drop_near_duplicates(
     identified = runtime.one_row_per_id(docs, "doc_id", "text")
     texts = identified.select(F.col("doc_id").cast("bigint"), runtime.whole_text())
     dropped = _components(texts, similarity, block_size).where("not kept").select("doc_id")
+    dropped, _ = runtime.stored_for_join(dropped)
     kept = identified.join(dropped, identified["doc_id"] == dropped["doc_id"], "left_anti")
     return kept.union(docs.where("doc_id is null"))
 
@@ -66,14 +67,12 @@ def drop_near_duplicates(
 def _components(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     with runtime.workspace(texts.sparkSession) as keep:
         sketches = materialize(_sketches(texts, similarity))
-        # The first of a set of exact copies stands for them all.
-        firsts = sketches.where("n_shingles > 0").groupBy("digest")
-        firsts = firsts.agg(F.min("doc_id").alias("node"))
-        postings = _prefix_postings(sketches, firsts, similarity.min_collisions)
+        copies = _later_copies(sketches)
+        postings = _prefix_postings(sketches, copies, similarity.min_collisions)
         parents = _link(texts, postings, similarity, block_size)
-        component = F.coalesce("parent", "node", "doc_id")
+        component = F.coalesce("parent", "node")
         return keep(
-            sketches.join(firsts, "digest", "left")
+            sketches.join(copies, "doc_id", "left")
             .withColumn("node", F.coalesce("node", "doc_id"))
             .join(parents, "node", "left")
             .select(
@@ -100,7 +99,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _prefix_postings(sketches: DataFrame, firsts: DataFrame, min_collisions: int) -> DataFrame:
+def _later_copies(sketches: DataFrame) -> DataFrame:
+    """The exact copies of an earlier text, each with the first as the `node` that stands for it."""
+    firsts = sketches.where("n_shingles > 0").groupBy("digest")
+    firsts = firsts.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
+    copies = sketches.join(materialize(firsts), "digest").where("doc_id != node")
+    return materialize(copies.select("doc_id", "node"))
+
+
+def _prefix_postings(sketches: DataFrame, copies: DataFrame, min_collisions: int) -> DataFrame:
     """The shared lists in the prefix of each distinct text, and how central the text is."""
     postings = sketches.select("doc_id", F.explode("signature").alias("list"))
     shared = postings.groupBy("list").count().where("count > 1")
@@ -110,7 +117,7 @@ def _prefix_postings(sketches: DataFrame, firsts: DataFrame, min_collisions: int
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("count", "list")).alias("lists"))
         .where(F.size("lists") >= min_collisions)
-        .join(firsts, F.col("doc_id") == F.col("node"), "left_semi")
+        .join(copies, "doc_id", "left_anti")
         .withColumn("lists", F.sort_array("lists"))
         .select("doc_id", prefix.alias("prefix"))
     )
@@ -129,15 +136,16 @@ def _link(
     """The `parent` that names the component of every linked `node`."""
     hubs = postings.groupBy("list").agg(F.max("centrality").alias("hub"), F.count("*").alias("n"))
     hubs = postings.join(materialize(hubs.where("n > 1")), "list").groupBy("doc_id")
-    hubs = hubs.agg(F.max("hub")["doc_id"].alias("hub"))
-    candidates = materialize(texts.join(materialize(hubs), "doc_id"))
-    blocks = materialize(_in_blocks(candidates, ["hub"], block_size))
+    hubs, _ = runtime.stored_for_join(hubs.agg(F.max("hub")["doc_id"].alias("hub")))
+    load = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_size))
+    candidates = materialize(texts.join(hubs, "doc_id").withColumn("load", load))
+    blocks = materialize(_in_blocks(candidates.drop("text"), "hub"))
     visits = blocks.select("block", F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
     visits = visits.toDF("task", "doc_id").withColumn("component", F.col("doc_id"))
     parents = connected_components(_compare(visits, candidates, similarity, block_size))
 
     placed = blocks.join(parents, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "block", F.coalesce("parent", "doc_id").alias("component")
+        "doc_id", "load", "block", F.coalesce("parent", "doc_id").alias("component")
     )
     postings = postings.join(placed, "doc_id")
     open_lists, measured = materialize_measured(
@@ -145,15 +153,17 @@ def _link(
         .agg(
             (_varies("component") & _varies("block")).alias("is_open"),
             F.max_by("component", "centrality.collisions").alias("main"),
+            F.min("component").alias("area"),
         )
         .where("is_open"),
         n_lists=F.count("*"),
     )
     if not measured["n_lists"]:
         return parents
-    is_stray = (F.col("component") != F.col("main")).alias("is_stray")
-    postings = postings.join(open_lists, "list").select("list", "doc_id", "component", is_stray)
-    visits = _stray_visits(materialize(postings), candidates, block_size)
+    postings = postings.join(open_lists, "list").selectExpr(
+        "list", "doc_id", "load", "component", "area", "component != main as is_stray"
+    )
+    visits = _stray_visits(materialize(postings))
     more = _compare(visits, candidates, similarity, block_size)
     return connected_components(parents.unionByName(more))
 
@@ -162,19 +172,22 @@ def _varies(name: str) -> Column:
     return F.min(name) != F.max(name)
 
 
-def _in_blocks(docs: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    """Replace `text` by `block`, dividing documents with equal keys by their number and bytes."""
-    share = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_size))
-    docs = docs.withColumn("share", share).drop("text")
-    sizes = docs.groupBy(*keys).agg(F.ceil(F.sum("share")).alias("n_blocks"))
+def _in_blocks(docs: DataFrame, *keys: str) -> DataFrame:
+    """Add `block`, dividing documents with equal keys so that a block's `load` is about 1."""
+    sizes = docs.groupBy(*keys).agg(F.ceil(F.sum("load")).alias("n_blocks"))
     block = F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
-    return docs.join(materialize(sizes), keys).withColumn("block", block).drop("share", "n_blocks")
+    return docs.join(materialize(sizes), list(keys)).withColumn("block", block)
 
 
-def _stray_visits(postings: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
-    """A task for each block with a stray and each block that shares an open list with it."""
-    docs = postings.groupBy("doc_id", "component").agg(F.max("is_stray").alias("ever_strays"))
-    docs = _in_blocks(docs.join(candidates, "doc_id"), ["hub", "ever_strays"], block_size)
+def _stray_visits(postings: DataFrame) -> DataFrame:
+    """A task for each block with a stray and each block that shares an open list with it.
+
+    Blocks are packed anew by `area`, the smallest component on a document's open lists. Most of a
+    cluster agrees on it, which makes for few full blocks rather than many small ones.
+    """
+    docs = postings.groupBy("doc_id", "load", "component")
+    docs = docs.agg(F.min("area").alias("area"), F.max("is_stray").alias("ever_strays"))
+    docs = _in_blocks(docs, "area", "ever_strays")
     docs = materialize(docs.select("doc_id", "component", "block"))
     listed = postings.join(docs.select("doc_id", "block"), "doc_id").groupBy("list", "block")
     listed = materialize(listed.agg(F.max("is_stray").alias("has_stray")))
