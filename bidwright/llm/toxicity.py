@@ -9,6 +9,7 @@ the ordinary words that merely look like terms. No text is shuffled.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,7 @@ _MISSPELLINGS_PER_USE = 0.05
 _LONGEST_QUOTATION = 40
 _SEED_WEIGHT, _PRIOR_INTERCEPT = 3.0, -4.0
 _SLICE_BYTES = 8 * MEGABYTE
+_COUNTS_SCHEMA = "word string, clean bigint, toxic bigint"
 
 
 @dataclass(frozen=True)
@@ -62,13 +64,16 @@ class Settings:
 
     The classifier is fitted on at most `max_training_rows` labelled rows, chosen by a hash of their
     ids. A word becomes a term if most documents with it are toxic and its log-likelihood ratio
-    reaches `min_evidence`. Terms of five letters allow one edit and those of twelve `max_edits`.
+    reaches `min_evidence`. It stays one if it earns `min_weight`, which the ordinary words of a
+    much-copied toxic text do not. Terms of five letters allow one edit and those of twelve two, up
+    to `max_edits`.
     """
 
     max_training_rows: int = 200_000
     max_terms: int = 5_000
-    max_lookalikes: int = 500_000
+    max_neighbours: int = 500_000
     min_evidence: float = 6.0
+    min_weight: float = 1.0
     max_edits: int = 2
     window_words: int = 5
     seed_terms: Sequence[str] = SEED_TERMS
@@ -76,12 +81,17 @@ class Settings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms, the innocent words near them, and how far each term's other neighbours are trusted."""
+    """Terms, and what is known of the words near them.
+
+    `lookalikes` are innocent, and `variants` count like the term itself. Any other neighbour of a
+    term is a misspelling with the probability in `trust`.
+    """
 
     terms: Sequence[str]
-    lookalikes: pa.Array
     trust: np.ndarray
     settings: Settings
+    lookalikes: Sequence[str] = LOOKALIKES
+    variants: Sequence[str] = ()
 
     @cached_property
     def trie(self) -> LexiconTrie:
@@ -89,19 +99,27 @@ class Lexicon:
         edits = [(len(term) >= 5) + (len(term) >= 12) for term in self.terms]
         return LexiconTrie(self.terms, np.minimum(edits, self.settings.max_edits).tolist())
 
+    def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's term, or `NO_TERM`, and the edits between the two."""
+        if not self.settings.max_edits:
+            terms = pc.index_in(words, pa.array(self.terms, pa.string())).fill_null(NO_TERM)
+            return terms.to_numpy(), np.zeros(len(words), int)
+        terms, edits = self.trie.nearest(words)
+        return np.where(_among(words, self.lookalikes) & (edits > 0), NO_TERM, terms), edits
+
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and strength, for each term in each text. One plain hit has strength 1."""
         words = Words.of_letters(texts, _INNER_SIGNS)
         codes, distinct = _undisguised(words)
-        terms, edits = self.trie.nearest(distinct)
-        terms[_among(distinct, self.lookalikes) & (edits > 0)] = NO_TERM
+        terms, edits = self.nearest(distinct)
+        edits[_among(distinct, self.variants)] = 0
         hits = np.flatnonzero((terms != NO_TERM)[codes])
         terms, edits = terms[codes[hits]], edits[codes[hits]]
         text = words.offsets.searchsorted(hits, "right") - 1
         first, end = words.offsets[text], words.offsets[text + 1]
 
         def is_near(cues: Sequence[str], after: int) -> np.ndarray:
-            places = np.flatnonzero(_among(distinct, pa.array(cues))[codes])
+            places = np.flatnonzero(_among(distinct, cues)[codes])
             before = self.settings.window_words
             window = np.maximum(first, hits - before), np.minimum(end, hits + after)
             return places.searchsorted(window[1]) > places.searchsorted(window[0])
@@ -135,8 +153,10 @@ class ToxicityModel:
             examples = _examples(docs, labels, settings.max_training_rows)
             examples, measured = materialize_measured(examples, share=F.avg("toxic"))
             counts = materialize(_document_counts(examples))
-            lexicon = _learn_lexicon(counts, measured["share"] or 1.0, settings)
-            return cls(lexicon, _learn_weights(examples, lexicon))
+            uses = _candidate_terms(counts, measured["share"] or 1.0, settings)
+            terms, classifier = _learn_weights(examples, list(uses), settings)
+            uses = {term: uses[term] for term in terms}
+            return cls(_learn_neighbours(counts, uses, settings), classifier)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that the whole `text` is toxic. No other column affects it.
@@ -166,8 +186,8 @@ def _undisguised(words: Words) -> tuple[np.ndarray, pa.Array]:
     return codes, arrays.binary_array(_UNDISGUISED[data], offsets).cast(pa.string())
 
 
-def _among(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    return np.asarray(pc.is_in(words, listed))
+def _among(words: pa.Array, listed: Sequence[str]) -> np.ndarray:
+    return np.asarray(pc.is_in(words, pa.array(listed, pa.string())))
 
 
 def _is_quoted(words: Words, hits: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -210,11 +230,13 @@ def _document_counts(examples: DataFrame) -> DataFrame:
             cells = 2 * (pairs & 0xFFFFFFFF) + batch["toxic"].to_numpy()[pairs >> 32]
             yield distinct, *np.bincount(cells, minlength=2 * len(distinct)).reshape(-1, 2).T
 
-    counts = runtime.map_batches(examples, count, "word string, clean bigint, toxic bigint")
+    counts = runtime.map_batches(examples, count, _COUNTS_SCHEMA)
     return counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
 
 
-def _learn_lexicon(counts: DataFrame, toxic_share: float, settings: Settings) -> Lexicon:
+def _candidate_terms(counts: DataFrame, toxic_share: float, settings: Settings) -> dict[str, int]:
+    """The seed terms and the words typical of toxic documents, with how many of these use each."""
+
     def surprise(name: str, share: float) -> Column:
         expected = (F.col("clean") + F.col("toxic")) * share
         return F.coalesce(F.col(name) * F.log(F.try_divide(name, expected)), F.lit(0.0))
@@ -224,31 +246,40 @@ def _learn_lexicon(counts: DataFrame, toxic_share: float, settings: Settings) ->
     fits = F.length("word") <= LONGEST_WORD - settings.max_edits
     learnt = counts.where(mostly_toxic & fits & (evidence >= settings.min_evidence))
     learnt = learnt.orderBy(evidence.desc(), "word").limit(settings.max_terms)
-    uses = dict.fromkeys(settings.seed_terms, 0) | dict(learnt.select("word", "toxic").collect())
-    lexicon = Lexicon(list(uses), pa.array(LOOKALIKES), np.ones(len(uses)), settings)
+    return dict.fromkeys(settings.seed_terms, 0) | dict(learnt.select("word", "toxic").collect())
+
+
+def _learn_neighbours(counts: DataFrame, uses: dict[str, int], settings: Settings) -> Lexicon:
+    lexicon = Lexicon(list(uses), np.ones(len(uses)), settings)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.gather_rows(batches, 100_000):
-            terms, edits = lexicon.trie.nearest(batch["word"])
+            terms, edits = lexicon.nearest(batch["word"])
             near = np.flatnonzero((terms != NO_TERM) & (edits > 0))
-            yield batch["word"].take(near), batch["clean"].take(near), terms[near]
-
-    innocent = runtime.map_batches(
-        counts.where("clean > toxic"), neighbours, "word string, clean bigint, term int"
-    )
-    innocent = innocent.orderBy(F.desc("clean"), "word").limit(settings.max_lookalikes).toArrow()
-    # Neighbours seen once tell how many innocent ones are yet unseen (Good and Turing).
-    seen_once = innocent["term"].to_numpy()[innocent["clean"].to_numpy() == 1]
+            yield *batch.take(near).columns, terms[near]
+
+    near = runtime.map_batches(counts, neighbours, f"{_COUNTS_SCHEMA}, term int")
+    near = near.orderBy(F.desc("clean"), "word").limit(settings.max_neighbours).toArrow()
+    words, clean, toxic, terms = (column.to_numpy() for column in near.columns)
+    # Neighbours seen once tell how many innocent ones are yet unseen (Good and Turing). A term has
+    # few of them, so its count is averaged with that of all terms.
+    seen_once = np.bincount(terms[(clean == 1) & (toxic == 0)], minlength=len(uses))
+    innocent = (seen_once + seen_once.sum() / max(1, len(uses))) / 2
     misspelt = 0.5 + _MISSPELLINGS_PER_USE * np.array(list(uses.values()))
     return replace(
         lexicon,
-        lookalikes=pa.array([*LOOKALIKES, *innocent["word"].to_pylist()]),
-        trust=misspelt / (misspelt + np.bincount(seen_once, minlength=len(uses))),
+        trust=misspelt / (misspelt + innocent),
+        lookalikes=[*LOOKALIKES, *words[clean > toxic]],
+        variants=list(words[toxic > clean]),
     )
 
 
-def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> Logistic:
-    shared = examples.sparkSession.sparkContext.broadcast(lexicon)
+def _learn_weights(
+    examples: DataFrame, candidates: list[str], settings: Settings
+) -> tuple[list[str], Logistic]:
+    """Weigh the candidates by their exact hits, and then those that stay among themselves."""
+    exact = Lexicon(candidates, np.ones(len(candidates)), replace(settings, max_edits=0))
+    shared = examples.sparkSession.sparkContext.broadcast(exact)
 
     def describe(texts: pa.Array) -> Columns:
         text, terms, strengths = shared.value.evidence(texts)
@@ -261,8 +292,22 @@ def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> Logistic:
     rows = described.groupBy(*alike).count().withColumn("order", F.xxhash64(*alike)).toArrow()
     toxic, terms, strengths, copies, _ = (c.combine_chunks() for c in rows.sort_by("order").columns)
     row = np.arange(len(rows)).repeat(terms.value_lengths())
-    shape = len(rows), len(lexicon.terms)
-    features = SparseRows(row, terms.flatten(), strengths.flatten(), shape)
-    is_seed = pd.Index(lexicon.terms).isin(lexicon.settings.seed_terms)
-    prior = Logistic(_SEED_WEIGHT * is_seed[:, None], np.array([_PRIOR_INTERCEPT]))
-    return prior.refit(features, toxic.to_numpy(), copies.to_numpy(), l2=0.02, least_weight=0)
+    terms, strengths = terms.flatten().to_numpy(), strengths.flatten().to_numpy()
+    is_seed = pd.Index(candidates).isin(settings.seed_terms)
+
+    def fit(is_used: np.ndarray, l2: float, pooling: float) -> Logistic:
+        """One more feature sums all hits, so that rare terms learn from the frequent ones."""
+        hits, n_used = is_used[terms], is_used.sum()
+        columns = np.append(is_used.cumsum()[terms[hits]] - 1, np.full(hits.sum(), n_used))
+        amounts = np.append(strengths[hits], pooling * strengths[hits])
+        features = SparseRows(np.tile(row[hits], 2), columns, amounts, (len(rows), n_used + 1))
+        prior_weights = np.append(_SEED_WEIGHT * is_seed[is_used], 0)[:, None]
+        prior = Logistic(prior_weights, np.array([_PRIOR_INTERCEPT]))
+        floor = -np.inf if pooling else 0.0
+        fitted = prior.refit(features, toxic.to_numpy(), copies.to_numpy(), l2, floor)
+        weights = fitted.weights[:-1] + pooling * fitted.weights[-1]
+        return Logistic(weights.clip(0), fitted.intercepts)
+
+    each_alone = fit(np.ones(len(candidates), bool), l2=0.02, pooling=0.0)
+    stays = each_alone.weights[:, 0] >= settings.min_weight
+    return list(compress(candidates, stays)), fit(stays, l2=0.1, pooling=3.0)

@@ -88,7 +88,8 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, small_data):
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) for row in rows)
     outcomes = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
-    assert outcomes.count((1, 1)) > 10 * (outcomes.count((1, 0)) + outcomes.count((0, 1)))
+    caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
+    assert caught > 10 * (missed + wronged)
 
 
 def test_secret_findings(spark, small_data):
