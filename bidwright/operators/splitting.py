@@ -56,7 +56,7 @@ def split_by_row(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) ->
     """
     days = _first_days(rows.groupBy("date").agg(*cell_summary("row_id")), shares)
     if not days:
-        return Periods(F.lit(True), F.lit(True))
+        return _all_in_test()
     row_id = F.col("row_id")
     first_ids = select_values(
         rows.where(_on(days[0]) | _on(days[1])),
@@ -72,7 +72,7 @@ def split_by_date(rows: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -
     """The periods that keep dates whole: a date that would straddle two goes to the later."""
     days = _first_days(rows.groupBy("date").agg(F.count("*").alias("size")), shares)
     if not days:
-        return Periods(F.lit(True), F.lit(True))
+        return _all_in_test()
     return Periods(*[_on(day) | _after(day) for day in days])
 
 
@@ -108,3 +108,9 @@ def _after(day: Row) -> Column:
     if day.date is None:
         return F.lit(False)
     return F.col("date").isNull() | (F.col("date") > date_literal(day.date))
+
+
+def _all_in_test() -> Periods:
+    """The periods of no rows. A plain constant would turn joins on the split into nested loops."""
+    always = F.coalesce(F.month("date"), F.lit(1)) > 0
+    return Periods(always, always)
