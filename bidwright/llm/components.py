@@ -3,35 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidwright.sources.scratch import materialize
+from bidwright.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Point every `node` at the `parent` that is smallest in its component.
 
     Each of the stored `links` joins a `node` to a smaller `parent`. The smallest node of a
-    component gets no row. Every step is stored, and a node's neighbours are never gathered.
+    component gets no row, and repeated links count once. A node's neighbours are never gathered.
+
+    Both sides of every join are stored first. Spark can then split the links of a component's
+    centre over many tasks, which it cannot if one side has just been grouped by the join's key.
     """
-    while not _are_stars(links):
-        lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
-        raised = links.join(lowest, "parent", "left").select(
-            "node", F.coalesce("lowest", "parent").alias("parent")
-        )
+    while True:
+        lowest, are_stars = _lowest_neighbours(links)
+        if are_stars:
+            return links.distinct()
+        raised = links.join(lowest.withColumnRenamed("node", "parent"), "parent")
+        raised = materialize(raised.select("node", F.col("lowest").alias("parent")))
+        lowest = materialize(raised.groupBy("node").agg(F.min("parent").alias("lowest")))
         other_parent = F.nullif("parent", "lowest")
-        links = raised.join(_lowest_parents(raised), "node").select(
+        links = raised.join(lowest, "node").select(
             F.coalesce(other_parent, "node").alias("node"), F.col("lowest").alias("parent")
         )
         links = materialize(links.distinct())
-    return links.distinct()
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one parent, counting a parent as its own."""
+def _lowest_neighbours(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node's `lowest` parent, counting a parent as its own, and whether none has another."""
     as_parents = links.select(F.col("parent").alias("node"), "parent")
+    lowest, highest = F.min("parent"), F.max("parent")
     nodes = links.unionByName(as_parents).groupBy("node")
-    torn = nodes.agg((F.min("parent") != F.max("parent")).alias("is_torn"))
-    return not torn.agg(F.max("is_torn")).first()[0]
+    nodes = nodes.agg(lowest.alias("lowest"), (lowest != highest).alias("is_torn"))
+    nodes, measured = materialize_measured(nodes, any_torn=F.max("is_torn"))
+    return nodes.drop("is_torn"), not measured["any_torn"]
