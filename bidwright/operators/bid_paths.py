@@ -16,6 +16,7 @@ from bidwright.schema import BID_COLUMNS, PLACEMENT_COLUMNS
 from bidwright.sources.scratch import materialize
 
 BLOCK_STEPS = 512
+_RUN_STEPS = 24
 
 # Keeps the product of very many ratios finite and positive; the caps took over long before.
 _RATIO_RANGE = (1e-300, 1e300)
@@ -91,12 +92,24 @@ def _as_one_step(steps: Column) -> Column:
     )
 
 
+def _bids_along(steps: Column, first_bid: Column) -> Column:
+    """`first_bid` and the bid after each of the steps.
+
+    Adding to an array copies it, so bids are gathered in short runs and the path grows run by run.
+    """
+
+    def add_step(bids: Column, step: Column) -> Column:
+        return F.array_append(bids, _take_step(F.element_at(bids, -1), step))
+
+    def add_run(path: Column, first: Column) -> Column:
+        run = F.aggregate(F.slice(steps, first, _RUN_STEPS), F.slice(path, -1, 1), add_step)
+        return F.concat(path, F.slice(run, 2, _RUN_STEPS))
+
+    firsts = F.sequence(F.lit(1), F.size(steps), F.lit(_RUN_STEPS))
+    return F.aggregate(firsts, F.array(first_bid), add_run)
+
+
 def _replay(blocks: DataFrame, first_bid: Column, earlier_steps: Column) -> DataFrame:
-    bids = F.aggregate(
-        "steps",
-        F.array(first_bid),
-        lambda so_far, step: F.array_append(so_far, _take_step(F.element_at(so_far, -1), step)),
-    )
     n_steps = F.size("steps")
     moves = F.arrays_zip(
         "steps",
@@ -104,7 +117,7 @@ def _replay(blocks: DataFrame, first_bid: Column, earlier_steps: Column) -> Data
         F.slice("bids", 2, n_steps).alias("bid_after"),
     )
     return (
-        blocks.withColumn("bids", bids)
+        blocks.withColumn("bids", _bids_along(F.col("steps"), first_bid))
         .select("*", F.posexplode(moves).alias("position", "move"))
         .select(
             *PLACEMENT_COLUMNS,
