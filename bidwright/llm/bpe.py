@@ -46,7 +46,7 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 _BEYOND_LATIN_1 = r"[^\t\n\r\x20-\x7e\x{a1}-\x{ff}]"
 # The next to last UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
-_SLICE_BYTES, _SPANS_AT_ONCE = 8 * MEGABYTE, 50_000
+_SLICE_BYTES, _SPANS_AT_ONCE = 2 * MEGABYTE, 50_000
 
 
 class BytePairCodec:

@@ -1,6 +1,8 @@
 """What the operators share on the Spark side: Arrow steps, working space and input rules."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -132,8 +134,7 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_batch(columns, layout) for columns in compute(batches))
-        # The worker lives on, and the next step may need the memory for NumPy instead.
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -170,9 +171,12 @@ def with_text_columns(
     layout = _arrow_schema(schema)
 
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices_of_size(byte_view(texts)[1], slice_bytes):
-                yield _batch(compute(texts[part]), layout).to_struct_array()
+        yield from (
+            _batch(compute(texts[part]), layout).to_struct_array()
+            for texts in batches
+            for part in slices_of_size(byte_view(texts)[1], slice_bytes)
+        )
+        _release_freed_memory()
 
     # Spark would run a deterministic function again for each filter on its result.
     derived = F.arrow_udf(derive, schema).asNondeterministic()(whole_text())
@@ -181,6 +185,13 @@ def with_text_columns(
     return docs.withColumn(name, derived).withColumns(fields).drop(name)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow and the C library would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

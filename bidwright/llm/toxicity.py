@@ -54,7 +54,7 @@ _MISSPELT, _QUOTED, _REPORTED, _ADDRESSED = 0.7, 0.2, 0.4, 2.0
 _MISSPELLINGS_PER_USE = 0.05
 _LONGEST_QUOTATION = 40
 _SEED_WEIGHT, _PRIOR_INTERCEPT = 3.0, -4.0
-_SLICE_BYTES = 8 * MEGABYTE
+_SLICE_BYTES = 2 * MEGABYTE
 _COUNTS_SCHEMA = "word string, clean bigint, toxic bigint"
 
 
