@@ -3,7 +3,8 @@
 Each distinct word of a batch is matched against the lexicon (see `levenshtein`). A hit counts less
 if it is misspelt, in quotation marks or reported, and more if it is aimed at the reader. A logistic
 regression over the terms' summed hits gives the score. Labels teach the terms, their weights, and
-the ordinary words that merely look like terms. No text is shuffled.
+the ordinary words that merely look like terms. Scoring shuffles no text, and fitting only the
+labelled texts that may be near copies of each other.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from bidwright.llm import arrays, runtime
 from bidwright.llm.levenshtein import LONGEST_WORD, NO_TERM, LexiconTrie
 from bidwright.llm.logistic import Logistic, SparseRows, probabilities
+from bidwright.llm.near_duplicates import find_near_duplicates
 from bidwright.llm.runtime import MEGABYTE, Columns
 from bidwright.llm.words import Words, find_bytes, is_space
 from bidwright.schema import require_columns
@@ -64,13 +66,11 @@ class Settings:
 
     The classifier is fitted on at most `max_training_rows` labelled rows, chosen by a hash of their
     ids. A word becomes a term if most documents with it are toxic and its log-likelihood ratio
-    reaches `min_evidence`. It stays one if it earns `min_weight`, which the ordinary words of a
-    much-copied toxic text do not. Terms of five letters allow one edit and those of twelve two, up
-    to `max_edits`.
+    reaches `min_evidence`. Every such word is weighed, and stays a term if it earns `min_weight`.
+    Terms of five letters allow one edit and those of twelve two, up to `max_edits`.
     """
 
     max_training_rows: int = 200_000
-    max_terms: int = 5_000
     max_neighbours: int = 500_000
     min_evidence: float = 6.0
     min_weight: float = 1.0
@@ -147,13 +147,14 @@ class ToxicityModel:
         """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
         Null ids and labels teach nothing, and a document with several labels is toxic if any says
-        so. Without labels, the model is the seed terms at their prior weight.
+        so. Exact or near copies with the same label are all read, but weigh as one document.
+        Without labels, the model is the seed terms at their prior weight.
         """
         with runtime.workspace(docs.sparkSession):
             examples = _examples(docs, labels, settings.max_training_rows)
-            examples, measured = materialize_measured(examples, share=F.avg("toxic"))
-            counts = materialize(_document_counts(examples))
-            uses = _candidate_terms(counts, measured["share"] or 1.0, settings)
+            examples, toxic_share = _in_groups(examples)
+            counts = materialize(_group_counts(examples))
+            uses = _candidate_terms(counts, toxic_share or 1.0, settings)
             terms, classifier = _learn_weights(examples, list(uses), settings)
             uses = {term: uses[term] for term in terms}
             return cls(_learn_neighbours(counts, uses, settings), classifier)
@@ -215,37 +216,77 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labels = labels.groupBy("doc_id").agg(is_toxic.cast("int").alias("toxic"))
     sample = F.broadcast(materialize(labels.orderBy(F.xxhash64("doc_id")).limit(limit)))
     examples = docs.select("doc_id", runtime.whole_text()).join(sample, "doc_id")
-    return runtime.one_row_per_id(examples, "doc_id", "text").drop("doc_id")
+    examples = runtime.one_row_per_id(examples, "doc_id", "text")
+    # Ids may be of any type, but the search for copies needs integers.
+    return materialize(examples.withColumn("doc_id", F.monotonically_increasing_id()))
 
 
-def _document_counts(examples: DataFrame) -> DataFrame:
-    """For each `word`, the number of toxic and of clean documents that hold it."""
+def _in_groups(examples: DataFrame) -> tuple[DataFrame, float | None]:
+    """The examples with their `group` and its number of `copies`, and the toxic share of groups.
+
+    Copies with different labels count apart, since the few words between them may be the abuse.
+    """
+    groups = find_near_duplicates(examples).select("doc_id", F.col("component_id").alias("group"))
+    members = materialize(groups.join(examples.select("doc_id", "toxic"), "doc_id"))
+    sizes = members.groupBy("group", "toxic").agg(F.count("*").alias("copies"))
+    sizes, measured = materialize_measured(sizes, share=F.avg("toxic"))
+    copied = members.join(sizes.where("copies > 1"), ["group", "toxic"]).drop("toxic")
+    copied, _ = runtime.stored_for_join(copied)
+    return examples.join(copied, "doc_id", "left").fillna({"copies": 1}), measured["share"]
+
+
+def _group_counts(examples: DataFrame) -> DataFrame:
+    """For each `word`, the number of toxic and of clean groups, and of texts, that hold it."""
+
+    def held(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        words = Words.of_letters(texts, _INNER_SIGNS)
+        codes, distinct = _undisguised(words)
+        pairs = np.sort(arrays.owners(words.offsets) << 32 | codes)
+        pairs = pairs[arrays.runs(pairs)[:-1]]
+        return pairs >> 32, pairs & 0xFFFFFFFF, distinct
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.limit_bytes(batches, "text", _SLICE_BYTES):
-            words = Words.of_letters(batch["text"], _INNER_SIGNS)
-            codes, distinct = _undisguised(words)
-            pairs = np.sort(arrays.owners(words.offsets) << 32 | codes)
-            pairs = pairs[arrays.runs(pairs)[:-1]]
-            cells = 2 * (pairs & 0xFFFFFFFF) + batch["toxic"].to_numpy()[pairs >> 32]
+            text, codes, distinct = held(batch["text"])
+            cells = 2 * codes + batch["toxic"].to_numpy()[text]
             yield distinct, *np.bincount(cells, minlength=2 * len(distinct)).reshape(-1, 2).T
 
-    counts = runtime.map_batches(examples, count, _COUNTS_SCHEMA)
-    return counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in arrays.limit_bytes(batches, "text", _SLICE_BYTES):
+            text, codes, distinct = held(batch["text"])
+            toxic = batch["toxic"].to_numpy()[text]
+            yield distinct.take(codes), 1 - toxic, toxic, batch["group"].take(text)
+
+    single, copied = examples.where("copies = 1"), examples.where("copies > 1")
+    listed = runtime.map_batches(copied, list_words, f"{_COUNTS_SCHEMA}, group bigint")
+    counts = runtime.map_batches(single, count, _COUNTS_SCHEMA).withColumn("count", F.lit(1))
+    counts = counts.unionByName(listed.groupBy(*listed.columns).count().drop("group"))
+    groups = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+    texts = [F.expr(f"sum({name} * count) as {name}_texts") for name in ("clean", "toxic")]
+    return counts.groupBy("word").agg(*groups, *texts)
 
 
 def _candidate_terms(counts: DataFrame, toxic_share: float, settings: Settings) -> dict[str, int]:
-    """The seed terms and the words typical of toxic documents, with how many of these use each."""
+    """The seed terms and the words typical of toxic documents, with how many groups use each.
 
-    def surprise(name: str, share: float) -> Column:
-        expected = (F.col("clean") + F.col("toxic")) * share
+    Copies add to a word's evidence only if several toxic groups hold it. So a rare term in copied
+    texts is still weighed, but the whole vocabulary of one much-copied text is not.
+    """
+
+    def surprise(name: str, expected: Column) -> Column:
         return F.coalesce(F.col(name) * F.log(F.try_divide(name, expected)), F.lit(0.0))
 
-    evidence = surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share)
+    def ratio(clean: str, toxic: str) -> Column:
+        total = F.col(clean) + F.col(toxic)
+        return surprise(toxic, total * toxic_share) + surprise(clean, total * (1 - toxic_share))
+
+    with_copies = F.when(F.col("toxic") > 1, ratio("clean_texts", "toxic_texts"))
+    with_copies = F.when(F.col("toxic_texts") > F.col("clean_texts"), with_copies)
+    evidence = F.greatest(ratio("clean", "toxic"), with_copies)
     mostly_toxic = F.col("toxic") / (F.col("clean") + F.col("toxic")) > max(0.5, toxic_share)
     fits = F.length("word") <= LONGEST_WORD - settings.max_edits
     learnt = counts.where(mostly_toxic & fits & (evidence >= settings.min_evidence))
-    learnt = learnt.orderBy(evidence.desc(), "word").limit(settings.max_terms)
+    learnt = learnt.orderBy(ratio("clean", "toxic").desc(), "word")
     return dict.fromkeys(settings.seed_terms, 0) | dict(learnt.select("word", "toxic").collect())
 
 
@@ -258,6 +299,7 @@ def _learn_neighbours(counts: DataFrame, uses: dict[str, int], settings: Setting
             near = np.flatnonzero((terms != NO_TERM) & (edits > 0))
             yield *batch.take(near).columns, terms[near]
 
+    counts = counts.select("word", "clean", "toxic")
     near = runtime.map_batches(counts, neighbours, f"{_COUNTS_SCHEMA}, term int")
     near = near.orderBy(F.desc("clean"), "word").limit(settings.max_neighbours).toArrow()
     words, clean, toxic, terms = (column.to_numpy() for column in near.columns)
@@ -288,9 +330,12 @@ def _learn_weights(
 
     schema = "terms array<int>, strengths array<double>"
     described = runtime.with_text_columns(examples, describe, schema, _SLICE_BYTES)
-    alike = ("toxic", "terms", "strengths")
+    alike = ("toxic", "terms", "strengths", "copies")
     rows = described.groupBy(*alike).count().withColumn("order", F.xxhash64(*alike)).toArrow()
-    toxic, terms, strengths, copies, _ = (c.combine_chunks() for c in rows.sort_by("order").columns)
+    rows = rows.sort_by("order")
+    toxic, terms, strengths, copies, n_alike, _ = (c.combine_chunks() for c in rows.columns)
+    # The copies in a group share the weight of one document.
+    row_weights = n_alike.to_numpy() / copies.to_numpy()
     row = np.arange(len(rows)).repeat(terms.value_lengths())
     terms, strengths = terms.flatten().to_numpy(), strengths.flatten().to_numpy()
     is_seed = pd.Index(candidates).isin(settings.seed_terms)
@@ -304,7 +349,7 @@ def _learn_weights(
         prior_weights = np.append(_SEED_WEIGHT * is_seed[is_used], 0)[:, None]
         prior = Logistic(prior_weights, np.array([_PRIOR_INTERCEPT]))
         floor = -np.inf if pooling else 0.0
-        fitted = prior.refit(features, toxic.to_numpy(), copies.to_numpy(), l2, floor)
+        fitted = prior.refit(features, toxic.to_numpy(), row_weights, l2, floor)
         weights = fitted.weights[:-1] + pooling * fitted.weights[-1]
         return Logistic(weights.clip(0), fitted.intercepts)
 

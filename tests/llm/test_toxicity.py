@@ -1,5 +1,7 @@
 """Toxicity on held-out rows. The insults and the remarks around them are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -31,6 +33,19 @@ def scores(model, *texts):
     return model.scores(pa.array(texts)).tolist()
 
 
+def fitted_with(spark, toxic=(), clean=()) -> ToxicityModel:
+    """A model of 300 short remarks and the given texts, under ids that are not numbers."""
+    rows = [(text_of(number), int(number % 5 == 0)) for number in range(300)]
+    rows += [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    rows = [(f"doc-{number}", *row) for number, row in enumerate(rows)]
+    table = frame(spark, "doc_id string, text string, toxic int", rows).repartition(3)
+    return ToxicityModel.fit(table.drop("toxic"), table.drop("text"))
+
+
+def remarks_with(word: str, count: int) -> list[str]:
+    return [f"{prose(5000 + number, 20, 300)} {word}" for number in range(count)]
+
+
 def test_held_out_rows_are_told_apart(model):
     numbers = range(2000, 2200)
     found = scores(model, *map(text_of, numbers))
@@ -77,3 +92,35 @@ def test_without_labels_the_seed_terms_decide(spark):
     model = ToxicityModel.fit(documents(spark, []), frame(spark, LABELS, []))
     rude, polite = scores(model, "you stupid idiot", "a lower pitch, and closer")
     assert rude > 0.3 > polite and model.score(documents(spark, [])).count() == 0
+
+
+def test_a_rare_term_is_learnt_beside_thousands_of_words_with_more_evidence(spark):
+    words = sorted(set(prose(1, 7000, 10**6).split()))
+    assert len(words) > 6000
+    # The same words in another order are no copy, so all of them are candidates.
+    rants = [" ".join(random.Random(n).sample(words, len(words))) + " idiot" for n in range(30)]
+    model = fitted_with(spark, toxic=rants + remarks_with("grumbolt", 8))
+    rude, ordinary = scores(model, "what a grumbolt", " ".join(words[:100]))
+    assert rude > 0.3 > ordinary
+
+
+def test_copies_of_a_long_toxic_text_count_once(any_spark):
+    rant, remarks = prose(1, 7000, 10**6), remarks_with("grumbolt", 8)
+    copies = [f"{edited(rant, n, 5 * (n % 2))} snargle" for n in range(30)]
+    once = fitted_with(any_spark, toxic=copies[:1] + remarks)
+    often = fitted_with(any_spark, toxic=copies + remarks)
+    texts = ("what a grumbolt", rant, "snargle", "")
+    assert often.lexicon.terms == once.lexicon.terms
+    assert scores(often, *texts) == pytest.approx(scores(once, *texts), rel=1e-3)
+    assert scores(often, *texts)[0] > 0.3 > scores(often, *texts)[1]
+
+
+def test_a_rare_term_in_a_few_copied_texts_is_still_weighed(spark):
+    assert "grumbolt" in fitted_with(spark, toxic=2 * remarks_with("grumbolt", 3)).lexicon.terms
+
+
+def test_every_copy_teaches_its_own_words_under_its_own_label(spark):
+    page = prose(2, 300)
+    toxic, clean = [f"{page} snargel", f"{page} snarggle"], [page, f"{page} snarkle"]
+    lexicon = fitted_with(spark, toxic, clean).lexicon
+    assert {"snargel", "snarggle"} <= set(lexicon.variants) and "snarkle" in lexicon.lookalikes
