@@ -71,7 +71,6 @@ class Settings:
     """
 
     max_training_rows: int = 200_000
-    max_neighbours: int = 500_000
     min_evidence: float = 6.0
     min_weight: float = 1.0
     max_edits: int = 2
@@ -301,7 +300,7 @@ def _learn_neighbours(counts: DataFrame, uses: dict[str, int], settings: Setting
 
     counts = counts.select("word", "clean", "toxic")
     near = runtime.map_batches(counts, neighbours, f"{_COUNTS_SCHEMA}, term int")
-    near = near.orderBy(F.desc("clean"), "word").limit(settings.max_neighbours).toArrow()
+    near = near.toArrow().sort_by("word")
     words, clean, toxic, terms = (column.to_numpy() for column in near.columns)
     # Neighbours seen once tell how many innocent ones are yet unseen (Good and Turing). A term has
     # few of them, so its count is averaged with that of all terms.

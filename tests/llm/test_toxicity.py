@@ -124,3 +124,14 @@ def test_every_copy_teaches_its_own_words_under_its_own_label(spark):
     toxic, clean = [f"{page} snargel", f"{page} snarggle"], [page, f"{page} snarkle"]
     lexicon = fitted_with(spark, toxic, clean).lexicon
     assert {"snargel", "snarggle"} <= set(lexicon.variants) and "snarkle" in lexicon.lookalikes
+
+
+def test_a_misspelling_counts_in_full_beside_half_a_million_lookalikes(spark):
+    letters = [chr(0x4E00 + number) for number in range(710)]
+    # Made-up words, each two edits from the made-up term.
+    lookalikes = [f"grumboltis{one}{other}" for one in letters for other in letters]
+    toxic = [*remarks_with("grumboltisch", 8), "idiot grumboltsich"]
+    model = fitted_with(spark, toxic, clean=[" ".join(lookalikes)])
+    plain, misspelt = scores(model, "grumboltisch", "grumboltsich")
+    assert misspelt == plain > 0.3
+    assert set(model.lexicon.lookalikes).issuperset(lookalikes)
