@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 
 from bidwright.llm.arrays import binary_array, byte_view, list_array, offsets_of
 from bidwright.llm.bpe_merges import Merges
-from bidwright.llm.runtime import MEGABYTE, Columns, ship_package, with_text_columns
+from bidwright.llm.runtime import MEGABYTE, Columns, with_text_columns
 from bidwright.llm.words import is_space
+from bidwright.sources.package import ship_package
 
 # The two supported ways to split text into words: keeping white space, and dropping it.
 _WITH_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

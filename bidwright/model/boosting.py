@@ -1,4 +1,4 @@
-"""The regression model: MLlib gradient-boosted trees over ordered categories and plain numbers.
+"""The regression model: gradient-boosted trees over ordered categories and plain numbers.
 
 A category enters the trees as one feature, with its levels ordered by their mean training label.
 For squared loss the best way to divide levels in two is a cut in that order. The input thus stays
@@ -23,6 +23,7 @@ from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
+from bidwright.model.trees import fit_trees
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
@@ -30,7 +31,7 @@ from bidwright.sources.scratch import checkpoint
 
 _FEATURES = "_features"
 _PREDICTION = "_prediction"
-_TARGET, _WATCHED, _FOLD, _KEY = "_target", "_watched", "_fold", "_key"
+_TARGET, _FOLD, _KEY = "_target", "_fold", "_key"
 
 _N_FOLDS = 5
 # A level's mean is pulled towards the overall mean as if it had this many average rows more.
@@ -39,9 +40,9 @@ _LEVEL_SMOOTHING = 20
 # set of histograms. Rows per task therefore grow with the square root of all rows, up to a size
 # that still makes a handy block in the cache.
 _ROWS_PER_TASK_FACTOR, _MAX_ROWS_PER_TASK = 65, 1_000_000
-# MLlib weighs a tree's gain against the error that is left, or against this if that is smaller.
-# Labels are learnt in a unit that keeps the error below it, which makes the threshold a fixed one.
-_ERROR_FLOOR = 0.01
+# Labels are learnt in a unit that keeps their variance just below this, so that what counts as a
+# rounding error does not depend on their scale.
+_MAX_VARIANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class Encoder:
     @property
     def unit(self) -> float:
         """The trees learn the label in multiples of this power of two, which divides exactly."""
-        return 2.0 ** math.ceil(math.log2((self.label_deviation or 1) / math.sqrt(_ERROR_FLOOR)))
+        return 2.0 ** math.ceil(math.log2((self.label_deviation or 1) / math.sqrt(_MAX_VARIANCE)))
 
     @classmethod
     def fit(cls, train: DataFrame, label: str, roles: FeatureRoles) -> "Encoder":
@@ -119,10 +120,8 @@ class Encoder:
     def examples(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
         """The feature vector and label of every labelled row, stored for repeated reading.
 
-        MLlib pairs rows with their residuals by position. Rows read from files come back in the
-        same order after an executor is lost, which rows fetched from a shuffle need not. It also
-        samples its bin edges by position, so the layout of training rows follows from the rows
-        alone, and any cluster fits the same trees.
+        Bin edges come from a sample that is drawn by position. The layout of training rows
+        therefore follows from the rows alone, and up to rounding any cluster fits the same trees.
         """
         labelled = self.with_features(rows.where(nan_to_null(self.label).isNotNull()), in_training)
         target, key = F.col(self.label) / self.unit, _row_key(rows, self.roles)
@@ -217,20 +216,17 @@ class TrainingSet:
             lossType="squared",
             maxIter=settings.n_rounds,
             maxDepth=settings.max_depth,
-            # MLlib fits each tree to twice the residual, so its step is half the learning rate.
+            # Each tree is fitted to twice the residual, so its step is half the learning rate.
             stepSize=settings.learning_rate / 2,
             maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
-        examples = self.examples
-        if settings.min_gain is not None:
-            fitted, watched = (examples.withColumn(_WATCHED, F.lit(flag)) for flag in (False, True))
-            examples = fitted.union(watched)
-            least_gain = settings.min_gain * (self.encoder.label_deviation / self.encoder.unit) ** 2
-            regressor.setValidationIndicatorCol(_WATCHED)
-            regressor.setParams(validationTol=least_gain / _ERROR_FLOOR or settings.min_gain)
-        return ValueModel(self.encoder, settings, regressor.fit(examples))
+        encoder = self.encoder
+        variance = (encoder.label_deviation / encoder.unit) ** 2 or _MAX_VARIANCE
+        least_gain = None if settings.min_gain is None else settings.min_gain * variance
+        shape = encoder.n_train, len(encoder.roles.by_name())
+        return ValueModel(encoder, settings, fit_trees(self.examples, shape, regressor, least_gain))
 
     def fit_at_least(self, n_rounds: int, settings: BoostingSettings) -> ValueModel:
         """`fit`, but past convergence to `n_rounds` if the settings allow as many."""
