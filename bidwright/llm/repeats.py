@@ -7,7 +7,8 @@ so the windows are first divided such that equal ones meet:
    mostly pick the same, and together they make a segment.
 2. A segment whose anchor occurs nowhere else cannot repeat. Only the others' bytes travel on.
 3. An anchor shared by many different segments is lengthened until its group is small. Copies of a
-   segment are settled at once and count as one.
+   segment are settled at once and count as one. Only a group too large for one task is divided
+   before the shuffle; the others travel whole and are divided where they arrive.
 4. A suffix array over each group puts its equal windows side by side, and all but the earliest go.
 
 Hashes only decide where windows meet. Nothing is removed without comparing the bytes.
@@ -38,8 +39,10 @@ from bidwright.sources.scratch import materialize
 
 # A window chooses its anchor among at most this many places; each lengthening leaves an eighth.
 _MAX_CHOICES, _NARROWING = 64, 8
-_MAX_SEGMENTS_PER_GROUP = 16
+# The most different segments with one anchor that go to one task, and into one suffix array.
+_MAX_SEGMENTS_PER_KEY, _MAX_SEGMENTS_PER_GROUP = 4096, 16
 _WINDOWS_AT_ONCE, _SUFFIXES_AT_ONCE, _SLICE_BYTES = 1 << 15, 1 << 19, 8 * MEGABYTE
+_DIVIDED_AT_ONCE = MEGABYTE // _NARROWING
 
 _SPAN_SCHEMA = "doc_id bigint, start bigint, end bigint"
 
@@ -90,7 +93,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             f"{_SPAN_SCHEMA}, anchor int, content binary",
         )
     )
-    groups = _small_groups(segments.where("content is not null"), length, choices)
+    groups = _task_sized_groups(segments.where("content is not null"), length, choices)
     among_copies = Window.partitionBy("key", "content").orderBy("doc_id", "start")
     in_order = (
         groups.repartition(shuffle_partitions(texts.sparkSession), "key")
@@ -167,18 +170,18 @@ def _extract_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
             yield *copies, pa.nulls(len(copies[0])), pa.nulls(len(copies[0]))
 
 
-def _small_groups(segments: DataFrame, length: int, choices: int) -> DataFrame:
-    """Key the segments by their anchors, lengthened until few different segments share one.
+def _task_sized_groups(segments: DataFrame, length: int, choices: int) -> DataFrame:
+    """Key the segments by their anchors, lengthened until a task can take all that share one.
 
     At the last, an anchor is its whole window, and all segments that share it are copies.
     """
     settled = []
     while True:
         anchor = F.substring("content", F.col("anchor") + 1, F.lit(length - choices + 1))
-        segments = segments.withColumn("key", F.xxhash64(anchor))
+        segments = segments.withColumns({"key": F.xxhash64(anchor), "choices": F.lit(choices)})
         crowded, n_crowded = _crowded_keys(segments) if choices > 1 else (None, 0)
         if not n_crowded:
-            return reduce(DataFrame.unionByName, settled, segments).drop("anchor", "end")
+            return reduce(DataFrame.unionByName, settled, segments).drop("end")
         settled.append(segments.join(crowded, "key", "left_anti"))
         choices = max(1, choices // _NARROWING)
         segments = materialize(_narrow(segments.join(crowded, "key", "left_semi"), length, choices))
@@ -186,21 +189,22 @@ def _small_groups(segments: DataFrame, length: int, choices: int) -> DataFrame:
 
 def _crowded_keys(segments: DataFrame) -> tuple[DataFrame, int]:
     sizes = segments.groupBy("key").agg(F.count_distinct(F.xxhash64("content")).alias("size"))
-    return stored_for_join(sizes.where(F.col("size") > _MAX_SEGMENTS_PER_GROUP).select("key"))
+    return stored_for_join(sizes.where(F.col("size") > _MAX_SEGMENTS_PER_KEY).select("key"))
 
 
 def _narrow(segments: DataFrame, length: int, choices: int) -> DataFrame:
     """Divide segments by how far into a window the anchor lies, in steps of `choices`.
 
     That depends only on the window's content. All that a step's windows have in common is their
-    new anchor.
+    new anchor. Every window goes to one piece, and no piece is empty.
     """
-    steps = F.sequence(F.col("anchor") % choices, F.col("anchor"), F.lit(choices))
+    last_window = F.octet_length("content") - length
+    last_step = F.least(F.col("anchor"), last_window + choices - 1)
+    steps = F.sequence(F.col("anchor") % choices, last_step, F.lit(choices))
     first = F.greatest(F.lit(0), F.col("anchor") - choices + 1)
-    last = F.least(F.octet_length("content") - length, F.col("anchor"))
+    last = F.least(last_window, F.col("anchor"))
     return (
         segments.select("doc_id", "start", "content", F.explode(steps).alias("anchor"))
-        .where(first <= last)
         .select(
             "doc_id",
             (F.col("start") + first).alias("start"),
@@ -214,10 +218,8 @@ def _narrow(segments: DataFrame, length: int, choices: int) -> DataFrame:
 def _search_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
     held = None
     for batch in batches:
-        copies = batch.filter(batch["is_copy"])
-        ends = pc.add(copies["start"], pc.binary_length(copies["content"]))
-        yield copies["doc_id"], copies["start"], ends
-        distinct = batch.filter(pc.invert(batch["is_copy"]))
+        yield _whole_spans(batch.filter(batch["is_copy"]))
+        distinct = batch.filter(pc.invert(batch["is_copy"])).drop_columns("is_copy")
         *complete, held = list(arrays.whole_groups([held or [], distinct], "key")) or [None]
         for segments in complete:
             yield from _search_whole_groups(segments, length)
@@ -226,6 +228,59 @@ def _search_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[C
 
 
 def _search_whole_groups(segments: pa.RecordBatch, length: int) -> Iterator[Columns]:
+    waiting, small = [segments], []
+    while waiting:
+        segments = waiting.pop()
+        sizes = np.diff(arrays.runs(segments["key"].to_numpy()))
+        sizes = np.repeat(sizes, sizes)
+        is_crowded = (sizes > _MAX_SEGMENTS_PER_GROUP) & (segments["choices"].to_numpy() > 1)
+        small.append(segments.filter(~is_crowded & (sizes > 1)))
+        if not (crowded := segments.filter(is_crowded)):
+            continue
+        groups = arrays.runs(crowded["key"].to_numpy())
+        group_offsets = arrays.byte_view(crowded["content"])[1][groups]
+        for part in arrays.slices_of_size(group_offsets, _DIVIDED_AT_ONCE):
+            pieces = _narrow_batch(crowded[groups[part.start] : groups[part.stop]], length)
+            contents = pieces["content"].dictionary_encode().indices.to_numpy()
+            is_copy = pd.Index(contents).duplicated()
+            yield _merge_spans(*map(np.asarray, _whole_spans(pieces.filter(is_copy))))
+            waiting.append(pieces.filter(~is_copy).sort_by("key"))
+    if segments := pa.concat_batches(small):
+        yield from _search_small_groups(segments, length)
+
+
+def _narrow_batch(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """`_narrow` within a task. The pieces have their new keys and come in corpus order."""
+    data, offsets = arrays.byte_view(segments["content"])
+    choices = np.maximum(1, segments["choices"].to_numpy() // _NARROWING)
+    anchors, last_window = segments["anchor"].to_numpy(), np.diff(offsets) - length
+    first_step = anchors % choices
+    n_pieces = (np.minimum(anchors, last_window + choices - 1) - first_step) // choices + 1
+    parent = np.repeat(np.arange(len(segments)), n_pieces)
+    choices = choices[parent].astype(np.int64)
+    steps = first_step[parent] + choices * arrays.ranges(np.zeros_like(n_pieces), n_pieces)
+    first = np.maximum(0, steps - choices + 1)
+    sizes = np.minimum(last_window[parent], steps) - first + length
+    content = data[arrays.ranges(offsets[parent] + first, sizes)]
+    keys = arrays.hash_spans(data, offsets[parent] + steps, length - choices + 1)
+    pieces = {
+        "doc_id": segments["doc_id"].take(parent),
+        "start": segments["start"].to_numpy()[parent] + first,
+        "anchor": steps - first,
+        "content": arrays.binary_array(content, arrays.offsets_of(sizes)),
+        "key": keys.view(np.int64),
+        "choices": choices,
+    }
+    batch = pa.record_batch(pieces).select(segments.schema.names).cast(segments.schema)
+    return batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+
+
+def _whole_spans(segments: pa.RecordBatch) -> Columns:
+    ends = pc.add(segments["start"], pc.binary_length(segments["content"]))
+    return segments["doc_id"], segments["start"], ends
+
+
+def _search_small_groups(segments: pa.RecordBatch, length: int) -> Iterator[Columns]:
     groups = arrays.runs(segments["key"].to_numpy())
     n_segments, n_bytes = np.diff(groups), np.diff(arrays.byte_view(segments["content"])[1][groups])
     # Groups of like size are sorted together, since each step waits for the longest.

@@ -7,7 +7,7 @@ import pytest
 
 from bidwright.llm.repeats import remove_repeats
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
-from tests.support import session_settings
+from tests.support import session_settings, written_plans
 
 
 def brute_force(texts: dict[int, str | None], length: int) -> dict[int, tuple]:
@@ -57,3 +57,15 @@ def test_rows_with_null_or_repeated_ids(spark):
     docs = with_clashing_columns(documents(spark, rows), "key", "spans", "kept", "place")
     assert found(docs, 100) == brute_force({1: text, 2: text}, 100)
     assert found(documents(spark, []), 100) == {}
+
+
+@pytest.mark.parametrize(("n_texts", "is_divided_early"), [(200, False), (6000, True)])
+def test_a_common_line_adds_shuffled_rows_only_beyond_one_task(spark, n_texts, is_divided_early):
+    chance, line = random.Random(3), prose(2, 40)[:99]
+    texts = {
+        n: line.join("".join(chance.choices("abcd", k=30)) for _ in range(2))
+        for n in range(n_texts)
+    }
+    with written_plans() as plans:
+        assert found(documents(spark, texts.items()), 100) == brute_force(texts, 100)
+    assert any("explode(sequence(" in plan for plan in plans) == is_divided_early
