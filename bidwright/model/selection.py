@@ -16,8 +16,8 @@ from bidwright.model.evaluation import MIN_ROUNDS_TO_JUDGE, measure
 from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 
-# MLlib caches some 800 bytes per training row, so this comes to about 100 MB per core.
-CACHED_ROWS_PER_CORE = 125_000
+# A fit caches up to some 100 bytes per training row, so this comes to about 100 MB per core.
+CACHED_ROWS_PER_CORE = 1_000_000
 
 
 def tune(
