@@ -43,9 +43,10 @@ def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
         "row_id", version.alias("_stored"), (F.col("action") != INSERTED).alias("_was_loaded")
     )
     action = F.when(F.col("_was_loaded"), UPDATED).otherwise(INSERTED)
+    # Judging by the compressed files, Spark would broadcast millions of stored rows to every task.
     return (
         nans_as_nulls(current_versions(updates))
-        .join(known, "row_id", "left")
+        .join(known.hint("merge"), "row_id", "left")
         .where(F.col("_stored.update_id").isNull() | (version > F.col("_stored")))
         .withColumn("action", action)
         .select(*stored.columns)

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from bidwright.model.boosting import BoostingSettings
+from bidwright.plans import upkeep
 from bidwright.plans.run import run_stages
 from bidwright.queries import bidding, history, inputs, preparation, projections, quality, revisions
 from bidwright.sources.datasets import dataset_path
-from tests.support import plan_of, written_plans
+from tests import support
+from tests.support import plan_of, values, written_plans
 
 
 def scan_of(rows, table: str) -> str:
@@ -75,3 +77,13 @@ def test_a_run_parses_its_cleaned_table_once_and_prunes_later_reads(spark, small
     assert "GreaterThan(date," in test_period and "GreaterThanOrEqual(date," in baseline
     assert "campaign" not in columns_read(baseline)
     assert not any("/splits/" in plan for plan in plans)
+
+
+def test_a_merge_does_not_send_the_stored_rows_to_every_task(spark, tmp_path):
+    stored = upkeep.snapshot_table(spark, str(tmp_path))
+    upkeep.store_snapshots(stored, support.table(spark, "ad_snapshots", [{"row_id": 1}]))
+    updates = support.table(spark, "snapshot_updates", [{"row_id": 1}, {"row_id": 2}])
+    with written_plans("simple") as plans:
+        upkeep.merge_updates(stored, updates)
+    assert re.findall(r"(\w+Join) .*LeftOuter", "\n".join(plans)) == ["SortMergeJoin"]
+    assert values(stored.read(), "row_id", "action") == [(1, "updated"), (2, "inserted")]
