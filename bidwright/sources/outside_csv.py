@@ -37,22 +37,22 @@ def read_outside_csv(spark: SparkSession, path: str, description: str) -> DataFr
         f"has_text_{number}": F.bool_or(~fields.is_finite_number(column(name)))
         for number, name in enumerate(unknown)
     }
-    texts, measured = materialize_measured(
-        _as_text(_records(spark, path, width), headers, names),
+    parsed, measured = materialize_measured(
+        _as_columns(_records(spark, path, width), headers, names),
         malformed=F.min(F.when(F.col("_has_surplus"), F.col("_file"))),
         **has_text,
     )
     if measured["malformed"]:
         raise ValueError(f"A record of {description} has surplus fields in {measured['malformed']}")
-    stay_text = {name for name, finding in zip(unknown, has_text) if measured[finding]}
+    numeric = {name for name, finding in zip(unknown, has_text) if not measured[finding]}
 
     def typed(name: str) -> Column:
-        read = _READERS.get(name, fields.as_finite_number)
-        return column(name) if name in stay_text else read(column(name)).alias(name)
+        value = column(name)
+        return fields.as_finite_number(value).alias(name) if name in numeric else value
 
     if "row_id" in names:
-        return texts.select(*map(typed, names.values()))
-    numbered = exports.with_row_ids(texts, file="_file", line="_position")
+        return parsed.select(*map(typed, names.values()))
+    numbered = exports.with_row_ids(parsed, file="_file", line="_position")
     return numbered.select("row_id", *map(typed, names.values()))
 
 
@@ -94,7 +94,8 @@ def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
     return records.where(~F.col("fields")[0].eqNullSafe("\r"))
 
 
-def _as_text(records: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
+def _as_columns(records: DataFrame, headers: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Standard columns get their types at once. The others stay text until all values are seen."""
     wanted = F.lit(list(names)).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = headers.select("file_name", places.alias("places"), F.size("names").alias("width"))
@@ -104,10 +105,16 @@ def _as_text(records: DataFrame, headers: DataFrame, names: dict[str, str]) -> D
         without_line_end = F.when(text != "\r", F.regexp_replace(text, r"\r\z", ""))
         return F.when(place == F.col("width") - 1, without_line_end).otherwise(text)
 
+    def value(number: int, name: str) -> Column:
+        text = F.col("texts")[number]
+        return (_READERS[name](text) if name in _READERS else text).alias(name)
+
     bound = Lookup.of(layouts, ["file_name"]).join(records)
     return bound.withColumn("texts", F.transform("places", field)).select(
         F.col("file_name").alias("_file"),
         F.col("line_no").alias("_position"),
-        F.get("fields", F.col("width")).isNotNull().alias("_has_surplus"),
-        *(F.col("texts")[number].alias(name) for number, name in enumerate(names.values())),
+        # `exists` also keeps this wide projection out of whole-stage code generation, where it
+        # would become one method too long for the JVM to compile.
+        F.exists(F.array(F.get("fields", F.col("width"))), F.isnotnull).alias("_has_surplus"),
+        *(value(number, name) for number, name in enumerate(names.values())),
     )

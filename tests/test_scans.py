@@ -9,8 +9,9 @@ from bidwright.plans import upkeep
 from bidwright.plans.run import run_stages
 from bidwright.queries import bidding, history, inputs, preparation, projections, quality, revisions
 from bidwright.sources.datasets import dataset_path
+from bidwright.sources.outside_csv import read_outside_csv
 from tests import support
-from tests.support import plan_of, values, written_plans
+from tests.support import plan_of, values, write_lines, written_plans
 
 
 def scan_of(rows, table: str) -> str:
@@ -87,3 +88,10 @@ def test_a_merge_does_not_send_the_stored_rows_to_every_task(spark, tmp_path):
         upkeep.merge_updates(stored, updates)
     assert re.findall(r"(\w+Join) .*LeftOuter", "\n".join(plans)) == ["SortMergeJoin"]
     assert values(stored.read(), "row_id", "action") == [(1, "updated"), (2, "inserted")]
+
+
+def test_standard_columns_of_outside_csv_are_not_parsed_again_by_each_reader(spark, tmp_path):
+    path = write_lines(tmp_path / "rows.csv", "row_id,cost,note", "1, 2.5 ,x", "2,1d,7")
+    rows = read_outside_csv(spark, path, "the rows")
+    assert "ReadSchema: struct<row_id:bigint,cost:double,note:string>" in plan_of(rows)
+    assert values(rows, "row_id", "cost", "note") == [(1, 2.5, "x"), (2, None, "7")]
