@@ -1,31 +1,41 @@
 """Training rows as cached blocks of bin numbers, and the histograms that Spark adds up over them.
 
-A row takes a byte per feature, plus its label and its prediction so far. Rows stay on the
-executors: only histograms, whose size does not depend on the number of rows, are gathered.
+A row takes about a byte per feature, stored once. Its prediction so far is stored apart, since
+that is all a tree changes. Rows stay on the executors: only histograms, whose size does not depend
+on the number of rows, are gathered.
 """
 
+import gc
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.serializers import CPickleSerializer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidwright.model.bundles import Bundles
 from bidwright.sources import files
 from bidwright.sources.package import ship_package
 from bidwright.sources.scratch import shared_folder
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 22
 _MIN_EDGE_SAMPLE = 10_000
 # Every tree lengthens the blocks' lineage, and a checkpoint cuts it.
 _TREES_PER_CHECKPOINT = 16
 # The histograms of more tasks than this are first added up on the executors.
 _MAX_HISTOGRAMS_GATHERED = 32
+# Compact rows are added up in another order than MLlib's, and fewer than this gain no time by it.
+_MIN_ROWS_TO_COMPACT = 200_000
+# With more codes in a bundle, its histograms would no longer fit the processor's cache.
+_MAX_BUNDLE_CODES = 2048
+# The tag that marks a stored MLlib vector as dense.
+_DENSE = 1
 
 
 class Fork(NamedTuple):
@@ -38,9 +48,9 @@ class Fork(NamedTuple):
 
 
 class _Block(NamedTuple):
-    bins: np.ndarray
-    labels: np.ndarray
-    predictions: np.ndarray
+    codes: list[np.ndarray]
+    # In compact rows this is 0, and predictions are counted from the label.
+    labels: np.ndarray | float
 
 
 def bin_edges(vectors: DataFrame, n_rows: int, max_bins: int, seed: int) -> dict[int, list[float]]:
@@ -86,121 +96,176 @@ def _edges(nonzero: np.ndarray, sample_size: float, n_bins: int) -> list[float]:
 
 
 class BinnedRows:
-    """The rows of a table of vectors and labels, each with the prediction of the trees so far."""
+    """The rows of a table of vectors and labels, each with the prediction of the trees so far.
 
-    def __init__(self, examples: DataFrame, edges: Sequence[Sequence[float]]):
+    Every tree level reads them all, so those of a large table are compact: features with few bins
+    are bundled, and one number stands for label and prediction, as only their difference counts.
+    """
+
+    def __init__(self, examples: DataFrame, n_rows: int, edges: Sequence[Sequence[float]]):
         self._spark = spark = examples.sparkSession
         shared_folder(spark)
         ship_package(spark)
+        compact = n_rows >= _MIN_ROWS_TO_COMPACT
         self.n_bins = [len(feature_edges) + 1 for feature_edges in edges]
+        self._bundles = Bundles.of(self.n_bins, _MAX_BUNDLE_CODES if compact else 0)
+        pack = partial(_pack, edges=list(map(np.array, edges)), bundles=self._bundles)
         # Each task returns a set of histograms for every tree level, so one per core is enough.
-        packed = (
-            examples.select(vector_to_array(examples[0]).alias("values"), examples[1])
+        packed = _cached(
+            examples.select(_values(examples[0]).alias("values"), examples[1])
             .coalesce(spark.sparkContext.defaultParallelism)
-            .mapInArrow(partial(_pack, edges=list(map(np.array, edges))), "block binary")
+            .mapInArrow(pack, "block binary")
+            .rdd.map(lambda row: pickle.loads(row.block))
         )
-        self._cached: list[RDD] = []
+        self._blocks, self._outdated = packed, []
         self._checkpoints: list[str] = []
         self._n_trees = 0
-        self._keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        self._all_counts: np.ndarray | None = None
+        if compact:
+            self._blocks = _cached(packed.map(lambda block: block._replace(labels=0.0)))
+            self._predictions = _cached(packed.map(lambda block: -block.labels))
+            self._outdated.append(packed)
+        else:
+            self._predictions = _cached(packed.map(lambda block: np.zeros_like(block.labels)))
 
     def histograms(self, route: Fork | int, n_leaves: int, scale: float) -> np.ndarray:
         """Count, sum and sum of squares of `scale` times the residuals, by leaf and bin.
 
         The bins of all features follow each other. Rows led to the leaf `n_leaves` are not counted.
         """
-        blocks = self._cached[-1]
-        count = partial(_count, route=route, n_leaves=n_leaves, n_bins=self.n_bins, scale=scale)
-        depth = 1 if blocks.getNumPartitions() <= _MAX_HISTOGRAMS_GATHERED else 2
-        sums = blocks.mapPartitions(count).treeReduce(np.add, depth)
-        if len(self._cached) > 1:
-            if written := blocks.getCheckpointFile():
+        # The root of every tree has the same counts.
+        is_root = (route, n_leaves) == (0, 1)
+        is_known = is_root and self._all_counts is not None
+        count = partial(_count, self._bundles, route, n_leaves, scale, not is_known)
+        depth = 1 if self._blocks.getNumPartitions() <= _MAX_HISTOGRAMS_GATHERED else 2
+        sums = self._blocks.zip(self._predictions).mapPartitions(count).treeReduce(np.add, depth)
+        if is_known:
+            sums[:, 0] = self._all_counts
+        elif is_root:
+            self._all_counts = sums[:, 0].copy()
+        if self._outdated:
+            if written := self._predictions.getCheckpointFile():
                 self._checkpoints.append(written)
-            self._release(n_kept=1)
+            self._release(n_checkpoints_kept=1)
         return sums
 
     def add_tree(self, route: Fork | int, steps: np.ndarray) -> None:
         """Move every row's prediction by the step of its leaf."""
-        self._keep(self._cached[-1].map(partial(_advance, route=route, steps=steps)))
+        advance = partial(_advance, self._bundles, route, steps)
+        self._outdated.append(self._predictions)
+        self._predictions = _cached(self._blocks.zip(self._predictions).mapPartitions(advance))
         self._n_trees += 1
         if self._n_trees % _TREES_PER_CHECKPOINT == 0:
-            self._cached[-1].checkpoint()
+            self._predictions.checkpoint()
 
     def close(self) -> None:
         """Free the cache and the checkpoints that were made for these rows."""
-        self._release(n_kept=0)
+        self._outdated += [self._blocks, self._predictions]
+        self._release(n_checkpoints_kept=0)
 
-    def _keep(self, blocks: RDD) -> None:
-        # At the serialised levels, every pass would have to decompress the blocks.
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-
-    def _release(self, n_kept: int) -> None:
-        while len(self._cached) > n_kept:
-            self._cached.pop(0).unpersist()
-        while len(self._checkpoints) > n_kept:
+    def _release(self, n_checkpoints_kept: int) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        while len(self._checkpoints) > n_checkpoints_kept:
             file_system, location = files.locate(self._spark, self._checkpoints.pop(0))
             file_system.delete(location, True)
 
 
+def _cached(blocks: RDD) -> RDD:
+    # `zip` copies both of its sides in every pass unless their items are pickled one by one.
+    # At the serialised levels, every pass would have to decompress the blocks.
+    return blocks._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _values(vector: Column) -> Column:
+    """`vector_to_array`, but without making an object of every number of a dense vector."""
+    stored = F.unwrap_udt(vector)
+    return F.when(stored["type"] == _DENSE, stored["values"]).otherwise(vector_to_array(vector))
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded libraries from the garbage collection that follows every Python task.
+
+    A fit is thousands of short tasks, and going through those objects delays each of them.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _pack(
-    batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]
+    batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray], bundles: Bundles
 ) -> Iterator[pa.RecordBatch]:
-    bin_type = np.min_scalar_type(max(map(len, edges)))
-
-    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        bins, labels = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-        block = _Block(bins, labels, np.zeros(len(labels)))
-        return pa.record_batch({"block": [pickle.dumps(block)]})
+    def packed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        *codes, labels = map(np.concatenate, zip(*parts))
+        return pa.record_batch({"block": [pickle.dumps(_Block(codes, labels))]})
 
     held = []
     for batch in batches:
         values = batch[0].flatten().to_numpy().reshape(len(batch), len(edges)).T
         if not np.isfinite(values).all():
             raise ValueError("Cannot train on a feature with infinite values")
-        bins = np.array(list(map(np.searchsorted, edges, values)), bin_type)
-        held.append((bins, batch[1].to_numpy().astype(float)))
-        if sum(bins.nbytes + 2 * labels.nbytes for bins, labels in held) >= _BLOCK_BYTES:
+        codes = bundles.encode(list(map(np.searchsorted, edges, values)))
+        held.append([*codes, batch[1].to_numpy().astype(float)])
+        if sum(array.nbytes for part in held for array in part) >= _BLOCK_BYTES:
             yield packed(held)
             held = []
     if held:
         yield packed(held)
 
 
-def _leaves(bins: np.ndarray, route: Fork | int, highest: int) -> np.ndarray:
+def _leaves(bundles: Bundles, block: _Block, route: Fork | int, highest: int) -> np.ndarray:
     """Each row's leaf. Whole columns are compared, which is faster than picking out rows."""
-    number = np.min_scalar_type(highest).type
+    bins_of = cache(partial(bundles.decode, block.codes))
+    leaves = _descend(route, bins_of, np.min_scalar_type(highest).type)
+    return np.broadcast_to(leaves, len(block.codes[0]))
 
-    def descend(node: Fork | int) -> np.ndarray:
-        if not isinstance(node, Fork):
-            return number(node)
-        left, right = descend(node.left), descend(node.right)
-        return left ^ ((left ^ right) * (bins[node.feature] > node.last_bin).view(np.uint8))
 
-    return np.broadcast_to(descend(route), bins.shape[1])
+def _descend(node: Fork | int, bins_of: Callable[[int], np.ndarray], number: type) -> np.ndarray:
+    if not isinstance(node, Fork):
+        return number(node)
+    left, right = _descend(node.left, bins_of, number), _descend(node.right, bins_of, number)
+    return left ^ ((left ^ right) * (bins_of(node.feature) > node.last_bin).view(np.uint8))
 
 
-def _advance(block: _Block, route: Fork | int, steps: np.ndarray) -> _Block:
-    moves = steps.take(_leaves(block.bins, route, len(steps)))
-    return block._replace(predictions=block.predictions + moves)
+def _advance(
+    bundles: Bundles,
+    route: Fork | int,
+    steps: np.ndarray,
+    blocks: Iterable[tuple[_Block, np.ndarray]],
+) -> Iterator[np.ndarray]:
+    _settle_worker()
+    for block, predictions in blocks:
+        yield predictions + steps.take(_leaves(bundles, block, route, len(steps)))
 
 
 def _count(
-    blocks: Iterable[_Block], route: Fork | int, n_leaves: int, n_bins: Sequence[int], scale: float
+    bundles: Bundles,
+    route: Fork | int,
+    n_leaves: int,
+    scale: float,
+    with_counts: bool,
+    blocks: Iterable[tuple[_Block, np.ndarray]],
 ) -> Iterator[np.ndarray]:
-    counts = [np.zeros(n_leaves * width) for width in n_bins]
+    _settle_worker()
+    widths = bundles.widths
+    counts = [np.zeros(n_leaves * width) for width in widths]
     # As the parts of a complex number, sum and sum of squares are added in one sweep.
-    moments = [np.zeros(n_leaves * width, complex) for width in n_bins]
-    cell_type = np.min_scalar_type(n_leaves * max(n_bins))
-    for bins, labels, predictions in blocks:
-        leaves = _leaves(bins, route, n_leaves)
-        rows = np.flatnonzero(leaves < n_leaves) if isinstance(route, Fork) else slice(None)
-        leaves, targets = leaves[rows].astype(cell_type), scale * (labels[rows] - predictions[rows])
+    moments = [np.zeros(n_leaves * width, complex) for width in widths]
+    cell_type = np.min_scalar_type(n_leaves * max(widths))
+    for block, predictions in blocks:
+        codes, residuals = block.codes, block.labels - predictions
+        leaves = _leaves(bundles, block, route, n_leaves)
+        if isinstance(route, Fork):
+            rows = np.flatnonzero(leaves < n_leaves)
+            leaves, residuals, *codes = (part.take(rows) for part in (leaves, residuals, *codes))
+        leaves, targets = leaves.astype(cell_type), scale * residuals
         terms = np.column_stack([targets, targets * targets]).view(complex).ravel()
-        for feature, width in enumerate(n_bins):
-            cells = (leaves * width + bins[feature][rows]).astype(np.intp)
-            counts[feature] += np.bincount(cells, minlength=n_leaves * width)
-            np.add.at(moments[feature], cells, terms)
-    counts, moments = (
-        np.hstack([cells.reshape(n_leaves, -1) for cells in sums]) for sums in (counts, moments)
-    )
+        for bundle, width in enumerate(widths):
+            cells = leaves * width + codes[bundle] if n_leaves > 1 else codes[bundle]
+            cells = cells.astype(np.intp)
+            np.add.at(moments[bundle], cells, terms)
+            if with_counts:
+                np.add.at(counts[bundle], cells, 1.0)
+    counts, moments = bundles.by_feature(counts), bundles.by_feature(moments)
     yield np.stack([counts, moments.real, moments.imag], axis=1)

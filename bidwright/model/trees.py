@@ -68,7 +68,8 @@ def fit_trees(
     found = bin_edges(vectors, n_rows, regressor.getMaxBins(), regressor.getSeed())
     edges = [found.get(feature, []) for feature in range(n_features)]
     trees: dict[_Node, float] = {}
-    with closing(BinnedRows(examples.select(features, regressor.getLabelCol()), edges)) as rows:
+    labelled = examples.select(features, regressor.getLabelCol())
+    with closing(BinnedRows(labelled, n_rows, edges)) as rows:
         while len(trees) < regressor.getMaxIter():
             # The first tree learns the label, and each later one twice the residual.
             scale, weight = (2.0, step) if trees else (1.0, 1.0)

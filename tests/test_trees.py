@@ -20,6 +20,10 @@ def noisy_examples(spark, n_rows: int):
     return spark.createDataFrame(records, ["features", "label"]).localCheckpoint()
 
 
+def cached_tables(spark) -> dict:
+    return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 @pytest.mark.parametrize(("n_rows", "max_bins"), [(900, 300), (30_000, 32)])
 def test_the_trees_are_those_of_mllib(spark, monkeypatch, n_rows, max_bins):
     monkeypatch.setattr(trees, "_MAX_BINS_PER_PASS", 200)
@@ -55,3 +59,41 @@ def test_a_fit_counts_large_siblings_once_and_frees_what_it_stored(spark, monkey
     assert n_counted[::2] == [30_000] * 3
     assert 0 < max(n_counted[1::2]) <= 15_000
     assert stored() <= before
+
+
+@pytest.mark.parametrize("loses_cache", [False, True])
+def test_compact_rows_give_the_trees_of_mllib(spark, monkeypatch, loses_cache):
+    examples = noisy_examples(spark, 30_000)
+    add_tree, others = histograms.BinnedRows.add_tree, cached_tables(spark)
+
+    def forgetful(rows, *arguments):
+        for number, cached in cached_tables(spark).items():
+            if number not in others:
+                cached.unpersist(True)
+        add_tree(rows, *arguments)
+
+    monkeypatch.setattr(histograms, "_MIN_ROWS_TO_COMPACT", 1)
+    monkeypatch.setattr(histograms, "_TREES_PER_CHECKPOINT", 2)
+    if loses_cache:
+        monkeypatch.setattr(histograms.BinnedRows, "add_tree", forgetful)
+    regressor = GBTRegressor(maxIter=4, maxDepth=3, maxBins=32, minInstancesPerNode=20)
+    grown, expected = trees.fit_trees(examples, (30_000, 4), regressor), regressor.fit(examples)
+    assert values(grown.transform(examples), "prediction", by="label") == pytest.approx(
+        values(expected.transform(examples), "prediction", by="label"), abs=1e-9
+    )
+
+
+def test_a_tree_stores_only_new_predictions(spark, monkeypatch):
+    count, n_bytes = histograms.BinnedRows.histograms, []
+
+    def watched(rows, *arguments):
+        sums = count(rows, *arguments)
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        n_bytes.append(max(stored, key=lambda cached: cached.id()).memSize())
+        return sums
+
+    monkeypatch.setattr(histograms.BinnedRows, "histograms", watched)
+    sizes = [f"id % {n} as size_{n}" for n in range(100, 130)]
+    rows = spark.range(30_000).selectExpr(*sizes, "sqrt(id % 100) as value_per_click")
+    TrainingSet.of(rows).fit(BoostingSettings(n_rounds=3, max_depth=1))
+    assert len(n_bytes) == 3 and max(n_bytes) < 10 * 30_000
