@@ -105,20 +105,25 @@ class Encoder:
         return cls(label, roles, levels, n_train, means[-1], deviation)
 
     def with_features(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
-        """Add the feature vector. Missing numbers are 0; an unseen level is an average one."""
+        """Add the array of features. Missing numbers are 0; an unseen level is an average one."""
         require_columns(rows, self.roles.by_name(), "the rows to score")
         fold = F.lit(_N_FOLDS)
         if in_training:
             fold = F.pmod(_row_key(rows, self.roles), fold).cast("int")
-        # `transform` also keeps this wide projection out of whole-stage code generation, where it
-        # would become one method too long for the JVM to compile.
-        codes = F.transform(CODES, lambda code: F.coalesce(code[fold], F.lit(0.0)))
-        numbers = F.array(*map(zero_if_missing, self.roles.numeric))
-        vector = array_to_vector(F.concat(codes, numbers) if self.roles.categorical else numbers)
-        return self.levels.encode(rows).withColumn(_FEATURES, vector).drop(CODES)
+
+        def features(*codes: Column) -> Column:
+            values = [F.coalesce(code[fold], F.lit(0.0)) for code in codes]
+            values += map(zero_if_missing, self.roles.numeric)
+            # `transform` keeps this wide projection out of whole-stage code generation, where it
+            # would become one method too long for the JVM to compile. What it is given is
+            # interpreted, so it gets only one value.
+            last = F.transform(F.array(*values[-1:]), lambda value: value)
+            return F.concat(F.array(*values[:-1]), last)
+
+        return self.levels.encode(rows, features).withColumn(_FEATURES, F.col(CODES)).drop(CODES)
 
     def examples(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
-        """The feature vector and label of every labelled row, stored for repeated reading.
+        """The features and label of every labelled row, stored for repeated reading.
 
         Bin edges come from a sample that is drawn by position. The layout of training rows
         therefore follows from the rows alone, and up to rounding any cluster fits the same trees.
@@ -146,10 +151,10 @@ class ValueModel:
         return self.predict_encoded(self.encoder.with_features(rows), name)
 
     def predict_encoded(self, examples: DataFrame, name: str | None = None) -> DataFrame:
-        """`predict` for rows that have their feature vector already."""
+        """`predict` for rows that have their array of features already."""
         prediction = F.col(_PREDICTION) * self.encoder.unit
         return (
-            self.trees.transform(examples)
+            self.trees.transform(as_vectors(examples))
             .withColumn(name or f"{self.encoder.label}_pred", prediction)
             .drop(_FEATURES, _PREDICTION)
         )
@@ -236,6 +241,11 @@ class TrainingSet:
         return self.fit(replace(settings, n_rounds=n_rounds, min_gain=None))
 
 
+def as_vectors(examples: DataFrame) -> DataFrame:
+    """Encoded rows as MLlib scores them. Its vectors are slow to make, so training uses arrays."""
+    return examples.withColumn(_FEATURES, array_to_vector(F.col(_FEATURES)))
+
+
 def _row_key(rows: DataFrame, roles: FeatureRoles) -> Column:
     """A hash of the row's id or, if it has none, of its features."""
     return F.xxhash64(*map(column, ["row_id"] if "row_id" in rows.columns else roles.by_name()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright.functions.accuracy import mean_absolute_error, r_squared
-from bidwright.model.boosting import TrainingSet, ValueModel
+from bidwright.model.boosting import TrainingSet, ValueModel, as_vectors
 from bidwright.operators.frames import constant_rows
 from bidwright.session import run_concurrently
 from bidwright.sources import files
@@ -71,7 +71,7 @@ def error_by_round(model: ValueModel, training: TrainingSet, valid: DataFrame) -
     def errors(examples: DataFrame, loss: str) -> list[float | None]:
         if examples.isEmpty():
             return [None] * model.trees.getNumTrees
-        return list(model.trees.evaluateEachIteration(examples, loss))
+        return list(model.trees.evaluateEachIteration(as_vectors(examples), loss))
 
     train_mse, valid_mae = run_concurrently(
         spark, [lambda: errors(training.examples, "squared"), lambda: errors(held_out, "absolute")]

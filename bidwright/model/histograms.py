@@ -14,9 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.serializers import CPickleSerializer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.model.bundles import Bundles
@@ -34,8 +33,6 @@ _MAX_HISTOGRAMS_GATHERED = 32
 _MIN_ROWS_TO_COMPACT = 200_000
 # With more codes in a bundle, its histograms would no longer fit the processor's cache.
 _MAX_BUNDLE_CODES = 2048
-# The tag that marks a stored MLlib vector as dense.
-_DENSE = 1
 
 
 class Fork(NamedTuple):
@@ -53,28 +50,28 @@ class _Block(NamedTuple):
     labels: np.ndarray | float
 
 
-def bin_edges(vectors: DataFrame, n_rows: int, max_bins: int, seed: int) -> dict[int, list[float]]:
-    """Edges that cut each feature of a column of vectors into bins of about equal size.
+def bin_edges(arrays: DataFrame, n_rows: int, max_bins: int, seed: int) -> dict[int, list[float]]:
+    """Edges that cut each feature of a column of arrays into bins of about equal size.
 
     They are those that MLlib's trees would use, found on the same sample of `max_bins` squared
     rows. A feature that is always 0 has no entry.
     """
-    spark = vectors.sparkSession
+    spark = arrays.sparkSession
     ship_package(spark)
     fraction = min(max(max_bins**2, _MIN_EDGE_SAMPLE) / n_rows, 1.0)
     if fraction < 1:
         draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-        drawn = vectors._jdf.javaRDD().sample(False, fraction, draw)
-        drawn = spark._jsparkSession.createDataFrame(drawn, vectors._jdf.schema())
-        vectors = DataFrame(drawn, spark)
+        drawn = arrays._jdf.javaRDD().sample(False, fraction, draw)
+        drawn = spark._jsparkSession.createDataFrame(drawn, arrays._jdf.schema())
+        arrays = DataFrame(drawn, spark)
 
     def of_feature(sample):
         edges = _edges(sample["value"].to_numpy(), fraction * n_rows, min(max_bins, n_rows))
         listed = pa.array([edges], pa.list_(pa.float64()))
         return pa.table({"feature": sample["feature"][:1], "edges": listed})
 
-    values = F.posexplode(vector_to_array(vectors[0])).alias("feature", "value")
-    by_feature = vectors.select(values).where(F.col("value") != 0).groupBy("feature")
+    values = F.posexplode(arrays[0]).alias("feature", "value")
+    by_feature = arrays.select(values).where(F.col("value") != 0).groupBy("feature")
     return dict(by_feature.applyInArrow(of_feature, "feature int, edges array<double>").collect())
 
 
@@ -96,7 +93,7 @@ def _edges(nonzero: np.ndarray, sample_size: float, n_bins: int) -> list[float]:
 
 
 class BinnedRows:
-    """The rows of a table of vectors and labels, each with the prediction of the trees so far.
+    """The rows of a table of arrays and labels, each with the prediction of the trees so far.
 
     Every tree level reads them all, so those of a large table are compact: features with few bins
     are bundled, and one number stands for label and prediction, as only their difference counts.
@@ -112,8 +109,7 @@ class BinnedRows:
         pack = partial(_pack, edges=list(map(np.array, edges)), bundles=self._bundles)
         # Each task returns a set of histograms for every tree level, so one per core is enough.
         packed = _cached(
-            examples.select(_values(examples[0]).alias("values"), examples[1])
-            .coalesce(spark.sparkContext.defaultParallelism)
+            examples.coalesce(spark.sparkContext.defaultParallelism)
             .mapInArrow(pack, "block binary")
             .rdd.map(lambda row: pickle.loads(row.block))
         )
@@ -177,12 +173,6 @@ def _cached(blocks: RDD) -> RDD:
     return blocks._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _values(vector: Column) -> Column:
-    """`vector_to_array`, but without making an object of every number of a dense vector."""
-    stored = F.unwrap_udt(vector)
-    return F.when(stored["type"] == _DENSE, stored["values"]).otherwise(vector_to_array(vector))
-
-
 @cache
 def _settle_worker() -> None:
     """Exempt the loaded libraries from the garbage collection that follows every Python task.

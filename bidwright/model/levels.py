@@ -5,7 +5,7 @@ rows. MLlib's `StringIndexer` would collect them all into one process instead. V
 exactly and null is a level like any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -58,8 +58,11 @@ class LevelCodes:
         stored, measured = materialize_measured(table, **sizes)
         return cls(stored, {name: measured[size] for name, size in zip(columns, sizes)})
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `_codes`: the code of each categorical value in turn, null where it has none."""
+    def encode(self, rows: DataFrame, combine: Callable[..., Column] = F.array) -> DataFrame:
+        """Add `_codes`: the code of each categorical value in turn, null where it has none.
+
+        `combine` makes one column of them.
+        """
         encoded, codes = rows, []
         for number, (name, n_bytes) in enumerate(self.n_bytes.items()):
             if name in self._inline_codes:
@@ -71,7 +74,7 @@ class LevelCodes:
             encoded = lookup.join(encoded.select("*", value), key_source=rows.select(value))
             encoded = encoded.drop("_level")
             codes.append(F.col(code))
-        return encoded.select(*map(column, rows.columns), F.array(*codes).alias(CODES))
+        return encoded.select(*map(column, rows.columns), combine(*codes).alias(CODES))
 
     def _coded(self, *names: str) -> DataFrame:
         return self.table.where(F.col("column_name").isin(*names))

@@ -12,6 +12,8 @@ from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,15 +59,17 @@ def fit_trees(
 ) -> GBTRegressionModel:
     """Fit trees with the columns, size and pace of `regressor` to `shape` rows and features.
 
-    The fit ends before the first later tree that lowers the mean squared error by less than
-    `least_gain`, or not at all.
+    Features are arrays of doubles or vectors. The fit ends before the first later tree that lowers
+    the mean squared error by less than `least_gain`, or not at all.
     """
     n_rows, n_features = shape
     # This has MLlib refuse settings that are out of range.
     regressor._transfer_params_to_java()
     features, step = regressor.getFeaturesCol(), regressor.getStepSize()
-    vectors = examples.select(features)
-    found = bin_edges(vectors, n_rows, regressor.getMaxBins(), regressor.getSeed())
+    if isinstance(examples.schema[features].dataType, VectorUDT):
+        examples = examples.withColumn(features, vector_to_array(examples[features]))
+    arrays = examples.select(features)
+    found = bin_edges(arrays, n_rows, regressor.getMaxBins(), regressor.getSeed())
     edges = [found.get(feature, []) for feature in range(n_features)]
     trees: dict[_Node, float] = {}
     labelled = examples.select(features, regressor.getLabelCol())

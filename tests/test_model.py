@@ -115,6 +115,19 @@ def test_the_fit_does_not_depend_on_how_the_rows_are_stored(spark, crowded_spark
     assert first and first == second
 
 
+def test_training_rows_are_stored_as_plain_arrays(spark):
+    training = TrainingSet.of(ruled_rows(spark))
+    assert training.examples.dtypes[0][1] == "array<double>"
+    assert {row[0][1] for row in training.examples.collect()} == {0.0, 3.0, 4.0}
+
+
+@pytest.mark.parametrize("roles", [FeatureRoles(("shop.name",), ()), FeatureRoles((), ("size",))])
+def test_one_feature_of_either_role_is_enough(spark, roles):
+    rows = ruled_rows(spark)
+    model = TrainingSet.of(rows, roles=roles).fit(QUICK)
+    assert evaluation.measure(model, model.predict(rows)).r2 > 0
+
+
 def test_awkward_rows_all_get_a_finite_prediction(spark, awkward_data):
     rows = prepared_snapshots(spark, awkward_data)
     model = TrainingSet.of(rows.splits("train")).fit(QUICK)
