@@ -10,24 +10,28 @@ code 0. Training rows are coded from the other folds alone: a row that saw its o
 code would teach the trees to trust rare levels far too much.
 """
 
+import json
 import math
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidwright.errors import MissingInputError, NoTrainingRowsError
 from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
+from bidwright.model.histograms import Sampler, is_large, sample_by_position
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
 from bidwright.model.trees import fit_trees
 from bidwright.schema import require_columns
 from bidwright.session import run_concurrently
 from bidwright.sources import files
-from bidwright.sources.scratch import checkpoint
+from bidwright.sources.scratch import checkpoint, materialize
 
 _FEATURES = "_features"
 _PREDICTION = "_prediction"
@@ -43,6 +47,8 @@ _ROWS_PER_TASK_FACTOR, _MAX_ROWS_PER_TASK = 65, 1_000_000
 # Labels are learnt in a unit that keeps their variance just below this, so that what counts as a
 # rounding error does not depend on their scale.
 _MAX_VARIANCE = 0.01
+# The usual sample sets about 3% of the bits of this many 64-bit words.
+_BITMAP_WORDS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -128,14 +134,43 @@ class Encoder:
         Bin edges come from a sample that is drawn by position. The layout of training rows
         therefore follows from the rows alone, and up to rounding any cluster fits the same trees.
         """
-        labelled = self.with_features(rows.where(nan_to_null(self.label).isNotNull()), in_training)
-        target, key = F.col(self.label) / self.unit, _row_key(rows, self.roles)
-        pairs = labelled.select(_FEATURES, self.label, target.alias(_TARGET), key.alias(_KEY))
-        if in_training:
-            task_rows = min(_ROWS_PER_TASK_FACTOR * math.sqrt(self.n_train), _MAX_ROWS_PER_TASK)
-            pairs = pairs.repartition(math.ceil(self.n_train / task_rows), _KEY)
-            pairs = pairs.sortWithinPartitions(_KEY, _TARGET)
-        return checkpoint(pairs.drop(_KEY))
+        pairs = self.keyed_examples(rows, in_training)
+        return checkpoint((self._laid_out(pairs) if in_training else pairs).drop(_KEY))
+
+    def keyed_examples(self, rows: DataFrame, in_training: bool) -> DataFrame:
+        """`examples`, each with its row's key, neither laid out nor stored."""
+        labelled = self.with_features(self._labelled(rows), in_training)
+        return labelled.select(_FEATURES, self.label, *self._target_and_key(rows))
+
+    def sample(self, train: DataFrame, fraction: float, seed: int) -> DataFrame:
+        """The features that a sample by position would draw from the training `examples`.
+
+        Only keys and labels are laid out, and few rows besides those drawn are encoded.
+        """
+        places = self._laid_out(self._labelled(train).select(*self._target_and_key(train)))
+        drawn = sample_by_position(places, fraction, seed).groupBy(_KEY, _TARGET)
+        drawn = F.broadcast(materialize(drawn.agg(F.count("*").alias("_copies"))))
+        found = train.where(_may_be_among(_row_key(train, self.roles), drawn.select(_KEY)))
+        alike = Window.partitionBy(_KEY, _TARGET).orderBy(F.xxhash64(_FEATURES))
+        return (
+            self.keyed_examples(found, in_training=True)
+            .join(drawn, [_KEY, _TARGET])
+            .withColumn("_copy", F.row_number().over(alike))
+            .where(F.col("_copy") <= F.col("_copies"))
+            .select(_FEATURES)
+        )
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.where(nan_to_null(self.label).isNotNull())
+
+    def _target_and_key(self, rows: DataFrame) -> tuple[Column, Column]:
+        target = F.col(self.label) / self.unit
+        return target.alias(_TARGET), _row_key(rows, self.roles).alias(_KEY)
+
+    def _laid_out(self, pairs: DataFrame) -> DataFrame:
+        task_rows = min(_ROWS_PER_TASK_FACTOR * math.sqrt(self.n_train), _MAX_ROWS_PER_TASK)
+        pairs = pairs.repartition(math.ceil(self.n_train / task_rows), _KEY)
+        return pairs.sortWithinPartitions(_KEY, _TARGET)
 
 
 @dataclass(frozen=True)
@@ -199,10 +234,15 @@ class ValueModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, encoded and stored once for any number of fits."""
+    """Training rows, encoded for any number of fits.
+
+    Few rows are stored. Many are encoded as a fit packs them: their arrays are several times as
+    large as the packed rows, and sorting and storing them would cost more than making them.
+    """
 
     encoder: Encoder
     examples: DataFrame
+    sampler: Sampler | None = None
 
     @classmethod
     def of(
@@ -210,7 +250,10 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Encode the labelled rows of `train`. Without `roles`, all its features are used."""
         encoder = Encoder.fit(train, label, roles or FeatureRoles.of(train, exclude=[label]))
-        return cls(encoder, encoder.examples(train, in_training=True))
+        if not is_large(encoder.n_train):
+            return cls(encoder, encoder.examples(train, in_training=True))
+        examples = encoder.keyed_examples(train, in_training=True).drop(_KEY)
+        return cls(encoder, examples, partial(encoder.sample, train))
 
     def fit(self, settings: BoostingSettings = DEFAULT_SETTINGS) -> ValueModel:
         """Fit squared-loss boosted trees."""
@@ -231,7 +274,8 @@ class TrainingSet:
         variance = (encoder.label_deviation / encoder.unit) ** 2 or _MAX_VARIANCE
         least_gain = None if settings.min_gain is None else settings.min_gain * variance
         shape = encoder.n_train, len(encoder.roles.by_name())
-        return ValueModel(encoder, settings, fit_trees(self.examples, shape, regressor, least_gain))
+        trees = fit_trees(self.examples, shape, regressor, least_gain, self.sampler)
+        return ValueModel(encoder, settings, trees)
 
     def fit_at_least(self, n_rounds: int, settings: BoostingSettings) -> ValueModel:
         """`fit`, but past convergence to `n_rounds` if the settings allow as many."""
@@ -246,6 +290,16 @@ def as_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn(_FEATURES, array_to_vector(F.col(_FEATURES)))
 
 
+def _may_be_among(key: Column, drawn: DataFrame) -> Column:
+    """True for the hashes of a sample and for few others. Unlike a join, this reaches the scan."""
+    bits = np.zeros(64 * _BITMAP_WORDS, bool)
+    bits[drawn.toArrow()[0].to_numpy() % len(bits)] = True
+    words = np.packbits(bits, bitorder="little").view("<i8").tolist()
+    place = F.pmod(key, F.lit(len(bits))).cast("int")
+    word = F.from_json(F.lit(json.dumps(words)), "array<bigint>")[F.shiftright(place, 6)]
+    return F.getbit(word, place % 64) == 1
+
+
 def _row_key(rows: DataFrame, roles: FeatureRoles) -> Column:
     """A hash of the row's id or, if it has none, of its features."""
     return F.xxhash64(*map(column, ["row_id"] if "row_id" in rows.columns else roles.by_name()))

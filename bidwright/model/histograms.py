@@ -1,4 +1,4 @@
-"""Training rows as cached blocks of bin numbers, and the histograms that Spark adds up over them.
+"""Training rows as blocks of bin numbers, and the histograms that Spark adds up over them.
 
 A row takes about a byte per feature, stored once. Its prediction so far is stored apart, since
 that is all a tree changes. Rows stay on the executors: only histograms, whose size does not depend
@@ -18,12 +18,12 @@ from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidwright.model.blocks import Block, MappedBlock, pack
 from bidwright.model.bundles import Bundles
 from bidwright.sources import files
 from bidwright.sources.package import ship_package
-from bidwright.sources.scratch import shared_folder
+from bidwright.sources.scratch import checkpoint, new_folder, shared_folder
 
-_BLOCK_BYTES = 1 << 22
 _MIN_EDGE_SAMPLE = 10_000
 # Every tree lengthens the blocks' lineage, and a checkpoint cuts it.
 _TREES_PER_CHECKPOINT = 16
@@ -34,6 +34,9 @@ _MIN_ROWS_TO_COMPACT = 200_000
 # With more codes in a bundle, its histograms would no longer fit the processor's cache.
 _MAX_BUNDLE_CODES = 2048
 
+# Draws a fraction of the arrays of features, given a seed.
+Sampler = Callable[[float, int], DataFrame]
+
 
 class Fork(NamedTuple):
     """A tree as tasks see it. Bins up to `last_bin` go left, and a leaf is a number."""
@@ -44,26 +47,26 @@ class Fork(NamedTuple):
     right: "Fork | int"
 
 
-class _Block(NamedTuple):
-    codes: list[np.ndarray]
-    # In compact rows this is 0, and predictions are counted from the label.
-    labels: np.ndarray | float
+def sample_by_position(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """The rows that MLlib's trees would draw. Only their places in their partitions decide."""
+    spark = rows.sparkSession
+    draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = rows._jdf.javaRDD().sample(False, fraction, draw)
+    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
 
 
-def bin_edges(arrays: DataFrame, n_rows: int, max_bins: int, seed: int) -> dict[int, list[float]]:
+def bin_edges(
+    arrays: DataFrame, n_rows: int, max_bins: int, seed: int, sampler: Sampler | None = None
+) -> dict[int, list[float]]:
     """Edges that cut each feature of a column of arrays into bins of about equal size.
 
     They are those that MLlib's trees would use, found on the same sample of `max_bins` squared
-    rows. A feature that is always 0 has no entry.
+    rows, unless a `sampler` draws it. A feature that is always 0 has no entry.
     """
-    spark = arrays.sparkSession
-    ship_package(spark)
+    ship_package(arrays.sparkSession)
     fraction = min(max(max_bins**2, _MIN_EDGE_SAMPLE) / n_rows, 1.0)
     if fraction < 1:
-        draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-        drawn = arrays._jdf.javaRDD().sample(False, fraction, draw)
-        drawn = spark._jsparkSession.createDataFrame(drawn, arrays._jdf.schema())
-        arrays = DataFrame(drawn, spark)
+        arrays = sampler(fraction, seed) if sampler else sample_by_position(arrays, fraction, seed)
 
     def of_feature(sample):
         edges = _edges(sample["value"].to_numpy(), fraction * n_rows, min(max_bins, n_rows))
@@ -92,6 +95,11 @@ def _edges(nonzero: np.ndarray, sample_size: float, n_bins: int) -> list[float]:
     return edges
 
 
+def is_large(n_rows: int) -> bool:
+    """Whether `BinnedRows` makes so many rows compact. It then reads them once, in any order."""
+    return n_rows >= _MIN_ROWS_TO_COMPACT
+
+
 class BinnedRows:
     """The rows of a table of arrays and labels, each with the prediction of the trees so far.
 
@@ -103,22 +111,28 @@ class BinnedRows:
         self._spark = spark = examples.sparkSession
         shared_folder(spark)
         ship_package(spark)
-        compact = n_rows >= _MIN_ROWS_TO_COMPACT
+        compact = is_large(n_rows)
         self.n_bins = [len(feature_edges) + 1 for feature_edges in edges]
         self._bundles = Bundles.of(self.n_bins, _MAX_BUNDLE_CODES if compact else 0)
-        pack = partial(_pack, edges=list(map(np.array, edges)), bundles=self._bundles)
+        self._folder = new_folder(spark, "blocks")
+        mounted = files.make_if_mounted(spark, self._folder) if compact else None
+        to_blocks = partial(pack, edges=edges, bundles=self._bundles, folder=mounted)
         # Each task returns a set of histograms for every tree level, so one per core is enough.
-        packed = _cached(
-            examples.coalesce(spark.sparkContext.defaultParallelism)
-            .mapInArrow(pack, "block binary")
-            .rdd.map(lambda row: pickle.loads(row.block))
-        )
+        n_tasks = spark.sparkContext.defaultParallelism
+        examples = examples if compact else examples.coalesce(n_tasks)
+        blocks = examples.mapInArrow(to_blocks, "block binary, n_rows bigint")
+        if mounted:
+            blocks = _dealt_evenly(blocks, n_tasks)
+        else:
+            # Blocks that are read again after a loss must line up with their predictions.
+            blocks = (checkpoint(blocks.repartition(n_tasks)) if compact else blocks).rdd
+        packed = _cached(blocks.map(lambda row: pickle.loads(row.block)))
         self._blocks, self._outdated = packed, []
         self._checkpoints: list[str] = []
         self._n_trees = 0
         self._all_counts: np.ndarray | None = None
         if compact:
-            self._blocks = _cached(packed.map(lambda block: block._replace(labels=0.0)))
+            self._blocks = _cached(packed.map(lambda block: block.without_labels()))
             self._predictions = _cached(packed.map(lambda block: -block.labels))
             self._outdated.append(packed)
         else:
@@ -155,8 +169,9 @@ class BinnedRows:
             self._predictions.checkpoint()
 
     def close(self) -> None:
-        """Free the cache and the checkpoints that were made for these rows."""
+        """Free the cache and the files that were made for these rows."""
         self._outdated += [self._blocks, self._predictions]
+        self._checkpoints.append(self._folder)
         self._release(n_checkpoints_kept=0)
 
     def _release(self, n_checkpoints_kept: int) -> None:
@@ -167,6 +182,16 @@ class BinnedRows:
             file_system.delete(location, True)
 
 
+def _dealt_evenly(listing: DataFrame, n_tasks: int) -> RDD:
+    """Share out a listing of block files so that all tasks get about as many rows."""
+    shares, sizes = [[] for _ in range(n_tasks)], np.zeros(n_tasks)
+    for entry in sorted(listing.collect(), key=lambda entry: -entry.n_rows):
+        emptiest = sizes.argmin()
+        shares[emptiest].append(entry)
+        sizes[emptiest] += entry.n_rows
+    return listing.sparkSession.sparkContext.parallelize(shares, n_tasks).flatMap(iter)
+
+
 def _cached(blocks: RDD) -> RDD:
     # `zip` copies both of its sides in every pass unless their items are pickled one by one.
     # At the serialised levels, every pass would have to decompress the blocks.
@@ -183,32 +208,13 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
-def _pack(
-    batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray], bundles: Bundles
-) -> Iterator[pa.RecordBatch]:
-    def packed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        *codes, labels = map(np.concatenate, zip(*parts))
-        return pa.record_batch({"block": [pickle.dumps(_Block(codes, labels))]})
-
-    held = []
-    for batch in batches:
-        values = batch[0].flatten().to_numpy().reshape(len(batch), len(edges)).T
-        if not np.isfinite(values).all():
-            raise ValueError("Cannot train on a feature with infinite values")
-        codes = bundles.encode(list(map(np.searchsorted, edges, values)))
-        held.append([*codes, batch[1].to_numpy().astype(float)])
-        if sum(array.nbytes for part in held for array in part) >= _BLOCK_BYTES:
-            yield packed(held)
-            held = []
-    if held:
-        yield packed(held)
-
-
-def _leaves(bundles: Bundles, block: _Block, route: Fork | int, highest: int) -> np.ndarray:
+def _leaves(
+    bundles: Bundles, codes: Sequence[np.ndarray], route: Fork | int, highest: int
+) -> np.ndarray:
     """Each row's leaf. Whole columns are compared, which is faster than picking out rows."""
-    bins_of = cache(partial(bundles.decode, block.codes))
+    bins_of = cache(partial(bundles.decode, codes))
     leaves = _descend(route, bins_of, np.min_scalar_type(highest).type)
-    return np.broadcast_to(leaves, len(block.codes[0]))
+    return np.broadcast_to(leaves, len(codes[0]))
 
 
 def _descend(node: Fork | int, bins_of: Callable[[int], np.ndarray], number: type) -> np.ndarray:
@@ -222,11 +228,11 @@ def _advance(
     bundles: Bundles,
     route: Fork | int,
     steps: np.ndarray,
-    blocks: Iterable[tuple[_Block, np.ndarray]],
+    blocks: Iterable[tuple[Block | MappedBlock, np.ndarray]],
 ) -> Iterator[np.ndarray]:
     _settle_worker()
     for block, predictions in blocks:
-        yield predictions + steps.take(_leaves(bundles, block, route, len(steps)))
+        yield predictions + steps.take(_leaves(bundles, block.codes, route, len(steps)))
 
 
 def _count(
@@ -235,7 +241,7 @@ def _count(
     n_leaves: int,
     scale: float,
     with_counts: bool,
-    blocks: Iterable[tuple[_Block, np.ndarray]],
+    blocks: Iterable[tuple[Block | MappedBlock, np.ndarray]],
 ) -> Iterator[np.ndarray]:
     _settle_worker()
     widths = bundles.widths
@@ -245,7 +251,7 @@ def _count(
     cell_type = np.min_scalar_type(n_leaves * max(widths))
     for block, predictions in blocks:
         codes, residuals = block.codes, block.labels - predictions
-        leaves = _leaves(bundles, block, route, n_leaves)
+        leaves = _leaves(bundles, codes, route, n_leaves)
         if isinstance(route, Fork):
             rows = np.flatnonzero(leaves < n_leaves)
             leaves, residuals, *codes = (part.take(rows) for part in (leaves, residuals, *codes))

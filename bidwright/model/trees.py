@@ -17,7 +17,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from bidwright.model.histograms import BinnedRows, Fork, bin_edges
+from bidwright.model.histograms import BinnedRows, Fork, Sampler, bin_edges
 from bidwright.sources.scratch import scratch_folder, scratch_scope
 
 # Subtraction costs digits, and on fewer rows than this it saves no time.
@@ -56,11 +56,12 @@ def fit_trees(
     shape: tuple[int, int],
     regressor: GBTRegressor,
     least_gain: float | None = None,
+    sampler: Sampler | None = None,
 ) -> GBTRegressionModel:
     """Fit trees with the columns, size and pace of `regressor` to `shape` rows and features.
 
     Features are arrays of doubles or vectors. The fit ends before the first later tree that lowers
-    the mean squared error by less than `least_gain`, or not at all.
+    the mean squared error by less than `least_gain`, or not at all. For `sampler`, see `bin_edges`.
     """
     n_rows, n_features = shape
     # This has MLlib refuse settings that are out of range.
@@ -69,7 +70,7 @@ def fit_trees(
     if isinstance(examples.schema[features].dataType, VectorUDT):
         examples = examples.withColumn(features, vector_to_array(examples[features]))
     arrays = examples.select(features)
-    found = bin_edges(arrays, n_rows, regressor.getMaxBins(), regressor.getSeed())
+    found = bin_edges(arrays, n_rows, regressor.getMaxBins(), regressor.getSeed(), sampler)
     edges = [found.get(feature, []) for feature in range(n_features)]
     trees: dict[_Node, float] = {}
     labelled = examples.select(features, regressor.getLabelCol())
