@@ -29,7 +29,7 @@ from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
 from bidwright.model.trees import fit_trees
 from bidwright.schema import require_columns
-from bidwright.session import run_concurrently
+from bidwright.session import keep_code_compilable, run_concurrently
 from bidwright.sources import files
 from bidwright.sources.scratch import checkpoint, materialize
 
@@ -93,6 +93,7 @@ class Encoder:
     def fit(cls, train: DataFrame, label: str, roles: FeatureRoles) -> "Encoder":
         """Learn the label's mean, overall and per category level."""
         require_columns(train, [label, *roles.by_name()], "the training rows")
+        keep_code_compilable(train.sparkSession)
         train = train.withColumn(label, nan_to_null(label))
         train = train.withColumn(_FOLD, F.pmod(_row_key(train, roles), F.lit(_N_FOLDS)))
         labels = [F.when(F.col(_FOLD) != fold, F.col(label)) for fold in range(_N_FOLDS + 1)]
@@ -113,6 +114,7 @@ class Encoder:
     def with_features(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
         """Add the array of features. Missing numbers are 0; an unseen level is an average one."""
         require_columns(rows, self.roles.by_name(), "the rows to score")
+        keep_code_compilable(rows.sparkSession)
         fold = F.lit(_N_FOLDS)
         if in_training:
             fold = F.pmod(_row_key(rows, self.roles), fold).cast("int")

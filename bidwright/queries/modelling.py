@@ -102,7 +102,8 @@ def train_on_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "open_schema")
     lines = read_dataset(spark, data_dir, "export_lines")
     raw = snapshots_from_exports(lines, f"{folder}/quarantine")
-    rows = PreparedRows.of(with_row_ids(raw))
+    # Stored, ids are joined and extra fields parsed once instead of in every later scan.
+    rows = PreparedRows.of(materialize(with_row_ids(raw)))
     model = _train(rows, roles=FeatureRoles.of(rows.cleaned, exclude=unfilled_columns(raw)))
     model.save(f"{folder}/model")
     accuracy = evaluation.measure(model, model.predict(rows.splits("valid")))
