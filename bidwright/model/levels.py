@@ -23,6 +23,8 @@ from bidwright.sources.tables import read_table, write_table
 
 CODES = "_codes"
 _INLINE_BYTES = 8192
+# Any other join would shuffle and sort the whole, wide rows once per category.
+_BROADCAST_BYTES = 16 << 20
 
 
 def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -70,7 +72,7 @@ class LevelCodes:
                 continue
             value, code = column(name).cast("string").alias("_level"), f"_code_{number}"
             levels = self._coded(name).select("level", "code").toDF("_level", code)
-            lookup = Lookup(levels, ["_level"], n_bytes)
+            lookup = Lookup(levels, ["_level"], n_bytes, _BROADCAST_BYTES)
             encoded = lookup.join(encoded.select("*", value), key_source=rows.select(value))
             encoded = encoded.drop("_level")
             codes.append(F.col(code))
