@@ -102,13 +102,26 @@ class Encoder:
         if n_train == 0:
             raise NoTrainingRowsError(f"No training row has a value for {label}")
 
+        # Rows are added up once, by level and fold. The codes follow from those few sums.
+        centred = train.withColumn(label, F.col(label) - means[-1])
+        sums = F.count(label).alias("n_known"), F.sum(label).alias("excess")
+        by_fold = per_level(centred, roles.categorical, *sums, within=[_FOLD])
+
+        def code_without(fold: int) -> Column:
+            n_known, excess = (
+                total(F.when(F.col(_FOLD) != fold, F.col(name))) for name in ("n_known", "excess")
+            )
+            shift = (means[fold] or 0.0) - means[-1]
+            return (excess - n_known * shift) / (n_known + _LEVEL_SMOOTHING)
+
         # A code without each fold, and last the code from all rows.
-        codes = [
-            total(known - (mean or 0.0)) / (F.count(known) + _LEVEL_SMOOTHING)
-            for known, mean in zip(labels, means)
-        ]
-        code = F.array(*codes).cast("array<float>").alias("code")
-        levels = LevelCodes.of(per_level(train, roles.categorical, code), roles.categorical)
+        code = F.array(*map(code_without, range(_N_FOLDS + 1))).cast("array<float>")
+        table = (
+            by_fold.groupBy("column_no", "level", "column_name")
+            .agg(total("n_rows").alias("n_rows"), code.alias("code"))
+            .select("column_no", "level", "n_rows", "code", "column_name")
+        )
+        levels = LevelCodes.of(table, roles.categorical)
         return cls(label, roles, levels, n_train, means[-1], deviation)
 
     def with_features(self, rows: DataFrame, in_training: bool = False) -> DataFrame:

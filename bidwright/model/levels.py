@@ -27,8 +27,10 @@ _INLINE_BYTES = 8192
 _BROADCAST_BYTES = 16 << 20
 
 
-def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate the rows of every level of every category, in one pass.
+def per_level(
+    rows: DataFrame, columns: Sequence[str], *aggregates: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate the rows of every level of every category, in one pass, apart by `within`.
 
     Besides the aggregates, the result has `column_no`, `column_name`, `level` and `n_rows`.
     """
@@ -36,7 +38,7 @@ def per_level(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> D
     names = F.lit(list(columns)).cast("array<string>")
     return (
         rows.select("*", F.posexplode(values).alias("_column_no", "_level"))
-        .groupBy(F.col("_column_no").alias("column_no"), F.col("_level").alias("level"))
+        .groupBy(F.col("_column_no").alias("column_no"), F.col("_level").alias("level"), *within)
         .agg(F.count("*").alias("n_rows"), *aggregates)
         .withColumn("column_name", names[F.col("column_no")])
     )
