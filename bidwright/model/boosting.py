@@ -27,7 +27,7 @@ from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
 from bidwright.model.histograms import Sampler, is_large, sample_by_position
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
-from bidwright.model.trees import fit_trees
+from bidwright.model.trees import fit_with_errors
 from bidwright.schema import require_columns
 from bidwright.session import keep_code_compilable, run_concurrently
 from bidwright.sources import files
@@ -195,6 +195,8 @@ class ValueModel:
     encoder: Encoder
     settings: BoostingSettings
     trees: GBTRegressionModel
+    # The mean squared error after each round, in the encoder's unit. It is not saved.
+    train_errors: tuple[float, ...] = ()
 
     def predict(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the prediction, by default as `<label>_pred`. It is never null and not floored."""
@@ -289,8 +291,8 @@ class TrainingSet:
         variance = (encoder.label_deviation / encoder.unit) ** 2 or _MAX_VARIANCE
         least_gain = None if settings.min_gain is None else settings.min_gain * variance
         shape = encoder.n_train, len(encoder.roles.by_name())
-        trees = fit_trees(self.examples, shape, regressor, least_gain, self.sampler)
-        return ValueModel(encoder, settings, trees)
+        fitted = fit_with_errors(self.examples, shape, regressor, least_gain, self.sampler)
+        return ValueModel(encoder, settings, *fitted)
 
     def fit_at_least(self, n_rounds: int, settings: BoostingSettings) -> ValueModel:
         """`fit`, but past convergence to `n_rounds` if the settings allow as many."""

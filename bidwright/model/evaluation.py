@@ -61,7 +61,8 @@ def feature_importance(spark: SparkSession, model: ValueModel) -> DataFrame:
 def error_by_round(model: ValueModel, training: TrainingSet, valid: DataFrame) -> DataFrame:
     """Training and validation error of the model cut off after each boosting round.
 
-    Each set is read once: the trees' contributions are added up row by row.
+    Each set is read once: the trees' contributions are added up row by row. The rows that the
+    model was just fitted to are not read at all, since the fit has counted their errors.
     """
     spark = valid.sparkSession
     held_out = model.encoder.examples(valid)
@@ -73,8 +74,13 @@ def error_by_round(model: ValueModel, training: TrainingSet, valid: DataFrame) -
             return [None] * model.trees.getNumTrees
         return list(model.trees.evaluateEachIteration(as_vectors(examples), loss))
 
+    def train_errors() -> list[float | None]:
+        if model.train_errors and model.encoder is training.encoder:
+            return list(model.train_errors)
+        return errors(training.examples, "squared")
+
     train_mse, valid_mae = run_concurrently(
-        spark, [lambda: errors(training.examples, "squared"), lambda: errors(held_out, "absolute")]
+        spark, [train_errors, lambda: errors(held_out, "absolute")]
     )
     best = None if baseline_mae is None else valid_mae.index(min(valid_mae))
     return constant_rows(

@@ -51,15 +51,22 @@ class _Node:
             yield from child.walk()
 
 
-def fit_trees(
+def fit_trees(*arguments, **options) -> GBTRegressionModel:
+    """The model of `fit_with_errors` alone."""
+    return fit_with_errors(*arguments, **options)[0]
+
+
+def fit_with_errors(
     examples: DataFrame,
     shape: tuple[int, int],
     regressor: GBTRegressor,
     least_gain: float | None = None,
     sampler: Sampler | None = None,
-) -> GBTRegressionModel:
+) -> tuple[GBTRegressionModel, tuple[float, ...]]:
     """Fit trees with the columns, size and pace of `regressor` to `shape` rows and features.
 
+    Returns the model and its mean squared error on these rows after each tree.
+
     Features are arrays of doubles or vectors. The fit ends before the first later tree that lowers
     the mean squared error by less than `least_gain`, or not at all. For `sampler`, see `bin_edges`.
     """
@@ -73,19 +80,30 @@ def fit_trees(
     found = bin_edges(arrays, n_rows, regressor.getMaxBins(), regressor.getSeed(), sampler)
     edges = [found.get(feature, []) for feature in range(n_features)]
     trees: dict[_Node, float] = {}
+    errors: list[float] = []
     labelled = examples.select(features, regressor.getLabelCol())
     with closing(BinnedRows(labelled, n_rows, edges)) as rows:
         while len(trees) < regressor.getMaxIter():
             # The first tree learns the label, and each later one twice the residual.
             scale, weight = (2.0, step) if trees else (1.0, 1.0)
             root = _grow(rows, scale, regressor.getMaxDepth(), regressor.getMinInstancesPerNode())
+            if errors:
+                # The new root has counted this error, which rounds better than deriving it.
+                errors[-1] = float(root.sums[2]) / scale**2 / n_rows
             leaves = [node for node in root.walk() if not node.children]
             gain = step * (1 - step) * sum(leaf.sums[1] * leaf.mean for leaf in leaves) / n_rows
             if trees and least_gain is not None and (gain < least_gain or gain == 0):
                 break
             trees[root] = weight
+            errors.append(_error_after(root, leaves, scale * weight) / scale**2 / n_rows)
             rows.add_tree(_route(root, leaves), weight * np.array([leaf.mean for leaf in leaves]))
-    return _as_model(examples.sparkSession, trees, edges, regressor)
+    return _as_model(examples.sparkSession, trees, edges, regressor), tuple(errors)
+
+
+def _error_after(root: _Node, leaves: Sequence[_Node], share: float) -> float:
+    """The sum of the squared targets once each has lost `share` of the mean of its leaf."""
+    explained = sum(leaf.sums[1] * leaf.mean for leaf in leaves)
+    return max(float(root.sums[2] - share * (2 - share) * explained), 0.0)
 
 
 def _grow(rows: BinnedRows, scale: float, max_depth: int, min_leaf_rows: int) -> _Node:
