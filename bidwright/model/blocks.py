@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from bidwright.model.batches import Unpacker, from_arrays
 from bidwright.model.bundles import Bundles
 
 _BLOCK_BYTES = 1 << 22
@@ -87,8 +88,9 @@ def pack(
     edges: Sequence[Sequence[float]],
     bundles: Bundles,
     folder: str | None = None,
+    unpack: Unpacker = from_arrays,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn arrays and labels into rows of a pickled `block` and its `n_rows`.
+    """Turn features and labels into rows of a pickled `block` and its `n_rows`.
 
     With a `folder`, the blocks are written there and only their names travel.
     """
@@ -101,8 +103,8 @@ def pack(
 
     finders, held = list(map(BinFinder, edges)), []
     for batch in batches:
-        values = batch[0].flatten().to_numpy().reshape(len(batch), len(edges)).T.copy()
-        if not np.isfinite(values).all():
+        values = unpack(batch[0])
+        if not all(np.isfinite(feature).all() for feature in values):
             raise ValueError("Cannot train on a feature with infinite values")
         codes = bundles.encode(list(map(BinFinder.find, finders, values)))
         held.append([*codes, batch[1].to_numpy().astype(float)])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from bidwright.errors import MissingInputError, NoTrainingRowsError
 from bidwright.functions.columns import column
 from bidwright.functions.numeric import nan_to_null, total, zero_if_missing
+from bidwright.model.batches import Unpacker, from_uncoded
 from bidwright.model.histograms import Sampler, is_large, sample_by_position
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
@@ -126,11 +127,8 @@ class Encoder:
 
     def with_features(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
         """Add the array of features. Missing numbers are 0; an unseen level is an average one."""
-        require_columns(rows, self.roles.by_name(), "the rows to score")
-        keep_code_compilable(rows.sparkSession)
-        fold = F.lit(_N_FOLDS)
-        if in_training:
-            fold = F.pmod(_row_key(rows, self.roles), fold).cast("int")
+        self._prepare(rows)
+        fold = self._fold(rows, in_training)
 
         def features(*codes: Column) -> Column:
             values = [F.coalesce(code[fold], F.lit(0.0)) for code in codes]
@@ -143,6 +141,32 @@ class Encoder:
 
         return self.levels.encode(rows, features).withColumn(_FEATURES, F.col(CODES)).drop(CODES)
 
+    @property
+    def unpacker(self) -> Unpacker | None:
+        """What makes features of `uncoded` rows in their tasks, a whole column at a time.
+
+        None where `with_features` is the way: for a short history, or levels that must be joined.
+        """
+        levels = self.levels.broadcast if is_large(self.n_train) else None
+        return None if levels is None else partial(from_uncoded, levels)
+
+    def uncoded(self, rows: DataFrame, in_training: bool = False) -> Column:
+        """The inputs of the rows' features, for the `unpacker`."""
+        self._prepare(rows)
+        categories = [column(name).cast("string") for name in self.roles.categorical]
+        numbers = [column(name).try_cast("double") for name in self.roles.numeric]
+        return F.struct(
+            F.array(*categories).cast("array<string>").alias("categories"),
+            F.array(*numbers).cast("array<double>").alias("numbers"),
+            self._fold(rows, in_training).alias("fold"),
+        )
+
+    def uncoded_examples(self, train: DataFrame) -> DataFrame:
+        """The `uncoded` features and the target of every labelled training row."""
+        target, _ = self._target_and_key(train)
+        features = self.uncoded(train, in_training=True).alias(_FEATURES)
+        return self._labelled(train).select(features, target)
+
     def examples(self, rows: DataFrame, in_training: bool = False) -> DataFrame:
         """The features and label of every labelled row, stored for repeated reading.
 
@@ -175,6 +199,15 @@ class Encoder:
             .select(_FEATURES)
         )
 
+    def _prepare(self, rows: DataFrame) -> None:
+        require_columns(rows, self.roles.by_name(), "the rows to score")
+        keep_code_compilable(rows.sparkSession)
+
+    def _fold(self, rows: DataFrame, in_training: bool) -> Column:
+        """Which of its levels' codes a row gets."""
+        last = F.lit(_N_FOLDS)
+        return F.pmod(_row_key(rows, self.roles), last).cast("int") if in_training else last
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.where(nan_to_null(self.label).isNotNull())
 
@@ -260,6 +293,8 @@ class TrainingSet:
     encoder: Encoder
     examples: DataFrame
     sampler: Sampler | None = None
+    # The examples as the encoder's `unpacker` takes them, if it has one.
+    uncoded: DataFrame | None = None
 
     @classmethod
     def of(
@@ -270,7 +305,8 @@ class TrainingSet:
         if not is_large(encoder.n_train):
             return cls(encoder, encoder.examples(train, in_training=True))
         examples = encoder.keyed_examples(train, in_training=True).drop(_KEY)
-        return cls(encoder, examples, partial(encoder.sample, train))
+        uncoded = encoder.uncoded_examples(train) if encoder.unpacker else None
+        return cls(encoder, examples, partial(encoder.sample, train), uncoded)
 
     def fit(self, settings: BoostingSettings = DEFAULT_SETTINGS) -> ValueModel:
         """Fit squared-loss boosted trees."""
@@ -291,7 +327,8 @@ class TrainingSet:
         variance = (encoder.label_deviation / encoder.unit) ** 2 or _MAX_VARIANCE
         least_gain = None if settings.min_gain is None else settings.min_gain * variance
         shape = encoder.n_train, len(encoder.roles.by_name())
-        fitted = fit_with_errors(self.examples, shape, regressor, least_gain, self.sampler)
+        source = None if self.uncoded is None else (self.uncoded, encoder.unpacker)
+        fitted = fit_with_errors(self.examples, shape, regressor, least_gain, self.sampler, source)
         return ValueModel(encoder, settings, *fitted)
 
     def fit_at_least(self, n_rounds: int, settings: BoostingSettings) -> ValueModel:

@@ -18,8 +18,10 @@ from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidwright.model.batches import Unpacker, from_arrays
 from bidwright.model.blocks import Block, MappedBlock, pack
 from bidwright.model.bundles import Bundles
+from bidwright.session import batches_by_row_count
 from bidwright.sources import files
 from bidwright.sources.package import ship_package
 from bidwright.sources.scratch import checkpoint, new_folder, shared_folder
@@ -101,13 +103,19 @@ def is_large(n_rows: int) -> bool:
 
 
 class BinnedRows:
-    """The rows of a table of arrays and labels, each with the prediction of the trees so far.
+    """The rows of a table of features and labels, each with the prediction of the trees so far.
 
     Every tree level reads them all, so those of a large table are compact: features with few bins
     are bundled, and one number stands for label and prediction, as only their difference counts.
     """
 
-    def __init__(self, examples: DataFrame, n_rows: int, edges: Sequence[Sequence[float]]):
+    def __init__(
+        self,
+        examples: DataFrame,
+        n_rows: int,
+        edges: Sequence[Sequence[float]],
+        unpack: Unpacker = from_arrays,
+    ):
         self._spark = spark = examples.sparkSession
         shared_folder(spark)
         ship_package(spark)
@@ -116,16 +124,17 @@ class BinnedRows:
         self._bundles = Bundles.of(self.n_bins, _MAX_BUNDLE_CODES if compact else 0)
         self._folder = new_folder(spark, "blocks")
         mounted = files.make_if_mounted(spark, self._folder) if compact else None
-        to_blocks = partial(pack, edges=edges, bundles=self._bundles, folder=mounted)
+        to_blocks = partial(pack, edges=edges, bundles=self._bundles, folder=mounted, unpack=unpack)
         # Each task returns a set of histograms for every tree level, so one per core is enough.
         n_tasks = spark.sparkContext.defaultParallelism
         examples = examples if compact else examples.coalesce(n_tasks)
         blocks = examples.mapInArrow(to_blocks, "block binary, n_rows bigint")
-        if mounted:
-            blocks = _dealt_evenly(blocks, n_tasks)
-        else:
-            # Blocks that are read again after a loss must line up with their predictions.
-            blocks = (checkpoint(blocks.repartition(n_tasks)) if compact else blocks).rdd
+        with batches_by_row_count(spark):
+            if mounted:
+                blocks = _dealt_evenly(blocks, n_tasks)
+            else:
+                # Blocks that are read again after a loss must line up with their predictions.
+                blocks = (checkpoint(blocks.repartition(n_tasks)) if compact else blocks).rdd
         packed = _cached(blocks.map(lambda row: pickle.loads(row.block)))
         self._blocks, self._outdated = packed, []
         self._checkpoints: list[str] = []

@@ -9,6 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ from bidwright.functions.numeric import total
 from bidwright.operators.frames import constant_rows
 from bidwright.operators.lookup import Lookup, row_bytes
 from bidwright.schema import SPLITS
+from bidwright.session import broadcast_limit
 from bidwright.sources import files
+from bidwright.sources.package import ship_package
 from bidwright.sources.scratch import materialize_measured
 from bidwright.sources.tables import read_table, write_table
 
@@ -80,6 +85,23 @@ class LevelCodes:
             codes.append(F.col(code))
         return encoded.select(*map(column, rows.columns), combine(*codes).alias(CODES))
 
+    @cached_property
+    def broadcast(self) -> Broadcast | None:
+        """For tasks, each column's levels and a row of codes for each, then a row of zeros.
+
+        None if a column has too many levels for that, or the session forbids broadcasts.
+        """
+        spark = self.table.sparkSession
+        if broadcast_limit(spark) < 0 or max(self.n_bytes.values(), default=0) > _BROADCAST_BYTES:
+            return None
+        ship_package(spark)
+        table, columns = self.table.select("column_name", "level", "code").toArrow(), []
+        for name in self.n_bytes:
+            own = table.filter(pc.field("column_name") == name)
+            codes = pc.list_flatten(own["code"]).to_numpy().astype(float).reshape(len(own), -1)
+            columns.append((own["level"].combine_chunks(), np.pad(codes, [(0, 1), (0, 0)])))
+        return spark.sparkContext.broadcast(columns)
+
     def _coded(self, *names: str) -> DataFrame:
         return self.table.where(F.col("column_name").isin(*names))
 

@@ -17,6 +17,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from bidwright.model.batches import Unpacker, from_arrays
 from bidwright.model.histograms import BinnedRows, Fork, Sampler, bin_edges
 from bidwright.sources.scratch import scratch_folder, scratch_scope
 
@@ -62,6 +63,7 @@ def fit_with_errors(
     regressor: GBTRegressor,
     least_gain: float | None = None,
     sampler: Sampler | None = None,
+    source: tuple[DataFrame, Unpacker] | None = None,
 ) -> tuple[GBTRegressionModel, tuple[float, ...]]:
     """Fit trees with the columns, size and pace of `regressor` to `shape` rows and features.
 
@@ -69,6 +71,7 @@ def fit_with_errors(
 
     Features are arrays of doubles or vectors. The fit ends before the first later tree that lowers
     the mean squared error by less than `least_gain`, or not at all. For `sampler`, see `bin_edges`.
+    `source` can offer the same features and labels in a cheaper form, and what unpacks it.
     """
     n_rows, n_features = shape
     # This has MLlib refuse settings that are out of range.
@@ -81,8 +84,8 @@ def fit_with_errors(
     edges = [found.get(feature, []) for feature in range(n_features)]
     trees: dict[_Node, float] = {}
     errors: list[float] = []
-    labelled = examples.select(features, regressor.getLabelCol())
-    with closing(BinnedRows(labelled, n_rows, edges)) as rows:
+    labelled, unpack = source or (examples.select(features, regressor.getLabelCol()), from_arrays)
+    with closing(BinnedRows(labelled, n_rows, edges, unpack)) as rows:
         while len(trees) < regressor.getMaxIter():
             # The first tree learns the label, and each later one twice the residual.
             scale, weight = (2.0, step) if trees else (1.0, 1.0)
