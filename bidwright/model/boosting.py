@@ -28,6 +28,7 @@ from bidwright.model.batches import Unpacker, from_uncoded
 from bidwright.model.histograms import Sampler, is_large, sample_by_position
 from bidwright.model.levels import CODES, LevelCodes, per_level
 from bidwright.model.roles import FeatureRoles
+from bidwright.model.scoring import batch_prediction
 from bidwright.model.trees import fit_with_errors
 from bidwright.schema import require_columns
 from bidwright.session import keep_code_compilable, run_concurrently
@@ -233,7 +234,11 @@ class ValueModel:
 
     def predict(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the prediction, by default as `<label>_pred`. It is never null and not floored."""
-        return self.predict_encoded(self.encoder.with_features(rows), name)
+        encoder = self.encoder
+        if encoder.unpacker is None:
+            return self.predict_encoded(encoder.with_features(rows), name)
+        prediction = batch_prediction(self.trees, encoder.uncoded(rows), encoder.unpacker)
+        return rows.withColumn(name or f"{encoder.label}_pred", prediction * encoder.unit)
 
     def predict_encoded(self, examples: DataFrame, name: str | None = None) -> DataFrame:
         """`predict` for rows that have their array of features already."""

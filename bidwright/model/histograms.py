@@ -41,10 +41,10 @@ Sampler = Callable[[float, int], DataFrame]
 
 
 class Fork(NamedTuple):
-    """A tree as tasks see it. Bins up to `last_bin` go left, and a leaf is a number."""
+    """A tree as tasks see it. Bins or values up to `limit` go left, and a leaf is a number."""
 
     feature: int
-    last_bin: int
+    limit: float
     left: "Fork | int"
     right: "Fork | int"
 
@@ -222,15 +222,16 @@ def _leaves(
 ) -> np.ndarray:
     """Each row's leaf. Whole columns are compared, which is faster than picking out rows."""
     bins_of = cache(partial(bundles.decode, codes))
-    leaves = _descend(route, bins_of, np.min_scalar_type(highest).type)
+    leaves = descend(route, bins_of, np.min_scalar_type(highest).type)
     return np.broadcast_to(leaves, len(codes[0]))
 
 
-def _descend(node: Fork | int, bins_of: Callable[[int], np.ndarray], number: type) -> np.ndarray:
+def descend(node: Fork | int, values_of: Callable[[int], np.ndarray], number: type) -> np.ndarray:
+    """The leaves, of the type `number`, that rows reach; a single one if the node is a leaf."""
     if not isinstance(node, Fork):
         return number(node)
-    left, right = _descend(node.left, bins_of, number), _descend(node.right, bins_of, number)
-    return left ^ ((left ^ right) * (bins_of(node.feature) > node.last_bin).view(np.uint8))
+    left, right = descend(node.left, values_of, number), descend(node.right, values_of, number)
+    return left ^ ((left ^ right) * (values_of(node.feature) > node.limit).view(np.uint8))
 
 
 def _advance(

@@ -1,6 +1,6 @@
 """Squared-loss boosted trees, grown level by level from histograms of all training rows.
 
-The rules are those of MLlib's `GBTRegressor`, and the result is its model, which scores in the JVM.
+The rules are those of MLlib's `GBTRegressor`, and the result is its model.
 That trainer caches several objects per row and counts every row at every level. Here rows are
 packed, and of two large sibling nodes only the smaller is counted: the other is the parent's rest.
 """
